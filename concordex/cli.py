@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from concordex.functions.ngrams import check_size
-from concordex.plans import export, hashing, indexing
+from concordex.plans import changes, export, hashing, indexing
 from concordex.plans.extract import DumpLoad
 from concordex.session import build_session
+from concordex.sources.inputs import SCHEMAS
 from concordex.sources.store import Store
 
 
@@ -26,30 +27,51 @@ def size(text: str) -> int:
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """Exit with a usage message, before Spark starts or anything is written, unless the arguments are whole."""
-    parser = argparse.ArgumentParser(prog="concordex", description="Load a wiki dump, index it and hash its n-grams.")
+    parser = argparse.ArgumentParser(
+        prog="concordex",
+        description="Load a wiki dump, index it and hash its n-grams.",
+        epilog="Every command can be stopped at any point and run again.",
+    )
     parser.add_argument("--store", required=True, type=location, help="the folder that holds the tables")
-    command = parser.add_mutually_exclusive_group(required=True)
-    command.add_argument("--extract", metavar="DUMP", type=location, help="load XML files, plain or bzip2")
-    command.add_argument("--index", action="store_true", help="add the documents' postings to the inverted index")
-    command.add_argument("--ngrams", metavar="N", type=size, help="add the documents' hashed n-grams of size N")
-    command.add_argument("--rebuild-index", action="store_true", help="replace the index by that of the documents")
-    command.add_argument("--export", metavar="FOLDER", type=location, help="write the documents as JSON lines")
+    command = parser.add_mutually_exclusive_group(required=True).add_argument
+    command("-e", "--extract", metavar="DUMP", type=location, help="load the articles of XML files, plain or bzip2")
+    command("-i", "--index", action="store_true", help="add the documents' postings to the inverted index")
+    command("-n", "--ngrams", metavar="N", type=size, help="add the documents' hashed n-grams of size N")
+    command("--upsert", metavar="REQUESTS", type=location, help="add the postings that a Parquet table asks for")
+    command("--merge", metavar="CHANGES", type=location, help="apply a Parquet table of changes to all tables")
+    command("--rebuild-index", action="store_true", help="replace the index by that of the documents")
+    command("--drop-index", action="store_true", help="empty the index")
+    command("--compact", action="store_true", help="merge each table's segments, and print the folders no longer used")
+    command("--export", metavar="FOLDER", type=location, help="write the documents as JSON lines")
     return parser.parse_args(argv)
 
 
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the one command of :func:`parse_arguments` in a session that the caller owns."""
     store = Store(spark, arguments.store)
+    reads_documents = arguments.index or arguments.ngrams or arguments.rebuild_index or arguments.export
+    if reads_documents and not store.documents.exists():
+        raise FileNotFoundError(f"no documents in {store.path}; load a dump with --extract first")
+
     if arguments.extract:
         DumpLoad(store, arguments.extract).run()
-        return
-    if not store.documents.exists():
-        raise FileNotFoundError(f"no documents in {store.path}; load a dump with --extract first")
-    if arguments.index:
+    elif arguments.index:
         indexing.index_documents(store)
     elif arguments.ngrams:
         hashing.insert_ngrams(store, arguments.ngrams)
+    elif arguments.upsert:
+        indexing.apply_requests(store, spark.read.schema(SCHEMAS["index_updates"]).parquet(arguments.upsert))
+    elif arguments.merge:
+        changes.merge_into_store(store, spark.read.schema(SCHEMAS["article_changes"]).parquet(arguments.merge))
     elif arguments.rebuild_index:
         indexing.rebuild_index(store)
+    elif arguments.drop_index:
+        indexing.drop_index(store)
+    elif arguments.compact:
+        for table in (store.documents, store.index, *map(store.ngrams, store.ngram_sizes())):
+            table.compact()
+            for folder in table.unused_folders():
+                print(folder)
     else:
         export.export_json_lines(store.documents.read(), arguments.export)
 

@@ -1 +1 @@
-"""Work on one text at a time, without a shuffle: column expressions, and a helper for template calls."""
+"""Column functions that work on one text at a time, without a shuffle."""

@@ -1,4 +1,4 @@
-"""Array helpers that let per-document work happen inside one row instead of in a shuffle."""
+"""Helpers for expressions on long arrays and texts."""
 
 from __future__ import annotations
 
@@ -17,53 +17,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """``[value]`` if it passes ``test``, else ``[]``. Exploding it filters on a costly value computed only once."""
-    return F.filter(F.array(value), lambda bound: test(bound))
+def once(value: Column) -> Column:
+    """Select a costly ``value`` so that it is computed once per row, whatever is done with it later.
+
+    The optimiser moves a filter below a projection by copying the projected expression into it. It cannot move one
+    below a generator, and this is a generator of exactly one row.
+    """
+    return F.explode(F.array(value))
 
 
 def total(values: Column) -> Column:
     """The sum of an array of integers, as a BIGINT."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
-
-
-def prefix_sums(values: Column) -> Column:
-    """Inclusive running sums in O(n log n): each pass adds the element a doubling stride to the left."""
-
-    def add_shifted(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda value, i: value + F.coalesce(F.get(sums, i - stride), F.lit(0)))
-
-    def scan(bound: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))
-        return F.aggregate(F.transform(passes, lambda k: F.pow(2, k).cast("int")), bound, add_shifted)
-
-    return bind(values, scan)
-
-
-def positions_by_value(values: Column, value_name: str, positions_name: str) -> Column:
-    """One struct per distinct element of an array without nulls: the element and its indexes from 0, ascending."""
-
-    def entry(value: Column, positions: Column) -> Column:
-        return F.struct(value.alias(value_name), positions.alias(positions_name))
-
-    def runs(ordered: Column) -> Column:
-        value, index = ordered["value"], ordered["index"]
-        borders = F.filter(
-            F.sequence(F.lit(0), F.size(value)), lambda i: ~F.get(value, i).eqNullSafe(F.get(value, i - 1))
-        )
-        return bind(
-            borders,
-            lambda starts: F.transform(
-                F.slice(starts, 2, F.size(starts)),
-                lambda end, k: entry(value[end - 1], F.slice(index, starts[k] + 1, end - starts[k])),
-            ),
-        )
-
-    def grouped(bound: Column) -> Column:
-        pairs = F.sort_array(F.transform(bound, lambda value, i: F.struct(value.alias("value"), i.alias("index"))))
-        ordered = bind(pairs, lambda p: F.struct(p["value"].alias("value"), p["index"].alias("index")))
-        no_repeats = F.size(F.array_distinct(bound)) == F.size(bound)
-        singles = F.transform(bound, lambda value, i: entry(value, F.array(i)))
-        return F.when(no_repeats, singles).otherwise(bind(ordered, runs))
-
-    return bind(values, grouped)

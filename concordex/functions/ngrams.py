@@ -6,14 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from concordex.functions.arrays import bind
+from concordex.functions.text import occurrences, spaced_words
 
 
 def check_size(n: int) -> int:
+    """Return ``n`` if it can be the size of an n-gram, and raise ``ValueError`` otherwise."""
     if isinstance(n, bool) or not isinstance(n, int) or n < 1:
         raise ValueError(f"an n-gram size is a whole number of at least 1, not {n!r}")
     return n
 
 
+def ngram_positions(text: Column | str, n: int) -> Column:
+    """``(ngram, positions)`` for each distinct n-gram of a text, in order of first occurrence."""
+    return occurrences(spaced_words(text), check_size(n))
+
+
+def distinct_ngrams(text: Column | str, n: int) -> Column:
+    """Each n-gram of a text once."""
+    return ngram_positions(text, n)["ngram"]
+
+
 def ngrams(words: Column, n: int | Column) -> Column:
     """Every run of ``n`` words, joined by single spaces; the element at index i starts at word i."""
     size = n if isinstance(n, Column) else F.lit(check_size(n))

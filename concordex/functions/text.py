@@ -6,13 +6,23 @@ treated as empty. Positions count tokens from 0, and character offsets count cod
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind, prefix_sums
+from concordex.functions import positions
 
-TOKEN = r"[\p{L}\p{N}]+"
-GAP = r"[^\p{L}\p{N}]+"
+TOKEN_CHARACTERS = r"\p{L}\p{N}"
+SENTENCE_ENDS = ".!?\n"
+# Quotations in German, English, French and typewriter marks.
+QUOTATION = r'„[^„“]*+“|“[^“”]*+”|»[^»«]*+«|«[^«»]*+»|"[^"]*+"'
+
+VIEW_INDEX_TYPE = "ARRAY<STRUCT<pos: INT, start_char: INT, end_char: INT>>"
+OCCURRENCES_TYPE = "ARRAY<STRUCT<ngram: STRING, positions: ARRAY<INT>>>"
+
+# The helper travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(positions)
 
 
 def or_empty(text: Column | str) -> Column:
@@ -27,40 +37,86 @@ def index_key(word: Column | str) -> Column:
     return F.lower(F.collate(word, "UNICODE")).cast("string")
 
 
+def spaced_tokens(text: Column | str) -> Column:
+    """The text with a space in place of every character that is not part of a token."""
+    return F.regexp_replace(or_empty(text), f"[^ {TOKEN_CHARACTERS}]", " ")
+
+
+def spaced_words(text: Column | str) -> Column:
+    """The same in lower case. Tokens are found first, because lowercasing can add a combining mark to a letter."""
+    return index_key(spaced_tokens(text))
+
+
 def tokens(text: Column | str) -> Column:
     """The tokens of a text, as written."""
-    return F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0)
+    return F.regexp_extract_all(or_empty(text), F.lit(f"[{TOKEN_CHARACTERS}]+"), 0)
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text. Gaps are found before lowercasing, which can add a combining mark to a letter."""
-    return F.array_remove(F.split(index_key(F.regexp_replace(or_empty(text), GAP, " ")), " "), "")
+    """The words of a text, in order."""
+    return _items(spaced_words(text))
 
 
 def word_count(text: Column | str) -> Column:
     return F.size(tokens(text)).cast("long")
 
 
-def match_spans(text: Column | str, pattern: str) -> Column:
-    """``(pos, start_char, end_char)`` for each match of a pattern that never matches nothing; ends are exclusive."""
-    text = or_empty(text)
+def occurrences(spaced: Column, n: int = 1) -> Column:
+    """``(ngram, positions)`` for each distinct run of ``n`` items of :func:`spaced_words` or :func:`spaced_tokens`.
 
-    def spans(lengths: Column) -> Column:
-        gaps_before = F.slice(F.split(text, pattern), 1, F.size(lengths))
-        ends = prefix_sums(F.zip_with(gaps_before, lengths, lambda gap, length: F.length(gap) + length))
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(i.alias("pos"), (end - lengths[i]).alias("start_char"), end.alias("end_char")),
-        )
+    The runs come in order of first occurrence, and the start positions of each are ascending.
+    """
+
+    @F.arrow_udf(OCCURRENCES_TYPE)
+    def group_ngrams(texts: pa.Array) -> pa.Array:
+        return positions.in_slices(texts, lambda some: positions.group_ngrams(some, n))
 
-    return bind(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda match: F.length(match)), spans)
+    return group_ngrams(spaced)
 
 
 def view_index(text: Column | str) -> Column:
-    """The character span of every token, which maps a position in an index back to the text."""
-    return match_spans(text, TOKEN)
+    """``(pos, start_char, end_char)`` of every token, which maps a position in an index back to the text."""
+    return _spans_between_spaces(spaced_tokens(text))
+
+
+def sentences(text: Column | str) -> Column:
+    """``(start_char, end_char, words)`` of every sentence, from its first token up to its closing mark or line end."""
+    one_item_each = F.translate(or_empty(text), f" {SENTENCE_ENDS}", "_" + " " * len(SENTENCE_ENDS))
+
+    def sentence(span: Column, item: Column) -> Column:
+        lead_in = F.length(F.regexp_extract(item, f"^[^{TOKEN_CHARACTERS}]*", 0))
+        return F.struct(
+            (span["start_char"] + lead_in).alias("start_char"),
+            span["end_char"].alias("end_char"),
+            words(item).alias("words"),
+        )
+
+    found = F.zip_with(_spans_between_spaces(one_item_each), _items(one_item_each), sentence)
+    return F.filter(found, lambda one: F.size(one["words"]) > 0)
+
+
+def quoted_flags(text: Column | str) -> Column:
+    """For each word of a text, whether it stands inside a quotation."""
+
+    def flags(part: Column, is_quoted: bool) -> Column:
+        return F.array_repeat(F.lit(is_quoted), F.size(tokens(part)))
+
+    outside, inside = F.split(or_empty(text), QUOTATION), F.regexp_extract_all(or_empty(text), F.lit(QUOTATION), 0)
+    return F.flatten(F.zip_with(outside, inside, lambda own, quote: F.concat(flags(own, False), flags(quote, True))))
 
 
 def cut(text: Column, start_char: Column, end_char: Column) -> Column:
-    """The part of a text between two offsets."""
+    """The part of a text from one offset up to, but not including, another."""
     return F.substring(text, start_char + 1, end_char - start_char)
+
+
+def _items(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _spans_between_spaces(spaced: Column) -> Column:
+    @F.arrow_udf(VIEW_INDEX_TYPE)
+    def locate_tokens(texts: pa.Array) -> pa.Array:
+        return positions.in_slices(texts, positions.locate_tokens)
+
+    return locate_tokens(spaced)

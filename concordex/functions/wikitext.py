@@ -15,22 +15,23 @@ MEDIA_PREFIX = r"(?:Datei|File|Image|Bild|Kategorie|Category):"
 # once per character. After an opener that never closes, the rest of the text is matched and kept in one step, so
 # that further openers do not each search to the end again.
 COMMENT = (r"(?s)<!--.*?-->|(<!--.*)", "$1")
-EMPTY_REFERENCE = (r"<ref[^<>]*/>", "")
-REFERENCE = (r"<ref[^<>]*+>[^<]*+</ref>", "")
+EMPTY_FOOTNOTE = (r"<ref[^<>]*/>", "")
+FOOTNOTE = (r"<ref[^<>]*+>[^<]*+</ref>", "")
 INNERMOST_TEMPLATE = (r"\{\{[^{}]*+\}\}", "")
 TABLE = (r"(?s)\{\|.*?\|\}|(\{\|.*)", "$1")
 MEDIA_LINK = (rf"\[\[{MEDIA_PREFIX}(?:[^\[\]]++|\[\[[^\[\]]*+\]\])*+\]\]", "")
 PIPED_LINK = (r"\[\[[^\[\]|]*+\|([^\[\]|]*+)\]\]", "$1")
 PLAIN_LINK = (r"\[\[([^\[\]|]*+)\]\]", "$1")
-EXTERNAL_LINK = (r"\[https?://[^\s\]]++\s++([^\]]*+)\]", "$1")
+EXTERNAL_LINK = (r"\[https?://[^\s\]]++\s++([^\]]*+)\]|(\[http[^\]]*+\z)", "$1$2")
 EMPHASIS = (r"'{2,5}", "")
-HEADING = (r"(^|\n)={2,6}(?=[^=\n]++==) *([^=\n]+?) *={2,6}", "$1$2")
+HEADING = (r"(^|\n)={2,6}(?=[^=\n]++==) *([^=\n]*[^=\n ]| ) *+={2,6}", "$1$2")
 TAG = (r"<[^<>]++>", "")
 
 LINK = r"\[\[([^\[\]]*+)\]\]"
 
 
 def rewrite(text: Column, *rules: tuple[str, str]) -> Column:
+    """Apply ``(pattern, replacement)`` rules one after another, each to all its matches."""
     for pattern, replacement in rules:
         text = F.regexp_replace(text, pattern, replacement)
     return text
@@ -57,7 +58,7 @@ def without_templates(text: Column) -> Column:
 
 def display_text(wikitext: Column | str) -> Column:
     """Strip the markup. White space, entities, redirect lines and markup that never closes stay as they are."""
-    text = without_templates(rewrite(or_empty(wikitext), COMMENT, EMPTY_REFERENCE, REFERENCE))
+    text = without_templates(rewrite(or_empty(wikitext), COMMENT, EMPTY_FOOTNOTE, FOOTNOTE))
     return rewrite(text, TABLE, MEDIA_LINK, PIPED_LINK, PLAIN_LINK, EXTERNAL_LINK, EMPHASIS, HEADING, TAG)
 
 

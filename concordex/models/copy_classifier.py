@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from concordex.functions.arrays import bind
 from concordex.functions.ngrams import shared_ngrams
-from concordex.functions.text import words
+from concordex.functions.text import QUOTATION, words
 from concordex.operators.verdicts import on_both_texts, with_texts
 
-# Quotations in German, English, French and typewriter marks.
-QUOTATION = r'„[^„“]*+“|“[^“”]*+”|»[^»«]*+«|«[^«»]*+»|"[^"]*+"'
 UNQUOTED_SIZES = (3, 5, 10)
 N_FEATURES = len(UNQUOTED_SIZES) + 3
 SCORE_DECIMALS = 6
@@ -41,7 +39,8 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
 
     A faint prior for each verdict keeps the fit defined when the examples lack one of them, or both.
     """
-    labelled = examples.where(F.col("verdict").isNotNull()).select("evidence", F.col("verdict").cast("long"), F.lit(1.0))
+    verdict = F.col("verdict")
+    labelled = examples.where(verdict.isNotNull()).select("evidence", verdict.cast("long"), F.lit(1.0))
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * N_FEATURES), "id", F.lit(0.01))
     rows = labelled.union(prior).toDF("evidence", "label", "weight").withColumn("features", array_to_vector("evidence"))
     return LogisticRegression(weightCol="weight", regParam=REGULARIZATION, family="binomial").fit(rows)

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import only_if, positions_by_value, total
-from concordex.functions.text import words
+from concordex.functions.arrays import once, total
+from concordex.functions.text import occurrences, spaced_words
 from concordex.sources.scratch import materialize_measured
 
 N_SHARDS = 12
@@ -27,12 +27,12 @@ MODEL = "feature INT, weights ARRAY<DOUBLE>"
 
 def term_counts(documents: DataFrame) -> DataFrame:
     """Per document that has words: ``n_words``, and the ``counts`` of its hashed words, the ``features``."""
-    hashed = F.transform(words("text"), lambda word: F.pmod(F.hash(word), F.lit(N_FEATURES)))
-    terms = only_if(positions_by_value(hashed, "feature", "at"), lambda found: F.size(found) > 0)
-    counts = F.transform("terms", lambda term: F.size(term["at"]))
+    features = F.transform("terms", lambda term: F.pmod(F.hash(term["ngram"]), F.lit(N_FEATURES)))
+    counts = F.transform("terms", lambda term: F.size(term["positions"]))
     return (
-        documents.select("doc_id", F.explode(terms).alias("terms"))
-        .select("doc_id", F.col("terms.feature").alias("features"), counts.alias("counts"))
+        documents.select("doc_id", once(occurrences(spaced_words("text"))).alias("terms"))
+        .where(F.size("terms") > 0)
+        .select("doc_id", features.alias("features"), counts.alias("counts"))
         .withColumn("n_words", total(F.col("counts")))
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.text import index_key, tokens, view_index
+from concordex.functions.text import index_key, tokens, view_index, word_count
 
 
 def with_view_index(articles: DataFrame) -> DataFrame:
@@ -21,6 +21,11 @@ def token_spans(articles: DataFrame) -> DataFrame:
     )
 
 
+def total_words(texts: DataFrame) -> int:
+    """The number of words in all texts, which bounds that of their distinct words and of their n-grams."""
+    return texts.agg(F.sum(word_count("text"))).first()[0] or 0
+
+
 def latest_change_first() -> list[Column]:
     """The order of a document's changes. Ids do not follow time, so they only break ties."""
     return [F.desc("changed_at"), F.desc("change_id")]

@@ -5,7 +5,7 @@ Each pass ends in a table in scratch space, so plans stay short and a lost execu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from concordex.operators.joins import lookup_join
@@ -19,24 +19,31 @@ STEPS_PER_PASS = 8
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, lowest node of its component, size of the component)`` for undirected ``links (a, b)``.
 
-    Each pass merges every node into the neighbour that comes first in a fresh hash order (Bögeholz, Brand and Todor,
-    2020). The graph shrinks by a constant factor each time, so even a long chain takes logarithmically many passes.
+    Each pass merges every node into the first of itself and its neighbours. Every other pass uses a fresh hash
+    order, which shrinks any graph by a constant factor (Bögeholz, Brand and Todor, 2020), so even a long chain takes
+    logarithmically many passes. The passes between go by id, which settles a star around its lowest node at once.
     """
 
     def simplified(edges: DataFrame) -> Measured:
         between = edges.where(F.col("a") != F.col("b"))
         return materialize_measured(between.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
 
+    def merge_targets(edges: DataFrame, pass_no: int) -> Measured:
+        def ranked(end: str) -> Column:
+            order = F.xxhash64(F.lit(pass_no), end) if pass_no % 2 else F.lit(0)
+            return F.struct(order.alias("order"), F.col(end).alias("node"))
+
+        ends = F.explode(F.array("a", "b")).alias("node")
+        offers = edges.select(ends, F.least(ranked("a"), ranked("b")).alias("offer"))
+        return materialize_measured(offers.groupBy("node").agg(F.min("offer")["node"].alias("root")))
+
     def relabelled(rows: DataFrame, column: str, merge: Measured) -> DataFrame:
-        joined = lookup_join(rows, merge.rows.toDF(column, "_into"), column, "left", merge.n_bytes)
+        joined = lookup_join(rows, merge.bounding(merge.rows.toDF(column, "_into")), column, "left")
         return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
 
     edges, merges = simplified(links), []
     while edges.n_rows or not merges:
-        seed = F.lit(len(merges))
-        offer = F.least(*[F.struct(F.xxhash64(seed, end).alias("order"), F.col(end).alias("node")) for end in "ab"])
-        offers = edges.rows.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
-        merges.append(materialize_measured(offers.groupBy("node").agg(F.min("offer")["node"].alias("root"))))
+        merges.append(merge_targets(edges.rows, len(merges)))
         edges = simplified(relabelled(relabelled(edges.rows, "a", merges[-1]), "b", merges[-1]))
 
     # Composing from the last and smallest merge backwards reads each of them once.
@@ -44,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while merges:
         roots = materialize_measured(relabelled(merges.pop().rows, "root", roots))
     components = roots.rows.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(roots.rows, components, "root", n_bytes=roots.n_bytes).select("node", "component", "size")
+    return lookup_join(roots.rows, roots.bounding(components), "root").select("node", "component", "size")
 
 
 def follow_redirects(pages: DataFrame) -> DataFrame:
@@ -65,12 +72,13 @@ def follow_redirects(pages: DataFrame) -> DataFrame:
     is_open, n_open = F.col("outcome").isNull(), None
     while True:
         seen = Observation()
-        state, _, n_bytes = materialize_measured(step.observe(seen, F.count_if(is_open).alias("n_open")))
+        measured = materialize_measured(step.observe(seen, F.count_if(is_open).alias("n_open")))
+        state = measured.rows
         if seen.get["n_open"] in (0, n_open):
             break
         n_open = seen.get["n_open"]
-        onward = state.toDF("at", "next_outcome", "next_at", "next_hops")
-        moved = lookup_join(state.where(is_open), onward, "at", n_bytes=n_bytes)
+        onward = measured.bounding(state.toDF("at", "next_outcome", "next_at", "next_hops"))
+        moved = lookup_join(state.where(is_open), onward, "at")
         hops = F.col("n_hops") + F.col("next_hops")
         step = state.where(~is_open).union(moved.select("doc_id", "next_outcome", "next_at", hops))
 

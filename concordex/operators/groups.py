@@ -24,6 +24,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
     return top_per_group(rows, group, order, 1).drop("place")
 
 
@@ -34,14 +35,22 @@ def outranking(candidates: DataFrame, stored: DataFrame, key: Sequence[str], ord
     return first_per_group(both, key, [*order, F.desc("_stored")]).where(~F.col("_stored")).select(*candidates.columns)
 
 
-def small_groups(rows: DataFrame, group: str, member: str, at_most: int, at_least: int = 1) -> DataFrame:
-    """All rows of the groups that have from ``at_least`` to ``at_most`` rows, and none of the others.
+def small_groups(rows: DataFrame, group: str, order: str, at_most: int) -> DataFrame:
+    """``(group, members)`` for the groups of 2 to ``at_most`` rows; ``members`` are the other columns, sorted.
 
-    One row beyond the limit proves a group too large, so no more of it need to be shuffled or counted.
+    One row beyond the limit proves a group too large, so no task sends on more of it than that. The first row of a
+    group is carried along by the others, so the many groups of one row end at the window.
     """
-    leading = top_per_group(rows, [group], [member], at_most + 1)
-    size = F.max("place").over(Window.partitionBy(group))
-    return leading.withColumn("_size", size).where(F.col("_size").between(at_least, at_most)).select(*rows.columns)
+    member = F.struct(*[name for name in rows.columns if name != group])
+    so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("member", member)
+        .withColumns({"place": F.row_number().over(so_far), "first": F.first("member").over(so_far)})
+        .where(F.col("place").between(2, at_most + 1))
+        .groupBy(group)
+        .agg(F.sort_array(F.array_append(F.collect_list("member"), F.first("first"))).alias("members"))
+        .where(F.size("members") <= at_most)
+    )
 
 
 def with_running_sums(rows: DataFrame, group: Sequence[str], order: Order, sums: Mapping[str, Column]) -> DataFrame:

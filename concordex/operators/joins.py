@@ -6,73 +6,92 @@ side is broadcast here only after it was measured, and is shuffled otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.sources.scratch import materialize, materialize_measured
+from concordex.sources.scratch import Measured, materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.concordex.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 BYTES_PER_KEY_HASH = 32
 MAX_HOT_KEYS = 2000
-
-
-def _fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
-    return n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+# A hot key is cut into pieces this many times smaller than an average task.
+PIECES_PER_TASK = 4
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", n_bytes: int | None = None
+    rows: DataFrame, lookup: DataFrame | Measured, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. ``n_bytes`` is the measured size of ``lookup``; without it,
-    ``lookup`` is written to scratch space and measured on the way. A small lookup is broadcast. A large one is
-    shuffled, with each hot key salted over as many tasks as its share of ``rows`` calls for.
+    ``how`` is inner, left, left_semi or left_anti. A lookup that is not measured yet is written to scratch space and
+    measured on the way. A small one is broadcast. A large one is shuffled, with each hot key salted over as many
+    tasks as its share of ``rows`` calls for.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    measured = lookup if isinstance(lookup, Measured) else materialize_measured(lookup)
+    if _fits_broadcast(rows, measured.n_bytes):
+        return rows.join(F.broadcast(measured.rows), key, how)
+    return _salted_join(rows, measured.rows, key, how)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str, n_wanted: int | None = None) -> DataFrame:
+    """Drop the ``rows`` whose key is not in ``wanted`` before they reach a shuffle, if ``wanted`` is small.
+
+    This is only a shortcut ahead of an exact join: other rows may remain, and all do when ``wanted`` is large. It
+    makes a small batch cost one scan of a large table instead of a shuffle of it. ``n_wanted``, an upper bound on
+    the rows of ``wanted``, spares counting them.
     """
-    if n_bytes is None:
-        lookup, _, n_bytes = materialize_measured(lookup)
-    if _fits_broadcast(rows, n_bytes):
-        return rows.join(F.broadcast(lookup), on, how)
+    if not can_narrow(rows, wanted.count() if n_wanted is None else n_wanted):
+        return rows
+    hashes = F.broadcast(wanted.select(_key_hash(rows, key)))
+    return rows.select("*", _key_hash(rows, key)).join(hashes, "_key", "left_semi").drop("_key")
+
+
+def can_narrow(rows: DataFrame, n_wanted: int) -> bool:
+    """Whether :func:`narrow_to` takes effect for so many wanted keys."""
+    return _fits_broadcast(rows, n_wanted * BYTES_PER_KEY_HASH)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    hot = F.broadcast(_hot_keys(rows, on))
-    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(on)).join(hot, "_key", "left")
+def _fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
+    return n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The key's hash in the types that it has in ``rows``, so that both sides of a join agree on it."""
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key]).alias("_key")
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Give each row of a hot key one of the key's salts, and copy the key's lookup rows to all of them.
+
+    A row's salt follows from its content, so a task that is run again sends its rows to the same places.
+    """
+    hot = F.broadcast(_hot_keys(rows, key))
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", _key_hash(rows, key)).join(hot, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    right = salted(
-        lookup.withColumn(on, F.col(on).cast(rows.schema[on].dataType)),
-        F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)),
-    )
-    return left.join(right.hint("merge"), [on, "_salt"], how).drop("_salt")
+    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
+    return left.join(right.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` rows: the hash of a frequent key and the number of salts it needs."""
-    tasks = shuffle_partitions(rows)
     frequent = F.expr(f"approx_top_k(_key, {MAX_HOT_KEYS}, {2 * MAX_HOT_KEYS})")
-    sketch = rows.select(F.xxhash64(on).alias("_key")).agg(frequent.alias("frequent"), F.count("*").alias("n_rows"))
+    sketch = rows.select(_key_hash(rows, key)).agg(frequent.alias("frequent"), F.count("*").alias("n_rows"))
+    n_salts = F.ceil(F.col("count") / F.col("n_rows") * PIECES_PER_TASK * shuffle_partitions(rows))
     return materialize(
         sketch.select("n_rows", F.inline("frequent"))
-        .select(F.col("item").alias("_key"), F.ceil(F.col("count") / F.col("n_rows") * 4 * tasks).alias("_salts"))
+        .select(F.col("item").alias("_key"), n_salts.alias("_salts"))
         .where(F.col("_salts") > 1)
     )
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """Drop the ``rows`` whose key is not in ``wanted`` before they reach a shuffle, if ``wanted`` is small.
-
-    This is only a shortcut ahead of an exact join: other rows may remain, and all do when ``wanted`` is large. It
-    makes a small batch cost one scan of a large table instead of a shuffle of it.
-    """
-    if not _fits_broadcast(rows, wanted.count() * BYTES_PER_KEY_HASH):
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*[F.col(k).cast(rows.schema[k].dataType) for k in key]).alias("_key")))
-    return rows.withColumn("_key", F.xxhash64(*key)).join(hashes, "_key", "left_semi").drop("_key")
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

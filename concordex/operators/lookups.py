@@ -23,7 +23,8 @@ def _list_keys(word_lists: DataFrame) -> DataFrame:
 
 def lookup_lists(entries: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The postings in a nested index of every word of every list."""
-    found = lookup_join(entries.select("word", "doc_list"), _list_keys(word_lists), "word", n_bytes=measure(word_lists))
+    keys = measure(word_lists).bounding(_list_keys(word_lists))
+    found = lookup_join(entries.select("word", "doc_list"), keys, "word")
     return unnest(found).select("list_id", *POSTING).distinct()
 
 
@@ -44,6 +45,27 @@ def count_found(entries: DataFrame, requests: DataFrame, word_lists: DataFrame)
     )
 
 
+def highlight_spans(postings: DataFrame, documents: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """Each occurrence of a listed word with its character span, read from the stored ``viewindex`` of its document.
+
+    The hits of a document are gathered first, so that its view index is joined once and not once per word.
+    """
+    keys = measure(word_lists).bounding(word_lists.select(index_key("word").alias("word")))
+    hits = F.transform("positions", lambda pos: F.struct("word", pos.alias("pos")))
+    per_document = (
+        lookup_join(postings, keys, "word", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list(hits)).alias("hits"))
+    )
+    located = F.transform("hits", lambda hit: hit.withField("span", F.get("viewindex", hit["pos"])))
+    return (
+        documents.select("doc_id", "viewindex")
+        .join(per_document.hint("merge"), "doc_id")
+        .select("doc_id", F.inline(located))
+        .select("word", "doc_id", "pos", "span.start_char", "span.end_char")
+    )
+
+
 def lookup_within_one_edit(postings: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The index keys that equal a listed word or are one insertion, deletion or replacement away.
 

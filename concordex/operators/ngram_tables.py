@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind, positions_by_value, total
-from concordex.functions.ngrams import check_size, ngram_count, ngram_hash, ngrams, winnow
+from concordex.functions.arrays import bind, once, total
+from concordex.functions.ngrams import check_size, ngram_count, ngram_hash, ngram_positions, ngrams, winnow
 from concordex.functions.text import word_count, words
 from concordex.operators.joins import lookup_join, narrow_to
 from concordex.sources.scratch import measure
@@ -20,10 +20,6 @@ STANDARD_SIZES = (5, 7, 10)
 BOILERPLATE_LIMIT = 20
 
 
-def _entries(n: int) -> Column:
-    return positions_by_value(ngrams(words("text"), n), "ngram", "occurs")
-
-
 def _each_size(sizes: Sequence[int]) -> Column:
     return F.explode(F.lit([check_size(n) for n in sizes])).alias("n")
 
@@ -33,14 +29,10 @@ def size_table(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(_each_size(sizes))
 
 
-def ngram_lists(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row ``(n, ngrams)`` per document and size. Each text is tokenised once for all sizes."""
-
-    def per_size(text_words: Column) -> Column:
-        lists = [F.struct(F.lit(n).alias("n"), ngrams(text_words, n).alias("ngrams")) for n in sizes]
-        return F.array(*lists)
-
-    return documents.select(F.inline(bind(words("text"), per_size)))
+def ngrams_by_size(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row ``(n, ngram, positions)`` per document, size and distinct n-gram. Each text is tokenised once."""
+    per_size = F.map_from_arrays(F.lit(list(sizes)), F.array(*[ngram_positions("text", n) for n in sizes]))
+    return documents.select(F.explode(per_size).alias("n", "entries")).select("n", F.inline("entries"))
 
 
 def hashed_ngrams(texts: DataFrame, n: int, *carried: str, id_column: str = "doc_id") -> DataFrame:
@@ -49,9 +41,12 @@ def hashed_ngrams(texts: DataFrame, n: int, *carried: str, id_column: str = "doc
     Each text is grouped in its own row, unshuffled. Carrying the count on every row costs next to nothing in
     Parquet, and spares every overlap measure a join on a document that may be hot.
     """
-    counted = bind(_entries(n), lambda found: F.transform(found, lambda e: e.withField("n_hashes", F.size(found))))
-    return texts.select(id_column, *carried, F.inline(counted)).select(
-        id_column, *carried, ngram_hash("ngram").alias("hash"), "occurs", "n_hashes"
+    kept = [id_column, *carried]
+    return (
+        texts.select(*kept, once(ngram_positions("text", n)).alias("entries"))
+        .withColumn("n_hashes", F.size("entries"))
+        .select(*kept, F.inline("entries").alias("ngram", "occurs"), "n_hashes")
+        .select(*kept, ngram_hash("ngram").alias("hash"), "occurs", "n_hashes")
     )
 
 
@@ -90,14 +85,19 @@ def compare_records(old: DataFrame, new: DataFrame, documents: DataFrame) -> Dat
 
 def document_records(documents: DataFrame, n: int) -> DataFrame:
     """The served form: per document that has n-grams, its ``hashes`` with positions, in order of first occurrence."""
-    entries = F.transform(_entries(n), lambda e: F.struct(e["occurs"].alias("occurs"), e["ngram"].alias("ngram")))
-    hashes = F.transform(
-        F.sort_array(entries), lambda e: F.struct(ngram_hash(e["ngram"]).alias("hash"), e["occurs"].alias("occurs"))
+
+    def hashed(entry: Column) -> Column:
+        return F.struct(ngram_hash(entry["ngram"]).alias("hash"), entry["positions"].alias("occurs"))
+
+    return (
+        documents.select("doc_id", once(ngram_positions("text", n)).alias("entries"))
+        .where(F.size("entries") > 0)
+        .select("doc_id", F.transform("entries", hashed).alias("hashes"))
     )
-    return documents.select("doc_id", F.explode(F.array(hashes)).alias("hashes")).where(F.size("hashes") > 0)
 
 
 def with_record_sizes(records: DataFrame) -> DataFrame:
+    """Add to each of :func:`document_records` its n-grams, their occurrences, and those of the most repeated."""
     lengths = F.transform("hashes", lambda entry: F.size(entry["occurs"]).cast("long"))
     return records.withColumns(
         {
@@ -116,19 +116,19 @@ def lookup_texts(tables: Mapping[int, DataFrame], queries: DataFrame) -> DataFra
     probes = sized.select(
         "query_id", "n", F.posexplode(ngrams(words("query_text"), F.col("n"))).alias("query_pos", "ngram")
     ).select("query_id", "query_pos", "n", ngram_hash("ngram").alias("hash"))
-    n_bytes = measure(probes)
-    found = [lookup_join(rows, probes.where(F.col("n") == n), "hash", n_bytes=n_bytes) for n, rows in tables.items()]
+    measured = measure(probes)
+    found = [lookup_join(rows, measured.bounding(probes.where(F.col("n") == n)), "hash") for n, rows in tables.items()]
     return reduce(DataFrame.unionByName, found).select("query_id", "query_pos", "doc_id", "n", "occurs")
 
 
 def boilerplate(documents: DataFrame, n: int = 5, limit: int = BOILERPLATE_LIMIT) -> DataFrame:
     """The n-grams that more than ``limit`` documents contain."""
     return (
-        documents.select("doc_id", F.inline(_entries(n)))
+        documents.select("doc_id", F.inline(ngram_positions("text", n)))
         .groupBy("ngram")
         .agg(
             F.count("*").alias("n_docs"),
-            F.sum(F.size("occurs")).alias("n_occurrences"),
+            F.sum(F.size("positions")).alias("n_occurrences"),
             F.min("doc_id").alias("first_doc_id"),
         )
         .where(F.col("n_docs") > limit)
@@ -144,12 +144,8 @@ def selectivity(documents: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) ->
         F.sum(F.when(n_words < n, F.col("count"))).alias("n_short_docs"),
         F.sum(ngram_count(n_words, n) * F.col("count")).alias("n_occurrences"),
     )
-    holders = (
-        ngram_lists(documents, sizes)
-        .select("n", F.explode(F.array_distinct("ngrams")).alias("ngram"))
-        .groupBy("n", F.unhex(ngram_hash("ngram")))
-        .count()
-    )
+    # Two 64-bit hashes tell n-grams apart as surely as the stored hash does, in less than half the bytes.
+    holders = ngrams_by_size(documents, sizes).groupBy("n", F.xxhash64("ngram"), F.xxhash64("n", "ngram")).count()
     by_ngram = holders.groupBy("n").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_distinct"),

@@ -12,13 +12,7 @@ from concordex.operators.graphs import connected_components
 from concordex.operators.groups import small_groups
 from concordex.operators.joins import narrow_to
 from concordex.operators.ngram_tables import BOILERPLATE_LIMIT, hashed_ngrams
-from concordex.sources.scratch import materialize
-
-
-def _holders(ngrams: DataFrame, id_column: str, member: list[str], limit: int) -> DataFrame:
-    """Per hash that 2 to ``limit`` texts hold, the sorted structs of their ``member`` columns."""
-    shared = small_groups(ngrams.select("hash", *member), "hash", id_column, limit, at_least=2)
-    return shared.groupBy("hash").agg(F.sort_array(F.collect_list(F.struct(*member))).alias("members"))
+from concordex.sources.scratch import materialize_measured
 
 
 def _pair_counts(holders: DataFrame) -> DataFrame:
@@ -35,7 +29,8 @@ def _pair_counts(holders: DataFrame) -> DataFrame:
 
 def overlapping_articles(ngrams: DataFrame, limit: int = BOILERPLATE_LIMIT) -> DataFrame:
     """The pairs of documents in an n-gram table that share more than boilerplate, and each one's shared part."""
-    return _pair_counts(_holders(ngrams, "doc_id", ["doc_id", "n_hashes"], limit)).select(
+    holders = small_groups(ngrams.select("hash", "doc_id", "n_hashes"), "hash", "doc_id", limit)
+    return _pair_counts(holders).select(
         F.col("a.doc_id").alias("doc_a"),
         F.col("b.doc_id").alias("doc_b"),
         "n_shared",
@@ -46,9 +41,10 @@ def overlapping_articles(ngrams: DataFrame, limit: int = BOILERPLATE_LIMIT) -> D
 
 def article_families(ngrams: DataFrame, limit: int = BOILERPLATE_LIMIT) -> DataFrame:
     """The groups of documents linked by chains of shared n-grams, each named after its lowest id."""
+    holders = small_groups(ngrams.select("hash", "doc_id"), "hash", "doc_id", limit)
     ids = F.col("members.doc_id")
     # Linking the holders of an n-gram to the first of them connects them as well as all their pairs would.
-    links = _holders(ngrams, "doc_id", ["doc_id"], limit).select(ids[0].alias("a"), F.explode(ids).alias("b"))
+    links = holders.select(ids[0].alias("a"), F.explode(ids).alias("b"))
     return connected_components(links).toDF("doc_id", "family_id", "family_size")
 
 
@@ -57,9 +53,9 @@ def colluding_submissions(
 ) -> DataFrame:
     """The pairs of submissions, not known to be by one author, that share n-grams which no article contains."""
     ngrams = hashed_ngrams(submissions, n, "submitted_at", "author_id", id_column="submission_id")
-    member = ["submitted_at", "submission_id", "author_id", "n_hashes"]
-    shared = materialize(_holders(ngrams, "submission_id", member, limit))
-    explained = narrow_to(article_ngrams.select("hash"), shared, "hash").distinct()
+    in_time_order = ngrams.select("hash", "submitted_at", "submission_id", "author_id", "n_hashes")
+    shared, n_shared, _ = materialize_measured(small_groups(in_time_order, "hash", "submission_id", limit))
+    explained = narrow_to(article_ngrams.select("hash"), shared, "hash", n_wanted=n_shared).distinct()
     return (
         _pair_counts(shared.join(explained.hint("merge"), "hash", "left_anti"))
         .where(F.coalesce(F.col("a.author_id") != F.col("b.author_id"), F.lit(True)))

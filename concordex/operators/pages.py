@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind, positions_by_value
+from concordex.functions.arrays import bind
 from concordex.functions.text import or_empty
 from concordex.functions.wikitext import display_text, link_targets
 from concordex.operators.joins import lookup_join
@@ -18,6 +18,7 @@ RESIDUE_MARKERS = ("{{", "}}", "[[", "]]", "{|", "|}", "<!--", "&nbsp;")
 
 
 def is_article() -> Column:
+    """Whether a page is in the main namespace. Redirects there count as articles."""
     return F.col("ns") == ARTICLE_NAMESPACE
 
 
@@ -98,7 +99,7 @@ def compare_with_store(articles: DataFrame, stored: DataFrame) -> DataFrame:
 def link_counts(pages: DataFrame) -> DataFrame:
     """How often each article links to each title, with the lowest id of an article of that title, if any."""
     articles = article_wikitexts(pages)
-    links = articles.select("doc_id", F.inline(positions_by_value(link_targets("wikitext"), "target_title", "at")))
+    links = articles.select("doc_id", F.explode(link_targets("wikitext")).alias("target_title"))
+    counted = links.groupBy("doc_id", "target_title").agg(F.count("*").alias("n_links"))
     titles = articles.groupBy(F.col("title").alias("target_title")).agg(F.min("doc_id").alias("target_id"))
-    counted = links.select("doc_id", "target_title", F.size("at").cast("long").alias("n_links"))
     return lookup_join(counted, titles, "target_title", "left").select(*counted.columns, "target_id")

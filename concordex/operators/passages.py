@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind
+from concordex.functions.arrays import once
 from concordex.functions.text import view_index
 from concordex.operators.joins import lookup_join
 from concordex.operators.reuse import MATCH_SIZE, PAIR, collect_runs
@@ -58,12 +58,15 @@ def verbatim_passages(matches: DataFrame, n: int = MATCH_SIZE) -> DataFrame:
 def with_character_spans(passages: DataFrame, submissions: DataFrame, documents: DataFrame) -> DataFrame:
     """Add where each passage of :func:`verbatim_passages` starts and ends in both unchanged texts."""
     passages = materialize(passages)
-    offsets = bind(view_index("text"), lambda v: F.struct(v["start_char"].alias("starts"), v["end_char"].alias("ends")))
     located = passages
     for side, texts in (("submission", submissions), ("doc", documents)):
         key, first = f"{side}_id", F.col(f"{side}_pos")
-        cited = texts.join(passages.select(key).distinct(), key, "left_semi").select(key, F.inline(F.array(offsets)))
-        located = lookup_join(located, cited, key).select(
+        offsets = (
+            texts.join(passages.select(key).distinct(), key, "left_semi")
+            .select(key, once(view_index("text")).alias("spans"))
+            .select(key, F.col("spans.start_char").alias("starts"), F.col("spans.end_char").alias("ends"))
+        )
+        located = lookup_join(located, offsets, key).select(
             *located.columns,
             F.col("starts")[first].alias(f"{side}_start"),
             F.col("ends")[first + F.col("n_words") - 1].alias(f"{side}_end"),

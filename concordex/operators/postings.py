@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import positions_by_value
-from concordex.functions.text import index_key, words
+from concordex.functions.text import index_key, occurrences, spaced_words, words
 from concordex.operators.groups import first_per_group, with_running_sums
 from concordex.operators.joins import lookup_join
 from concordex.sources.scratch import materialize_measured
@@ -18,10 +17,18 @@ from concordex.sources.scratch import materialize_measured
 POSTING = ["word", "doc_id", "positions"]
 
 
-def build_postings(documents: DataFrame, *carried: str, id_column: str = "doc_id") -> DataFrame:
-    """One posting per word and document, positions ascending. Each text is grouped in its own row, unshuffled."""
-    entries = F.inline(positions_by_value(words("text"), "word", "positions"))
-    return documents.select(id_column, *carried, entries).select("word", id_column, "positions", *carried)
+def build_postings(documents: DataFrame, *carried: str) -> DataFrame:
+    """One posting per word and document, positions ascending, with the document's ``carried`` columns.
+
+    Each text is grouped in its own row, so nothing is shuffled.
+    """
+    entries = F.inline(occurrences(spaced_words("text"))).alias("word", "positions")
+    return documents.select("doc_id", *carried, entries).select(*POSTING, *carried)
+
+
+def distinct_words(texts: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """One row per text and word in it. This is cheaper than postings where positions do not matter."""
+    return texts.select(id_column, F.explode(F.array_distinct(words("text"))).alias("word"))
 
 
 def unnest(entries: DataFrame) -> DataFrame:
@@ -46,16 +53,16 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
-    """The other requests, each once, with the reason."""
+    """The other requests, with the reason."""
     reason = F.when(F.col("word").isNull(), "no_word").otherwise("no_positions")
-    return requests.where(~is_accepted()).distinct().withColumn("reason", reason)
+    return requests.where(~is_accepted()).withColumn("reason", reason)
 
 
 def in_blocks(postings: DataFrame, block_size: int) -> DataFrame:
     """Nest postings, one per word and document, as ``(word, block_no, doc_list)`` in order of ``doc_id``.
 
     Every block of a word but the last is full. Only words that need several blocks are numbered, by a running
-    count that is spread over many tasks. ``postings`` is read more than once, so it should be a stored table.
+    count that is spread over many tasks. ``postings`` is read more than once.
     """
     if block_size < 1:
         raise ValueError(f"a block holds at least one pair, not {block_size}")
@@ -63,8 +70,8 @@ def in_blocks(postings: DataFrame, block_size: int) -> DataFrame:
     long_words = materialize_measured(postings.groupBy("word").count().where(F.col("count") > block_size).drop("count"))
     numbered = postings.withColumn("ordinal", F.lit(1))
     if long_words.n_rows:
-        of_short_words = lookup_join(numbered, long_words.rows, "word", "left_anti", long_words.n_bytes)
-        of_long_words = lookup_join(postings, long_words.rows, "word", "left_semi", long_words.n_bytes)
+        of_short_words = lookup_join(numbered, long_words, "word", "left_anti")
+        of_long_words = lookup_join(postings, long_words, "word", "left_semi")
         counted = with_running_sums(of_long_words, ["word"], ["doc_id"], {"ordinal": F.lit(1)})
         numbered = of_short_words.unionByName(counted)
     block_no = F.floor((F.col("ordinal") - 1) / block_size).cast("int").alias("block_no")

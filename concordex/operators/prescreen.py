@@ -11,18 +11,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.ngrams import ngram_count, ngrams
-from concordex.functions.text import word_count, words
+from concordex.functions.ngrams import distinct_ngrams, ngram_count
+from concordex.functions.text import word_count
 from concordex.operators.joins import lookup_join
-from concordex.sources.scratch import ROW_OVERHEAD_BYTES
+from concordex.sources.scratch import measure
 
 # Together these give about 0.2% false positives at under four stored bytes per n-gram.
 NGRAMS_PER_BLOCK = 3
 BITS_PER_NGRAM = 7
 
 
-def _distinct_ngrams(n: int) -> Column:
-    return F.explode(F.array_distinct(ngrams(words("text"), n))).alias("ngram")
+def _each_ngram(n: int) -> Column:
+    return F.explode(distinct_ngrams("text", n)).alias("ngram")
 
 
 def _address(n_blocks: int) -> list[Column]:
@@ -32,6 +32,7 @@ def _address(n_blocks: int) -> list[Column]:
 
 
 def _mask() -> Column:
+    """An n-gram's bits in its block; each takes its place from six bits of the ``draw`` column."""
     bits = [F.expr(f"shiftleft(1L, int(shiftright(draw, {6 * k}) & 63))") for k in range(BITS_PER_NGRAM)]
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
@@ -41,7 +42,7 @@ def summarize(documents: DataFrame, n: int) -> DataFrame:
     n_ngrams = documents.agg(F.sum(ngram_count(word_count("text"), n))).first()[0] or 0
     n_blocks = n_ngrams // NGRAMS_PER_BLOCK + 1
     return (
-        documents.select(_distinct_ngrams(n))
+        documents.select(_each_ngram(n))
         .select(*_address(n_blocks))
         .groupBy("block")
         .agg(F.bit_or(_mask()).alias("bits"))
@@ -54,10 +55,10 @@ def screen(submissions: DataFrame, summary: DataFrame, n: int) -> DataFrame:
     size, n_blocks = summary.select("n", "n_blocks").first() or (n, 1)
     if size != n:
         raise ValueError(f"the summary holds n-grams of size {size}, not {n}")
-    probes = submissions.select("submission_id", _distinct_ngrams(n)).select("submission_id", *_address(n_blocks))
+    probes = submissions.select("submission_id", _each_ngram(n)).select("submission_id", *_address(n_blocks))
     all_bits_set = F.bitwise_not("bits").bitwiseAND(_mask()) == 0
     counts = (
-        lookup_join(probes, summary.select("block", "bits"), "block", "left", n_blocks * (ROW_OVERHEAD_BYTES + 16))
+        lookup_join(probes, measure(summary.select("block", "bits")), "block", "left")
         .groupBy("submission_id")
         .agg(F.count("*").alias("n_ngrams"), F.count_if(all_bits_set).alias("n_maybe"))
     )

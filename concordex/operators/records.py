@@ -6,26 +6,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concordex.operators.groups import first_per_group
+from concordex.operators.joins import lookup_join
 from concordex.operators.pages import is_article
-from concordex.sources.dump import invalid_records, valid_pages
+from concordex.sources.dump import PAGE_END, PAGE_START, XML_OPTIONS, invalid_records, valid_pages
 from concordex.sources.scratch import materialize
 
 PROBLEMS = ("malformed", "bad_id", "bad_ns")
 
+# The columns that tell the records of a dump apart.
+RECORD = ["file_name", "chunk_no"]
+
 
 def version_order() -> list[Column]:
     """Best version of a page first: the highest revision id; wikitext and title make the choice repeatable."""
     return [F.desc_nulls_last(name) for name in ("revision_id", "wikitext", "title")]
 
 
+def for_loading(chunks: DataFrame) -> DataFrame:
+    """Blank what a load need not keep: the wikitext of other pages than articles, and the XML of valid records."""
+    is_valid = F.col("problem").isNull()
+    return chunks.withColumns(
+        {"wikitext": F.when(is_valid & is_article(), F.col("wikitext")), "raw_xml": F.when(~is_valid, F.col("raw_xml"))}
+    )
+
+
 def article_records(chunks: DataFrame) -> DataFrame:
     """The valid records of the article namespace, with their page id as ``doc_id``."""
     return valid_pages(chunks).where(is_article()).withColumnRenamed("page_id", "doc_id")
 
 
-def best_versions(articles: DataFrame) -> DataFrame:
-    """One record per ``doc_id``; of equal ones, the first in the file of the lowest name."""
-    return first_per_group(articles, ["doc_id"], [*version_order(), "file_name", "chunk_no"])
+def mark_best_versions(articles: DataFrame) -> DataFrame:
+    """Add ``is_best``, which is true for one record of each ``doc_id``; of equal ones, for that in the lowest file.
+
+    Nearly all ids come once, which their column alone shows. Only the records of the others are ranked, so the
+    bulk of the wikitext is not shuffled. ``articles`` is read several times, and should be a stored table.
+    """
+    contested = articles.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    rivals = lookup_join(articles, contested, "doc_id", "left_semi")
+    winners = first_per_group(rivals, ["doc_id"], [*version_order(), *RECORD])
+    marked = lookup_join(articles, winners.select("doc_id", F.struct(*RECORD).alias("winner")), "doc_id", "left")
+    is_best = F.coalesce(F.col("winner") == F.struct(*RECORD), F.lit(True))
+    return marked.select(*articles.columns, is_best.alias("is_best"))
 
 
 def quarantined(chunks: DataFrame) -> DataFrame:
@@ -33,6 +54,18 @@ def quarantined(chunks: DataFrame) -> DataFrame:
     return invalid_records(chunks).select("file_name", F.col("problem").alias("reason"), "raw_xml")
 
 
+def explain_rejects(quarantine: DataFrame, repeats: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``(file_name, reason, title, is_loaded)`` of the quarantined and the outranked records of a load."""
+    title_element = F.regexp_extract("raw_xml", "<title>[^<]*</title>", 0)
+    salvaged = F.from_xml(F.concat(F.lit(PAGE_START), title_element, F.lit(PAGE_END)), "title STRING", XML_OPTIONS)
+    rejects = quarantine.select("file_name", "reason", F.nullif(salvaged["title"], F.lit("")).alias("title")).union(
+        repeats.select("file_name", F.lit("repeated"), "title")
+    )
+    titles = loaded.select("title", F.lit(True).alias("is_loaded")).distinct()
+    marked = lookup_join(rejects, titles, "title", "left")
+    return marked.select(*rejects.columns, F.col("is_loaded").isNotNull().alias("is_loaded"))
+
+
 def per_file(*counts: DataFrame) -> DataFrame:
     """Line up tables of ``file_name`` and counts, summing by file; a count that a file lacks is 0."""
     stacked = counts[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind, only_if, total
+from concordex.functions.arrays import bind, once, total
 from concordex.functions.text import cut, view_index, words
 from concordex.operators.groups import top_per_group
 from concordex.operators.joins import lookup_join, shuffle_partitions
@@ -30,20 +30,18 @@ def _candidates(postings: DataFrame, queries: DataFrame, unwanted: Column | None
     """One row per search and document that has all words of the search's ``phrase`` and none that is unwanted."""
     unwanted = F.array().cast("array<string>") if unwanted is None else unwanted
     searches = queries.select("query_id", words("query_text").alias("phrase"), unwanted.alias("unwanted"))
-    searched = searches.select(F.explode(F.concat("phrase", "unwanted")).alias("word"))
-    n_bytes = measure(searched)
+    searched = measure(searches.select(F.explode(F.concat("phrase", "unwanted")).alias("word")))
 
     found = (
-        lookup_join(postings, searched.distinct(), "word", "left_semi", n_bytes)
+        lookup_join(postings, searched, "word", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("word", "positions")).alias("found"))
         .select("doc_id", F.col("found.word").alias("found_words"), F.col("found.positions").alias("found_positions"))
     )
     # A search meets only the documents that have its longest word, which tends to be its rarest.
     longest = F.array_max(F.transform("phrase", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
-    paired = lookup_join(
-        found.withColumn("word", F.explode("found_words")), searches.withColumn("word", longest), "word", n_bytes=n_bytes
-    )
+    by_longest_word = searched.bounding(searches.withColumn("word", longest))
+    paired = lookup_join(found.withColumn("word", F.explode("found_words")), by_longest_word, "word")
     has_all = F.size(F.array_except("phrase", "found_words")) == 0
     return paired.where(has_all & ~F.arrays_overlap("unwanted", "found_words"))
 
@@ -58,11 +56,10 @@ def match_phrases(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """Every position at which the words of ``query_text`` follow one another, and the phrase's ``n_words``."""
     implied_starts = F.transform("phrase", lambda word, i: F.transform(_positions(word), lambda pos: pos - i))
     starts = bind(implied_starts, lambda lists: F.aggregate(lists, lists[0], lambda a, b: F.array_intersect(a, b)))
-    return _candidates(postings, queries).select(
-        "query_id",
-        "doc_id",
-        F.explode(only_if(starts, lambda found: F.size(found) > 0)).alias("starts"),
-        F.size("phrase").alias("n_words"),
+    return (
+        _candidates(postings, queries)
+        .select("query_id", "doc_id", once(starts).alias("starts"), F.size("phrase").alias("n_words"))
+        .where(F.size("starts") > 0)
     )
 
 
@@ -90,21 +87,22 @@ def match_nearby(postings: DataFrame, queries: DataFrame, max_words: int = 20) -
     return (
         _candidates(postings, several_words)
         .withColumn("terms", F.array_distinct("phrase"))
-        .select("query_id", "doc_id", F.inline(only_if(shortest, lambda window: window.isNotNull())))
-        .select("query_id", "doc_id", "first_pos", "n_words")
+        .select("query_id", "doc_id", once(shortest).alias("shortest"))
+        .where(F.col("shortest").isNotNull())
+        .select("query_id", "doc_id", "shortest.first_pos", "shortest.n_words")
     )
 
 
 def rank_by_relevance(postings: DataFrame, queries: DataFrame, per_query: int = 10) -> DataFrame:
     """Each search's best documents by BM25."""
-    terms = queries.select("query_id", F.explode(F.array_distinct(words("query_text"))).alias("word"))
-    n_bytes = measure(terms)
-    searched = terms.select("word", F.lit(True).alias("searched")).distinct()
+    terms = measure(queries.select("query_id", F.explode(F.array_distinct(words("query_text"))).alias("word")))
+    searched = terms.bounding(terms.rows.select("word", F.lit(True).alias("searched")).distinct())
     counts = postings.select("doc_id", "word", F.size("positions").alias("tf"))
+    hit = F.when(F.col("searched"), F.struct("word", "tf"))
     documents = materialize(
-        lookup_join(counts, searched, "word", "left", n_bytes)
+        lookup_join(counts, searched, "word", "left")
         .groupBy("doc_id")
-        .agg(F.sum("tf").alias("length"), F.collect_list(F.when(F.col("searched"), F.struct("word", "tf"))).alias("hit"))
+        .agg(F.sum("tf").alias("length"), F.collect_list(hit).alias("hit"))
     )
     n_documents, mean_length = documents.agg(F.count("*"), F.avg("length")).first()
 
@@ -115,7 +113,7 @@ def rank_by_relevance(postings: DataFrame, queries: DataFrame, per_query: int =
     # Partitioning the documents first lets the far more numerous partial scores be summed where they arise.
     hits = documents.repartition(shuffle_partitions(documents), "doc_id").select("doc_id", "length", F.inline("hit"))
     scores = (
-        lookup_join(hits, terms.join(weights, "word"), "word", n_bytes=n_bytes)
+        lookup_join(hits, terms.bounding(terms.rows.join(weights, "word")), "word")
         .groupBy("query_id", "doc_id")
         .agg(F.sum(F.col("idf") * (BM25_K1 + 1) * tf / (tf + BM25_K1 * length_norm)).alias("score"))
     )
@@ -132,7 +130,8 @@ def snippets(phrase_hits: DataFrame, documents: DataFrame, context_words: int =
     hit = F.struct("query_id", first.alias("first"), (first + F.col("n_words") - 1).alias("last"))
     hits = phrase_hits.groupBy("doc_id").agg(F.collect_list(hit).alias("hits"))
 
-    def shown(spans: Column, one: Column) -> Column:
+    def shown(one: Column) -> Column:
+        spans = F.col("spans")
         before = spans[F.greatest(one["first"] - context_words, F.lit(0))]
         after = spans[F.least(one["last"] + context_words, F.size(spans) - 1)]
         return F.struct(
@@ -142,10 +141,10 @@ def snippets(phrase_hits: DataFrame, documents: DataFrame, context_words: int =
             cut(F.col("text"), before["start_char"], after["end_char"]).alias("snippet"),
         )
 
-    all_shown = bind(view_index("text"), lambda spans: F.transform("hits", lambda one: shown(spans, one)))
     return (
         documents.select("doc_id", "text")
         .join(hits.hint("merge"), "doc_id")
-        .select("doc_id", F.inline(all_shown))
+        .withColumn("spans", once(view_index("text")))
+        .select("doc_id", F.inline(F.transform("hits", shown)))
         .select("query_id", "doc_id", "start_char", "end_char", "snippet")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.functions.text import word_count
-from concordex.operators.ngram_tables import STANDARD_SIZES, ngram_lists, size_table
+from concordex.operators.ngram_tables import STANDARD_SIZES, ngrams_by_size, size_table
 from concordex.operators.postings import accepted_requests
 
 # 2^16 registers give HyperLogLog a standard error of 0.4%.
@@ -20,14 +20,13 @@ QUANTILE_ACCURACY = 10_000
 PER_MILLES = (500, 900, 990, 999)
 
 
-def distinct_ngrams(documents: DataFrame, sizes: Sequence[int] = (1, *STANDARD_SIZES)) -> DataFrame:
+def ngram_cardinalities(documents: DataFrame, sizes: Sequence[int] = (1, *STANDARD_SIZES)) -> DataFrame:
     """Per size, the exact number of n-grams and an estimate of the distinct ones. Only the sketches are shuffled."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("ngram"), HLL_LOG2_REGISTERS))
     counts = (
-        ngram_lists(documents, sizes)
-        .select("n", F.explode("ngrams").alias("ngram"))
+        ngrams_by_size(documents, sizes)
         .groupBy("n")
-        .agg(F.count("*").alias("n_occurrences"), estimate.alias("approx_distinct"))
+        .agg(F.sum(F.size("positions")).alias("n_occurrences"), estimate.alias("approx_distinct"))
     )
     return size_table(documents.sparkSession, sizes).join(counts, "n", "left").fillna(0)
 

@@ -73,7 +73,7 @@ def expanded_articles(pages: DataFrame) -> DataFrame:
     while True:
         needs = pending.select("doc_id", F.explode("names").alias("name"))
         known = (
-            lookup_join(needs, templates.rows, "name", "left", templates.n_bytes)
+            lookup_join(needs, templates, "name", "left")
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("name", "body", "redirect")).alias("known"))
         )

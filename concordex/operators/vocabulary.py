@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import positions_by_value
-from concordex.functions.text import index_key, tokens
+from concordex.functions.text import index_key, occurrences, spaced_tokens
 from concordex.operators.groups import top_per_group, with_running_sums
 from concordex.operators.joins import lookup_join
 from concordex.sources.scratch import Measured, materialize, materialize_measured
@@ -18,9 +17,9 @@ RANKING_DECIMALS = 9
 def spellings(documents: DataFrame) -> DataFrame:
     """The spellings that lowercasing merges under one index key, for keys with several; the commonest is usual."""
     counted = (
-        documents.select(F.inline(positions_by_value(tokens("text"), "spelling", "at")))
+        documents.select(F.inline(occurrences(spaced_tokens("text"))).alias("spelling", "positions"))
         .groupBy("spelling")
-        .agg(F.sum(F.size("at")).alias("n_occurrences"), F.count("*").alias("n_docs"))
+        .agg(F.sum(F.size("positions")).alias("n_occurrences"), F.count("*").alias("n_docs"))
         .select(index_key("spelling").alias("word"), "*")
     )
     by_use = Window.partitionBy("word").orderBy(F.desc("n_occurrences"), "spelling")
@@ -52,7 +51,7 @@ def document_frequencies(postings: DataFrame) -> tuple[Measured, int]:
         postings.groupBy("word").agg(F.count("*").alias("n_docs"), F.count_if(opens_document).alias("n_opened"))
     )
     n_documents = counts.rows.agg(F.sum("n_opened")).first()[0] or 0
-    return counts._replace(rows=counts.rows.drop("n_opened")), n_documents
+    return counts.bounding(counts.rows.drop("n_opened")), n_documents
 
 
 def keywords(postings: DataFrame, per_document: int = 10) -> DataFrame:
@@ -60,8 +59,6 @@ def keywords(postings: DataFrame, per_document: int = 10) -> DataFrame:
     frequencies, n_documents = document_frequencies(postings)
     counts = postings.select("doc_id", "word", F.size("positions").alias("tf"))
     weight = F.col("tf") * F.log(n_documents / F.col("n_docs"))
-    weighted = lookup_join(counts, frequencies.rows, "word", n_bytes=frequencies.n_bytes).select(
-        "doc_id", "word", weight.alias("weight")
-    )
+    weighted = lookup_join(counts, frequencies, "word").select("doc_id", "word", weight.alias("weight"))
     best = top_per_group(weighted, ["doc_id"], [F.round("weight", RANKING_DECIMALS).desc(), "word"], per_document)
     return best.select("doc_id", "word", "place", "weight")

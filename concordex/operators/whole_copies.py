@@ -12,9 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind, only_if
-from concordex.functions.ngrams import ngrams
-from concordex.functions.text import words
+from concordex.functions.arrays import bind, once
+from concordex.functions.ngrams import distinct_ngrams, ngrams
 from concordex.operators.joins import lookup_join, narrow_to
 from concordex.operators.reuse import MATCH_SIZE, PAIR
 from concordex.operators.verdicts import on_both_texts, with_texts
@@ -28,15 +27,13 @@ ROUNDING_SLACK = 1e-9
 
 def _sketches(texts: DataFrame, id_column: str, size_column: str, n: int) -> DataFrame:
     """One row per text and hash of its sketch, with the text's number of distinct n-grams."""
-    hashes = F.array_distinct(F.transform(ngrams(words("text"), n), lambda ngram: F.xxhash64(ngram)))
-
-    def smallest(all_hashes: Column) -> Column:
-        return F.transform(
-            F.slice(F.sort_array(all_hashes), 1, SKETCH_SIZE),
-            lambda value: F.struct(value.alias("hash"), F.size(all_hashes).alias(size_column)),
-        )
-
-    return texts.select(id_column, F.inline(bind(hashes, smallest)))
+    hashes = F.transform(distinct_ngrams("text", n), lambda ngram: F.xxhash64(ngram))
+    smallest = F.slice(F.sort_array("hashes"), 1, SKETCH_SIZE)
+    return (
+        texts.select(id_column, once(hashes).alias("hashes"))
+        .withColumn(size_column, F.size("hashes"))
+        .select(id_column, F.explode(smallest).alias("hash"), size_column)
+    )
 
 
 def _can_be_first_shared(threshold: float) -> Column:
@@ -79,4 +76,4 @@ def whole_copies(
         lambda own, source: bind(ngrams(own, n), lambda a: bind(ngrams(source, n), lambda b: jaccard(a, b)))
     )
     pairs = with_texts(candidate_pairs(submissions, documents, threshold, n), submissions, documents)
-    return pairs.select(*PAIR, F.explode(only_if(similarity, lambda value: value >= threshold)).alias("similarity"))
+    return pairs.select(*PAIR, once(similarity).alias("similarity")).where(F.col("similarity") >= threshold)

@@ -15,12 +15,23 @@ from concordex.operators.documents import latest_change_first, with_view_index
 from concordex.operators.groups import outranking
 from concordex.operators.ngram_tables import hashed_ngrams
 from concordex.operators.postings import build_postings
+from concordex.sources.inputs import spread
+from concordex.sources.scratch import materialize
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 
 APPLIED_CHANGES = "doc_id BIGINT, change_id BIGINT, changed_at TIMESTAMP"
 
 
+def merge_into_store(store: Store, changes: DataFrame) -> None:
+    """Apply the changes to the documents, and to the index and the n-gram tables where the store has them."""
+    merge_into_documents(store, changes)
+    if store.index.exists():
+        merge_into_index(store, changes)
+    for n in store.ngram_sizes():
+        merge_into_ngrams(store, n, changes)
+
+
 def merge_into_documents(store: Store, changes: DataFrame) -> DataFrame:
     """Insert, replace and delete documents; return the written ones."""
     return _apply(store.documents, changes, with_view_index)
@@ -36,10 +47,15 @@ def merge_into_ngrams(store: Store, n: int, changes: DataFrame) -> DataFrame:
     return _apply(store.ngrams(n), changes, lambda edited: hashed_ngrams(edited, n))
 
 
+def applied_changes(table: Table) -> Table:
+    """The last change that ``table`` took for each document."""
+    return Table(table.spark, f"{table.path}_applied_changes", APPLIED_CHANGES)
+
+
 def _apply(table: Table, changes: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    applied = Table(table.spark, f"{table.path}_applied_changes", APPLIED_CHANGES)
-    due = outranking(changes, applied.read(), ["doc_id"], latest_change_first())
+    applied = applied_changes(table)
+    due = materialize(outranking(changes, applied.read(), ["doc_id"], latest_change_first()))
     # The table goes first: after a stop between the two commits, the same changes are simply applied again.
-    written = table.replace(rows_of(due.where(~F.col("deleted"))), ["doc_id"], withdrawn=due)
+    written = table.replace(rows_of(spread(due.where(~F.col("deleted")))), ["doc_id"], withdrawn=due)
     applied.replace(due, ["doc_id"])
     return written

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from concordex.operators import records
 from concordex.operators.documents import with_view_index
-from concordex.operators.pages import cleaned, is_article
+from concordex.operators.pages import cleaned
 from concordex.sources import files
 from concordex.sources.dump import read_dump
-from concordex.sources.scratch import materialize
+from concordex.sources.inputs import spread
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 
@@ -27,7 +27,7 @@ CHUNKS = """
     file_name STRING, path STRING, split_start BIGINT, chunk_no BIGINT, problem STRING,
     page_id BIGINT, ns BIGINT, title STRING, revision_id BIGINT, wikitext STRING, raw_xml STRING"""
 QUARANTINE = "file_name STRING, reason STRING, raw_xml STRING"
-ORIGIN = "doc_id BIGINT, revision_id BIGINT, file_name STRING, chunk_no BIGINT"
+ORIGIN = "doc_id BIGINT, title STRING, revision_id BIGINT, file_name STRING, chunk_no BIGINT"
 
 
 class DumpLoad:
@@ -52,6 +52,7 @@ class DumpLoad:
         self.refused = store.table(f"{self.name}/refused", ORIGIN)
 
     def pending_files(self) -> list[files.Entry]:
+        """The files that are still to be parsed."""
         finished = set(self.chunks.progress().get("finished_files", ()))
         return [entry for entry in self.files if entry.name not in finished]
 
@@ -59,39 +60,32 @@ class DumpLoad:
         """Parse the files that are not finished yet; with ``max_files``, stop after that many."""
         finished = self.chunks.progress().get("finished_files", [])
         todo = self.pending_files()[:max_files]
-        is_valid = F.col("problem").isNull()
-        only_what_is_needed = {
-            "wikitext": F.when(is_valid & is_article(), F.col("wikitext")),
-            "raw_xml": F.when(~is_valid, F.col("raw_xml")),
-        }
         for start in range(0, len(todo), files_per_commit):
             group = todo[start : start + files_per_commit]
             finished += [entry.name for entry in group]
-            chunks = read_dump(self.store.spark, *[entry.path for entry in group])
-            self.chunks.append(chunks.withColumns(only_what_is_needed), finished_files=finished)
+            chunks = read_dump(self.store.spark, *[files.literal(entry.path) for entry in group])
+            self.chunks.append(records.for_loading(chunks), finished_files=finished)
 
     def articles(self) -> DataFrame:
-        """Finish parsing, quarantine the invalid records, and return the best record of each article."""
+        """Finish parsing, report the invalid and the repeated records, and return the best record of each article."""
         self.parse()
         chunks = self.chunks.read()
+        versions = records.mark_best_versions(records.article_records(chunks))
         _report_once(self.quarantine, records.quarantined(chunks))
-        return records.best_versions(records.article_records(chunks))
+        _report_once(self.repeats, versions.where(~F.col("is_best")))
+        return versions.where("is_best").select("doc_id", "title", "revision_id", "wikitext", *records.RECORD)
 
     def run(self) -> DataFrame:
         """Carry the load through, and return the documents that this call inserted."""
         articles = self.articles()
-        origin = self.repeats.schema.names
-        winners = materialize(articles.select(*origin))
-        candidates = records.article_records(self.chunks.read())
-        _report_once(self.repeats, candidates.join(winners, ["file_name", "chunk_no"], "left_anti"))
-        _report_once(self.refused, winners.join(self.store.documents.read(), "doc_id", "left_semi"))
-        return insert_documents(self.store, cleaned(articles))
+        _report_once(self.refused, articles.join(self.store.documents.read(), "doc_id", "left_semi"))
+        return insert_documents(self.store, cleaned(spread(articles)))
 
     def account(self) -> DataFrame:
         """Per file of a finished load: its records, the invalid ones, and the articles and tokens it contributed."""
         chunks = self.chunks.read()
         left_out = self.repeats.read().unionByName(self.refused.read())
-        inserted = records.article_records(chunks).join(left_out, ["file_name", "chunk_no"], "left_anti")
+        inserted = records.article_records(chunks).join(left_out, records.RECORD, "left_anti")
         sizes = self.store.documents.read().select("doc_id", F.size("viewindex").alias("n_tokens"))
         one = F.lit(1)
         return records.per_file(

@@ -44,7 +44,8 @@ def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None) -> D
 def ngrams_from_dump(store: Store, dump_path: str, sizes: Sequence[int] = ngram_tables.STANDARD_SIZES) -> None:
     """Go from a dump straight to n-gram tables. The articles are parsed and cleaned once for all sizes."""
     sizes = [check_size(n) for n in sizes]
-    texts = spread(materialize(cleaned(DumpLoad(store, dump_path).articles()).select("doc_id", "text")))
+    articles = spread(DumpLoad(store, dump_path).articles())
+    texts = materialize(cleaned(articles).select("doc_id", "text"))
     for n in sizes:
         insert_ngrams(store, n, texts)
 

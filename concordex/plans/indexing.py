@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from concordex.operators import postings
 from concordex.operators.joins import narrow_to
 from concordex.operators.postings import POSTING
-from concordex.sources.inputs import spread
+from concordex.plans.changes import applied_changes
+from concordex.sources.inputs import SCHEMAS, spread
 from concordex.sources.scratch import materialize
 from concordex.sources.store import Store
 from concordex.sources.table import Table
@@ -22,26 +23,28 @@ PAIRS_PER_BLOCK = 128
 DOC_LIST = "doc_list ARRAY<STRUCT<doc_id: BIGINT, positions: ARRAY<INT>>>"
 NESTED_INDEX = f"word STRING, chunk_no INT, {DOC_LIST}"
 INDEX_BLOCKS = f"word STRING, block_no INT, first_doc_id BIGINT, last_doc_id BIGINT, {DOC_LIST}"
-REJECTED_REQUESTS = "update_id BIGINT, word STRING, doc_id BIGINT, positions ARRAY<INT>, sent_at TIMESTAMP, reason STRING"
+REJECTED_REQUESTS = f"{SCHEMAS['index_updates']}, reason STRING"
 
 
-def upsert_postings(store: Store, wanted: DataFrame, distinct: bool = False) -> DataFrame:
-    """Add the postings that the index lacks, and return them. ``distinct`` promises that none comes twice.
+def upsert_postings(store: Store, wanted: DataFrame) -> DataFrame:
+    """Add the postings that the index lacks, each once, and return them.
 
     The same word and document with other positions is another posting; nothing is ever removed here.
     """
-    wanted = wanted.select(*POSTING)
-    new = wanted if distinct else wanted.distinct()
-    if store.index.exists():
-        held = narrow_to(store.index.read(), wanted.select("doc_id").distinct(), "doc_id")
-        new = new.join(held.hint("merge"), POSTING, "left_anti")
-    return store.index.append(new).select(*POSTING)
+    return _add_lacking(store, wanted.select(*POSTING).distinct(), wanted.select("doc_id").distinct())
 
 
 def index_documents(store: Store, documents: DataFrame | None = None) -> DataFrame:
     """Upsert the postings of ``documents``, by default those of the store, and return the added ones."""
     documents = spread(store.documents.read()) if documents is None else documents
-    return upsert_postings(store, postings.build_postings(documents), distinct=True)
+    return _add_lacking(store, postings.build_postings(documents), documents.select("doc_id"))
+
+
+def _add_lacking(store: Store, wanted: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """Append those of the distinct postings of the documents ``doc_ids`` that the index does not hold."""
+    if store.index.exists():
+        wanted = wanted.join(narrow_to(store.index.read(), doc_ids, "doc_id"), POSTING, "left_anti")
+    return store.index.append(wanted).select(*POSTING)
 
 
 def rebuild_index(store: Store, documents: DataFrame | None = None) -> DataFrame:
@@ -50,19 +53,21 @@ def rebuild_index(store: Store, documents: DataFrame | None = None) -> DataFrame
     return store.index.overwrite(postings.build_postings(documents)).select(*POSTING)
 
 
-def rejected_requests_table(store: Store) -> Table:
-    return store.table("rejected_requests", REJECTED_REQUESTS)
+def drop_index(store: Store) -> None:
+    """Empty the index, and forget which changes it had taken."""
+    applied_changes(store.index).drop()
+    store.index.drop()
 
 
-def quarantine_requests(store: Store, requests: DataFrame) -> None:
-    """Keep the requests that lack a word or positions, each once."""
-    table = rejected_requests_table(store)
-    table.append(postings.rejected_requests(requests).join(table.read(), "update_id", "left_anti"))
+def rejected_requests_table(store: Store) -> Table:
+    """The quarantine of upsert requests that lack a word or positions."""
+    return store.table("rejected_requests", REJECTED_REQUESTS)
 
 
 def apply_requests(store: Store, requests: DataFrame) -> DataFrame:
-    """Upsert single ``(word, doc_id, positions)`` requests, and return the added postings."""
-    quarantine_requests(store, requests)
+    """Upsert single ``(word, doc_id, positions)`` requests and quarantine the faulty ones; return what was added."""
+    quarantine = rejected_requests_table(store)
+    quarantine.append(postings.rejected_requests(requests).distinct().join(quarantine.read(), "update_id", "left_anti"))
     return upsert_postings(store, postings.accepted_requests(requests))
 
 

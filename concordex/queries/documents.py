@@ -1,4 +1,7 @@
-"""The stored articles: their tokens and vocabulary, their export, and merging changes into them."""
+"""The stored articles: their tokens and vocabulary, their export, and merging changes into them.
+
+A *token* is a run of letters and numbers, and a *word* is a token in lower case.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +9,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from concordex.operators import vocabulary
 from concordex.operators.documents import token_spans
-from concordex.operators.postings import build_postings
 from concordex.plans.changes import merge_into_documents
 from concordex.plans.export import export_json_lines, read_export
 from concordex.plans.extract import insert_documents
+from concordex.queries.inputs import article_postings
 from concordex.sources.inputs import read_table, read_texts
 from concordex.sources.scratch import scratch_path
 from concordex.sources.store import Store
 
 
 def article_view_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token with its position, index key and character span."""
+    """Every token with its position, index key and character span, which ties the index to the text.
+
+    Positions and offsets count from 0, offsets in code points. Cutting the text at a span gives the token.
+    """
     return token_spans(read_texts(spark, data_dir, "articles"))
 
 
 def index_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings that share an index key, and the one to display."""
+    """The spellings that lowercasing merges under one index key, and the one to display.
+
+    One row per spelling of each word that has several, with its occurrences and articles. ``is_usual`` marks the
+    most frequent one.
+    """
     return vocabulary.spellings(read_texts(spark, data_dir, "articles"))
 
 
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that best tell each article apart from the rest."""
-    return vocabulary.keywords(build_postings(read_texts(spark, data_dir, "articles")))
+    """The ten words that best tell each article apart from the rest.
+
+    A word's ``weight`` is its count in the article times the logarithm of how rare it is among the articles that
+    have words (TF-IDF). ``place`` ranks them from 1; of equally heavy words, the one that sorts first goes first.
+    """
+    return vocabulary.keywords(article_postings(spark, data_dir))
 
 
 def word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary ranked by frequency, to choose stop words and see how much of the index they fill."""
-    return vocabulary.rank_words(build_postings(read_texts(spark, data_dir, "articles")))
+    """The whole vocabulary ranked by frequency, to choose stop words and see how much of the index they fill.
+
+    ``running_share`` is the part of all occurrences that the words up to this ``place`` make up.
+    """
+    return vocabulary.rank_words(article_postings(spark, data_dir))
 
 
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all articles as JSON lines, and read them back."""
+    """Export all articles as JSON lines for other systems, and read them back.
+
+    Nothing is lost on the way: nulls stay apart from empty strings, and every character and 64-bit id survives.
+    """
     folder = scratch_path(spark, "export")
     export_json_lines(read_table(spark, data_dir, "articles"), folder)
     return read_export(spark, folder)
 
 
 def merge_article_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents after the new, edited and deleted articles of the change feed are merged in."""
+    """The documents after the new, edited and deleted articles of the change feed are merged in.
+
+    Only a document's latest change counts, so the order of the feed and repeated rows do not matter. ``change_id``
+    names that change, and is null for a document without one.
+    """
     store = Store.in_scratch(spark)
     insert_documents(store, read_texts(spark, data_dir, "articles"))
     merge_into_documents(store, read_table(spark, data_dir, "article_changes"))

@@ -1,4 +1,9 @@
-"""Read, check and load the XML dump that the table ``dump_pieces`` holds."""
+"""Read, check and load the XML dump that the table ``dump_pieces`` holds.
+
+Every ``<page>`` opens a record. A record is *valid* if it is closed before the next one opens, is well-formed XML,
+and has 64-bit integers as its own id and namespace. *Articles* are the valid records of namespace 0. If a page comes
+more than once, its *best version* is the one with the highest revision id.
+"""
 
 from __future__ import annotations
 
@@ -13,22 +18,18 @@ from concordex.operators.ngram_tables import STANDARD_SIZES, labelled
 from concordex.plans.extract import DumpLoad, insert_documents
 from concordex.plans.hashing import ngrams_from_dump
 from concordex.plans.reconcile import reconcile
+from concordex.queries.inputs import restore_dump
 from concordex.sources.dump import read_dump, valid_pages
-from concordex.sources.dump_pieces import write_dump, write_multistream_dump
-from concordex.sources.inputs import read_table, read_texts
-from concordex.sources.scratch import scratch_path
+from concordex.sources.inputs import read_texts
 from concordex.sources.store import Store
 
 
-def restore_dump(spark: SparkSession, data_dir: str, compressed: bool = False) -> str:
-    """Write the dump's files to scratch space, and return their folder."""
-    folder = scratch_path(spark, "dump")
-    (write_multistream_dump if compressed else write_dump)(read_table(spark, data_dir, "dump_pieces"), folder)
-    return folder
-
-
 def dump_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid records of all namespaces as typed rows, repeats included."""
+    """The valid records of all namespaces as typed rows, for exploring a dump.
+
+    A page that comes twice gives two rows. Entities are decoded and white space is kept. A field that is missing,
+    empty or unreadable is null, except that ``wikitext`` is then empty. ``contributor`` is a user name or an address.
+    """
     pages = valid_pages(read_dump(spark, restore_dump(spark, data_dir)))
     return pages.select(
         "file_name", "page_id", "ns", "title", "redirect_title", "revision_id", "saved_at", "contributor", "wikitext"
@@ -36,26 +37,43 @@ def dump_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each file before loading: broken records, missing keys, repeated pages, wrong sizes, a missing end."""
+    """Check each file before loading it, so that a damaged one can be fetched again.
+
+    A file's records are split into malformed ones, those without a usable id or namespace, and valid ones. Of the
+    valid ones, ``n_repeated`` share their id with another one anywhere in the dump, and ``n_wrong_size`` declare a
+    size that their text does not have. ``is_complete`` is false if the transfer stopped before the closing tag.
+    """
     return records.validate_files(read_dump(spark, restore_dump(spark, data_dir)))
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump: the best version of each valid article, cleaned, with the character span of every token."""
+    """Load the dump into the documents table: the best version of each article, without markup.
+
+    ``viewindex`` holds the character span of every token, through which a hit in the index is shown in the text.
+    Invalid records go to the load's quarantine, and outranked versions to its report of repeats.
+    """
     store = Store.in_scratch(spark)
     DumpLoad(store, restore_dump(spark, data_dir)).run()
     return store.documents.read().select("doc_id", "title", "text", "viewindex")
 
 
-def extract_compressed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump from multistream bzip2 files, as it is downloaded, without unpacking it first."""
-    store = Store.in_scratch(spark)
-    DumpLoad(store, restore_dump(spark, data_dir, compressed=True)).run()
-    return store.documents.read().select("doc_id", "title", "text", F.size("viewindex").cast("long").alias("n_tokens"))
+def dump_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a load leaves out, to find out why an article is missing or outdated.
+
+    One row per record, with its file, its ``reason`` (malformed, bad_id, bad_ns or repeated) and its title as far as
+    one can be made out. ``is_loaded`` tells whether an article of that title gets into the store all the same.
+    """
+    load = DumpLoad(Store.in_scratch(spark), restore_dump(spark, data_dir))
+    articles = load.articles()
+    return records.explain_rejects(load.quarantine.read(), load.repeats.read(), articles)
 
 
 def extract_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump into a store that holds ``articles``; each document was inserted, refused or left untouched."""
+    """Load the dump into a store that already holds ``articles``. An insert never replaces a document.
+
+    One row per document afterwards. Its ``outcome`` is inserted if only the dump has its id, refused if both have
+    it and the stored version stayed, and untouched if only the store has it.
+    """
     store = Store.in_scratch(spark)
     insert_documents(store, read_texts(spark, data_dir, "articles"))
     load = DumpLoad(store, restore_dump(spark, data_dir))
@@ -66,7 +84,11 @@ def extract_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def resume_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load after half of the files, start it anew, and account for every file of the finished load."""
+    """Stop a load after half of the files, start it anew, and account for every file.
+
+    The restart reads only the unfinished files. One row per file gives its records, the invalid ones among them,
+    and the stored articles and tokens that came from it. They are the same as after an unbroken load.
+    """
     store, folder = Store.in_scratch(spark), restore_dump(spark, data_dir)
     stopped = DumpLoad(store, folder)
     stopped.parse(max_files=len(stopped.files) // 2)
@@ -76,14 +98,21 @@ def resume_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_to_ngram_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the dump straight to the hashed n-grams of sizes 5, 7 and 10, stored apart by size."""
+    """Go from the dump straight to hashed n-grams of sizes 5, 7 and 10, each size in a table of its own.
+
+    One row per size, article and distinct n-gram, with its ``hash`` and the positions at which it ``occurs``.
+    """
     store = Store.in_scratch(spark)
     ngrams_from_dump(store, restore_dump(spark, data_dir))
     return reduce(DataFrame.union, [labelled(store.ngrams(n).read(), n) for n in STANDARD_SIZES])
 
 
 def run_all_commands(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
-    """Run extract, index and ngrams through the command line's entry point, then reconcile the three tables."""
+    """Run extract, index and ngrams through the command line's entry point, then reconcile the three tables.
+
+    One row per document with its tokens, its postings and their positions, and its n-grams and their occurrences,
+    each counted in the table that holds them.
+    """
     store = Store.in_scratch(spark)
     for command in (["--extract", restore_dump(spark, data_dir)], ["--index"], ["--ngrams", str(n)]):
         cli.run_command(spark, cli.parse_arguments(["--store", store.path, *command]))

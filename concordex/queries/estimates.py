@@ -13,28 +13,45 @@ from concordex.sources.store import Store
 
 
 def approx_store_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of distinct words and n-grams, to size the tables before building them."""
-    return sketches.distinct_ngrams(read_texts(spark, data_dir, "articles"))
+    """Estimate the number of distinct words and n-grams, to size the tables before building them.
+
+    One row for each size of 1 (the words), 5, 7 and 10. ``n_occurrences`` is exact; ``approx_distinct`` has a standard
+    error of under half a percent.
+    """
+    return sketches.ngram_cardinalities(read_texts(spark, data_dir, "articles"))
 
 
 def approx_hot_update_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index entries that receive half a percent of all upserts or more."""
+    """The index entries that receive half a percent of all accepted upsert requests or more.
+
+    A word a little below that may be listed too. ``approx_requests`` is off by at most a thousandth of ``n_total``.
+    """
     return sketches.hot_words(read_table(spark, data_dir, "index_updates"))
 
 
 def approx_posting_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of article lengths and list lengths, to plan for skew in the index."""
+    """The spread of article lengths and list lengths, to plan for skew in the index.
+
+    It gives the median and the 900th, 990th and 999th per mille of the words per article, the articles per word and
+    the positions per posting. Each value's rank is off by at most one part in ten thousand.
+    """
     articles = read_texts(spark, data_dir, "articles")
     return sketches.length_quantiles(articles, build_postings(articles))
 
 
 def approx_ngram_prescreen(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
-    """Submissions screened against a stored summary of the articles' n-grams, so clean ones skip the full match."""
+    """Screen submissions against a small stored summary of the articles' n-grams, so clean ones skip the full match.
+
+    Of a submission's ``n_ngrams``, ``n_maybe`` may occur in an article. That is never too few, so 0 proves it clean.
+    """
     summary = publish_summary(Store.in_scratch(spark), n, read_texts(spark, data_dir, "articles"))
     return prescreen.screen(read_texts(spark, data_dir, "submissions"), summary, n)
 
 
 def approx_whole_copy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions that are nearly whole copies of one article; a rare one may be missed."""
+    """The submissions that are nearly whole copies of one article; a rare one may be missed.
+
+    One row per pair that shares at least seven tenths of the 5-grams in either text, with that share.
+    """
     pairs = whole_copies(read_texts(spark, data_dir, "submissions"), read_texts(spark, data_dir, "articles"))
     return pairs.withColumnRenamed("similarity", "approx_similarity")

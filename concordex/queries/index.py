@@ -1,4 +1,9 @@
-"""Build, extend, look up and audit the positional inverted index."""
+"""Build, extend, look up and audit the positional inverted index.
+
+A *posting* is a word, a document and the word's positions there; the index is a set of them. The *old index* is the
+nested table ``stored_index``, whose pairs count as postings unless their word, id or positions are null. A *request*
+is a row of ``index_updates``; its word is lowercased, and it is rejected if it has no word or no positions.
+"""
 
 from __future__ import annotations
 
@@ -6,28 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordex.operators import index_reports, lookups
-from concordex.operators.postings import POSTING, build_postings, unnest
+from concordex.operators.postings import POSTING, build_postings, distinct_words, unnest
 from concordex.plans import indexing
 from concordex.plans.changes import merge_into_index
+from concordex.plans.extract import insert_documents
+from concordex.queries.inputs import article_postings
 from concordex.sources.inputs import read_table, read_texts
 from concordex.sources.store import Store
 
 
+def _old_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_index")
+
+
 def _store_with_old_index(spark: SparkSession, data_dir: str) -> Store:
     store = Store.in_scratch(spark)
-    indexing.upsert_postings(store, unnest(read_table(spark, data_dir, "stored_index")))
+    indexing.upsert_postings(store, unnest(_old_index(spark, data_dir)))
     return store
 
 
 def build_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the index of all articles: one posting per word and article, with the word's positions."""
+    """Build and store the positional index of all articles.
+
+    One posting per word and article that contains it, with all its positions, ascending from 0. No word is left out,
+    however common or long it is. Titles are not indexed.
+    """
     store = Store.in_scratch(spark)
     indexing.index_documents(store, read_texts(spark, data_dir, "articles"))
     return store.index.read().select(*POSTING)
 
 
 def index_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the articles into the old index; each posting was only stored, only added, or both."""
+    """Index the articles into the old index, adding only the postings that it lacks.
+
+    Nothing is removed, so an edited article keeps its old posting beside the new one. A posting's ``origin`` is
+    stored if only the old index had it, added if only the articles give it, and otherwise both.
+    """
     store = _store_with_old_index(spark, data_dir)
     articles = read_texts(spark, data_dir, "articles")
     stored = store.index.read().select(*POSTING)
@@ -38,7 +57,11 @@ def index_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert single requests into the old index: missing words are created, and each pair is added once."""
+    """Upsert single requests into the old index: missing words are created, and each posting is added once.
+
+    Lists of positions stay exactly as given. Rejected requests go to a quarantine table. The result is the whole
+    index afterwards, in which ``is_new`` marks what the requests added.
+    """
     store = _store_with_old_index(spark, data_dir)
     stored = store.index.read().select(*POSTING, F.lit(False).alias("is_new"))
     added = indexing.apply_requests(store, read_table(spark, data_dir, "index_updates"))
@@ -46,7 +69,10 @@ def apply_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the old index by one built anew, and report each word's number of postings before and after."""
+    """Replace the old index by one built anew from the articles; the old one serves until the new one is whole.
+
+    One row per word of either index, with its number of postings before and after.
+    """
     store = _store_with_old_index(spark, data_dir)
     before = store.index.read()
     indexing.rebuild_index(store, read_texts(spark, data_dir, "articles"))
@@ -54,7 +80,10 @@ def rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reindex_changed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles' index after the postings of edited and deleted ones are replaced."""
+    """The articles' index after the postings of new, edited and deleted articles are replaced.
+
+    Only the changed documents are indexed again, yet the result equals an index built from the final texts.
+    """
     store = Store.in_scratch(spark)
     indexing.index_documents(store, read_texts(spark, data_dir, "articles"))
     merge_into_index(store, read_table(spark, data_dir, "article_changes"))
@@ -62,63 +91,106 @@ def reindex_changed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverted_index_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles' index in its served form: a record per word, listing its documents and positions."""
-    return indexing.publish_nested_index(Store.in_scratch(spark), build_postings(read_texts(spark, data_dir, "articles")))
+    """The articles' index in its served form: a record per word, listing its documents and positions.
+
+    ``doc_list`` is ordered by document. After 100,000 pairs it goes on in a row with the next ``chunk_no``.
+    """
+    return indexing.publish_nested_index(Store.in_scratch(spark), article_postings(spark, data_dir))
 
 
 def compact_index_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old index in ordered blocks of 128 pairs, without repeats, superseded lists or deleted documents."""
-    return indexing.compact_into_blocks(
-        Store.in_scratch(spark), read_table(spark, data_dir, "stored_index"), read_table(spark, data_dir, "articles")
-    )
+    """The old index in ordered blocks of 128 pairs, without repeats, superseded lists or deleted documents.
+
+    Of a word's pairs for one document, that of the newest segment survives. Each block names its first and last
+    document, so that a reader can skip it.
+    """
+    articles = read_table(spark, data_dir, "articles")
+    return indexing.compact_into_blocks(Store.in_scratch(spark), _old_index(spark, data_dir), articles)
 
 
 def stored_index_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old index as one row per posting, showing which postings it holds more than once."""
-    return index_reports.posting_copies(read_table(spark, data_dir, "stored_index"))
+    """The old index as one row per posting, with how often and in how many segments it holds that posting."""
+    return index_reports.posting_copies(_old_index(spark, data_dir))
 
 
 def index_lookup_word(spark: SparkSession, data_dir: str, word: str = "Dal") -> DataFrame:
-    """In which documents, and where, one word occurs."""
-    return lookups.lookup_word(read_table(spark, data_dir, "stored_index"), read_table(spark, data_dir, "articles"), word)
+    """In which documents, and where, one word occurs according to the old index.
+
+    The word may be given in any case. ``title`` is null where the document no longer exists.
+    """
+    return lookups.lookup_word(_old_index(spark, data_dir), read_table(spark, data_dir, "articles"), word)
 
 
 def index_lookup_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of all words of each saved list."""
-    return lookups.lookup_lists(read_table(spark, data_dir, "stored_index"), read_table(spark, data_dir, "lookup_words"))
+    """The old index's postings of all words of each saved list, fetched in one pass.
+
+    A word counts once per list, in whatever case and however often the list names it.
+    """
+    return lookups.lookup_lists(_old_index(spark, data_dir), read_table(spark, data_dir, "lookup_words"))
 
 
 def index_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each list have an entry once all upserts are applied, and which are missing."""
+    """How many words of each saved list have an entry once all requests are applied, and which are missing.
+
+    A word of the old index has an entry even if its list of documents is empty.
+    """
     tables = [read_table(spark, data_dir, name) for name in ("stored_index", "index_updates", "lookup_words")]
     return lookups.count_found(*tables)
 
 
+def lookup_highlight_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The character span of every occurrence of a listed word, for highlighting.
+
+    The articles are stored and indexed first. The answer then comes from the stored postings and view indexes
+    alone, without reading a text again, as it would when hits are served.
+    """
+    store = Store.in_scratch(spark)
+    insert_documents(store, read_texts(spark, data_dir, "articles"))
+    indexing.index_documents(store)
+    word_lists = read_table(spark, data_dir, "lookup_words")
+    return lookups.highlight_spans(store.index.read(), store.documents.read(), word_lists)
+
+
 def fuzzy_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles' words that are at most one typing error away from a listed word."""
-    postings = build_postings(read_texts(spark, data_dir, "articles"))
-    return lookups.lookup_within_one_edit(postings, read_table(spark, data_dir, "lookup_words"))
+    """The articles' words that are at most one typing error away from a listed word.
+
+    An error inserts, deletes or replaces one character. One row per listed ``term`` and such ``word``, with their
+    ``distance`` of 0 or 1 and the number of articles that contain the word.
+    """
+    used = distinct_words(read_texts(spark, data_dir, "articles"))
+    return lookups.lookup_within_one_edit(used, read_table(spark, data_dir, "lookup_words"))
 
 
 def index_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every entry of the old index has its key and list, and its pairs are sound."""
-    return index_reports.check_format(read_table(spark, data_dir, "stored_index"))
+    """Whether every entry of the old index has its key and list, and its pairs are sound.
+
+    One row per segment, counting its entries without a word, without a list or with an empty one, and its pairs that
+    are incomplete, have no positions or have them out of order.
+    """
+    return index_reports.check_format(_old_index(spark, data_dir))
 
 
 def posting_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each word's entry after all upserts, to find the records that grow too large."""
-    return index_reports.entry_sizes(
-        read_table(spark, data_dir, "stored_index"), read_table(spark, data_dir, "index_updates")
-    )
+    """The size of each word's entry once all requests are applied, to find the records that grow too large.
+
+    One row per word: its postings, their documents, all their positions, and those of the longest list.
+    """
+    return index_reports.entry_sizes(_old_index(spark, data_dir), read_table(spark, data_dir, "index_updates"))
 
 
 def index_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each upsert request created an entry, extended one, changed nothing or was rejected."""
-    return index_reports.request_outcomes(
-        read_table(spark, data_dir, "stored_index"), read_table(spark, data_dir, "index_updates")
-    )
+    """What each request does to the old index when all take effect in the order in which they were sent.
+
+    The ``outcome`` is rejected, unchanged (the posting is there already), created (the word had no entry) or
+    appended. A request that was delivered twice gives one row.
+    """
+    return index_reports.request_outcomes(_old_index(spark, data_dir), read_table(spark, data_dir, "index_updates"))
 
 
 def index_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents have outdated, missing or orphaned postings in the old index."""
-    return index_reports.staleness(read_table(spark, data_dir, "stored_index"), read_texts(spark, data_dir, "articles"))
+    """Check the old index against the current articles, to see which documents need indexing again.
+
+    One row per document on either side, counting its postings that are current, stale (stored but no longer true)
+    and missing. ``is_orphan`` marks a document that is indexed but no longer exists.
+    """
+    return index_reports.staleness(_old_index(spark, data_dir), read_texts(spark, data_dir, "articles"))

@@ -1,6 +1,13 @@
 """The results of :mod:`concordex.queries.index`, stated in DuckDB's SQL."""
 
-from concordex.queries.shared_sql import ACCEPTED_REQUESTS, CHANGED_ARTICLES, STORED_PAIRS, STORED_POSTINGS, postings
+from concordex.queries.shared_sql import (
+    ACCEPTED_REQUESTS,
+    CHANGED_ARTICLES,
+    STORED_PAIRS,
+    STORED_POSTINGS,
+    postings,
+    token_spans,
+)
 
 _STORED_OR_FRESH = f"""(
     SELECT word, doc_id, positions, bool_or(old) AS is_stored, bool_or(NOT old) AS is_fresh
@@ -101,3 +108,7 @@ STALENESS = f"""
         count(*) FILTER (NOT is_fresh) AS n_stale, count(*) FILTER (NOT is_stored) AS n_missing,
         a.doc_id IS NULL AS is_orphan
     FROM articles a FULL JOIN {_STORED_OR_FRESH} p ON a.doc_id = p.doc_id GROUP BY ALL"""
+
+SPANS_OF_LISTED_WORDS = f"""
+    SELECT lower(token) AS word, doc_id, pos, start_char, end_char FROM {token_spans()}
+    WHERE lower(token) IN (SELECT lower(l.word) FROM lookup_words l)"""

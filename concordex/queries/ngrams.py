@@ -1,4 +1,8 @@
-"""Build, extend, look up and size the tables of hashed word n-grams."""
+"""Build, extend, look up and size the tables of hashed word n-grams.
+
+An *n-gram* is a run of n words of one text, whatever stands between them, and its position is that of its first
+word. Equal n-grams have the same ``hash`` in every document and run. A text of fewer than n words has none.
+"""
 
 from __future__ import annotations
 
@@ -8,33 +12,48 @@ from pyspark.sql import functions as F
 from concordex.operators import ngram_tables
 from concordex.plans import hashing
 from concordex.plans.changes import merge_into_ngrams
-from concordex.queries.pages import cleaned_articles
+from concordex.queries.inputs import cleaned_articles
 from concordex.sources.inputs import read_table, read_texts
 from concordex.sources.store import Store
 
 
 def build_ngram_hashes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Build and store the articles' hashed n-grams of one size, each with its start positions."""
+    """Build and store the articles' hashed n-grams of one size, against which texts are checked for reuse.
+
+    One row per article and distinct n-gram. ``occurs`` lists its positions in ascending order, from ``first_pos`` on.
+    """
     store = Store.in_scratch(spark)
     hashing.insert_ngrams(store, n, read_texts(spark, data_dir, "articles"))
     return ngram_tables.labelled(store.ngrams(n).read(), n)
 
 
 def ngram_document_records(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The n-grams in their served form: one record per article, listing each hash with its positions."""
+    """The n-grams in their served form: one record per article, listing each hash with its positions.
+
+    ``hashes`` is in order of first occurrence. Beside it stand its length, the number of all occurrences, and those
+    of the most repeated n-gram.
+    """
     records = hashing.publish_records(Store.in_scratch(spark), n, read_texts(spark, data_dir, "articles"))
     return ngram_tables.with_record_sizes(records)
 
 
 def ngram_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look each saved search up in the stored n-gram table of the largest size that fits it."""
+    """Look each saved search up in the stored n-gram table of the largest size, of 5, 7 and 10, that fits it.
+
+    One row per position in the search and article that contains the n-gram starting there, with where it ``occurs``
+    in the article. A search of fewer than five words finds nothing.
+    """
     store, articles = Store.in_scratch(spark), read_texts(spark, data_dir, "articles")
     tables = {n: hashing.insert_ngrams(store, n, articles) for n in ngram_tables.STANDARD_SIZES}
     return ngram_tables.lookup_texts(tables, read_table(spark, data_dir, "search_queries"))
 
 
 def ngram_insert_new(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Add a further dump's articles to the articles' n-gram table; each record was inserted, refused or untouched."""
+    """Add the articles of a further dump to the n-gram table of ``articles``. An insert never replaces a record.
+
+    One row per record afterwards, with its size. Its ``outcome`` is inserted if only the dump gives a record for that
+    id, refused if both do and the stored one stayed, and untouched otherwise.
+    """
     store = Store.in_scratch(spark)
     hashing.insert_ngrams(store, n, read_texts(spark, data_dir, "articles"))
     added = hashing.insert_ngrams(store, n, cleaned_articles(spark, data_dir))
@@ -49,22 +68,37 @@ def ngram_insert_new(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 
 
 def refresh_ngram_hashes(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
-    """Update the n-gram table for the changed articles, and report how much of each record changed."""
+    """Update the n-gram table for the changed articles, and report how much of each record changed.
+
+    One row per document in the change feed, counting the n-grams that its latest change added, removed, moved to
+    other positions, or kept where they were.
+    """
     store, changes = Store.in_scratch(spark), read_table(spark, data_dir, "article_changes")
     old = hashing.insert_ngrams(store, n, read_texts(spark, data_dir, "articles"))
     return ngram_tables.compare_records(old, merge_into_ngrams(store, n, changes), changes)
 
 
 def common_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set phrases of five words that so many articles contain that a match on them proves no copying."""
+    """The set phrases of five words that so many articles contain that a match on them proves no copying.
+
+    One row per phrase in more than 20 articles, with their number, the lowest of their ids, and its occurrences.
+    """
     return ngram_tables.boilerplate(read_texts(spark, data_dir, "articles"))
 
 
 def ngram_size_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes 5, 7 and 10 compared by table size and by how well an n-gram singles out one article."""
+    """Compare sizes 5, 7 and 10 by table size and by how well an n-gram singles out one article.
+
+    One row per size, with exact counts: the articles that are long enough and too short, the occurrences, the rows
+    of the table, the distinct n-grams, those in several articles, and the most articles that one n-gram is in.
+    """
     return ngram_tables.selectivity(read_texts(spark, data_dir, "articles"))
 
 
 def ngram_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small subset of the 5-grams that still finds every shared passage of twelve words."""
+    """A subset of about a fifth of the 5-grams that still finds every shared passage of twelve words.
+
+    One row per chosen occurrence. Every run of twelve words holds one, and equal runs choose the same, so two texts
+    that share such a run share a fingerprint.
+    """
     return hashing.publish_fingerprints(Store.in_scratch(spark), read_texts(spark, data_dir, "articles"))

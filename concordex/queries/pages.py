@@ -1,60 +1,91 @@
-"""Articles, markup, links and redirects in the dump that the table ``wiki_pages`` holds."""
+"""Articles, markup, links and redirects in the dump that the table ``wiki_pages`` holds.
+
+*Articles* are the pages of namespace 0, redirects included, and an article's ``doc_id`` is its page id.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from concordex.operators import graphs, pages, templates
+from concordex.queries.inputs import cleaned_articles
 from concordex.sources.inputs import read_table, read_texts
 
 
-def cleaned_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.cleaned(pages.article_wikitexts(read_texts(spark, data_dir, "wiki_pages")))
-
-
 def article_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id, title and unchanged wikitext of every page in the article namespace."""
+    """The id, title and unchanged wikitext of every article. A page without a text has an empty one."""
     return pages.article_wikitexts(read_table(spark, data_dir, "wiki_pages"))
 
 
 def namespace_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each namespace holds, and so what the article filter keeps and drops."""
+    """What each namespace holds, and so what the article filter keeps and drops.
+
+    One row per namespace that is declared or used: its pages, redirects, empty pages, characters and latest edit.
+    """
     return pages.profile_namespaces(
         read_table(spark, data_dir, "wiki_pages"), read_table(spark, data_dir, "wiki_namespaces")
     )
 
 
 def wikitext_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article as the text that a reader sees."""
+    """Each article as the text that a reader sees.
+
+    Comments, footnotes, templates, tables, file and category links and tags vanish. Other links and headings leave
+    their label. White space, entities and markup that never closes stay.
+    """
     return cleaned_articles(spark, data_dir).select("doc_id", "text")
 
 
 def markup_residue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The markup that survives cleaning and would pollute the index."""
+    """The markup that survives cleaning and would pollute the index.
+
+    One row per article and ``marker`` left in its text, such as a stray bracket pair, with the number of hits and
+    the offset of the first.
+    """
     return pages.markup_residue(cleaned_articles(spark, data_dir))
 
 
 def dump_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which articles of the dump are new, edited or renamed compared with ``articles``, and which are absent."""
+    """Compare the dump with ``articles``, to see what loading it would change.
+
+    One row per id on either side, with the length of both texts. Its ``status`` is new, absent (from the dump),
+    edited, renamed (only the title differs) or same.
+    """
     return pages.compare_with_store(cleaned_articles(spark, data_dir), read_table(spark, data_dir, "articles"))
 
 
 def article_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that cleaning throws away, matched to their target pages."""
-    return pages.link_counts(read_table(spark, data_dir, "wiki_pages"))
+    """The links that cleaning throws away, matched to their target pages.
+
+    One row per article and title that it links to, with the number of such links. ``target_id`` is null if no
+    article has that title. Links in comments, to files and to categories are left out; redirects are not followed.
+    """
+    return pages.link_counts(read_texts(spark, data_dir, "wiki_pages"))
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final article behind each redirect, so that hits can point there."""
+    """The final article behind each redirect, so that hits can point there.
+
+    Chains of any length are followed. The ``outcome`` is resolved, with ``final_id`` and ``n_hops``; or broken, if
+    the chain ends at a missing page; or loop.
+    """
     return graphs.follow_redirects(read_table(spark, data_dir, "wiki_pages"))
 
 
 def article_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's PageRank, as a prior for ordering hits and sources."""
+    """Each article's PageRank, as a prior for ordering hits and sources.
+
+    ``n_in`` and ``n_out`` count the other articles that link to it and that it links to. The scores average 1, and
+    each is within one percent of its exact value.
+    """
     return graphs.page_rank(article_projection(spark, data_dir), article_links(spark, data_dir))
 
 
 def expand_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's text with its template calls filled in, and how many calls were expanded or left unresolved."""
-    expanded = templates.expanded_articles(read_table(spark, data_dir, "wiki_pages"))
+    """Each article's text with its template calls filled in, so that the words they produce are indexed too.
+
+    Templates come from the dump's own template pages and may call further ones. ``n_expanded`` counts the calls
+    that were filled in, and ``n_unresolved`` those that could not be and produced nothing.
+    """
+    expanded = templates.expanded_articles(read_texts(spark, data_dir, "wiki_pages"))
     return pages.cleaned(expanded).select("doc_id", "title", "text", "n_expanded", "n_unresolved")

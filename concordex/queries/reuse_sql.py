@@ -67,7 +67,8 @@ REUSE_SHARES = f"""
 
 COPIED_ARTICLES = f"""
     SELECT doc_id, count(DISTINCT submission_id) AS n_submissions, count(DISTINCT author_id) AS n_authors,
-        count(DISTINCT pos) AS n_covered, max(depth) AS peak_submissions, first(pos ORDER BY depth DESC, pos) AS peak_pos
+        count(DISTINCT pos) AS n_covered, max(depth) AS peak_submissions,
+        first(pos ORDER BY depth DESC, pos) AS peak_pos
     FROM (SELECT *, count(*) OVER (PARTITION BY doc_id, pos) AS depth FROM {_covered("doc_occurs")})
     JOIN submissions USING (submission_id) GROUP BY doc_id"""
 

@@ -1,39 +1,59 @@
-"""Run the saved searches against the positional index of the articles."""
+"""Run the saved searches of ``search_queries`` against the positional index of the articles.
+
+Searches are cut into words just as articles are, so case, quotes and punctuation play no part. A search without
+words finds nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from concordex.operators import search
-from concordex.operators.postings import build_postings
-from concordex.sources.inputs import read_table, read_texts
+from concordex.queries.inputs import article_postings
+from concordex.sources.inputs import read_table
 
 
 def _index_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return build_postings(read_texts(spark, data_dir, "articles")), read_table(spark, data_dir, "search_queries")
+    return article_postings(spark, data_dir), read_table(spark, data_dir, "search_queries")
 
 
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that contain all wanted words of a search and none of the unwanted ones."""
+    """The articles that contain all wanted words of a search and none of the unwanted ones.
+
+    ``n_hits`` counts the occurrences of the wanted words in the article.
+    """
     return search.match_all_words(*_index_and_searches(spark, data_dir))
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place where a searched phrase occurs."""
+    """Every place where the words of a search follow one another.
+
+    One row per search and article; ``starts`` lists where the phrase begins, overlapping occurrences included.
+    """
     return search.match_phrases(*_index_and_searches(spark, data_dir)).drop("n_words")
 
 
 def proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles in which all words of a search stand within twenty words, in any order."""
+    """The articles in which all words of a search stand within twenty words, in any order.
+
+    ``first_pos`` and ``n_words`` describe the shortest such window, and of equally short ones the first. A search
+    needs at least two different words.
+    """
     return search.match_nearby(*_index_and_searches(spark, data_dir))
 
 
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most relevant articles for each search, by BM25."""
+    """The ten most relevant articles for each search, by their BM25 ``score``.
+
+    Any article with one of the words takes part. ``place`` ranks them from 1; on a tie, the lower id goes first.
+    """
     return search.rank_by_relevance(*_index_and_searches(spark, data_dir))
 
 
 def hit_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's first phrase hit with its character offsets and five words on either side, for highlighting."""
+    """Each article's first hit of a searched phrase, mapped back to the text for highlighting.
+
+    ``start_char`` and ``end_char`` enclose the hit. The ``snippet`` adds five words on either side, as written.
+    """
     hits = search.match_phrases(*_index_and_searches(spark, data_dir))
     return search.snippets(hits, read_table(spark, data_dir, "articles"))

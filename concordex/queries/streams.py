@@ -1,4 +1,7 @@
-"""Replay an input table through each streaming job, in several batches, and return the table that the job keeps."""
+"""Replay an input table through each streaming job, in several batches, and return the table that the job keeps.
+
+No row is dropped for being late, so neither the order of arrival nor the borders of the batches change a result.
+"""
 
 from __future__ import annotations
 
@@ -8,61 +11,85 @@ from pyspark.sql import functions as F
 from concordex.operators.postings import POSTING
 from concordex.operators.reuse import MATCH_SIZE
 from concordex.plans.hashing import insert_ngrams
-from concordex.queries.dumps import restore_dump
+from concordex.queries.inputs import restore_dump
 from concordex.sources.dump import stream_dump
 from concordex.sources.inputs import read_texts
 from concordex.sources.store import Store
 from concordex.streaming import changes, dumps, requests, submissions
-from concordex.streaming.batches import drain, files_per_batch, replay_table
+from concordex.streaming.batches import files_per_batch, replay_table
 
 
 def stream_dump_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents after the dump's files were loaded as they landed."""
+    """The documents after the dump's files were loaded as they landed in a folder.
+
+    A later file replaces an article only with a better version, so the result equals that of one load of all files.
+    """
     store, folder = Store.in_scratch(spark), restore_dump(spark, data_dir)
     batch_size = files_per_batch(spark.read.text(folder, recursiveFileLookup=True))
-    drain(dumps.load_dump_files(store, stream_dump(spark, folder, batch_size)))
+    dumps.load_dump_files(store, stream_dump(spark, folder, batch_size)).drain()
     n_tokens = F.size("viewindex").cast("long").alias("n_tokens")
     return store.documents.read().select("doc_id", "title", "text", "revision_id", n_tokens)
 
 
 def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index that the stream of upsert requests builds, with the time each posting was first requested."""
+    """The index that the stream of upsert requests builds, with the time each posting was first requested.
+
+    Requests may come late or twice. Those without a word or positions go to a quarantine table.
+    """
     store = Store.in_scratch(spark)
-    drain(requests.upsert_requests(store, replay_table(spark, data_dir, "index_updates")))
+    requests.upsert_requests(store, replay_table(spark, data_dir, "index_updates")).drain()
     return store.index.read().select(*POSTING, "first_sent_at")
 
 
 def stream_update_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load on the index hour by hour: requests, redeliveries, rejects and positions sent."""
+    """The load on the index, for each hour in which requests were sent.
+
+    It counts the distinct requests, their further deliveries, the rejected ones, and the positions of the others.
+    """
     store = Store.in_scratch(spark)
-    drain(requests.count_requests(store, replay_table(spark, data_dir, "index_updates")))
+    requests.count_requests(store, replay_table(spark, data_dir, "index_updates")).drain()
     return requests.rates_table(store).read()
 
 
 def stream_article_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's latest state in the change feed, deleted ones included."""
+    """Each document's latest state in the change feed, whatever order the changes arrive in.
+
+    A deleted document keeps a row, without title and text, so that a late older edit cannot bring it back.
+    """
     store = Store.in_scratch(spark)
-    drain(changes.track_states(store, replay_table(spark, data_dir, "article_changes")))
+    changes.track_states(store, replay_table(spark, data_dir, "article_changes")).drain()
     return changes.states_table(store).read()
 
 
 def stream_live_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of the change feed's latest texts, with the change that each posting comes from."""
+    """An index of the change feed that is brought up to date after each batch.
+
+    It holds the postings of each document's latest text, with the ``change_id`` that they come from. Those of
+    replaced and deleted texts are withdrawn.
+    """
     store = Store.in_scratch(spark)
-    drain(changes.index_changes(store, replay_table(spark, data_dir, "article_changes")))
+    changes.index_changes(store, replay_table(spark, data_dir, "article_changes")).drain()
     return store.index.read().select(*POSTING, "change_id")
 
 
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's changes grouped into bursts, so that it is indexed again once per burst and not per edit."""
+    """Each article's changes grouped into bursts, so that it is indexed again once per burst and not per edit.
+
+    A burst ends when no change follows for more than 30 minutes. One row per burst, with its first and last time,
+    its number of changes and the id of the last one.
+    """
     store = Store.in_scratch(spark)
-    drain(changes.track_bursts(store, replay_table(spark, data_dir, "article_changes")))
+    changes.track_bursts(store, replay_table(spark, data_dir, "article_changes")).drain()
     return changes.bursts_table(store).read()
 
 
 def stream_submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each submission checked against the articles' stored 5-grams as it came in, with its main source."""
+    """Each submission checked against the articles' stored 5-grams as it comes in.
+
+    One row per submission: its 5-grams that match an article, boilerplate aside, the number of such articles, and the
+    one that shares the most with it.
+    """
     store = Store.in_scratch(spark)
     insert_ngrams(store, MATCH_SIZE, read_texts(spark, data_dir, "articles"))
-    drain(submissions.check_submissions(store, replay_table(spark, data_dir, "submissions")))
+    submissions.check_submissions(store, replay_table(spark, data_dir, "submissions")).drain()
     return submissions.report_table(store).read()

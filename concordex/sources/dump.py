@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from concordex.functions.arrays import once
 from concordex.functions.text import or_empty
 
 PAGE_START = "<page>"
@@ -69,12 +70,11 @@ def _parse(lines: DataFrame) -> DataFrame:
     chunk = F.col("value")
     record = F.concat(F.lit(PAGE_START), F.substring_index(chunk, PAGE_END, 1), F.lit(PAGE_END))
     page = F.from_xml(F.when(chunk.contains(PAGE_END), record), PAGE_SCHEMA, XML_OPTIONS)
-    # Filters cannot move below a generator, so each record is parsed once however often its fields are used.
     parsed = lines.select(
         chunk,
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.explode(F.array(page)).alias("page"),
+        once(page).alias("page"),
     )
     page_id, ns = _integer(F.col("page.id")), _integer(F.col("page.ns"))
     problem = (

@@ -6,56 +6,34 @@ ordered parts that are cut between pages, so that no task has to write a large f
 
 from __future__ import annotations
 
-import bz2
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.operators.groups import with_running_sums
-from concordex.sources import files
 from concordex.sources.dump import PAGE_START, PARTS_COLUMN, PARTS_SUFFIX
 
-PAGES_PER_PART = 4096
-BYTES_PER_STREAM = 100_000
-
-
-def write_dump(pieces: DataFrame, path: str, pages_per_part: int = PAGES_PER_PART) -> None:
-    """Write plain XML files to a new folder. Each part gains a final line break."""
-    _parts(pieces, pages_per_part).write.partitionBy(PARTS_COLUMN, "part").text(path)
-
-
-def write_multistream_dump(
-    pieces: DataFrame, path: str, pages_per_part: int = PAGES_PER_PART, bytes_per_stream: int = BYTES_PER_STREAM
-) -> None:
-    """Write bzip2 files of several streams each, as dumps are published. Streams end at any byte."""
-
-    # The text writer ends each row with a separator. An empty stream ends in a zero byte, so closing the row with
-    # all but that byte and making it the separator yields a valid file.
-    def in_streams(data: bytes) -> bytes:
-        streams = [bz2.compress(data[at : at + bytes_per_stream]) for at in range(0, len(data), bytes_per_stream)]
-        return b"".join([*streams, bz2.compress(b"")[:-1]])
+BYTES_PER_PART = 4 << 20
+PART_FOLDERS = (PARTS_COLUMN, "part")
 
-    @F.arrow_udf("binary")
-    def compress(parts: pa.Array) -> pa.Array:
-        return pa.array([in_streams(xml.encode()) for xml in parts.to_pylist()], pa.binary())
 
-    spark = pieces.sparkSession
-    compressed = _parts(pieces, pages_per_part).withColumn("xml", compress("xml").cast("string"))
-    compressed.write.partitionBy(PARTS_COLUMN, "part").text(path, lineSep="\0")
-    for written in files.input_paths(spark.read.text(path, recursiveFileLookup=True)):
-        files.rename(spark, written, f"{written}.bz2")
+def write_dump(pieces: DataFrame, path: str, bytes_per_part: int = BYTES_PER_PART) -> None:
+    """Write the XML files to a new folder. Each part gains a final line break."""
+    file_parts(pieces, bytes_per_part).write.partitionBy(*PART_FOLDERS).text(path)
 
 
-def _parts(pieces: DataFrame, pages_per_part: int) -> DataFrame:
-    if pieces.groupBy("file_name").count().where(F.col("count") > pages_per_part).isEmpty():
+def file_parts(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
+    """One row per part of about ``bytes_per_part``: the ``PART_FOLDERS`` in which it belongs, and its ``xml``."""
+    n_bytes = F.octet_length("raw_xml")
+    sizes = pieces.groupBy("file_name").agg(F.sum(n_bytes).alias("size"))
+    if sizes.where(F.col("size") > bytes_per_part).isEmpty():
         part = F.lit(0)
     else:
-        starts_page = F.col("raw_xml").startswith(PAGE_START).cast("int")
-        pieces = with_running_sums(pieces, ["file_name"], ["piece_id"], {"page_no": starts_page})
-        part = F.floor(F.greatest(F.col("page_no") - 1, F.lit(0)) / pages_per_part)
+        # Only a piece that starts a page moves the sum on, so all pieces of a page fall into one part.
+        page_bytes = F.when(F.col("raw_xml").startswith(PAGE_START), n_bytes).otherwise(0)
+        pieces = with_running_sums(pieces, ["file_name"], ["piece_id"], {"reach": page_bytes})
+        part = F.floor(F.col("reach") / bytes_per_part)
     in_order = F.sort_array(F.collect_list(F.struct("piece_id", "raw_xml")))
     return pieces.groupBy(
         F.concat("file_name", F.lit(PARTS_SUFFIX)).alias(PARTS_COLUMN),
-        F.lpad(part.cast("string"), 10, "0").alias("part"),
+        F.lpad(part.cast("string"), 15, "0").alias("part"),
     ).agg(F.array_join(in_order["raw_xml"], "").alias("xml"))

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder; ``modified`` is in milliseconds since the epoch."""
+
     name: str
     path: str
     size: int
     modified: int
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -29,13 +30,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 def listing(spark: SparkSession, path: str) -> list[Entry]:
     """The visible entries of a folder by name; the file itself if ``path`` is one; nothing if it does not exist."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    entries = []
-    for status in system.listStatus(location):
-        full_path = status.getPath().toString()
-        entries.append(Entry(full_path.rpartition("/")[2], full_path, status.getLen(), status.getModificationTime()))
-    return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
+    statuses = system.listStatus(location) if system.exists(location) else []
+    return sorted(filter(_is_visible, map(_entry, statuses)))
+
+
+def last_entry(spark: SparkSession, folder: str) -> Entry | None:
+    """The last visible entry of a folder, without fetching the others from the JVM."""
+    system, pattern = _locate(spark, f"{literal(folder)}/*")
+    by_name = system.globStatus(pattern) or []
+    return next(filter(_is_visible, map(_entry, reversed(by_name))), None)
+
+
+def literal(path: str) -> str:
+    """Escape the characters that Spark's readers and Hadoop would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
@@ -78,10 +86,40 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new folder of a unique name inside ``parent``; that folder alone goes when the application ends."""
+    path, system, location = _new_folder(spark, parent)
+    system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder of a unique name inside ``parent``; that folder alone goes when the block ends."""
+    path, system, location = _new_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str) -> tuple[str, JavaObject, JavaObject]:
     path = f"{parent.rstrip('/')}/concordex-{uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    return path, system, location
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _entry(status: JavaObject) -> Entry:
+    path = status.getPath().toString()
+    return Entry(path.rpartition("/")[2], path, status.getLen(), status.getModificationTime())
+
+
+def _is_visible(entry: Entry) -> bool:
+    return not entry.name.startswith((".", "_"))

@@ -26,6 +26,7 @@ SCHEMAS = {
     "lookup_words": "list_id BIGINT, word STRING",
 }
 
+# The usual size of a Parquet row group, the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 << 20
 
 
@@ -34,6 +35,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -43,14 +45,15 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that has too few Parquet row groups to occupy the cores; a large one stays unshuffled.
+    """Share out a scan so small that one row group would keep most cores waiting; a large one stays unshuffled.
 
     The first column must be an id that is not much repeated.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = files.input_paths(rows)
-    if not paths or 2 * len(paths) > cores:
+    if not paths or len(paths) >= cores:
         return rows
-    row_groups = sum(1 + files.file_size(spark, path) // ROW_GROUP_BYTES for path in paths)
-    return rows if 2 * row_groups > cores else rows.repartition(cores, rows.columns[0])
+    sizes = [files.file_size(spark, path) for path in paths]
+    largest_piece, fair_share = min(max(sizes), ROW_GROUP_BYTES), sum(sizes) / cores
+    return rows.repartition(cores, rows.columns[0]) if largest_piece > 2 * fair_share else rows

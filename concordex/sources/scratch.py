@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from typing import NamedTuple
 from uuid import uuid4
@@ -15,14 +18,20 @@ from concordex.sources import files
 
 ROW_OVERHEAD_BYTES = 32
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 class Measured(NamedTuple):
-    """A written table with its row count and the bytes that its rows take in memory."""
+    """Rows with their number and the bytes that they take in memory."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
 
+    def bounding(self, rows: DataFrame) -> Measured:
+        """Let these measures stand for ``rows`` that are known to be no larger, such as a subset."""
+        return self._replace(rows=rows)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -35,19 +44,28 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@lru_cache(maxsize=16)
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return files.temporary_folder(spark, parent)
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the application, or as the enclosing :func:`short_lived_scratch`."""
+    return f"{_short_lived_folder.get() or _application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends, so that a long-running stream piles up none."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` and read them back, which cuts their lineage and spares later readers the work."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` and read them back, which cuts their lineage and spares later readers the work.
+
+    The result belongs to the session ``reader``, by default that of ``rows``.
+    """
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -56,16 +74,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame) -> Measured:
     """Like :func:`materialize`, measuring the rows while they are written."""
     seen = Observation()
-    written = materialize(rows.observe(seen, F.count("*").alias("n_rows"), _total_bytes(rows).alias("n_bytes")))
+    written = materialize(rows.observe(seen, *_measures(rows)))
     return Measured(written, **seen.get)
 
 
-def measure(rows: DataFrame) -> int:
-    """The bytes that ``rows`` take in memory. It costs a pass over them."""
-    return rows.agg(_total_bytes(rows)).first()[0]
+def measure(rows: DataFrame) -> Measured:
+    """Measure rows that are cheap to compute again, without writing them."""
+    return Measured(rows, *rows.agg(*_measures(rows)).first())
+
+
+@lru_cache(maxsize=16)
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return files.folder_until_exit(spark, parent)
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def _measures(rows: DataFrame) -> list[Column]:
     row_bytes = F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
     for field in rows.schema:
         column, kind = F.col(field.name), field.dataType
@@ -74,4 +97,4 @@ def _total_bytes(rows: DataFrame) -> Column:
             kind = kind.elementType
         if not isinstance(kind, (T.NumericType, T.BooleanType, T.TimestampType)):
             row_bytes += F.coalesce(F.octet_length(column.cast("string")), F.lit(0))
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return [F.count("*").alias("n_rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("n_bytes")]

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from concordex.functions.ngrams import check_size
-from concordex.functions.text import index_key
+from concordex.functions.text import VIEW_INDEX_TYPE, index_key
+from concordex.sources import files
 from concordex.sources.scratch import scratch_path
 from concordex.sources.table import Table
 
-DOCUMENTS = """
-    doc_id BIGINT, title STRING, text STRING, viewindex ARRAY<STRUCT<pos: INT, start_char: INT, end_char: INT>>,
-    revision_id BIGINT, change_id BIGINT"""
+DOCUMENTS = f"""
+    doc_id BIGINT, title STRING, text STRING, viewindex {VIEW_INDEX_TYPE}, revision_id BIGINT, change_id BIGINT"""
 POSTINGS = "word STRING, doc_id BIGINT, positions ARRAY<INT>, first_sent_at TIMESTAMP, change_id BIGINT"
 NGRAMS = "doc_id BIGINT, hash STRING, occurs ARRAY<INT>, n_hashes INT"
 
@@ -20,6 +20,7 @@ MAX_WORD_BUCKETS = 1024
 
 
 def _word_bucket(word: Column) -> Column:
+    """The partition to which Spark shuffles a word, so that each task writes to one folder."""
     return F.pmod(F.hash(word), F.col("buckets"))
 
 
@@ -41,9 +42,9 @@ class IndexTable(Table):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         buckets = min(self.spark.sparkContext.defaultParallelism, MAX_WORD_BUCKETS)
         return (
-            rows.withColumn("buckets", F.lit(buckets))
+            rows.hint("rebalance", buckets, "word")
+            .withColumn("buckets", F.lit(buckets))
             .withColumn("bucket", _word_bucket(F.col("word")))
-            .hint("rebalance", "bucket")
             .sortWithinPartitions("buckets", "bucket", "word", "doc_id")
             .write.partitionBy("buckets", "bucket")
         )
@@ -72,15 +73,24 @@ class Store:
 
     @property
     def documents(self) -> Table:
+        """One row per article: its title, its plain text and the character span of every token."""
         return Table(self.spark, f"{self.path}/documents", DOCUMENTS, optional=("revision_id", "change_id"))
 
     @property
     def index(self) -> IndexTable:
+        """The inverted index, one row per posting."""
         return IndexTable(self.spark, f"{self.path}/index", POSTINGS, optional=("first_sent_at", "change_id"))
 
     def ngrams(self, n: int) -> Table:
+        """The n-grams of one size, one row per document and distinct n-gram."""
         return NgramTable(self.spark, f"{self.path}/ngrams_{check_size(n)}", NGRAMS)
 
+    def ngram_sizes(self) -> list[int]:
+        """The sizes for which the store has an n-gram table."""
+        names = [entry.name.partition("_") for entry in files.listing(self.spark, self.path)]
+        sizes = sorted(int(size) for kind, _, size in names if kind == "ngrams" and size.isdecimal())
+        return [n for n in sizes if self.ngrams(n).exists()]
+
     def table(self, name: str, schema: str) -> Table:
         """Any other table of the store, such as a report."""
         return Table(self.spark, f"{self.path}/{name}", schema)

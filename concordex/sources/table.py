@@ -46,9 +46,11 @@ class Table:
         self._optional = optional
 
     def exists(self) -> bool:
-        return bool(files.listing(self.spark, f"{self.path}/_manifests"))
+        """Whether any rows, or an empty set of them, were committed since the table was last dropped."""
+        return bool(self._manifest().segments)
 
     def progress(self) -> dict[str, Any]:
+        """What the writing job recorded with its commits."""
         return self._manifest().progress
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -90,9 +92,13 @@ class Table:
             manifest.withdrawals.setdefault(",".join(key), []).append(keys_segment or segment)
         return self._commit(manifest, segment, progress)
 
-    def compact(self) -> None:
-        """Rewrite the live rows as one segment, so that readers no longer pay for earlier changes."""
-        if len(self._manifest().segments) > 1:
+    def drop(self) -> None:
+        """Start again without rows. The old files stay where they are, as :meth:`unused_folders`."""
+        self._publish(Manifest(self._manifest().version))
+
+    def compact(self, max_segments: int = 1) -> None:
+        """Rewrite the live rows as one segment if there are more than ``max_segments``, which makes reads cheaper."""
+        if len(self._manifest().segments) > max_segments:
             self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
@@ -113,21 +119,27 @@ class Table:
         return segment
 
     def _commit(self, manifest: Manifest, segment: int, progress: dict[str, Any]) -> DataFrame:
-        manifest.version += 1
         manifest.segments.append(segment)
         manifest.progress.update(progress)
+        self._publish(manifest)
+        return self._scan([segment]).select(*self.schema.names)
+
+    def _publish(self, manifest: Manifest) -> None:
+        """Fail if another writer has committed since ``manifest`` was read."""
+        manifest.version += 1
         path = f"{self.path}/_manifests/{manifest.version:010d}.json"
         files.publish_text(self.spark, path, json.dumps(asdict(manifest)))
-        return self._scan([segment]).select(*self.schema.names)
 
     def _manifest(self) -> Manifest:
-        published = files.listing(self.spark, f"{self.path}/_manifests")
-        return Manifest(**json.loads(files.read_text(self.spark, published[-1].path))) if published else Manifest()
+        latest = files.last_entry(self.spark, f"{self.path}/_manifests")
+        return Manifest(**json.loads(files.read_text(self.spark, latest.path))) if latest else Manifest()
 
     def _scan(self, segments: Sequence[int]) -> DataFrame:
         schema = f"{self._ddl}, {self.folder_columns}"
         if not segments:
-            return self.spark.range(1).limit(0).select(F.inline(F.array(F.lit(None).cast(StructType.fromDDL(schema)))))
+            # The optimiser knows that a limit of 0 leaves no rows, and drops any join with them.
+            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+            return self.spark.range(1).select(*columns).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, segments))
 
     def _folder(self, segment: int) -> str:

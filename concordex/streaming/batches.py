@@ -1,36 +1,74 @@
 """Run a stream batch by batch against the store.
 
-Rows may be days late and none may be dropped, so no watermark could ever free Spark's own state. The jobs keep their
-state in tables of the store instead, where it is queryable and each batch writes only what it changes. Spark repeats
-a batch that was cut short, and every job is written so that a repeated batch changes nothing.
+Rows may be days late and none may be dropped, so the jobs set no watermark, and their state grows with the keys
+they have seen. It is therefore kept on disk: in RocksDB, or in a narrow table of the store. Spark repeats a batch
+that was cut short, and every job is written so that a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from concordex.sources import files
 from concordex.sources.inputs import SCHEMAS, read_table, table_path
-from concordex.sources.scratch import scratch_path
+from concordex.sources.scratch import scratch_path, short_lived_scratch
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 
+# They apply to a job unless the session sets them otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Each batch adds a segment to its tables; beyond this many, a table is compacted.
+MAX_SEGMENTS = 64
+
 REPLAY_BATCHES = 3
+REPLAY_BYTES_PER_FILE = 1 << 20
+
+
+@dataclass
+class StreamJob:
+    """A stream, what to do with each of its batches, and the tables which that writes.
 
+    The checkpoint lies in the store under ``name``, beside the tables that it describes, so a job that is started
+    again on the same store goes on where it stopped.
+    """
 
-def for_each_batch(
-    store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer, not yet started, whose checkpoint lies in the store beside the tables that it describes."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.path}/checkpoints/{name}")
+    store: Store
+    name: str
+    stream: DataFrame
+    handle: Callable[[DataFrame, int], None]
+    tables: Sequence[Table]
+    max_segments: int = MAX_SEGMENTS
 
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the job with a trigger such as ``processingTime="1 minute"``; without one, batches follow at once."""
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._run_batch)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _state_settings(self.stream.sparkSession):
+            return writer.start(checkpointLocation=f"{self.store.path}/checkpoints/{self.name}")
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. To keep running, start the writer with a trigger instead."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def drain(self) -> None:
+        """Process everything that has arrived, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.store.spark):
+            self.handle(batch, batch_id)
+        for table in self.tables:
+            table.compact(self.max_segments)
 
 
 def has_taken(table: Table, batch_id: int) -> bool:
@@ -44,14 +82,31 @@ def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch:
 
 
 def files_per_batch(rows: DataFrame, n_batches: int = REPLAY_BATCHES) -> int:
+    """How many of the files behind ``rows`` make one of ``n_batches`` batches."""
     return max(1, math.ceil(len(rows.inputFiles()) / n_batches))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """An input table as a stream of several batches. A table of too few files for that is first cut into more."""
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(rows.inputFiles()) < max(n_batches, 2):
+    paths = files.input_paths(rows)
+    if len(paths) < max(n_batches, 2):
+        batch_bytes = sum(files.file_size(spark, path) for path in paths) // n_batches
+        n_files = min(batch_bytes // REPLAY_BYTES_PER_FILE + 1, spark.sparkContext.defaultParallelism)
         folder = scratch_path(spark, name)
-        rows.repartition(n_batches).write.parquet(folder)
+        rows.repartition(n_batches * n_files).write.parquet(folder)
         rows = spark.read.schema(SCHEMAS[name]).parquet(folder)
     return stream_folder(spark, folder, name, files_per_batch(rows, n_batches))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session can be left as it was."""
+    missing = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in missing.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

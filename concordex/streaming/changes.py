@@ -6,15 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from concordex.operators.documents import latest_change_first
-from concordex.operators.groups import outranking
-from concordex.operators.joins import narrow_to
-from concordex.plans.changes import merge_into_index
+from concordex.operators.joins import lookup_join
+from concordex.plans.changes import applied_changes, merge_into_index
+from concordex.sources.scratch import materialize, measure
 from concordex.sources.store import Store
 from concordex.sources.table import Table
-from concordex.streaming.batches import for_each_batch, has_taken
+from concordex.streaming.batches import StreamJob, has_taken
+from concordex.streaming.deliveries import first_deliveries
 
 BURST_GAP = timedelta(minutes=30)
 
@@ -23,53 +22,63 @@ BURSTS = "doc_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, n_changes BIGINT
 
 
 def states_table(store: Store) -> Table:
+    """The table that :func:`track_states` keeps."""
     return store.table("document_states", STATES)
 
 
 def bursts_table(store: Store) -> Table:
+    """The table that :func:`track_bursts` keeps."""
     return store.table("change_bursts", BURSTS)
 
 
-def track_states(store: Store, changes: DataFrame) -> DataStreamWriter:
+def track_states(store: Store, changes: DataFrame) -> StreamJob:
     """Keep each document's last change. A delete stays as a row, so that a late older edit cannot undo it."""
     states = states_table(store)
+    content = [F.when(~F.col("deleted"), F.col(name)).alias(name) for name in ("title", "text")]
+    last_change = F.max(F.struct("changed_at", "change_id", "deleted", *content))
+    latest = changes.groupBy("doc_id").agg(last_change.alias("change")).select("doc_id", "change.*")
 
-    def track(batch: DataFrame, _: int) -> None:
-        offered = batch.withColumns({name: F.when(~F.col("deleted"), F.col(name)) for name in ("title", "text")})
-        stored = states.read().select("doc_id", "changed_at", "change_id")
-        states.replace(outranking(offered, stored, ["doc_id"], latest_change_first()), ["doc_id"])
+    def update(changed_documents: DataFrame, _: int) -> None:
+        states.replace(changed_documents, ["doc_id"])
 
-    return for_each_batch(store, "document_states", changes, track)
+    return StreamJob(store, "document_states", latest, update, [states])
 
 
-def index_changes(store: Store, changes: DataFrame) -> DataStreamWriter:
-    """Index edits as they arrive, withdrawing the postings of replaced and deleted texts."""
+def index_changes(store: Store, changes: DataFrame) -> StreamJob:
+    """Index edits as they arrive, withdrawing the postings of replaced and deleted texts.
+
+    The job shares its record of applied changes with the batch merge, so the two can take turns on one index.
+    """
 
     def index(batch: DataFrame, _: int) -> None:
         merge_into_index(store, batch)
 
-    return for_each_batch(store, "live_index", changes, index)
+    return StreamJob(store, "live_index", changes, index, [store.index, applied_changes(store.index)])
+
 
+def track_bursts(store: Store, changes: DataFrame, gap: timedelta = BURST_GAP) -> StreamJob:
+    """Keep each document's bursts: runs of changes at most ``gap`` apart. A late change can join two of them.
 
-def track_bursts(store: Store, changes: DataFrame, gap: timedelta = BURST_GAP) -> DataStreamWriter:
-    """Keep each document's bursts: runs of changes at most ``gap`` apart. A late change can join two of them."""
+    Without a watermark, Spark's session windows would write all bursts again in every batch. Here a batch rewrites
+    only those of the documents that it touches.
+    """
     bursts = bursts_table(store)
-    seen = store.table("seen_changes", "change_id BIGINT")
+    singles = first_deliveries(changes.select("change_id", "doc_id", "changed_at"), "change_id").select(
+        "doc_id",
+        F.col("changed_at").alias("first_at"),
+        F.col("changed_at").alias("last_at"),
+        F.lit(1).alias("n_changes"),
+        F.col("change_id").alias("last_change_id"),
+    )
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        new = (
-            batch.select("change_id", "doc_id", "changed_at")
-            .distinct()
-            .join(narrow_to(seen.read(), batch, "change_id"), "change_id", "left_anti")
-        )
+        # Reading the batch is what saves Spark's state, so that happens even if the table already has the batch.
+        new = materialize(batch, store.spark)
         if not has_taken(bursts, batch_id):
-            touched = batch.select("doc_id").distinct()
-            stored = narrow_to(bursts.read(), touched, "doc_id").join(touched, "doc_id", "left_semi")
-            singles = new.select("doc_id", "changed_at", "changed_at", F.lit(1), "change_id")
-            bursts.replace(join_bursts(stored.union(singles), gap), ["doc_id"], withdrawn=touched, batch_id=batch_id)
-        seen.append(new)
+            stored = lookup_join(bursts.read(), measure(new.select("doc_id").distinct()), "doc_id", "left_semi")
+            bursts.replace(join_bursts(stored.unionByName(new), gap), ["doc_id"], batch_id=batch_id)
 
-    return for_each_batch(store, "change_bursts", changes, track)
+    return StreamJob(store, "change_bursts", singles, track, [bursts])
 
 
 def join_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:

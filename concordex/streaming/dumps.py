@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from concordex.operators import records
 from concordex.operators.documents import with_view_index
@@ -11,33 +11,34 @@ from concordex.operators.groups import outranking
 from concordex.operators.pages import cleaned
 from concordex.plans.extract import QUARANTINE
 from concordex.sources.dump import with_chunk_numbers
+from concordex.sources.inputs import spread
+from concordex.sources.scratch import materialize
 from concordex.sources.store import Store
 from concordex.sources.table import Table
-from concordex.streaming.batches import for_each_batch, has_taken
+from concordex.streaming.batches import StreamJob, has_taken
 
-VERSIONS = "doc_id BIGINT, revision_id BIGINT, wikitext STRING, title STRING"
+VERSIONS = "doc_id BIGINT, revision_id BIGINT, wikitext STRING, title STRING, batch_id BIGINT"
 
 
 def quarantine_table(store: Store) -> Table:
+    """The invalid records that :func:`load_dump_files` met, with their file and the reason."""
     return store.table("dump_quarantine", QUARANTINE)
 
 
-def load_dump_files(store: Store, chunks: DataFrame) -> DataStreamWriter:
+def load_dump_files(store: Store, chunks: DataFrame) -> StreamJob:
     """Merge the chunks of :func:`concordex.sources.dump.stream_dump`; only a better version replaces an article."""
     quarantine = quarantine_table(store)
     versions = store.table("dump_versions", VERSIONS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_chunk_numbers(batch).persist()
-        try:
-            if not has_taken(quarantine, batch_id):
-                quarantine.append(records.quarantined(parsed), batch_id=batch_id)
-            offered = records.article_records(parsed).select(*versions.schema.names)
+        parsed = materialize(records.for_loading(with_chunk_numbers(batch)))
+        if not has_taken(quarantine, batch_id):
+            quarantine.append(records.quarantined(parsed), batch_id=batch_id)
+        if not has_taken(versions, batch_id):
+            offered = records.article_records(parsed).withColumn("batch_id", F.lit(batch_id))
             better = outranking(offered, versions.read(), ["doc_id"], records.version_order())
-            # The documents go first: after a stop between the two commits, the same versions win again.
-            store.documents.replace(with_view_index(cleaned(better)), ["doc_id"])
-            versions.replace(better, ["doc_id"])
-        finally:
-            parsed.unpersist()
+            versions.replace(better, ["doc_id"], batch_id=batch_id)
+        won = versions.read().where(F.col("batch_id") == batch_id)
+        store.documents.replace(with_view_index(cleaned(spread(won))), ["doc_id"])
 
-    return for_each_batch(store, "dump_files", chunks, merge)
+    return StreamJob(store, "dump_files", chunks, merge, [quarantine, versions, store.documents])

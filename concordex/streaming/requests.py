@@ -4,61 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from concordex.operators.groups import outranking
-from concordex.operators.joins import narrow_to
-from concordex.operators.postings import POSTING, accepted_requests, is_accepted
-from concordex.plans.indexing import quarantine_requests
+from concordex.operators.postings import POSTING, accepted_requests, is_accepted, rejected_requests
+from concordex.plans.indexing import rejected_requests_table
+from concordex.sources.scratch import materialize
 from concordex.sources.store import Store
 from concordex.sources.table import Table
-from concordex.streaming.batches import for_each_batch, has_taken
+from concordex.streaming.batches import StreamJob
+from concordex.streaming.deliveries import first_deliveries
 
 RATES = "hour_start TIMESTAMP, n_requests BIGINT, n_redelivered BIGINT, n_rejected BIGINT, n_positions BIGINT"
+SECONDS_PER_HOUR = 3600
 
 
-def upsert_requests(store: Store, requests: DataFrame) -> DataStreamWriter:
-    """Keep the index current. Each posting carries the earliest time at which it was requested."""
+def upsert_requests(store: Store, requests: DataFrame) -> StreamJob:
+    """Keep the index current and quarantine faulty requests. A posting carries the earliest time it was requested."""
+    quarantine = rejected_requests_table(store)
+    # Accepted requests are merged per posting; a rejected one keeps its id and so stays a group of its own.
+    earliest = (
+        accepted_requests(requests)
+        .drop("update_id")
+        .unionByName(rejected_requests(requests), allowMissingColumns=True)
+        .groupBy(*POSTING, "update_id", "reason")
+        .agg(F.min("sent_at").alias("sent_at"))
+    )
 
     def upsert(batch: DataFrame, _: int) -> None:
-        quarantine_requests(store, batch)
-        wanted = accepted_requests(batch).select(*POSTING, F.col("sent_at").alias("first_sent_at"))
-        stored = store.index.read().select(*wanted.columns)
-        store.index.replace(outranking(wanted, stored, POSTING, [F.asc_nulls_last("first_sent_at")]), POSTING)
+        updated, is_rejected = materialize(batch, store.spark), F.col("reason").isNotNull()
+        quarantine.replace(updated.where(is_rejected), ["update_id"])
+        store.index.replace(updated.where(~is_rejected).withColumnRenamed("sent_at", "first_sent_at"), POSTING)
 
-    return for_each_batch(store, "index_requests", requests, upsert)
+    return StreamJob(store, "index_requests", earliest, upsert, [quarantine, store.index])
 
 
 def rates_table(store: Store) -> Table:
+    """The table that :func:`count_requests` keeps."""
     return store.table("hourly_request_rates", RATES)
 
 
-def count_requests(store: Store, requests: DataFrame) -> DataStreamWriter:
+def count_requests(store: Store, requests: DataFrame) -> StreamJob:
     """Keep counts per UTC hour of the requests, their redeliveries, the rejected ones and the positions sent."""
     rates = rates_table(store)
-    seen = store.table("seen_requests", "update_id BIGINT")
-    counters = rates.schema.names[1:]
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+    deliveries = requests.select(
+        "update_id",
+        hour_start.alias("hour_start"),
+        (~is_accepted()).alias("is_rejected"),
+        F.when(is_accepted(), F.size("positions")).alias("n_positions"),
+    )
+    # Every delivery is counted as a row without an id, and the first delivery of a request once more with its id.
+    n_requests, n_deliveries = F.count("update_id"), F.count_if(F.col("update_id").isNull())
+    hourly = (
+        first_deliveries(deliveries, "update_id")
+        .unionByName(deliveries.select("hour_start"), allowMissingColumns=True)
+        .groupBy("hour_start")
+        .agg(
+            n_requests.alias("n_requests"),
+            (n_deliveries - n_requests).alias("n_redelivered"),
+            F.count_if("is_rejected").alias("n_rejected"),
+            F.coalesce(F.sum("n_positions"), F.lit(0)).alias("n_positions"),
+        )
+    )
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        earlier = narrow_to(seen.read(), batch, "update_id").withColumn("was_seen", F.lit(True))
-        hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600).alias("hour_start")
-        length = F.when(is_accepted(), F.size("positions")).alias("length")
-        deliveries = batch.groupBy("update_id", hour_start, length).count().join(earlier, "update_id", "left")
-        is_new = F.col("was_seen").isNull()
-        if not has_taken(rates, batch_id):
-            added = deliveries.groupBy("hour_start").agg(
-                F.count_if(is_new).alias("n_requests"),
-                (F.sum("count") - F.count_if(is_new)).alias("n_redelivered"),
-                F.count_if(is_new & F.col("length").isNull()).alias("n_rejected"),
-                F.coalesce(F.sum(F.when(is_new, F.col("length"))), F.lit(0)).alias("n_positions"),
-                F.lit(True).alias("in_batch"),
-            )
-            totals = (
-                added.unionByName(rates.read(), allowMissingColumns=True)
-                .groupBy("hour_start")
-                .agg(*[F.sum(name).alias(name) for name in counters], F.bool_or("in_batch").alias("in_batch"))
-            )
-            rates.replace(totals.where("in_batch"), ["hour_start"], batch_id=batch_id)
-        seen.append(deliveries.where(is_new))
+    def update(changed_hours: DataFrame, _: int) -> None:
+        rates.replace(changed_hours, ["hour_start"])
 
-    return for_each_batch(store, "request_rates", requests, count)
+    return StreamJob(store, "request_rates", hourly, update, [rates])

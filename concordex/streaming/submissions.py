@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from concordex.operators.reuse import MATCH_SIZE, main_sources, match_submissions
 from concordex.sources.store import Store
 from concordex.sources.table import Table
-from concordex.streaming.batches import for_each_batch, has_taken
+from concordex.streaming.batches import StreamJob, has_taken
 
 REPORT = "submission_id BIGINT, n_matched BIGINT, n_sources BIGINT, best_doc_id BIGINT, best_shared BIGINT"
 
 
 def report_table(store: Store) -> Table:
+    """The table that :func:`check_submissions` keeps."""
     return store.table("submission_report", REPORT)
 
 
-def check_submissions(store: Store, submissions: DataFrame, n: int = MATCH_SIZE) -> DataStreamWriter:
+def check_submissions(store: Store, submissions: DataFrame, n: int = MATCH_SIZE) -> StreamJob:
     """Add each submission's matches and main source to the report."""
     if not store.ngrams(n).exists():
         raise FileNotFoundError(f"{store.path} has no n-grams of size {n} to check against")
@@ -28,4 +28,4 @@ def check_submissions(store: Store, submissions: DataFrame, n: int = MATCH_SIZE)
             matches = match_submissions(batch, store.ngrams(n).read(), n)
             report.append(main_sources(batch, matches), batch_id=batch_id)
 
-    return for_each_batch(store, "submission_check", submissions, check)
+    return StreamJob(store, "submission_check", submissions, check, [report])
