@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from concordex.functions.arrays import bind
-from concordex.functions.text import occurrences, spaced_words
+from concordex.functions.text import occurrences, or_empty, spaced_words
 
 
 def check_size(n: int) -> int:
@@ -42,12 +42,23 @@ def ngram_count(n_words: Column, n: int | Column) -> Column:
 
 def ngram_hash(ngram: Column | str) -> Column:
     """32 hex digits of MD5. 128 bits keep trillions of n-grams apart, and any other system can compute them."""
-    return F.md5(ngram)
+    # A hash that could be null would be computed a second time, to test that, ahead of every join on it.
+    return F.md5(or_empty(ngram))
 
 
-def shared_ngrams(words_a: Column, words_b: Column, n: int | Column) -> Column:
+def ngram_keys(words: Column, n: int) -> Column:
+    """A 64-bit number for the n-gram at each position. It is cheap, and wide enough within one or two texts."""
+
+    def keys(word_keys: Column) -> Column:
+        last_words = F.slice(word_keys, check_size(n), F.size(word_keys))
+        return F.transform(last_words, lambda last, i: F.xxhash64(*[word_keys[i + k] for k in range(n - 1)], last))
+
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), keys)
+
+
+def shared_ngrams(words_a: Column, words_b: Column, n: int) -> Column:
     """The number of distinct n-grams that two word arrays have in common."""
-    return F.size(F.array_intersect(ngrams(words_a, n), ngrams(words_b, n)))
+    return F.size(F.array_intersect(ngram_keys(words_a, n), ngram_keys(words_b, n)))
 
 
 def covered_runs(starts: Column, n: int) -> Column:

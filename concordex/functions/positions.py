@@ -1,13 +1,13 @@
 """Where the words of a text stand, worked out on Arrow batches inside a task.
 
 Spark can group the elements of an array only by exploding and shuffling them, or in interpreted lambdas that take
-three to four times as long as these few vector operations. The texts arrive tokenised by Spark: nothing but spaces
+two to three times as long as these few vector operations. The texts arrive tokenised by Spark: nothing but spaces
 lies between their words, and none is null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 BYTES_PER_SLICE = 1 << 17
 
 
-def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Apply ``work`` to runs of whole texts, and join the results."""
-    slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_PER_SLICE
-    borders = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(texts)]
-    return pa.concat_arrays([work(texts[start:end].cast(pa.string())) for start, end in pairwise(borders)])
+def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Cut batches of texts into runs of whole texts of about ``BYTES_PER_SLICE``."""
+    for texts in batches:
+        slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_PER_SLICE
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(texts)]):
+            yield texts[start:end].cast(pa.string())
 
 
 def group_ngrams(texts: pa.Array, n: int) -> pa.Array:

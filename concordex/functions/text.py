@@ -6,6 +6,8 @@ treated as empty. Positions count tokens from 0, and character offsets count cod
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -68,8 +70,8 @@ def occurrences(spaced: Column, n: int = 1) -> Column:
     """
 
     @F.arrow_udf(OCCURRENCES_TYPE)
-    def group_ngrams(texts: pa.Array) -> pa.Array:
-        return positions.in_slices(texts, lambda some: positions.group_ngrams(some, n))
+    def group_ngrams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (positions.group_ngrams(texts, n) for texts in positions.slices(batches))
 
     return group_ngrams(spaced)
 
@@ -116,7 +118,7 @@ def _items(spaced: Column) -> Column:
 
 def _spans_between_spaces(spaced: Column) -> Column:
     @F.arrow_udf(VIEW_INDEX_TYPE)
-    def locate_tokens(texts: pa.Array) -> pa.Array:
-        return positions.in_slices(texts, positions.locate_tokens)
+    def locate_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(positions.locate_tokens, positions.slices(batches))
 
     return locate_tokens(spaced)

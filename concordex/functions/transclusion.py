@@ -3,36 +3,30 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 DELIMITER = re.compile(r"\{\{\{(?!\{)|\{\{|\[\[|\}\}|\]\]|\|")
-CLOSERS = {"{{{": "}}}", "{{": "}}", "[[": "]]"}
+PARAMETER, CALL, LINK = "{{{", "{{", "[["
+CLOSERS = {PARAMETER: "}}}", CALL: "}}", LINK: "]]"}
 
 # The limits that a wiki itself puts on nesting and on produced text, against templates that never end.
 MAX_DEPTH = 100
 MAX_PRODUCED_CHARS = 2 << 20
 
 
-def _nest(text: str) -> list:
-    """Split a text into strings and bracket groups ``(opener, parts)``; an opener that never closes stays text."""
-    stack, at = [("", [[]])], 0
-    while found := DELIMITER.search(text, at):
-        opener, parts = stack[-1]
-        parts[-1].append(text[at : found.start()])
-        at = found.end()
-        if found[0] in CLOSERS:
-            stack.append((found[0], [[]]))
-        elif opener and found[0] == "|":
-            parts.append([])
-        elif opener and text.startswith(CLOSERS[opener], found.start()):
-            at = found.start() + len(opener)
-            stack[-2][1][-1].append(stack.pop())
-        else:
-            parts[-1].append(found[0])
-    pieces = []
-    for opener, parts in stack:
-        for number, part in enumerate(parts):
-            pieces += ["|" if number else opener, *part]
-    return [*pieces, text[at:]]
+class Brackets(NamedTuple):
+    """What stands between an opener and its closer, cut at the pipes. A part is a list of strings and brackets."""
+
+    opener: str
+    parts: list[list]
+
+
+class Scope(NamedTuple):
+    """The arguments of the template being filled in, and the templates whose calls led there."""
+
+    arguments: dict[str, str]
+    callers: tuple[str, ...] = ()
+    depth: int = 0
 
 
 class Expansion:
@@ -43,50 +37,58 @@ class Expansion:
 
     def __init__(self, wikitext: str, templates: dict[str, tuple[str | None, str | None]]):
         self.lacking: set[str] = set()
-        self.n_expanded = self.n_unresolved = self._produced = 0
+        self.n_expanded = self.n_unresolved = self._n_produced = 0
         self._templates = templates
-        self.wikitext = self._render(_nest(wikitext), {}, (), 0)
-
-    def _render(self, pieces: list, arguments: dict[str, str], callers: tuple[str, ...], depth: int) -> str:
-        def render(part: list) -> str:
-            return self._render(part, arguments, callers, depth + 1)
-
-        def group(opener: str, parts: list) -> str:
-            if depth >= MAX_DEPTH:
-                return self._unresolved()
-            if opener == "[[":
-                return f"[[{'|'.join(map(render, parts))}]]"
-            head, rest = render(parts[0]).strip(), [*parts[1:], [], [], []]
-            if opener == "{{{":
-                return arguments[head] if head in arguments else render(rest[0])
-            function, _, operand = (text.strip() for text in head.partition(":"))
-            if function == "#if":
-                return render(rest[0] if operand else rest[1]).strip()
-            if function == "#ifeq":
-                return render(rest[1] if operand == render(rest[0]).strip() else rest[2]).strip()
-            named = [render(part).split("=", 1) for part in parts[1:] if "=" in part[0]]
-            unnamed = [render(part) for part in parts[1:] if "=" not in part[0]]
-            given = {str(number): value for number, value in enumerate(unnamed, 1)}
-            return self._call(head, given | {key.strip(): value.strip() for key, value in named}, callers, depth)
-
-        return "".join(piece if isinstance(piece, str) else group(*piece) for piece in pieces)
-
-    def _call(self, name: str, arguments: dict[str, str], callers: tuple[str, ...], depth: int) -> str:
+        self.wikitext = self._render(_nest(wikitext), Scope({}))
+
+    def _render(self, part: list, scope: Scope) -> str:
+        inside = scope._replace(depth=scope.depth + 1)
+        return "".join([piece if isinstance(piece, str) else self._fill(piece, inside) for piece in part])
+
+    def _fill(self, brackets: Brackets, scope: Scope) -> str:
+        def part(number: int) -> str:
+            return self._render(brackets.parts[number], scope) if number < len(brackets.parts) else ""
+
+        if scope.depth > MAX_DEPTH:
+            return self._unresolved()
+        if brackets.opener == LINK:
+            return f"[[{'|'.join(map(part, range(len(brackets.parts))))}]]"
+        head = part(0).strip()
+        if brackets.opener == PARAMETER:
+            return scope.arguments[head] if head in scope.arguments else part(1)
+        function, _, operand = (text.strip() for text in head.partition(":"))
+        if function == "#if":
+            return part(1 if operand else 2).strip()
+        if function == "#ifeq":
+            return part(2 if operand == part(1).strip() else 3).strip()
+        return self._call(head, scope._replace(arguments=self._arguments(brackets.parts[1:], scope)))
+
+    def _arguments(self, parts: list[list], scope: Scope) -> dict[str, str]:
+        """Unnamed arguments are numbered from 1 and keep their blanks; named ones are trimmed."""
+        unnamed = [self._render(part, scope) for part in parts if "=" not in part[0]]
+        named = [self._render(part, scope).split("=", 1) for part in parts if "=" in part[0]]
+        numbered = {str(number): value for number, value in enumerate(unnamed, 1)}
+        return numbered | {name.strip(): value.strip() for name, value in named}
+
+    def _call(self, name: str, scope: Scope) -> str:
         name = re.sub(r"^(?i:Vorlage|Template):", "", name).replace("_", " ").strip()
         name = name[:1].upper() + name[1:]
-        if name.startswith("#") or name in callers or depth >= MAX_DEPTH or self._produced > MAX_PRODUCED_CHARS:
+        beyond_limits = scope.depth > MAX_DEPTH or self._n_produced > MAX_PRODUCED_CHARS
+        if name.startswith("#") or name in scope.callers or beyond_limits:
             return self._unresolved()
         if name not in self._templates:
             self.lacking.add(name)
             return ""
+
         body, redirect = self._templates[name]
+        inside = Scope(scope.arguments, (*scope.callers, name), scope.depth + 1)
         if redirect:
-            return self._call(redirect, arguments, (*callers, name), depth + 1)
+            return self._call(redirect, inside)
         if body is None:
             return self._unresolved()
-        text = self._render(_nest(body), arguments, (*callers, name), depth + 1)
-        self._produced += len(text) + 1
-        if self._produced > MAX_PRODUCED_CHARS:
+        text = self._render(_nest(body), inside)
+        self._n_produced += len(text) + 1
+        if self._n_produced > MAX_PRODUCED_CHARS:
             return self._unresolved()
         self.n_expanded += 1
         return text
@@ -94,3 +96,28 @@ class Expansion:
     def _unresolved(self) -> str:
         self.n_unresolved += 1
         return ""
+
+
+def _nest(text: str) -> list:
+    """Split a text into strings and :class:`Brackets`. An opener that never closes stays text."""
+    unclosed, at = [Brackets("", [[]])], 0
+    while found := DELIMITER.search(text, at):
+        opener, parts = unclosed[-1]
+        parts[-1].append(text[at : found.start()])
+        at = found.end()
+        if found[0] in CLOSERS:
+            unclosed.append(Brackets(found[0], [[]]))
+        elif opener and found[0] == "|":
+            parts.append([])
+        elif opener and text.startswith(CLOSERS[opener], found.start()):
+            at = found.start() + len(CLOSERS[opener])
+            closed = unclosed.pop()
+            unclosed[-1].parts[-1].append(closed)
+        else:
+            parts[-1].append(found[0])
+
+    pieces = []
+    for opener, parts in unclosed:
+        for number, part in enumerate(parts):
+            pieces += ["|" if number else opener, *part]
+    return [*pieces, text[at:]]

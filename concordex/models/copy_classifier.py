@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind
+from concordex.functions.arrays import once
 from concordex.functions.ngrams import shared_ngrams
 from concordex.functions.text import QUOTATION, words
-from concordex.operators.verdicts import on_both_texts, with_texts
+from concordex.operators.reuse import MATCH_SIZE
+from concordex.operators.verdicts import with_texts
 
 UNQUOTED_SIZES = (3, 5, 10)
 N_FEATURES = len(UNQUOTED_SIZES) + 3
@@ -23,15 +24,18 @@ REGULARIZATION = 0.01
 
 
 def with_features(pairs: DataFrame, submissions: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the ``evidence`` from both whole texts to each ``(submission_id, doc_id)`` whose texts exist."""
+    """Add the ``evidence`` from both whole texts to each ``(submission_id, doc_id)`` whose texts exist.
 
-    def evidence(own: Column, source: Column) -> Column:
-        unquoted = words(F.regexp_replace("submission_text", QUOTATION, " "))
-        outside_quotes = bind(unquoted, lambda w: F.array(*[shared_ngrams(w, source, n) for n in UNQUOTED_SIZES]))
-        counts = F.concat(outside_quotes, F.array(shared_ngrams(own, source, 5), F.size(own), F.size(source)))
-        return F.transform(counts, lambda count: F.log1p(count))
-
-    return with_texts(pairs, submissions, documents).select(*pairs.columns, on_both_texts(evidence).alias("evidence"))
+    It holds the logarithms of the n-grams shared outside quotations, of all shared 5-grams, and of the two lengths.
+    """
+    own, unquoted, source = F.col("submission_words"), F.col("unquoted_words"), F.col("doc_words")
+    counts = [shared_ngrams(unquoted, source, n) for n in UNQUOTED_SIZES]
+    counts += [shared_ngrams(own, source, MATCH_SIZE), F.size(own), F.size(source)]
+    return (
+        with_texts(pairs, submissions, documents)
+        .withColumn("unquoted_words", once(words(F.regexp_replace("submission_text", QUOTATION, " "))))
+        .select(*pairs.columns, F.array(*map(F.log1p, counts)).alias("evidence"))
+    )
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:

@@ -95,33 +95,38 @@ def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 0.009) -> D
     """PageRank of ``nodes (doc_id)`` over ``links (doc_id, target_id)``, scaled to a mean of 1.
 
     Nodes without links give to all alike, which only scales the solution. So the iteration is simply
-    ``rank = 1 + DAMPING * received``, scaled once at the end. When no rank gained more than ``tolerance`` in a step,
-    every single score is within that fraction of its exact value.
+    ``rank = 1 + received``, scaled once at the end. When no rank gained more than ``tolerance`` in a step, every
+    single score is within that fraction of its exact value.
     """
-    is_edge = F.col("target_id") != F.col("doc_id")
-    graph = materialize(
+    edges = links.where(F.col("target_id") != F.col("doc_id")).select("doc_id", "target_id")
+    graph, n_nodes, _ = materialize_measured(
         nodes.select("doc_id")
-        .unionByName(links.where(is_edge).select("doc_id", "target_id"), allowMissingColumns=True)
+        .unionByName(edges, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_set("target_id").alias("targets"))
     )
     n_out = F.size("targets").cast("long")
-    sent = [F.explode("targets").alias("doc_id"), *[(DAMPING * F.col(c) / n_out).alias(c) for c in ("rank", "gain")]]
-    sums = [F.count("*").alias("n_in"), F.sum("rank").alias("rank"), F.sum("gain").alias("gain")]
-    updated = [
-        F.coalesce("n_in", F.lit(0)).alias("n_in"),
-        (1 + F.coalesce("rank", F.lit(0.0))).alias("rank"),
-        F.coalesce("gain", F.lit(0.0)).alias("gain"),
-    ]
-
-    state = graph.withColumns({"rank": F.lit(1.0), "gain": F.lit(1.0)})
+    rank = 1 + F.coalesce("received", F.lit(0.0))
+    sent = [(DAMPING * rank / n_out).alias("received"), (DAMPING * F.col("gain") / n_out).alias("gain")]
+    sums = [F.count("*").alias("n_in"), F.sum("received").alias("received"), F.sum("gain").alias("gain")]
+
+    def step(state: DataFrame) -> DataFrame:
+        """What arrives at each linked node. That of a much linked one is summed before the shuffle."""
+        return state.select(F.explode("targets").alias("doc_id"), *sent).groupBy("doc_id").agg(*sums)
+
+    def on_graph(arrived: DataFrame) -> DataFrame:
+        return graph.join(arrived.hint("merge"), "doc_id", "left")
+
+    arrived = step(graph.withColumns({"received": F.lit(0.0), "gain": F.lit(1.0)}))
     while True:
-        # The steps of one pass share a single shuffle of the graph; a much linked page is summed before its shuffle.
+        # The steps of one pass share a single shuffle of the graph.
         for _ in range(STEPS_PER_PASS):
-            received = state.select(*sent).groupBy("doc_id").agg(*sums)
-            state = graph.join(received.hint("merge"), "doc_id", "left").select("doc_id", "targets", *updated)
+            arrived = step(on_graph(arrived))
         seen = Observation()
-        state = materialize(state.observe(seen, F.max("gain").alias("gain"), F.avg("rank").alias("mean")))
+        arrived = materialize(arrived.observe(seen, F.max("gain").alias("gain"), F.sum("received").alias("received")))
         if (seen.get["gain"] or 0) <= tolerance:
-            score = F.col("rank") / (seen.get["mean"] or 1)
-            return state.select("doc_id", "n_in", n_out.alias("n_out"), score.alias("score"))
+            break
+
+    mean_rank = 1 + (seen.get["received"] or 0) / max(n_nodes, 1)
+    n_in = F.coalesce("n_in", F.lit(0)).alias("n_in")
+    return on_graph(arrived).select("doc_id", n_in, n_out.alias("n_out"), (rank / mean_rank).alias("score"))

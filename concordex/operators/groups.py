@@ -57,7 +57,8 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Order, sums:
     """Add the running sum of each of ``sums`` within each group; with no ``group``, over the whole table.
 
     The rows are cut into sorted ranges, and each range is summed on its own. Only a range's first group can have
-    begun earlier, so what is carried over from earlier ranges is at most one row per range.
+    begun earlier, so what is carried over from earlier ranges is at most one row per range. Group columns must
+    not be null.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     part = [*group, "_range"]

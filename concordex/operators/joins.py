@@ -16,6 +16,7 @@ from concordex.sources.scratch import Measured, materialize, materialize_measure
 BROADCAST_LIMIT_SETTING = "spark.concordex.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 BYTES_PER_KEY_HASH = 32
+MAX_LISTED_KEYS = 1000
 MAX_HOT_KEYS = 2000
 # A hot key is cut into pieces this many times smaller than an average task.
 PIECES_PER_TASK = 4
@@ -37,6 +38,18 @@ def lookup_join(
     return _salted_join(rows, measured.rows, key, how)
 
 
+def with_key_in(rows: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """Exactly the ``rows`` whose key is in ``wanted``.
+
+    Up to ``MAX_LISTED_KEYS`` keys become a filter, which lets Parquet skip the parts of a stored table that have
+    none of them. More than that are joined.
+    """
+    keys = wanted.rows.select(key)
+    if wanted.n_rows <= MAX_LISTED_KEYS and _fits_broadcast(rows, wanted.n_bytes):
+        return rows.where(F.col(key).isin({row[key] for row in keys.dropna().collect()}))
+    return lookup_join(rows, wanted.bounding(keys.distinct()), key, "left_semi")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str, n_wanted: int | None = None) -> DataFrame:
     """Drop the ``rows`` whose key is not in ``wanted`` before they reach a shuffle, if ``wanted`` is small.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concordex.functions.text import index_key
-from concordex.operators.joins import lookup_join, narrow_to
+from concordex.operators.joins import lookup_join, with_key_in
 from concordex.operators.postings import POSTING, accepted_requests, stored_postings, unnest
 from concordex.sources.scratch import measure
 
@@ -24,7 +24,7 @@ def _list_keys(word_lists: DataFrame) -> DataFrame:
 def lookup_lists(entries: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The postings in a nested index of every word of every list."""
     keys = measure(word_lists).bounding(_list_keys(word_lists))
-    found = lookup_join(entries.select("word", "doc_list"), keys, "word")
+    found = lookup_join(with_key_in(entries.select("word", "doc_list"), keys, "word"), keys, "word")
     return unnest(found).select("list_id", *POSTING).distinct()
 
 
@@ -32,7 +32,7 @@ def count_found(entries: DataFrame, requests: DataFrame, word_lists: DataFrame)
     """Per list, how many of its keys have an entry once the requests are applied, and which do not."""
     keys = _list_keys(word_lists)
     known = entries.select("word").unionByName(accepted_requests(requests).select("word"))
-    found = narrow_to(known, keys, "word").distinct().withColumn("found", F.lit(True))
+    found = with_key_in(known, measure(word_lists).bounding(keys), "word").distinct().withColumn("found", F.lit(True))
     missing = F.when(F.col("found").isNull(), F.col("word"))
     return (
         keys.join(found, "word", "left")
@@ -53,7 +53,7 @@ def highlight_spans(postings: DataFrame, documents: DataFrame, word_lists: DataF
     keys = measure(word_lists).bounding(word_lists.select(index_key("word").alias("word")))
     hits = F.transform("positions", lambda pos: F.struct("word", pos.alias("pos")))
     per_document = (
-        lookup_join(postings, keys, "word", "left_semi")
+        with_key_in(postings, keys, "word")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list(hits)).alias("hits"))
     )

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind, once, total
-from concordex.functions.ngrams import check_size, ngram_count, ngram_hash, ngram_positions, ngrams, winnow
+from concordex.functions.arrays import once, total
+from concordex.functions.ngrams import check_size, ngram_count, ngram_hash, ngram_keys, ngram_positions, ngrams, winnow
 from concordex.functions.text import word_count, words
 from concordex.operators.joins import lookup_join, narrow_to
 from concordex.sources.scratch import measure
@@ -30,9 +30,9 @@ def size_table(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
 
 
 def ngrams_by_size(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row ``(n, ngram, positions)`` per document, size and distinct n-gram. Each text is tokenised once."""
-    per_size = F.map_from_arrays(F.lit(list(sizes)), F.array(*[ngram_positions("text", n) for n in sizes]))
-    return documents.select(F.explode(per_size).alias("n", "entries")).select("n", F.inline("entries"))
+    """One row ``(n, ngram, positions)`` per size, document and distinct n-gram."""
+    per_size = [documents.select(F.lit(n).alias("n"), F.inline(ngram_positions("text", n))) for n in sizes]
+    return reduce(DataFrame.unionByName, per_size)
 
 
 def hashed_ngrams(texts: DataFrame, n: int, *carried: str, id_column: str = "doc_id") -> DataFrame:
@@ -160,9 +160,12 @@ def fingerprints(documents: DataFrame, n: int = 5, passage_words: int = 12) -> D
     if passage_words < check_size(n):
         raise ValueError(f"a passage of {passage_words} words holds no n-gram of size {n}")
 
-    def chosen(all_ngrams: Column) -> Column:
-        positions = winnow(F.transform(all_ngrams, lambda ngram: F.xxhash64(ngram)), passage_words - n + 1)
-        return F.transform(positions, lambda pos: F.struct(pos.alias("pos"), all_ngrams[pos].alias("ngram")))
+    def spelled_out(pos: Column) -> Column:
+        return F.struct(pos.alias("pos"), F.array_join(F.slice("words", pos + 1, n), " ").alias("ngram"))
 
-    rows = documents.select("doc_id", F.inline(bind(ngrams(words("text"), n), chosen)))
-    return rows.withColumn("hash", ngram_hash("ngram"))
+    chosen = winnow(ngram_keys(F.col("words"), n), passage_words - n + 1)
+    return (
+        documents.select("doc_id", once(words("text")).alias("words"))
+        .select("doc_id", F.inline(F.transform(chosen, spelled_out)))
+        .withColumn("hash", ngram_hash("ngram"))
+    )

@@ -15,31 +15,52 @@ from concordex.sources.scratch import materialize
 def verbatim_passages(matches: DataFrame, n: int = MATCH_SIZE) -> DataFrame:
     """Every maximal run of hits in which the positions in submission and article both rise by one.
 
-    A line that both texts repeat 2,000 times has millions of hits but only thousands of passages, so hits are never
-    listed. A hit opens a passage exactly if the matching n-grams just before its two positions differ or are
-    missing, and closes one likewise. Occurrences are grouped by that neighbour and only unlike groups are combined,
-    which yields two rows per passage; along a diagonal they alternate.
+    A *hit* is a position in either text at which the same matching n-gram starts. A line that both texts repeat
+    2,000 times has millions of hits but only thousands of passages, so only the hits that open or close a passage
+    are listed. Among those with the same distance between their two positions, opening and closing ones alternate.
+    """
+    start = F.col("submission_pos")
+    diagonal = Window.partitionBy(*PAIR, start - F.col("doc_pos")).orderBy(start, "closes")
+    return (
+        _border_hits(_with_neighbours(matches))
+        .withColumn("n_words", F.lead(start).over(diagonal) - start + n)
+        .where(~F.col("closes"))
+        .drop("closes")
+    )
+
+
+def _with_neighbours(matches: DataFrame) -> DataFrame:
+    """Two rows per occurrence of a matching n-gram on either ``side`` of a pair.
+
+    ``neighbour`` is the matching n-gram one word earlier, or in the row that ``closes`` one word later; null if none
+    starts there. An n-gram is named by its first position in the submission.
     """
     pos, ngram = F.col("pos"), F.col("ngram")
     sides = F.create_map(F.lit("submission"), F.col("occurs"), F.lit("article"), F.col("doc_occurs"))
-    occurrences = (
+    in_text = Window.partitionBy(*PAIR, "side").orderBy(pos)
+    before = F.when(F.lag(pos).over(in_text) == pos - 1, F.lag(ngram).over(in_text))
+    after = F.when(F.lead(pos).over(in_text) == pos + 1, F.lead(ngram).over(in_text))
+    return (
         matches.repartition(*PAIR)
         .select(*PAIR, F.col("occurs")[0].alias("ngram"), F.explode(sides).alias("side", "positions"))
         .select(*PAIR, "ngram", "side", F.explode("positions").alias("pos"))
+        .withColumn("neighbours", F.create_map(F.lit(False), before, F.lit(True), after))
+        .select(*PAIR, "ngram", "side", "pos", F.explode("neighbours").alias("closes", "neighbour"))
     )
 
-    in_text = Window.partitionBy(*PAIR, "side").orderBy(pos)
-    before = F.when(F.lag(pos).over(in_text) == pos - 1, F.lag(ngram).over(in_text))
-    after = F.when(F.lead(pos).over(in_text) == pos + 1, F.lead(ngram).over(in_text))
+
+def _border_hits(occurrences: DataFrame) -> DataFrame:
+    """The hits that open or close a passage: those whose neighbours in the two texts differ or are missing.
+
+    Occurrences are grouped by their neighbour and only unlike groups are combined, so no inner hit is ever formed.
+    """
 
     def groups_of(side: str) -> Column:
         return F.collect_list(F.when(F.col("side") == side, F.struct("neighbour", "positions"))).alias(side)
 
-    borders = (
-        occurrences.withColumn("neighbours", F.create_map(F.lit(False), before, F.lit(True), after))
-        .select("*", F.explode("neighbours").alias("closes", "neighbour"))
-        .groupBy(*PAIR, "ngram", "closes", "side", "neighbour")
-        .agg(F.collect_list(pos).alias("positions"))
+    return (
+        occurrences.groupBy(*PAIR, "ngram", "closes", "side", "neighbour")
+        .agg(F.collect_list("pos").alias("positions"))
         .groupBy(*PAIR, "ngram", "closes")
         .agg(groups_of("submission"), groups_of("article"))
         .withColumn("submission", F.explode("submission"))
@@ -49,11 +70,6 @@ def verbatim_passages(matches: DataFrame, n: int = MATCH_SIZE) -> DataFrame:
         .select(*PAIR, "closes", "submission_pos", F.explode("article.positions").alias("doc_pos"))
     )
 
-    start = F.col("submission_pos")
-    diagonal = Window.partitionBy(*PAIR, start - F.col("doc_pos")).orderBy(start, "closes")
-    measured = borders.withColumn("n_words", F.lead(start).over(diagonal) - start + n)
-    return measured.where(~F.col("closes")).drop("closes")
-
 
 def with_character_spans(passages: DataFrame, submissions: DataFrame, documents: DataFrame) -> DataFrame:
     """Add where each passage of :func:`verbatim_passages` starts and ends in both unchanged texts."""

@@ -14,7 +14,7 @@ from concordex.sources.scratch import materialize
 PROBLEMS = ("malformed", "bad_id", "bad_ns")
 
 # The columns that tell the records of a dump apart.
-RECORD = ["file_name", "chunk_no"]
+RECORD = ["file_name", "path", "chunk_no"]
 
 
 def version_order() -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from concordex.functions.arrays import bind, once, total
 from concordex.functions.text import cut, view_index, words
 from concordex.operators.groups import top_per_group
-from concordex.operators.joins import lookup_join, shuffle_partitions
+from concordex.operators.joins import lookup_join, shuffle_partitions, with_key_in
 from concordex.operators.vocabulary import RANKING_DECIMALS
 from concordex.sources.scratch import materialize, measure
 
@@ -33,7 +33,7 @@ def _candidates(postings: DataFrame, queries: DataFrame, unwanted: Column | None
     searched = measure(searches.select(F.explode(F.concat("phrase", "unwanted")).alias("word")))
 
     found = (
-        lookup_join(postings, searched, "word", "left_semi")
+        with_key_in(postings, searched, "word")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("word", "positions")).alias("found"))
         .select("doc_id", F.col("found.word").alias("found_words"), F.col("found.positions").alias("found_positions"))

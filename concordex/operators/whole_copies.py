@@ -12,11 +12,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import bind, once
-from concordex.functions.ngrams import distinct_ngrams, ngrams
+from concordex.functions.arrays import once
+from concordex.functions.ngrams import distinct_ngrams, ngram_keys
 from concordex.operators.joins import lookup_join, narrow_to
 from concordex.operators.reuse import MATCH_SIZE, PAIR
-from concordex.operators.verdicts import on_both_texts, with_texts
+from concordex.operators.verdicts import with_texts
 from concordex.sources.scratch import materialize
 
 SKETCH_SIZE = 64
@@ -68,12 +68,11 @@ def whole_copies(
     submissions: DataFrame, documents: DataFrame, threshold: float = 0.7, n: int = MATCH_SIZE
 ) -> DataFrame:
     """The pairs whose distinct n-grams have a Jaccard ``similarity`` of ``threshold``, verified on the whole texts."""
-
-    def jaccard(a: Column, b: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
-
-    similarity = on_both_texts(
-        lambda own, source: bind(ngrams(own, n), lambda a: bind(ngrams(source, n), lambda b: jaccard(a, b)))
+    similarity = F.try_divide(F.size(F.array_intersect("own", "source")), F.size(F.array_union("own", "source")))
+    return (
+        with_texts(candidate_pairs(submissions, documents, threshold, n), submissions, documents)
+        .withColumn("own", once(ngram_keys(F.col("submission_words"), n)))
+        .withColumn("source", once(ngram_keys(F.col("doc_words"), n)))
+        .select(*PAIR, similarity.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    pairs = with_texts(candidate_pairs(submissions, documents, threshold, n), submissions, documents)
-    return pairs.select(*PAIR, once(similarity).alias("similarity")).where(F.col("similarity") >= threshold)

@@ -27,7 +27,7 @@ CHUNKS = """
     file_name STRING, path STRING, split_start BIGINT, chunk_no BIGINT, problem STRING,
     page_id BIGINT, ns BIGINT, title STRING, revision_id BIGINT, wikitext STRING, raw_xml STRING"""
 QUARANTINE = "file_name STRING, reason STRING, raw_xml STRING"
-ORIGIN = "doc_id BIGINT, title STRING, revision_id BIGINT, file_name STRING, chunk_no BIGINT"
+ORIGIN = "doc_id BIGINT, title STRING, revision_id BIGINT, file_name STRING, path STRING, chunk_no BIGINT"
 
 
 class DumpLoad:

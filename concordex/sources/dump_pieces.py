@@ -23,17 +23,18 @@ def write_dump(pieces: DataFrame, path: str, bytes_per_part: int = BYTES_PER_PAR
 
 def file_parts(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
     """One row per part of about ``bytes_per_part``: the ``PART_FOLDERS`` in which it belongs, and its ``xml``."""
-    n_bytes = F.octet_length("raw_xml")
-    sizes = pieces.groupBy("file_name").agg(F.sum(n_bytes).alias("size"))
-    if sizes.where(F.col("size") > bytes_per_part).isEmpty():
-        part = F.lit(0)
-    else:
-        # Only a piece that starts a page moves the sum on, so all pieces of a page fall into one part.
-        page_bytes = F.when(F.col("raw_xml").startswith(PAGE_START), n_bytes).otherwise(0)
-        pieces = with_running_sums(pieces, ["file_name"], ["piece_id"], {"reach": page_bytes})
-        part = F.floor(F.col("reach") / bytes_per_part)
     in_order = F.sort_array(F.collect_list(F.struct("piece_id", "raw_xml")))
-    return pieces.groupBy(
-        F.concat("file_name", F.lit(PARTS_SUFFIX)).alias(PARTS_COLUMN),
-        F.lpad(part.cast("string"), 15, "0").alias("part"),
-    ).agg(F.array_join(in_order["raw_xml"], "").alias("xml"))
+    file_folder = F.concat("file_name", F.lit(PARTS_SUFFIX)).alias(PARTS_COLUMN)
+    part_folder = F.lpad(F.col("part").cast("string"), 15, "0").alias("part")
+    numbered = _with_part_numbers(pieces, bytes_per_part)
+    return numbered.groupBy(file_folder, part_folder).agg(F.array_join(in_order["raw_xml"], "").alias("xml"))
+
+
+def _with_part_numbers(pieces: DataFrame, bytes_per_part: int) -> DataFrame:
+    # Only a piece that starts a page moves the running sum on, so all pieces of a page fall into one part.
+    page_bytes = F.when(F.col("raw_xml").startswith(PAGE_START), F.octet_length("raw_xml")).otherwise(0)
+    sizes = pieces.select("file_name", "piece_id", page_bytes.alias("size"))
+    if sizes.groupBy("file_name").agg(F.sum("size").alias("size")).where(F.col("size") > bytes_per_part).isEmpty():
+        return pieces.withColumn("part", F.lit(0))
+    reached = with_running_sums(sizes, ["file_name"], ["piece_id"], {"reach": F.col("size")})
+    return pieces.join(reached.select("piece_id", F.floor(F.col("reach") / bytes_per_part).alias("part")), "piece_id")

@@ -1,8 +1,9 @@
 """A Parquet table whose every change becomes visible all at once or not at all.
 
-Spark writes each change to a new ``segment=<n>`` folder; then a small manifest that lists the live segments is
-published. Nothing is ever overwritten or removed. A job that stops leaves the table as it was, a DataFrame read
-before a change keeps its rows, and a change costs what it changes rather than what the table holds.
+Spark's own append can leave half of its files behind, and its overwrite deletes the old rows first. So each change
+is written to a new ``segment=<n>`` folder, and then a small manifest that lists the live segments is published. A
+job that stops leaves the table as it was, a DataFrame read before a change keeps its rows, and a change costs what it
+changes rather than what the table holds. Reading is a Parquet scan, with an anti-join where rows were replaced.
 """
 
 from __future__ import annotations

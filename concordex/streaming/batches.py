@@ -102,7 +102,11 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int =
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the session can be left as it was."""
-    missing = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    context, wanted = spark.sparkContext, dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        # State partitions are never merged, and Spark's default of 200 would swamp one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    missing = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     for name, value in missing.items():
         spark.conf.set(name, value)
     try:

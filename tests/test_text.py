@@ -56,7 +56,8 @@ def test_ngrams_and_their_positions(spark, n):
 @settings(deadline=None, database=None)
 @given(spaced_texts, st.integers(1, 6), st.integers(0, 2))
 def test_grouping_never_runs_across_texts(texts, n, skipped):
-    found = positions.in_slices(pa.array(texts, pa.string())[skipped:], lambda some: positions.group_ngrams(some, n))
+    (one_slice,) = positions.slices([pa.array(texts, pa.large_string())[skipped:]])
+    found = positions.group_ngrams(one_slice, n)
     assert [[tuple(entry.values()) for entry in entries] for entries in found.to_pylist()] == [
         list(brute_force.positions(brute_force.ngrams(one, n)).items()) for one in texts[skipped:]
     ]
@@ -65,7 +66,7 @@ def test_grouping_never_runs_across_texts(texts, n, skipped):
 @settings(deadline=None, database=None)
 @given(spaced_texts, st.integers(0, 2))
 def test_spans_never_run_across_texts(texts, skipped):
-    found = positions.in_slices(pa.array(texts, pa.large_string())[skipped:], positions.locate_tokens)
+    found = positions.locate_tokens(pa.array(texts, pa.string())[skipped:])
     assert [[tuple(span.values()) for span in spans] for spans in found.to_pylist()] == [
         brute_force.spans(one) for one in texts[skipped:]
     ]
