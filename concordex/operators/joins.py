@@ -93,7 +93,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
         marked = side.select("*", _key_hash(rows, key)).join(hot, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    left = salted(rows, F.when(n_salts > 1, F.pmod(F.xxhash64(*rows.columns), n_salts)).otherwise(0))
     right = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
     return left.join(right.hint("merge"), [*key, "_salt"], how).drop("_salt")
 

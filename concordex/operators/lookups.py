@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concordex.functions.text import index_key
-from concordex.operators.joins import lookup_join, with_key_in
-from concordex.operators.postings import POSTING, accepted_requests, stored_postings, unnest
+from concordex.operators.joins import lookup_join, narrow_to, with_key_in
+from concordex.operators.postings import POSTING, accepted_requests, unnest
 from concordex.sources.scratch import measure
 
 
 def lookup_word(entries: DataFrame, documents: DataFrame, word: str) -> DataFrame:
     """The postings of one word in a nested index, with the documents' titles. The word reaches the Parquet scan."""
-    postings = stored_postings(entries.where(F.col("word") == index_key(F.lit(word))))
-    return postings.join(documents.select("doc_id", "title"), "doc_id", "left").select(*POSTING, "title")
+    pairs = unnest(entries.where(F.col("word") == index_key(F.lit(word)))).select(*POSTING)
+    titles = narrow_to(documents.select("doc_id", "title"), pairs, "doc_id")
+    return pairs.distinct().join(titles, "doc_id", "left").select(*POSTING, "title")
 
 
 def _list_keys(word_lists: DataFrame) -> DataFrame:
@@ -59,8 +60,7 @@ def highlight_spans(postings: DataFrame, documents: DataFrame, word_lists: DataF
     )
     located = F.transform("hits", lambda hit: hit.withField("span", F.get("viewindex", hit["pos"])))
     return (
-        documents.select("doc_id", "viewindex")
-        .join(per_document.hint("merge"), "doc_id")
+        lookup_join(documents.select("doc_id", "viewindex"), per_document, "doc_id")
         .select("doc_id", F.inline(located))
         .select("word", "doc_id", "pos", "span.start_char", "span.end_char")
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from concordex.functions.arrays import once
 from concordex.functions.text import view_index
-from concordex.operators.joins import lookup_join
+from concordex.operators.joins import lookup_join, with_key_in
 from concordex.operators.reuse import MATCH_SIZE, PAIR, collect_runs
-from concordex.sources.scratch import materialize
+from concordex.sources.scratch import materialize_measured
 
 
 def verbatim_passages(matches: DataFrame, n: int = MATCH_SIZE) -> DataFrame:
@@ -73,12 +73,12 @@ def _border_hits(occurrences: DataFrame) -> DataFrame:
 
 def with_character_spans(passages: DataFrame, submissions: DataFrame, documents: DataFrame) -> DataFrame:
     """Add where each passage of :func:`verbatim_passages` starts and ends in both unchanged texts."""
-    passages = materialize(passages)
-    located = passages
+    stored = materialize_measured(passages)
+    located = stored.rows
     for side, texts in (("submission", submissions), ("doc", documents)):
         key, first = f"{side}_id", F.col(f"{side}_pos")
         offsets = (
-            texts.join(passages.select(key).distinct(), key, "left_semi")
+            with_key_in(texts, stored, key)
             .select(key, once(view_index("text")).alias("spans"))
             .select(key, F.col("spans.start_char").alias("starts"), F.col("spans.end_char").alias("ends"))
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from concordex.functions.text import index_key, occurrences, spaced_words, words
 from concordex.operators.groups import first_per_group, with_running_sums
 from concordex.operators.joins import lookup_join
-from concordex.sources.scratch import materialize_measured
+from concordex.sources.scratch import materialize_measured, measure
 
 POSTING = ["word", "doc_id", "positions"]
 
@@ -82,4 +82,5 @@ def in_blocks(postings: DataFrame, block_size: int) -> DataFrame:
 def surviving_postings(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """Per word and document that still exists, the pair of the newest segment of a nested index."""
     newest = first_per_group(unnest(entries), ["doc_id", "word"], [F.desc("segment_id"), F.desc("positions")])
-    return lookup_join(newest.select(*POSTING), documents.select("doc_id"), "doc_id", "left_semi").select(*POSTING)
+    existing = measure(documents.select("doc_id"))
+    return lookup_join(newest.select(*POSTING), existing, "doc_id", "left_semi").select(*POSTING)

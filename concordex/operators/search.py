@@ -142,8 +142,7 @@ def snippets(phrase_hits: DataFrame, documents: DataFrame, context_words: int =
         )
 
     return (
-        documents.select("doc_id", "text")
-        .join(hits.hint("merge"), "doc_id")
+        lookup_join(documents.select("doc_id", "text"), hits, "doc_id")
         .withColumn("spans", once(view_index("text")))
         .select("doc_id", F.inline(F.transform("hits", shown)))
         .select("query_id", "doc_id", "start_char", "end_char", "snippet")

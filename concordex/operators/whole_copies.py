@@ -2,7 +2,8 @@
 
 A text's sketch is the ``SKETCH_SIZE`` smallest hashes of its n-grams. Two similar texts must share a known number of
 them, so a submission has to look up only its rarest few to meet every such article (prefix filtering). Set wording
-is common and so comes last; unlike in banded MinHash, it does not pair up texts that share nothing else.
+is common and so comes last; unlike in banded MinHash, it does not pair up texts that share nothing else. Texts with
+the same words take part once, so large groups of copies meet as a single pair.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from concordex.functions.arrays import once
 from concordex.functions.ngrams import distinct_ngrams, ngram_keys
+from concordex.functions.text import words
 from concordex.operators.joins import lookup_join, narrow_to
 from concordex.operators.reuse import MATCH_SIZE, PAIR
 from concordex.operators.verdicts import with_texts
@@ -25,14 +27,20 @@ MISS_MARGIN = 3.5
 ROUNDING_SLACK = 1e-9
 
 
+def _wording(text_words: Column | str) -> Column:
+    """A digest that the copies of a text have in common."""
+    return F.md5(F.concat_ws(" ", text_words))
+
+
 def _sketches(texts: DataFrame, id_column: str, size_column: str, n: int) -> DataFrame:
-    """One row per text and hash of its sketch, with the text's number of distinct n-grams."""
+    """One row per hash of a text's sketch, with its number of distinct n-grams. The lowest id stands for all copies."""
     hashes = F.transform(distinct_ngrams("text", n), lambda ngram: F.xxhash64(ngram))
-    smallest = F.slice(F.sort_array("hashes"), 1, SKETCH_SIZE)
+    sketch = F.slice(F.sort_array("hashes"), 1, SKETCH_SIZE)
     return (
-        texts.select(id_column, once(hashes).alias("hashes"))
-        .withColumn(size_column, F.size("hashes"))
-        .select(id_column, F.explode(smallest).alias("hash"), size_column)
+        texts.select(id_column, _wording(words("text")).alias("wording"), once(hashes).alias("hashes"))
+        .groupBy("wording", sketch.alias("sketch"), F.size("hashes").alias(size_column))
+        .agg(F.min(id_column).alias(id_column))
+        .select(id_column, F.explode("sketch").alias("hash"), size_column)
     )
 
 
@@ -48,7 +56,7 @@ def _can_be_first_shared(threshold: float) -> Column:
 
 
 def candidate_pairs(submissions: DataFrame, documents: DataFrame, threshold: float, n: int = MATCH_SIZE) -> DataFrame:
-    """The pairs whose sketches leave room for a similarity of ``threshold``."""
+    """The pairs whose sketches leave room for a similarity of ``threshold``, one for all copies of their texts."""
     own = materialize(_sketches(submissions, "submission_id", "own_size", n))
     sources = materialize(narrow_to(_sketches(documents, "doc_id", "doc_size", n), own, "hash"))
     holders = sources.groupBy("hash").agg(F.count("*").alias("n_docs"), F.collect_set("doc_size").alias("doc_sizes"))
@@ -68,11 +76,15 @@ def whole_copies(
     submissions: DataFrame, documents: DataFrame, threshold: float = 0.7, n: int = MATCH_SIZE
 ) -> DataFrame:
     """The pairs whose distinct n-grams have a Jaccard ``similarity`` of ``threshold``, verified on the whole texts."""
+    sides = {"submission": submissions, "doc": documents}
     similarity = F.try_divide(F.size(F.array_intersect("own", "source")), F.size(F.array_union("own", "source")))
-    return (
+    found = (
         with_texts(candidate_pairs(submissions, documents, threshold, n), submissions, documents)
         .withColumn("own", once(ngram_keys(F.col("submission_words"), n)))
         .withColumn("source", once(ngram_keys(F.col("doc_words"), n)))
-        .select(*PAIR, similarity.alias("similarity"))
+        .select(*[_wording(f"{side}_words").alias(side) for side in sides], similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
+    for side, texts in sides.items():
+        found = lookup_join(texts.select(f"{side}_id", _wording(words("text")).alias(side)), found, side)
+    return found.select(*PAIR, "similarity")

@@ -8,6 +8,7 @@ the best version of each article is chosen, cleaned and inserted. The result doe
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ class DumpLoad:
         self.files = files.listing(store.spark, dump_path)
         if not self.files and not files.exists(store.spark, dump_path):
             raise FileNotFoundError(dump_path)
-        self.name = f"loads/{hashlib.sha256(repr([tuple(entry) for entry in self.files]).encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(json.dumps(self.files).encode()).hexdigest()
+        self.name = f"loads/{digest[:16]}"
         self.chunks = store.table(f"{self.name}/chunks", CHUNKS)
         self.quarantine = store.table(f"{self.name}/quarantine", QUARANTINE)
         self.repeats = store.table(f"{self.name}/repeats", ORIGIN)

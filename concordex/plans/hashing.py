@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from concordex.functions.arrays import once
 from concordex.functions.ngrams import check_size
 from concordex.functions.text import word_count
 from concordex.operators import ngram_tables, prescreen
@@ -35,8 +37,8 @@ def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None) -> D
     documents = spread(store.documents.read()) if documents is None else documents
     if table.exists():
         recorded = materialize(ngram_tables.recorded_ids(table.read()))
-        refused = documents.join(recorded, "doc_id", "left_semi").where(word_count("text") >= n)
-        refused_ids_table(store, n).overwrite(refused)
+        known = documents.join(recorded, "doc_id", "left_semi").withColumn("n_words", once(word_count("text")))
+        refused_ids_table(store, n).overwrite(known.where(F.col("n_words") >= n))
         documents = documents.join(recorded, "doc_id", "left_anti")
     return table.append(ngram_tables.hashed_ngrams(documents, n))
 
@@ -61,5 +63,5 @@ def publish_fingerprints(store: Store, documents: DataFrame, n: int = 5, passage
 
 
 def publish_summary(store: Store, n: int, documents: DataFrame) -> DataFrame:
-    """Write the Bloom filter of the n-grams of one size, about a tenth of the bytes of their table."""
+    """Write the Bloom filter of the n-grams of one size, about a sixth of the bytes of their table."""
     return store.table(f"ngram_summary_{check_size(n)}", SUMMARY).overwrite(prescreen.summarize(documents, n))

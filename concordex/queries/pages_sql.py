@@ -8,7 +8,7 @@ def _rewritten(text: str, *rules: tuple[str, str]) -> str:
 
 
 _COMMENT = (r"<!--[\s\S]*?-->", "")
-_REFERENCES = ((r"<ref[^<>]*/>", ""), (r"<ref[^<>]*>[^<]*</ref>", ""))
+_FOOTNOTES = ((r"<ref[^<>]*/>", ""), (r"<ref[^<>]*>[^<]*</ref>", ""))
 _TEMPLATE = (r"\{\{[^{}]*\}\}", "")
 _OTHER_MARKUP = (
     (r"\{\|[\s\S]*?\|\}", ""),
@@ -32,7 +32,7 @@ NAMESPACE_PROFILE = """
 
 DISPLAY_TEXTS = f"""
     WITH RECURSIVE passes AS (
-        SELECT doc_id, {_rewritten("wikitext", _COMMENT, *_REFERENCES)} AS markup FROM ({ARTICLE_WIKITEXTS})
+        SELECT doc_id, {_rewritten("wikitext", _COMMENT, *_FOOTNOTES)} AS markup FROM ({ARTICLE_WIKITEXTS})
         UNION ALL
         SELECT doc_id, {_rewritten("markup", _TEMPLATE)} FROM passes WHERE regexp_matches(markup, '{_TEMPLATE[0]}'))
     SELECT doc_id, {_rewritten("markup", *_OTHER_MARKUP)} AS text

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from concordex.operators import search
 from concordex.queries.inputs import article_postings
-from concordex.sources.inputs import read_table
+from concordex.sources.inputs import read_table, read_texts
 
 
 def _index_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -56,4 +56,4 @@ def hit_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     ``start_char`` and ``end_char`` enclose the hit. The ``snippet`` adds five words on either side, as written.
     """
     hits = search.match_phrases(*_index_and_searches(spark, data_dir))
-    return search.snippets(hits, read_table(spark, data_dir, "articles"))
+    return search.snippets(hits, read_texts(spark, data_dir, "articles"))

@@ -51,6 +51,11 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def count_inputs(rows: DataFrame) -> int:
+    """How many files a DataFrame reads. Fetching all their paths from the JVM would take minutes on a large table."""
+    return len(rows._jdf.inputFiles())
+
+
 def input_paths(rows: DataFrame) -> list[str]:
     """The paths of the files that a DataFrame reads."""
     return [unquote(uri) for uri in rows.inputFiles()]

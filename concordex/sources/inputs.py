@@ -51,9 +51,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = files.input_paths(rows)
-    if not paths or len(paths) >= cores:
+    if not 0 < files.count_inputs(rows) < cores:
         return rows
-    sizes = [files.file_size(spark, path) for path in paths]
+    sizes = [files.file_size(spark, path) for path in files.input_paths(rows)]
     largest_piece, fair_share = min(max(sizes), ROW_GROUP_BYTES), sum(sizes) / cores
     return rows.repartition(cores, rows.columns[0]) if largest_piece > 2 * fair_share else rows

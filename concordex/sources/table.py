@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from concordex.sources import files
 
+# As fast as Spark's default codec, and it halves a table of hashes.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass
 class Manifest:
@@ -116,7 +119,7 @@ class Table:
         left_out = set(self._optional) - set(rows.columns)
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema if f.name not in left_out])
         segment = self._unused_segment()
-        self._writer(typed).parquet(self._folder(segment))
+        self._writer(typed).options(**COMPRESSION).parquet(self._folder(segment))
         return segment
 
     def _commit(self, manifest: Manifest, segment: int, progress: dict[str, Any]) -> DataFrame:

@@ -83,15 +83,14 @@ def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch:
 
 def files_per_batch(rows: DataFrame, n_batches: int = REPLAY_BATCHES) -> int:
     """How many of the files behind ``rows`` make one of ``n_batches`` batches."""
-    return max(1, math.ceil(len(rows.inputFiles()) / n_batches))
+    return max(1, math.ceil(files.count_inputs(rows) / n_batches))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """An input table as a stream of several batches. A table of too few files for that is first cut into more."""
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    paths = files.input_paths(rows)
-    if len(paths) < max(n_batches, 2):
-        batch_bytes = sum(files.file_size(spark, path) for path in paths) // n_batches
+    if files.count_inputs(rows) < max(n_batches, 2):
+        batch_bytes = sum(files.file_size(spark, path) for path in files.input_paths(rows)) // n_batches
         n_files = min(batch_bytes // REPLAY_BYTES_PER_FILE + 1, spark.sparkContext.defaultParallelism)
         folder = scratch_path(spark, name)
         rows.repartition(n_batches * n_files).write.parquet(folder)

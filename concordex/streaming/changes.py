@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordex.operators.joins import lookup_join
+from concordex.operators.joins import with_key_in
 from concordex.plans.changes import applied_changes, merge_into_index
 from concordex.sources.scratch import materialize, measure
 from concordex.sources.store import Store
@@ -75,7 +75,7 @@ def track_bursts(store: Store, changes: DataFrame, gap: timedelta = BURST_GAP) -
         # Reading the batch is what saves Spark's state, so that happens even if the table already has the batch.
         new = materialize(batch, store.spark)
         if not has_taken(bursts, batch_id):
-            stored = lookup_join(bursts.read(), measure(new.select("doc_id").distinct()), "doc_id", "left_semi")
+            stored = with_key_in(bursts.read(), measure(new.select("doc_id")), "doc_id")
             bursts.replace(join_bursts(stored.unionByName(new), gap), ["doc_id"], batch_id=batch_id)
 
     return StreamJob(store, "change_bursts", singles, track, [bursts])

@@ -36,7 +36,10 @@ def load_dump_files(store: Store, chunks: DataFrame) -> StreamJob:
             quarantine.append(records.quarantined(parsed), batch_id=batch_id)
         if not has_taken(versions, batch_id):
             offered = records.article_records(parsed).withColumn("batch_id", F.lit(batch_id))
-            better = outranking(offered, versions.read(), ["doc_id"], records.version_order())
+            # Documents that a batch load stored have no row in the versions table, and compete by revision alone.
+            revisions = store.documents.read().select("doc_id", "revision_id").dropna()
+            stored = versions.read().unionByName(revisions, allowMissingColumns=True)
+            better = outranking(offered, stored, ["doc_id"], records.version_order())
             versions.replace(better, ["doc_id"], batch_id=batch_id)
         won = versions.read().where(F.col("batch_id") == batch_id)
         store.documents.replace(with_view_index(cleaned(spread(won))), ["doc_id"])

@@ -14,6 +14,7 @@ from tests.support.frames import assert_same_rows, settings
 from tests.support.odd_tables import dump_xml, page_xml, prose
 
 FIELDS = "file_name page_id ns title redirect_title revision_id saved_at contributor wikitext declared_bytes".split()
+DAMAGE = ["&", "<", ">", "<x>", "</x>", "\x01", "&nbsp;", "&#0;", "]]>", "<!-- a -- b -->", "<x a='1' a='2'/>", '"']
 
 
 def assert_reads_like_an_xml_parser(chunks, files):
@@ -63,7 +64,7 @@ def test_a_damaged_record_never_costs_a_good_one(spark, tmp_path):
 
     def damaged(page):
         start = draw.randrange(len("<page>"), len(page))
-        return page[:start] + draw.choice(["&", "<", "<x>", "</x>", "\x01", "&nbsp;", "&#0;"]) + page[start:]
+        return page[:start] + draw.choice(DAMAGE) + page[start:]
 
     def shortened(page):
         return page[: draw.randrange(len("<page>"), len(page))]

@@ -120,3 +120,11 @@ def test_set_wording_alone_pairs_no_texts(spark):
         return frame(spark, f"{side}_id BIGINT, text STRING", rows)
 
     assert candidate_pairs(stubs("submission", 1000), stubs("doc", 2000), 0.7).count() == 0
+
+
+def test_large_groups_of_copies_meet_as_one_pair(spark):
+    documents = frame(spark, "doc_id BIGINT, text STRING", [(k, prose(1, 204) + "!" * k) for k in range(300)])
+    too_different = [(k, f"{prose(1, 154)} {prose(2, 50)}") for k in range(300)]
+    submissions = frame(spark, "submission_id BIGINT, text STRING", [*too_different, (-1, prose(1, 184))])
+    assert candidate_pairs(submissions, documents, 0.7).count() == 2
+    assert_same_rows(whole_copies(submissions, documents), [(-1, doc_id, 0.9) for doc_id in range(300)])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from concordex.operators.postings import POSTING
+from concordex.plans.extract import insert_documents
 from concordex.plans.hashing import insert_ngrams
 from concordex.plans.indexing import rejected_requests_table
 from concordex.sources.dump import stream_dump
@@ -109,14 +110,15 @@ def test_submissions_are_not_checked_against_nothing(spark, store, inbox):
 def test_dump_files(spark, store, inbox, run_with_stops):
     # The pages, and the one that is cut short, are made up for the test.
     files = [
-        [page_xml(1, "neu", revision=2), page_xml(2, "alt", revision=1)],
+        [page_xml(1, "neu", revision=2), page_xml(2, "alt", revision=1), page_xml(4, "alt", revision=1)],
         [page_xml(1, "alt", revision=1), page_xml(3)[:30], page_xml(2, "[[neu]]", revision=2)],
     ]
 
     def deliver(number):
         (inbox / f"{number}.xml").write_bytes(dump_xml(files[number]).encode())
 
+    insert_documents(store, frame(spark, f"{SCHEMAS['articles']}, revision_id BIGINT", [(4, "Titel", "neu", 2)]))
     run_with_stops(dumps.load_dump_files(store, stream_dump(spark, str(inbox), 1)), deliver)
-    expected = [(doc_id, "neu", [(0, 0, 3)], 2) for doc_id in (1, 2)]
+    expected = [(doc_id, "neu", [(0, 0, 3)], 2) for doc_id in (1, 2, 4)]
     assert_same_rows(store.documents.read().select("doc_id", "text", "viewindex", "revision_id"), expected)
     assert_same_rows(dumps.quarantine_table(store).read().drop("raw_xml"), [("1.xml", "malformed")])
