@@ -47,7 +47,7 @@ def ngram_hash(ngram: Column | str) -> Column:
 
 
 def ngram_keys(words: Column, n: int) -> Column:
-    """A 64-bit number for the n-gram at each position. It is cheap, and wide enough within one or two texts."""
+    """A cheap 64-bit number for the n-gram at each position, wide enough for one or two texts or an estimate."""
 
     def keys(word_keys: Column) -> Column:
         last_words = F.slice(word_keys, check_size(n), F.size(word_keys))

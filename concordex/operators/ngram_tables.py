@@ -29,12 +29,6 @@ def size_table(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(_each_size(sizes))
 
 
-def ngrams_by_size(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row ``(n, ngram, positions)`` per size, document and distinct n-gram."""
-    per_size = [documents.select(F.lit(n).alias("n"), F.inline(ngram_positions("text", n))) for n in sizes]
-    return reduce(DataFrame.unionByName, per_size)
-
-
 def hashed_ngrams(texts: DataFrame, n: int, *carried: str, id_column: str = "doc_id") -> DataFrame:
     """One row per text and distinct n-gram: ``hash``, its start positions ``occurs``, and the text's ``n_hashes``.
 
@@ -144,8 +138,9 @@ def selectivity(documents: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) ->
         F.sum(F.when(n_words < n, F.col("count"))).alias("n_short_docs"),
         F.sum(ngram_count(n_words, n) * F.col("count")).alias("n_occurrences"),
     )
-    # Two 64-bit hashes tell n-grams apart as surely as the stored hash does, in less than half the bytes.
-    holders = ngrams_by_size(documents, sizes).groupBy("n", F.xxhash64("ngram"), F.xxhash64("n", "ngram")).count()
+    held = [documents.select(F.lit(size).alias("n"), F.inline(ngram_positions("text", size))) for size in sizes]
+    # Two 64-bit hashes tell n-grams apart as surely as the stored hash does, in half the bytes.
+    holders = reduce(DataFrame.union, held).groupBy("n", F.xxhash64("ngram"), F.xxhash64("n", "ngram")).count()
     by_ngram = holders.groupBy("n").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_distinct"),

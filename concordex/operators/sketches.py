@@ -9,8 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.text import word_count
-from concordex.operators.ngram_tables import STANDARD_SIZES, ngrams_by_size, size_table
+from concordex.functions.arrays import once
+from concordex.functions.ngrams import ngram_keys
+from concordex.functions.text import word_count, words
+from concordex.operators.ngram_tables import STANDARD_SIZES, size_table
 from concordex.operators.postings import accepted_requests
 
 # 2^16 registers give HyperLogLog a standard error of 0.4%.
@@ -22,11 +24,14 @@ PER_MILLES = (500, 900, 990, 999)
 
 def ngram_cardinalities(documents: DataFrame, sizes: Sequence[int] = (1, *STANDARD_SIZES)) -> DataFrame:
     """Per size, the exact number of n-grams and an estimate of the distinct ones. Only the sketches are shuffled."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("ngram"), HLL_LOG2_REGISTERS))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("key", HLL_LOG2_REGISTERS))
+    per_size = F.map_from_arrays(F.lit(list(sizes)), F.array(*[ngram_keys(F.col("words"), n) for n in sizes]))
     counts = (
-        ngrams_by_size(documents, sizes)
+        documents.select(once(words("text")).alias("words"))
+        .select(F.explode(per_size).alias("n", "keys"))
+        .select("n", F.explode("keys").alias("key"))
         .groupBy("n")
-        .agg(F.sum(F.size("positions")).alias("n_occurrences"), estimate.alias("approx_distinct"))
+        .agg(F.count("*").alias("n_occurrences"), estimate.alias("approx_distinct"))
     )
     return size_table(documents.sparkSession, sizes).join(counts, "n", "left").fillna(0)
 
