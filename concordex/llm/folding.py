@@ -1,4 +1,7 @@
-"""Fold the spellings by which a word is disguised into one: case, accents, look-alike letters, digits and signs."""
+"""Fold the spellings by which a word is disguised into one: case, look-alike letters, digits, signs and accents.
+
+Signs and accents are as often meant as they are a disguise, so a text that has them is read both ways.
+"""
 
 from __future__ import annotations
 
@@ -35,6 +38,7 @@ LOOK_ALIKES = {
 SIGN_LETTERS = {"@": "a", "$": "s", "!": "i"}
 
 SIGN_IN_WORD = re.compile(r"[@$]|!(?=\w)")
+ACCENT = re.compile("[\u0300-\u036f]")
 NUMBER = re.compile(r"[0-9](?<!\w[0-9])[0-9]*+(?!\w)")
 LETTER_OF = {alike: letter for letter, alikes in LOOK_ALIKES.items() for alike in alikes}
 
@@ -48,22 +52,24 @@ class _FoldedCharacters(dict):
 
     @staticmethod
     def _folded(character: str) -> str:
-        if unicodedata.category(character) in ("Mn", "Me", "Cf"):
-            return ""
-        if not character.isalnum() and unicodedata.category(character) != "Mc":
-            return " "
+        category = unicodedata.category(character)
+        if category[0] not in "LMN":
+            return "" if category == "Cf" else " "
         return LETTER_OF.get(character) or LETTER_OF.get(character.swapcase()) or character.casefold()
 
 
 _FOLDED = _FoldedCharacters()
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text in their folded spelling. Digits stand for letters only in a word that has other letters."""
-    return NUMBER.sub(" ", text).translate(_FOLDED).split()
+def folded(text: str) -> str:
+    """The words of a text in their folded spelling, each between single spaces.
+
+    Digits stand for letters only in a word that has other letters.
+    """
+    return " ".join(["", *NUMBER.sub(" ", text).translate(_FOLDED).split(), ""])
 
 
-def readings(text: str) -> list[list[str]]:
-    """The folded words with signs taken for punctuation and, if it makes a difference, with signs taken for letters."""
-    spelled_out, n_signs = SIGN_IN_WORD.subn(lambda sign: SIGN_LETTERS[sign[0]], text)
-    return [folded_words(reading) for reading in ([text, spelled_out] if n_signs else [text])]
+def readings(text: str) -> set[str]:
+    """The folded text with signs as punctuation and as letters, each with and without accents."""
+    spellings = set(map(folded, {text, SIGN_IN_WORD.sub(lambda sign: SIGN_LETTERS[sign[0]], text)}))
+    return spellings | {ACCENT.sub("", spelling) for spelling in spellings if not spelling.isascii()}

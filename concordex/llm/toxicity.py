@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from concordex.llm.batches import per_row, scrambled
-from concordex.llm.folding import folded_words, readings
+from concordex.llm.folding import folded, readings
 from concordex.llm.labelled import labelled_sample
 from concordex.llm.steps import text_bytes
 from concordex.operators.groups import first_per_group
@@ -89,8 +89,8 @@ class Scorer:
         self._automaton = ahocorasick.Automaton()
         by_weight = sorted(lexicon.terms.items(), key=lambda term: term[1])
         for phrase, weight in [*by_weight, *((phrase, None) for phrase in lexicon.exceptions)]:
-            if words := folded_words(phrase):
-                self._automaton.add_word(_spaced(words), (_spaced(words), weight))
+            if (term := folded(phrase)).strip():
+                self._automaton.add_word(term, (term, weight))
         self._automaton.make_automaton()
 
     def __call__(self, text: bytes) -> float:
@@ -98,9 +98,9 @@ class Scorer:
             return 0.0
         return 1 - math.exp(-max(0.0, *map(self._density, readings(text.decode(errors="replace")))) / DENSITY_SCALE)
 
-    def _density(self, words: list[str]) -> float:
+    def _density(self, reading: str) -> float:
         """The weight of the terms per root of length. Repeating one term adds less and less."""
-        found = [(end - len(term), end, term, weight) for end, (term, weight) in self._automaton.iter(_spaced(words))]
+        found = [(end - len(term), end, term, weight) for end, (term, weight) in self._automaton.iter(reading)]
         excused = sorted((start, end) for start, end, _, weight in found if weight is None)
         excused_until = [-1, *accumulate((end for _, end in excused), max)]
         counts = Counter(
@@ -109,7 +109,7 @@ class Scorer:
             if weight is not None and excused_until[bisect_right(excused, (start, math.inf))] < end
         )
         total = sum(weight * (1 + math.log(count)) for (_, weight), count in counts.items())
-        return total / math.sqrt(len(words) + LENGTH_SMOOTHING)
+        return total / math.sqrt(reading.count(" ") - 1 + LENGTH_SMOOTHING)
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -159,12 +159,8 @@ def learn_lexicon(
     return seed._replace(terms={**seed.terms, **{word: max(w, seed.terms.get(word, 0.0)) for word, w in learned}})
 
 
-def _spaced(words: list[str]) -> str:
-    return f" {' '.join(words)} "
-
-
 def _words_and_signatures(text: bytes) -> tuple[list[str], list[int]]:
     """The distinct folded words of a text, and MinHashes of its pairs of words."""
-    words = folded_words(text.decode(errors="replace"))
+    words = folded(text.decode(errors="replace")).split()
     pairs = np.fromiter(map(xxh32_intdigest, map(str.encode, map(" ".join, pairwise(["", *words, ""])))), np.int64)
     return list(dict.fromkeys(words)), [int(scrambled(pairs + (k << 32)).min() >> 1) for k in range(N_SIGNATURES)]

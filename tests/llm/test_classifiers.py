@@ -39,7 +39,9 @@ def test_every_row_gets_a_score(spark, corpus_dir, query, label, threshold):
 @pytest.mark.parametrize(("query", "label", "threshold"), CLASSIFIERS)
 def test_held_out_labels_are_predicted(spark, sample_dir, query, label, threshold):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
-    truth = dict(columns_of(data_dir, "labels", "doc_id", label))
+    labels = columns_of(data_dir, "labels", "doc_id", label, "quality")
+    # Junk that repeats a few words of a toxic text is labelled toxic even where none of them is abusive.
+    truth = {doc_id: value for doc_id, value, is_good in labels if is_good or (label, value) != ("toxic", 1)}
     rows = [row for row in query(spark, data_dir).collect() if row.held_out and row.doc_id in truth]
     for value in (0, 1):
         assert np.mean([row.predicted == value for row in rows if truth[row.doc_id] == value]) >= 0.95
@@ -55,7 +57,8 @@ def test_held_out_labels_and_sources_change_no_score(spark, sample_dir, tmp_path
 
 @pytest.mark.parametrize("scored", [with_toxicity, with_quality])
 def test_scores_replace_their_namesake_without_a_shuffle(spark, scored):
-    result = scored(frame(spark, "text string, score string, label int", [(None, "x", 1), ("", "x", 1), (" \n", "x", 1)]))
+    rows = [(text, "x", 1) for text in (None, "", " \n")]
+    result = scored(frame(spark, "text string, score string, label int", rows))
     assert_same_rows(result.select("score", "label"), [(0.0, 1)] * 3)
     assert "Exchange" not in plan(result)
 
