@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from concordex.llm.batches import places_within, run_starts, text_runs
 from concordex.llm.records import BLOCKS, Batches, deal, gather_marks, owner_hashes, per_shard, received
-from concordex.llm.steps import checkpointed, document_key, text_bytes
+from concordex.llm.steps import checkpointed, document_key, join_findings, text_bytes
 
 # With a key for each word of this much text, about one unique key in fifty is taken for repeated.
 TEXT_BYTES_PER_SLICE = 16 << 20
@@ -67,7 +67,7 @@ def suspect_texts(docs: DataFrame, keys_of: KeysOfText, n_slices: int) -> DataFr
     """
     slot = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("slot")
     texts = docs.select(slot, *document_key(), text_bytes())
-    return texts.join(_suspect_marks(texts.select("slot", "text"), keys_of, n_slices), "slot").drop("slot")
+    return join_findings(texts, _suspect_marks(texts.select("slot", "text"), keys_of, n_slices), "slot").drop("slot")
 
 
 @checkpointed

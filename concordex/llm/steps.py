@@ -72,6 +72,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *document_key())
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to what was found out about them, by the same plan at every size.
+
+    Findings grow with the corpus, and their compressed files say little about their size in memory. So Spark is not
+    left to broadcast them. It still splits the partition of a hot key.
+    """
+    return rows.join(findings.hint("merge"), on, how)
+
+
 def row_hash() -> Column:
     """A hash of everything in ``row``, whatever the types of its columns."""
     return F.xxhash64(F.col("row").cast("string"))

@@ -29,7 +29,7 @@ from concordex.llm.batches import per_row, places_within, run_starts, scrambled,
 from concordex.llm.count_min import count_slices, suspect_texts
 from concordex.llm.difference_cover import MAX_SYMBOLS, suffix_array, suffix_ranks
 from concordex.llm.records import Batches, marked_places
-from concordex.llm.steps import checkpointed, keyed_rows, unpacked
+from concordex.llm.steps import checkpointed, join_findings, keyed_rows, unpacked
 from concordex.operators.joins import lookup_join
 from concordex.sources.scratch import materialize, materialize_measured
 
@@ -59,7 +59,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_task_bytes: in
         raise ValueError("length must be positive, and max_task_bytes within what a task can sort")
     cut = per_row(_cut, "removed array<struct<start: int, end: int>>, kept binary, text string")
     original = F.col("row.text").cast("binary")
-    spanned = keyed_rows(docs).join(_repeated_spans(docs, length, max_task_bytes), ["id", "text_hash"], "left")
+    spans = _repeated_spans(docs, length, max_task_bytes)
+    spanned = join_findings(keyed_rows(docs), spans, ["id", "text_hash"], "left")
     return unpacked(
         spanned.select("row", cut(F.when(F.col("spans").isNotNull(), original), "spans").alias("cut")),
         text=F.coalesce("cut.text", "row.text"),
@@ -75,7 +76,7 @@ def _repeated_spans(docs: DataFrame, length: int, max_task_bytes: int) -> DataFr
     suspects = suspect_texts(docs, lambda text: cut_into_pieces(text, length)[0], count_slices(docs))
     pieces = materialize(suspects.mapInArrow(partial(_suspect_pieces, length=length), PIECES))
     span = F.struct(*[(F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")])
-    placed = pieces.join(_repeats_of_pieces(pieces, length, max_task_bytes), "digest")
+    placed = join_findings(pieces, _repeats_of_pieces(pieces, length, max_task_bytes), "digest")
     return placed.groupBy("id", "text_hash").agg(F.collect_set(span).alias("spans"))
 
 
