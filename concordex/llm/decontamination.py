@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.llm.steps import checkpointed, document_id, keyed_rows, unpacked
+from concordex.llm.steps import checkpointed, document_id, join_findings, keyed_rows, unpacked
 from concordex.llm.token_index import build_index, find_phrases, indexed_documents, words_of
 from concordex.operators.joins import lookup_join
 
@@ -42,8 +42,7 @@ def contamination(
     )
     lists = [F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("spans", "item_ids")]
     return (
-        indexed_documents(index)
-        .join(matched, ["segment", "doc_no"], "left")
+        join_findings(indexed_documents(index), matched, ["segment", "doc_no"], "left")
         .select("doc_id", "text_hash", "n_words", *lists)
         .withColumn("n_hit", _words_inside(F.col("spans")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (one_word_in * F.col("n_hit") >= F.col("n_words")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from concordex.llm.batches import places_within, run_starts, scrambled
-from concordex.llm.steps import checkpointed, row_hash, unpacked
+from concordex.llm.steps import checkpointed, join_findings, row_hash, unpacked
 from concordex.operators.groups import first_per_group, with_running_sums
 from concordex.operators.joins import lookup_join
 from concordex.sources.scratch import materialize, materialize_measured
@@ -66,7 +66,7 @@ def mix_sources(
     """
     drawn = _draw(docs, weights, share, max_repeats, seed, FAN_IN).select("unit", "copies")
     once_each = first_per_group(_with_unit(docs), ["unit"], ["unit"])
-    return _repeated(unpacked(once_each.join(drawn, "unit"), copy_no=F.col("copies")), "copy_no")
+    return _repeated(unpacked(join_findings(once_each, drawn, "unit"), copy_no=F.col("copies")), "copy_no")
 
 
 def _with_unit(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,16 @@ from xxhash import xxh64_intdigest
 
 from concordex.llm.batches import per_row
 from concordex.llm.gray_index import spanning_links
-from concordex.llm.steps import checkpointed, document_id, document_key, keyed_rows, row_hash, text_bytes, unpacked
+from concordex.llm.steps import (
+    checkpointed,
+    document_id,
+    document_key,
+    join_findings,
+    keyed_rows,
+    row_hash,
+    text_bytes,
+    unpacked,
+)
 from concordex.operators.graphs import connected_components
 from concordex.operators.groups import first_per_group
 from concordex.operators.joins import lookup_join
@@ -54,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     linked = materialize(connected_components(spanning_links(distinct, max_distance)))
     grouped = materialize_measured(
-        distinct.rows.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        join_findings(distinct.rows, linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     )
@@ -76,4 +85,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     key = ["id", "text_hash"]
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
     once_each = first_per_group(keyed_rows(docs), key, [row_hash()])
-    return unpacked(once_each.join(firsts.select(document_id(), "text_hash"), key, "left_semi"))
+    return unpacked(join_findings(once_each, firsts.select(document_id(), "text_hash"), key, "left_semi"))

@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 from concordex.llm.batches import per_row, run_starts, text_runs
 from concordex.llm.count_min import count_slices, suspect_texts
 from concordex.llm.records import BLOCKS, Batches, deal, gather_marks, marked_places, owner_hashes, per_shard, received
-from concordex.llm.steps import checkpointed, keyed_rows, unpacked
+from concordex.llm.steps import checkpointed, join_findings, keyed_rows, unpacked
 
 OWNER = ["id", "text_hash"]
 WINDOW = np.dtype(
@@ -43,7 +43,7 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFram
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     cut = per_row(partial(_cut, window_words=window_words), "kept binary, n_words long, n_removed long")
-    marked = keyed_rows(docs).join(_later_windows(docs, window_words), OWNER, "left")
+    marked = join_findings(keyed_rows(docs), _later_windows(docs, window_words), OWNER, "left")
     return unpacked(
         marked.select("row", cut(F.col("row.text").cast("binary"), "marks").alias("cut")),
         text=F.coalesce(F.col("cut.kept").cast("string"), "row.text"),
