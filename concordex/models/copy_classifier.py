@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.arrays import once
 from concordex.functions.ngrams import shared_ngrams
 from concordex.functions.text import QUOTATION, words
+from concordex.operators.groups import with_running_sums
 from concordex.operators.reuse import MATCH_SIZE
-from concordex.operators.verdicts import with_texts
+from concordex.operators.verdicts import with_words
 
 UNQUOTED_SIZES = (3, 5, 10)
 N_FEATURES = len(UNQUOTED_SIZES) + 3
@@ -31,11 +31,9 @@ def with_features(pairs: DataFrame, submissions: DataFrame, documents: DataFrame
     own, unquoted, source = F.col("submission_words"), F.col("unquoted_words"), F.col("doc_words")
     counts = [shared_ngrams(unquoted, source, n) for n in UNQUOTED_SIZES]
     counts += [shared_ngrams(own, source, MATCH_SIZE), F.size(own), F.size(source)]
-    return (
-        with_texts(pairs, submissions, documents)
-        .withColumn("unquoted_words", once(words(F.regexp_replace("submission_text", QUOTATION, " "))))
-        .select(*pairs.columns, F.array(*map(F.log1p, counts)).alias("evidence"))
-    )
+    outside_quotations = words(F.regexp_replace("text", QUOTATION, " ")).alias("unquoted_words")
+    compared = with_words(pairs, submissions, documents, outside_quotations)
+    return compared.select(*pairs.columns, F.array(*map(F.log1p, counts)).alias("evidence"))
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
@@ -58,17 +56,14 @@ def score(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row on the scored pairs that have a verdict: their number, the accuracy and the area under the ROC curve.
-
-    Scores are rounded, so the one window here runs over at most a million distinct values.
-    """
+    """One row on the scored pairs that have a verdict: their number, the accuracy and the area under the ROC curve."""
     copied, original = F.col("copied"), F.col("original")
     per_score = scored.groupBy("score").agg(
         F.count_if("verdict").alias("copied"), F.count_if(~F.col("verdict")).alias("original")
     )
-    ranked_below = F.sum(original).over(Window.partitionBy(F.col("score").isNull()).orderBy("score")) - original / 2
+    ranked = with_running_sums(per_score, [], ["score"], {"so_far": original})
     n_right = F.sum(F.when(F.col("score") >= 0.5, copied).otherwise(original))
-    return per_score.withColumn("below", ranked_below).agg(
+    return ranked.withColumn("below", F.col("so_far") - original / 2).agg(
         F.coalesce(F.sum(copied), F.lit(0)).alias("n_copied"),
         F.coalesce(F.sum(original), F.lit(0)).alias("n_original"),
         F.try_divide(n_right, F.sum(copied + original)).alias("accuracy"),

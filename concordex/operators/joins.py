@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from concordex.sources.scratch import Measured, materialize, materialize_measured
 
@@ -29,11 +30,11 @@ def lookup_join(
 
     ``how`` is inner, left, left_semi or left_anti. A lookup that is not measured yet is written to scratch space and
     measured on the way. A small one is broadcast. A large one is shuffled, with each hot key salted over as many
-    tasks as its share of ``rows`` calls for.
+    tasks as its share of ``rows`` calls for. Finding those keys takes a pass over ``rows``, so write costly ones first.
     """
     key = [on] if isinstance(on, str) else list(on)
     measured = lookup if isinstance(lookup, Measured) else materialize_measured(lookup)
-    if _fits_broadcast(rows, measured.n_bytes):
+    if fits_broadcast(rows, measured.n_bytes):
         return rows.join(F.broadcast(measured.rows), key, how)
     return _salted_join(rows, measured.rows, key, how)
 
@@ -45,11 +46,16 @@ def with_key_in(rows: DataFrame, wanted: Measured, key: str) -> DataFrame:
     none of them. More than that are joined.
     """
     keys = wanted.rows.select(key)
-    if wanted.n_rows <= MAX_LISTED_KEYS and _fits_broadcast(rows, wanted.n_bytes):
+    if can_list(wanted):
         return rows.where(F.col(key).isin({row[key] for row in keys.dropna().collect()}))
     return lookup_join(rows, wanted.bounding(keys.distinct()), key, "left_semi")
 
 
+def can_list(wanted: Measured) -> bool:
+    """Whether these keys are few enough to be collected into a filter."""
+    return wanted.n_rows <= MAX_LISTED_KEYS and fits_broadcast(wanted.rows, wanted.n_bytes)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str, n_wanted: int | None = None) -> DataFrame:
     """Drop the ``rows`` whose key is not in ``wanted`` before they reach a shuffle, if ``wanted`` is small.
 
@@ -65,14 +71,15 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str, n_wanted: int | Non
 
 def can_narrow(rows: DataFrame, n_wanted: int) -> bool:
     """Whether :func:`narrow_to` takes effect for so many wanted keys."""
-    return _fits_broadcast(rows, n_wanted * BYTES_PER_KEY_HASH)
+    return fits_broadcast(rows, n_wanted * BYTES_PER_KEY_HASH)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
+def fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether the session of ``rows`` allows so many bytes to be broadcast."""
     return n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -84,8 +91,11 @@ def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
     """Give each row of a hot key one of the key's salts, and copy the key's lookup rows to all of them.
 
-    A row's salt follows from its content, so a task that is run again sends its rows to the same places.
+    A row's salt follows from its content and its partition. So even identical rows are spread, null keys like any
+    other, and a task that is run again sends its rows to the same places.
     """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType, BinaryType))]
+    lot = F.xxhash64(F.spark_partition_id(), *plain)
     hot = F.broadcast(_hot_keys(rows, key))
     n_salts = F.coalesce("_salts", F.lit(1))
 
@@ -93,7 +103,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
         marked = side.select("*", _key_hash(rows, key)).join(hot, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    left = salted(rows, F.when(n_salts > 1, F.pmod(F.xxhash64(*rows.columns), n_salts)).otherwise(0))
+    left = salted(rows, F.when(n_salts > 1, F.pmod(lot, n_salts)).otherwise(0))
     right = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
     return left.join(right.hint("merge"), [*key, "_salt"], how).drop("_salt")
 

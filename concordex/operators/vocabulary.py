@@ -55,9 +55,10 @@ def document_frequencies(postings: DataFrame) -> tuple[Measured, int]:
 
 
 def keywords(postings: DataFrame, per_document: int = 10) -> DataFrame:
-    """Each document's words of the highest TF-IDF weight."""
-    frequencies, n_documents = document_frequencies(postings)
-    counts = postings.select("doc_id", "word", F.size("positions").alias("tf"))
+    """Each document's words of the highest TF-IDF weight. ``postings`` is read once."""
+    first_position = F.slice("positions", 1, 1).alias("positions")
+    counts = materialize(postings.select("doc_id", "word", F.size("positions").alias("tf"), first_position))
+    frequencies, n_documents = document_frequencies(counts)
     weight = F.col("tf") * F.log(n_documents / F.col("n_docs"))
     weighted = lookup_join(counts, frequencies, "word").select("doc_id", "word", weight.alias("weight"))
     best = top_per_group(weighted, ["doc_id"], [F.round("weight", RANKING_DECIMALS).desc(), "word"], per_document)
