@@ -17,8 +17,14 @@ from concordex.functions import positions
 
 TOKEN_CHARACTERS = r"\p{L}\p{N}"
 SENTENCE_ENDS = ".!?\n"
-# Quotations in German, English, French and typewriter marks.
-QUOTATION = r'„[^„“]*+“|“[^“”]*+”|»[^»«]*+«|«[^«»]*+»|"[^"]*+"'
+# Opening and closing marks: German, English, both kinds of guillemets, and the typewriter's.
+QUOTATION_MARKS = ("„“", "“”", "»«", "«»", '""')
+# An opener never clings to the word before it, as an inch mark does, and a typewriter's must start a word. A quotation
+# closes within its paragraph, so one stray mark cannot turn the rest of a text inside out.
+QUOTATION = "|".join(
+    rf'{opener}(?<![{TOKEN_CHARACTERS}].)(?!(?<=")\s)(?:[^{opener}{closer}\n]++|\n(?![ \t\r]*+\n))*+{closer}'
+    for opener, closer in QUOTATION_MARKS
+)
 
 VIEW_INDEX_TYPE = "ARRAY<STRUCT<pos: INT, start_char: INT, end_char: INT>>"
 OCCURRENCES_TYPE = "ARRAY<STRUCT<ngram: STRING, positions: ARRAY<INT>>>"

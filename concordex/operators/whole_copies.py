@@ -1,90 +1,59 @@
-"""Find submissions that are nearly whole copies of one article, from a small sketch of each text.
+"""Find submissions that are nearly whole copies of one article.
 
-A text's sketch is the ``SKETCH_SIZE`` smallest hashes of its n-grams. Two similar texts must share a known number of
-them, so a submission has to look up only its rarest few to meet every such article (prefix filtering). Set wording
-is common and so comes last; unlike in banded MinHash, it does not pair up texts that share nothing else. Texts with
-the same words take part once, so large groups of copies meet as a single pair.
+Texts meet only through their rarest n-grams, by a bound that loses no pair, and are then compared in full. Texts with
+the same words take part once, so large groups of copies meet as a single pair. Each text is tokenised once.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.functions.arrays import once
-from concordex.functions.ngrams import distinct_ngrams, ngram_keys
+from concordex.functions.ngrams import ngram_keys
 from concordex.functions.text import words
+from concordex.operators.groups import first_per_group
 from concordex.operators.joins import lookup_join, narrow_to
 from concordex.operators.reuse import MATCH_SIZE, PAIR
-from concordex.operators.verdicts import with_texts
+from concordex.operators.similar_sets import candidate_sets, with_reach
 from concordex.sources.scratch import materialize
 
-SKETCH_SIZE = 64
-# A pair is missed only if its sketches agree this many standard deviations less than expected: about 1 in 5,000.
-MISS_MARGIN = 3.5
-ROUNDING_SLACK = 1e-9
-
-
-def _wording(text_words: Column | str) -> Column:
-    """A digest that the copies of a text have in common."""
-    return F.md5(F.concat_ws(" ", text_words))
 
+def _keyed(texts: DataFrame, id_column: str, n: int) -> DataFrame:
+    """Each text's id, its distinct n-grams as ``keys``, and a ``wording`` digest that its copies have in common."""
+    wording, keys = F.md5(F.concat_ws(" ", "words")), F.array_distinct(ngram_keys(F.col("words"), n))
+    tokenised = texts.select(id_column, once(words("text")).alias("words"))
+    set_no = F.monotonically_increasing_id().alias("set_no")
+    return materialize(tokenised.select(id_column, set_no, wording.alias("wording"), keys.alias("keys")))
 
-def _sketches(texts: DataFrame, id_column: str, size_column: str, n: int) -> DataFrame:
-    """One row per hash of a text's sketch, with its number of distinct n-grams. The lowest id stands for all copies."""
-    hashes = F.transform(distinct_ngrams("text", n), lambda ngram: F.xxhash64(ngram))
-    sketch = F.slice(F.sort_array("hashes"), 1, SKETCH_SIZE)
-    return (
-        texts.select(id_column, _wording(words("text")).alias("wording"), once(hashes).alias("hashes"))
-        .groupBy("wording", sketch.alias("sketch"), F.size("hashes").alias(size_column))
-        .agg(F.min(id_column).alias(id_column))
-        .select(id_column, F.explode("sketch").alias("hash"), size_column)
-    )
 
+def _candidates(own: DataFrame, sources: DataFrame, threshold: float) -> DataFrame:
+    def elements(texts: DataFrame) -> DataFrame:
+        sets = first_per_group(texts, ["wording"], ["set_no"]).withColumn("size", F.size("keys"))
+        return sets.select("set_no", "size", F.explode("keys").alias("key"), F.lit(1).alias("weight"))
 
-def _can_be_first_shared(threshold: float) -> Column:
-    """Whether the hash of this ``rarity`` can be the rarest one shared with a similar article of ``doc_size``."""
-    own, other = F.col("own_size"), F.col("doc_size")
-    spread = math.sqrt(SKETCH_SIZE * threshold * (1 - threshold))
-    if_sampled = max(1, math.floor(threshold * SKETCH_SIZE - MISS_MARGIN * spread))
-    if_whole = F.ceil(threshold / (1 + threshold) * (own + other) - ROUNDING_SLACK)
-    must_share = F.when(F.greatest(own, other) <= SKETCH_SIZE, if_whole).otherwise(if_sampled)
-    sizes_fit = F.least(own, other) >= threshold * F.greatest(own, other) - ROUNDING_SLACK
-    return sizes_fit & (F.col("rarity") <= F.least(own, F.lit(SKETCH_SIZE)) - must_share + 1)
+    leading = with_reach(elements(own), elements(sources)).where(F.col("reach") + 1 >= threshold * F.col("size"))
+    return candidate_sets(materialize(leading), threshold / (1 + threshold))
 
 
 def candidate_pairs(submissions: DataFrame, documents: DataFrame, threshold: float, n: int = MATCH_SIZE) -> DataFrame:
-    """The pairs whose sketches leave room for a similarity of ``threshold``, one for all copies of their texts."""
-    own = materialize(_sketches(submissions, "submission_id", "own_size", n))
-    sources = materialize(narrow_to(_sketches(documents, "doc_id", "doc_size", n), own, "hash"))
-    holders = sources.groupBy("hash").agg(F.count("*").alias("n_docs"), F.collect_set("doc_size").alias("doc_sizes"))
-    rarest_first = Window.partitionBy("submission_id").orderBy(F.asc_nulls_first("n_docs"), "hash")
-    bucket = F.xxhash64("hash", "doc_size").alias("bucket")
-    probes = (
-        lookup_join(own, holders, "hash", "left")
-        .withColumn("rarity", F.row_number().over(rarest_first))
-        .withColumn("doc_size", F.explode("doc_sizes"))
-        .where(_can_be_first_shared(threshold))
-        .select("submission_id", bucket)
-    )
-    return lookup_join(sources.select("doc_id", bucket), probes, "bucket").select(*PAIR).distinct()
+    """The pairs that :func:`whole_copies` compares in full, one for all copies of their texts."""
+    return _candidates(_keyed(submissions, "submission_id", n), _keyed(documents, "doc_id", n), threshold)
 
 
 def whole_copies(
     submissions: DataFrame, documents: DataFrame, threshold: float = 0.7, n: int = MATCH_SIZE
 ) -> DataFrame:
-    """The pairs whose distinct n-grams have a Jaccard ``similarity`` of ``threshold``, verified on the whole texts."""
-    sides = {"submission": submissions, "doc": documents}
-    similarity = F.try_divide(F.size(F.array_intersect("own", "source")), F.size(F.array_union("own", "source")))
-    found = (
-        with_texts(candidate_pairs(submissions, documents, threshold, n), submissions, documents)
-        .withColumn("own", once(ngram_keys(F.col("submission_words"), n)))
-        .withColumn("source", once(ngram_keys(F.col("doc_words"), n)))
-        .select(*[_wording(f"{side}_words").alias(side) for side in sides], similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    """All pairs whose distinct n-grams have a Jaccard ``similarity`` of at least ``threshold``."""
+    sides = {"own": _keyed(submissions, "submission_id", n), "source": _keyed(documents, "doc_id", n)}
+    candidates = found = _candidates(*sides.values(), threshold)
+    for side, texts in sides.items():
+        named = texts.select("set_no", "wording", "keys").toDF(f"{side}_no", side, f"{side}_keys")
+        found = lookup_join(found, narrow_to(named, candidates, f"{side}_no"), f"{side}_no")
+
+    both = ["own_keys", "source_keys"]
+    similarity = F.try_divide(F.size(F.array_intersect(*both)), F.size(F.array_union(*both)))
+    found = found.select(*sides, once(similarity).alias("similarity")).where(F.col("similarity") >= threshold)
     for side, texts in sides.items():
-        found = lookup_join(texts.select(f"{side}_id", _wording(words("text")).alias(side)), found, side)
+        found = lookup_join(texts.drop("set_no", "keys").withColumnRenamed("wording", side), found, side)
     return found.select(*PAIR, "similarity")

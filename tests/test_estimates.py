@@ -111,12 +111,13 @@ def test_copies_just_above_the_threshold_are_found(spark):
     lengths = {k: 14 + 3 * k for k in range(200)}
     documents = frame(spark, "doc_id BIGINT, text STRING", [(k, prose(k, n)) for k, n in lengths.items()])
     shortened = [(k, prose(k, math.floor(0.7 * (n - 4)) + 5)) for k, n in lengths.items()]
-    assert whole_copies(frame(spark, "submission_id BIGINT, text STRING", shortened), documents).count() >= 198
+    assert whole_copies(frame(spark, "submission_id BIGINT, text STRING", shortened), documents).count() == 200
 
 
-def test_set_wording_alone_pairs_no_texts(spark):
+@pytest.mark.parametrize(("n_own", "n_shared"), [(15, 15), (80, 140), (50, 170)])
+def test_set_wording_alone_pairs_no_texts(spark, n_own, n_shared):
     def stubs(side, first_seed):
-        rows = [(k, f"{prose(first_seed + k, 15)} {prose(0, 15)}") for k in range(300)]
+        rows = [(k, f"{prose(first_seed + k, n_own)} {prose(0, n_shared)}") for k in range(300)]
         return frame(spark, f"{side}_id BIGINT, text STRING", rows)
 
     assert candidate_pairs(stubs("submission", 1000), stubs("doc", 2000), 0.7).count() == 0
@@ -126,5 +127,5 @@ def test_large_groups_of_copies_meet_as_one_pair(spark):
     documents = frame(spark, "doc_id BIGINT, text STRING", [(k, prose(1, 204) + "!" * k) for k in range(300)])
     too_different = [(k, f"{prose(1, 154)} {prose(2, 50)}") for k in range(300)]
     submissions = frame(spark, "submission_id BIGINT, text STRING", [*too_different, (-1, prose(1, 184))])
-    assert candidate_pairs(submissions, documents, 0.7).count() == 2
+    assert candidate_pairs(submissions, documents, 0.7).count() == 1
     assert_same_rows(whole_copies(submissions, documents), [(-1, doc_id, 0.9) for doc_id in range(300)])
