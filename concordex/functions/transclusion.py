@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Generator, Mapping
 from typing import NamedTuple
 
 DELIMITER = re.compile(r"\{\{\{(?!\{)|\{\{|\[\[|\}\}|\]\]|\|")
 PARAMETER, CALL, LINK = "{{{", "{{", "[["
 CLOSERS = {PARAMETER: "}}}", CALL: "}}", LINK: "]]"}
+NAMESPACE_PREFIX = r"^(?i:Vorlage|Template):"
 
-# The limits that a wiki itself puts on nesting and on produced text, against templates that never end.
-MAX_DEPTH = 100
-MAX_PRODUCED_CHARS = 2 << 20
+# A page beyond these is given up as a whole. A few templates that each double their argument would fill any memory.
+RUNAWAY_CHARS = 1 << 26
+RUNAWAY_STEPS = 1 << 22
+
+# A step yields the steps whose text it needs and is sent that text, so nesting takes no room on Python's stack.
+Step = Generator["Step", str, str]
+
+
+class Runaway(Exception):
+    """The expansion of a page grows without measure."""
 
 
 class Brackets(NamedTuple):
@@ -21,84 +30,86 @@ class Brackets(NamedTuple):
     parts: list[list]
 
 
-class Scope(NamedTuple):
-    """The arguments of the template being filled in, and the templates whose calls led there."""
-
-    arguments: dict[str, str]
-    callers: tuple[str, ...] = ()
-    depth: int = 0
-
-
 class Expansion:
-    """The expanded ``wikitext`` of one page. It is final only if no template is still ``lacking``.
+    """The expanded ``wikitext`` of one page, and the names that it called but ``templates`` is ``lacking``.
 
-    ``templates`` maps a name to its body and redirect target; both are None if the wiki has no such page.
+    ``templates`` maps a name to its body and redirect target; both are None if the wiki has no such page. ``parse``
+    is :func:`nest`, or a cache in front of it.
     """
 
-    def __init__(self, wikitext: str, templates: dict[str, tuple[str | None, str | None]]):
+    def __init__(self, wikitext: str, templates: Mapping[str, tuple], parse: Callable[[str], list]):
         self.lacking: set[str] = set()
-        self.n_expanded = self.n_unresolved = self._n_produced = 0
-        self._templates = templates
-        self.wikitext = self._render(_nest(wikitext), Scope({}))
-
-    def _render(self, part: list, scope: Scope) -> str:
-        inside = scope._replace(depth=scope.depth + 1)
-        return "".join([piece if isinstance(piece, str) else self._fill(piece, inside) for piece in part])
-
-    def _fill(self, brackets: Brackets, scope: Scope) -> str:
-        def part(number: int) -> str:
-            return self._render(brackets.parts[number], scope) if number < len(brackets.parts) else ""
-
-        if scope.depth > MAX_DEPTH:
-            return self._unresolved()
-        if brackets.opener == LINK:
-            return f"[[{'|'.join(map(part, range(len(brackets.parts))))}]]"
-        head = part(0).strip()
-        if brackets.opener == PARAMETER:
-            return scope.arguments[head] if head in scope.arguments else part(1)
+        self.n_expanded = self.n_unresolved = 0
+        self._templates, self._parse, self._callers = templates, parse, set()
+        self.wikitext = _run(self._render(nest(wikitext), {}))
+
+    def _render(self, part: list, arguments: dict[str, str]) -> Step:
+        texts, n_chars = [], 0
+        for piece in part:
+            texts.append(piece if isinstance(piece, str) else (yield self._fill(piece, arguments)))
+            if (n_chars := n_chars + len(texts[-1])) > RUNAWAY_CHARS:
+                raise Runaway("too_much_text")
+        return "".join(texts)
+
+    def _fill(self, brackets: Brackets, arguments: dict[str, str]) -> Step:
+        opener, parts = brackets
+
+        def part(number: int) -> Step:
+            return self._render(parts[number] if number < len(parts) else [], arguments)
+
+        if opener == LINK:
+            return "[[" + (yield self._render([piece for own in parts for piece in ("|", *own)][1:], arguments)) + "]]"
+        head = (yield part(0)).strip()
+        if opener == PARAMETER:
+            return arguments[head] if head in arguments else (yield part(1))
         function, _, operand = (text.strip() for text in head.partition(":"))
         if function == "#if":
-            return part(1 if operand else 2).strip()
+            return (yield part(1 if operand else 2)).strip()
         if function == "#ifeq":
-            return part(2 if operand == part(1).strip() else 3).strip()
-        return self._call(head, scope._replace(arguments=self._arguments(brackets.parts[1:], scope)))
-
-    def _arguments(self, parts: list[list], scope: Scope) -> dict[str, str]:
-        """Unnamed arguments are numbered from 1 and keep their blanks; named ones are trimmed."""
-        unnamed = [self._render(part, scope) for part in parts if "=" not in part[0]]
-        named = [self._render(part, scope).split("=", 1) for part in parts if "=" in part[0]]
-        numbered = {str(number): value for number, value in enumerate(unnamed, 1)}
-        return numbered | {name.strip(): value.strip() for name, value in named}
-
-    def _call(self, name: str, scope: Scope) -> str:
-        name = re.sub(r"^(?i:Vorlage|Template):", "", name).replace("_", " ").strip()
+            return (yield part(2 if operand == (yield part(1)).strip() else 3)).strip()
+
+        # Unnamed arguments are numbered from 1 and keep their blanks; named ones are trimmed.
+        numbered, named = {}, {}
+        for number in range(1, len(parts)):
+            text = yield part(number)
+            if "=" in parts[number][0]:
+                name, _, value = text.partition("=")
+                named[name.strip()] = value.strip()
+            else:
+                numbered[str(len(numbered) + 1)] = text
+        return (yield self._call(head, numbered | named))
+
+    def _call(self, name: str, arguments: dict[str, str]) -> Step:
+        name = re.sub(NAMESPACE_PREFIX, "", name).replace("_", " ").strip()
         name = name[:1].upper() + name[1:]
-        beyond_limits = scope.depth > MAX_DEPTH or self._n_produced > MAX_PRODUCED_CHARS
-        if name.startswith("#") or name in scope.callers or beyond_limits:
-            return self._unresolved()
-        if name not in self._templates:
+        if name not in self._templates and not name.startswith("#"):
             self.lacking.add(name)
+        body, redirect = self._templates.get(name, (None, None))
+        if name in self._callers or body is None:
+            self.n_unresolved += 1
             return ""
-
-        body, redirect = self._templates[name]
-        inside = Scope(scope.arguments, (*scope.callers, name), scope.depth + 1)
-        if redirect:
-            return self._call(redirect, inside)
-        if body is None:
-            return self._unresolved()
-        text = self._render(_nest(body), inside)
-        self._n_produced += len(text) + 1
-        if self._n_produced > MAX_PRODUCED_CHARS:
-            return self._unresolved()
-        self.n_expanded += 1
+        self._callers.add(name)
+        text = yield self._call(redirect, arguments) if redirect else self._render(self._parse(body), arguments)
+        self._callers.remove(name)
+        self.n_expanded += not redirect
         return text
 
-    def _unresolved(self) -> str:
-        self.n_unresolved += 1
-        return ""
+
+def _run(first: Step) -> str:
+    waiting, text = [first], None
+    for _ in range(RUNAWAY_STEPS):
+        try:
+            waiting.append(waiting[-1].send(text))
+            text = None
+        except StopIteration as finished:
+            waiting.pop()
+            text = finished.value
+            if not waiting:
+                return text
+    raise Runaway("too_many_calls")
 
 
-def _nest(text: str) -> list:
+def nest(text: str) -> list:
     """Split a text into strings and :class:`Brackets`. An opener that never closes stays text."""
     unclosed, at = [Brackets("", [[]])], 0
     while found := DELIMITER.search(text, at):

@@ -1,30 +1,38 @@
 """Expand the template calls in articles from the dump's template pages, so that the text they produce is indexed.
 
-Templates call templates, and which ones depends on their arguments. So each pass joins an article with the templates
-it is known to need and tries it; only the articles that turn out to need more go into the next pass.
+Templates that are few enough to broadcast are sent to each executor once. Otherwise Spark works out from the graph of
+calls which templates each article needs, and joins it with just those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from concordex.functions import transclusion
 from concordex.functions.text import or_empty
 from concordex.functions.wikitext import COMMENT, page_title, rewrite
 from concordex.operators.groups import first_per_group
-from concordex.operators.joins import lookup_join
+from concordex.operators.joins import fits_broadcast, lookup_join
 from concordex.operators.pages import WIKITEXT, article_wikitexts
-from concordex.sources.scratch import materialize, materialize_measured
+from concordex.sources.scratch import Measured, materialize, materialize_measured
 
 TEMPLATE_NAMESPACE = 10
 
 # What a template page shows only when it is viewed itself, and the tags that mark what it shows when called.
 NOT_INCLUDED = (r"(?s)<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>", "")
 OUTSIDE_ONLY_INCLUDE = (r"(?s)\A.*?<onlyinclude>|</onlyinclude>.*?(?:<onlyinclude>|\z)", "")
-CALLED_NAME = r"\{\{\s*+([^{}|#\n]++)"
+CALLED_NAME = r"(?<!\{)\{\{\s*+([^{}|#\n]++)"
+
+ATTEMPT = "wikitext string, n_expanded bigint, n_unresolved bigint, problem string, lacking array<string>"
+PARSED_BODIES_PER_TASK = 4096
 
 # The helper travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transclusion)
@@ -41,37 +49,59 @@ def template_bodies(pages: DataFrame) -> DataFrame:
     return first_per_group(templates, ["name"], ["id"]).drop("id")
 
 
-def expanded_articles(pages: DataFrame) -> DataFrame:
-    """``(doc_id, title, wikitext, n_expanded, n_unresolved)`` of every article.
+def reachable_templates(templates: DataFrame) -> Measured:
+    """``(name, needed)``: each template with itself and all that it calls by name, directly or through others.
 
-    Arguments, defaults, ``#if``, ``#ifeq`` and template redirects are followed. A call is unresolved, and produces
-    nothing, if its template is missing or calls itself, if it is another parser function, or beyond the wiki's limits.
+    Each pass doubles the length of the chains covered.
     """
+    calls = F.array_append(_called_names(F.concat_ws("{{", "body", "redirect")), F.col("name"))
+    reach = materialize_measured(templates.select("name", F.explode(F.array_distinct(calls)).alias("needed")))
+    while True:
+        onward = lookup_join(reach.rows.toDF("name", "via"), reach.bounding(reach.rows.toDF("via", "needed")), "via")
+        further = materialize_measured(reach.rows.unionByName(onward.drop("via")).distinct())
+        if further.n_rows == reach.n_rows:
+            return reach
+        reach = further
 
-    @F.arrow_udf("wikitext string, n_expanded bigint, n_unresolved bigint, lacking array<string>")
-    def attempt(wikitexts: pa.Array, known: pa.Array) -> pa.Array:
-        tries = [
-            transclusion.Expansion(wikitext, {t["name"]: (t["body"], t["redirect"]) for t in templates or ()})
-            for wikitext, templates in zip(wikitexts.to_pylist(), known.to_pylist())
-        ]
-        fields = {
-            "wikitext": pa.array([one.wikitext for one in tries], pa.string()),
-            "n_expanded": pa.array([one.n_expanded for one in tries], pa.int64()),
-            "n_unresolved": pa.array([one.n_unresolved for one in tries], pa.int64()),
-            "lacking": pa.array([sorted(one.lacking) for one in tries], pa.list_(pa.string())),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+def expanded_articles(pages: DataFrame) -> DataFrame:
+    """``(doc_id, title, wikitext, n_expanded, n_unresolved, problem)`` of every article.
+
+    Arguments, defaults, ``#if``, ``#ifeq`` and template redirects are followed to any depth. A call is unresolved, and
+    produces nothing, if its template is missing or calls itself, or if it is another parser function. A page whose
+    expansion runs away keeps its own wikitext and names the ``problem``; no page is ever expanded in part.
+    """
     templates = materialize_measured(template_bodies(pages))
     articles = article_wikitexts(pages).withColumn("wikitext", rewrite(F.col("wikitext"), COMMENT))
     has_calls, zero = F.col("wikitext").contains("{{"), F.lit(0).cast("long")
-    finished = articles.where(~has_calls).withColumns({"n_expanded": zero, "n_unresolved": zero})
-    called = F.transform(F.regexp_extract_all("wikitext", F.lit(CALLED_NAME), 1), page_title)
-    pending = articles.where(has_calls).withColumn("names", F.array_distinct(called))
+    finished = articles.where(~has_calls).withColumns(
+        {"n_expanded": zero, "n_unresolved": zero, "problem": F.lit(None).cast("string")}
+    )
+    expand = _with_all_templates if fits_broadcast(pages, templates.n_bytes) else _with_joined_templates
+    for tried in expand(articles.where(has_calls), templates):
+        finished = finished.unionByName(tried.select("doc_id", "title", "result.*").drop("lacking"))
+    return finished
+
 
-    is_final = F.size("result.lacking") == 0
+def _called_names(wikitext: Column) -> Column:
+    names = F.regexp_extract_all(wikitext, F.lit(CALLED_NAME), 1)
+    return F.transform(names, lambda name: page_title(F.regexp_replace(name, transclusion.NAMESPACE_PREFIX, "")))
+
+
+def _with_all_templates(articles: DataFrame, templates: Measured) -> Iterator[DataFrame]:
+    by_name = {name: (body, redirect) for name, body, redirect in templates.rows.collect()}
+    attempt = _attempt(articles.sparkSession.sparkContext.broadcast(by_name))
+    yield articles.withColumn("result", attempt("wikitext", F.lit(None).cast("string")))
+
+
+def _with_joined_templates(articles: DataFrame, templates: Measured) -> Iterator[DataFrame]:
+    """One pass is enough unless a template's name is itself put together from arguments."""
+    reach, is_final = reachable_templates(templates.rows), F.size("result.lacking") == 0
+    pending = articles.withColumn("names", F.array_distinct(_called_names(F.col("wikitext"))))
     while True:
-        needs = pending.select("doc_id", F.explode("names").alias("name"))
+        calls = materialize(pending.select("doc_id", F.explode("names").alias("name")))
+        calls = lookup_join(calls, reach, "name", "left")
+        needs = materialize(calls.select("doc_id", F.coalesce("needed", "name").alias("name")).distinct())
         known = (
             lookup_join(needs, templates, "name", "left")
             .groupBy("doc_id")
@@ -80,10 +110,31 @@ def expanded_articles(pages: DataFrame) -> DataFrame:
         seen = Observation()
         tried = materialize(
             pending.join(known.hint("merge"), "doc_id", "left")
-            .select(*pending.columns, attempt("wikitext", "known").alias("result"))
+            .select(*pending.columns, _attempt(None)("wikitext", "known").alias("result"))
             .observe(seen, F.count_if(~is_final).alias("n_pending"))
         )
-        finished = finished.unionByName(tried.where(is_final).select("doc_id", "title", "result.*").drop("lacking"))
+        yield tried.where(is_final)
         if not seen.get["n_pending"]:
-            return finished
+            return
         pending = tried.where(~is_final).withColumn("names", F.concat("names", "result.lacking")).drop("result")
+
+
+def _attempt(all_templates: Broadcast | None) -> Callable[..., Column]:
+    """A UDF that expands a wikitext with all templates, or else with those that were joined to it."""
+    result_type = DataType.fromDDL(ATTEMPT)
+
+    def expand(wikitext: str, joined: list[dict] | None, parse: Callable[[str], list]) -> tuple:
+        known = all_templates.value if all_templates else {t["name"]: (t["body"], t["redirect"]) for t in joined or ()}
+        try:
+            page = transclusion.Expansion(wikitext, known, parse)
+        except transclusion.Runaway as problem:
+            return wikitext, 0, 0, str(problem), []
+        return page.wikitext, page.n_expanded, page.n_unresolved, None, sorted(page.lacking)
+
+    def attempt(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        parse = lru_cache(PARSED_BODIES_PER_TASK)(transclusion.nest)
+        for wikitexts, joined in batches:
+            rows = zip(wikitexts.to_pylist(), joined.to_pylist())
+            yield pa.array([expand(*row, parse) for row in rows], to_arrow_type(result_type))
+
+    return F.arrow_udf(attempt, result_type)

@@ -85,7 +85,8 @@ def expand_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's text with its template calls filled in, so that the words they produce are indexed too.
 
     Templates come from the dump's own template pages and may call further ones. ``n_expanded`` counts the calls
-    that were filled in, and ``n_unresolved`` those that could not be and produced nothing.
+    that were filled in, and ``n_unresolved`` those that could not be and produced nothing. A page whose expansion
+    runs away has its text without any template, and ``problem`` says why.
     """
     expanded = templates.expanded_articles(read_texts(spark, data_dir, "wiki_pages"))
-    return pages.cleaned(expanded).select("doc_id", "title", "text", "n_expanded", "n_unresolved")
+    return pages.cleaned(expanded).select("doc_id", "title", "text", "n_expanded", "n_unresolved", "problem")

@@ -1,5 +1,7 @@
 """Expanding template calls from the template pages of a dump."""
 
+import pytest
+
 from concordex.queries.pages import expand_templates
 from tests.support import brute_force
 from tests.support.frames import assert_same_rows, dicts, table_rows
@@ -31,23 +33,40 @@ ARTICLES = {
 }
 
 
-def expanded(spark, folder, templates, wikitexts, *other_pages):
-    pages = [wiki_page(k, f"A{k}", wikitext) for k, wikitext in enumerate(wikitexts)]
-    pages += [wiki_page(100 + k, f"Vorlage:{name}", templates[name], ns=10) for k, name in enumerate(templates)]
-    return expand_templates(spark, write_tables(folder, wiki_pages=[*pages, *other_pages])).drop("title")
+@pytest.fixture(params=["broadcast", "joined"])
+def expanded(spark, tmp_path, request):
+    if request.param == "joined":
+        request.getfixturevalue("no_broadcasts")
+
+    def run(templates, wikitexts, *other_pages):
+        pages = [wiki_page(k, f"A{k}", wikitext) for k, wikitext in enumerate(wikitexts)]
+        pages += [wiki_page(100 + k, f"Vorlage:{name}", templates[name], ns=10) for k, name in enumerate(templates)]
+        return expand_templates(spark, write_tables(tmp_path, wiki_pages=[*pages, *other_pages])).drop("title")
+
+    return run
 
 
-def test_calls_are_filled_in(spark, tmp_path):
+def test_calls_are_filled_in(expanded):
     redirect = wiki_page(99, "Vorlage:Moin", ns=10, redirect={"_title": "Vorlage:Gruß"})
-    result = expanded(spark, tmp_path, TEMPLATES, ARTICLES, redirect)
-    assert_same_rows(result, [(k, *expected) for k, expected in enumerate(ARTICLES.values())])
+    result = expanded(TEMPLATES, ARTICLES, redirect)
+    assert_same_rows(result, [(k, *expected, None) for k, expected in enumerate(ARTICLES.values())])
+
+
+def test_long_chains_large_bodies_and_deep_nesting_expand_in_full(expanded):
+    body = "wort " * 62_000 + "ende"
+    chain = {f"T{k}": f"{{{{T{k + 1}}}}}" for k in range(500)} | {"T500": body, "K": "({{{1|k}}})"}
+    result = expanded(chain, ["a {{T0}} b {{K}}", "{{T494}}", "{{K|" * 5000 + "x" + "}}" * 5000])
+    nested = "(" * 5000 + "x" + ")" * 5000
+    assert_same_rows(result, [(0, f"a {body} b (k)", 502, 0, None), (1, body, 7, 0, None), (2, nested, 5000, 0, None)])
 
 
-def test_runaway_expansions_end(spark, tmp_path):
-    doubling, deep = ("davor " + "{{Doppelt|" * depth + "x" + "}}" * depth + " danach" for depth in (60, 5000))
-    for row in dicts(expanded(spark, tmp_path, {"Doppelt": "{{{1}}}{{{1}}}"}, [doubling, deep])):
-        assert row["text"].startswith("davor ") and row["text"].endswith(" danach")
-        assert row["n_unresolved"] > 0
+def test_a_runaway_page_is_reported_and_not_expanded_in_part(expanded):
+    doubling = "{{Doppelt|a}} davor " + "{{Doppelt|" * 60 + "x" + "}}" * 60
+    result = expanded({"Doppelt": "{{{1}}}{{{1}}}"}, [doubling, "{{Doppelt|a}}"])
+    runaway, harmless = result.orderBy("doc_id").collect()
+    assert (runaway.n_expanded, runaway.problem) == (0, "too_much_text")
+    assert runaway.text == brute_force.display_text(doubling)
+    assert tuple(harmless) == (1, "aa", 1, 0, None)
 
 
 def test_expansion_only_adds_to_the_plain_text(spark, sample_dir):
