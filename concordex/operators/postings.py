@@ -26,6 +26,12 @@ def build_postings(documents: DataFrame, *carried: str) -> DataFrame:
     return documents.select("doc_id", *carried, entries).select(*POSTING, *carried)
 
 
+def postings_on_demand(documents: DataFrame) -> DataFrame:
+    """The same postings for a reader that wants few words: Spark applies its filter before any posting is built."""
+    placed = documents.select("doc_id", F.posexplode(words("text")).alias("pos", "word")).repartition("doc_id")
+    return placed.groupBy("word", "doc_id").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+
+
 def distinct_words(texts: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row per text and word in it. This is cheaper than postings where positions do not matter."""
     return texts.select(id_column, F.explode(F.array_distinct(words("text"))).alias("word"))
@@ -59,7 +65,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 
 def in_blocks(postings: DataFrame, block_size: int) -> DataFrame:
-    """Nest postings, one per word and document, as ``(word, block_no, doc_list)`` in order of ``doc_id``.
+    """Nest distinct postings as ``(word, block_no, doc_list)``, in order of ``doc_id`` and then of ``positions``.
 
     Every block of a word but the last is full. Only words that need several blocks are numbered, by a running
     count that is spread over many tasks. ``postings`` is read more than once.
@@ -72,7 +78,7 @@ def in_blocks(postings: DataFrame, block_size: int) -> DataFrame:
     if long_words.n_rows:
         of_short_words = lookup_join(numbered, long_words, "word", "left_anti")
         of_long_words = lookup_join(postings, long_words, "word", "left_semi")
-        counted = with_running_sums(of_long_words, ["word"], ["doc_id"], {"ordinal": F.lit(1)})
+        counted = with_running_sums(of_long_words, ["word"], ["doc_id", "positions"], {"ordinal": F.lit(1)})
         numbered = of_short_words.unionByName(counted)
     block_no = F.floor((F.col("ordinal") - 1) / block_size).cast("int").alias("block_no")
     doc_list = F.sort_array(F.collect_list(F.struct("doc_id", "positions"))).alias("doc_list")

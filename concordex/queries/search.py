@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concordex.operators import search
+from concordex.operators.postings import postings_on_demand
 from concordex.queries.inputs import article_postings
 from concordex.sources.inputs import read_table, read_texts
 
 
 def _index_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return article_postings(spark, data_dir), read_table(spark, data_dir, "search_queries")
+    return postings_on_demand(read_texts(spark, data_dir, "articles")), read_table(spark, data_dir, "search_queries")
 
 
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Any article with one of the words takes part. ``place`` ranks them from 1; on a tie, the lower id goes first.
     """
-    return search.rank_by_relevance(*_index_and_searches(spark, data_dir))
+    return search.rank_by_relevance(article_postings(spark, data_dir), read_table(spark, data_dir, "search_queries"))
 
 
 def hit_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
