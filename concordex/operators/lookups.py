@@ -46,18 +46,13 @@ def count_found(entries: DataFrame, requests: DataFrame, word_lists: DataFrame)
     )
 
 
-def highlight_spans(postings: DataFrame, documents: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """Each occurrence of a listed word with its character span, read from the stored ``viewindex`` of its document.
+def highlight_spans(postings: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each position in ``postings`` with its character span, read from the stored ``viewindex`` of its document.
 
     The hits of a document are gathered first, so that its view index is joined once and not once per word.
     """
-    keys = measure(word_lists).bounding(word_lists.select(index_key("word").alias("word")))
     hits = F.transform("positions", lambda pos: F.struct("word", pos.alias("pos")))
-    per_document = (
-        with_key_in(postings, keys, "word")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(hits)).alias("hits"))
-    )
+    per_document = postings.groupBy("doc_id").agg(F.flatten(F.collect_list(hits)).alias("hits"))
     located = F.transform("hits", lambda hit: hit.withField("span", F.get("viewindex", hit["pos"])))
     return (
         lookup_join(documents.select("doc_id", "viewindex"), per_document, "doc_id")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from concordex.functions.arrays import once, total
 from concordex.functions.ngrams import check_size, ngram_count, ngram_hash, ngram_keys, ngram_positions, ngrams, winnow
-from concordex.functions.text import word_count, words
+from concordex.functions.text import occurrences, spaced_words, word_count, words
 from concordex.operators.joins import lookup_join, narrow_to
-from concordex.sources.scratch import measure
+from concordex.sources.scratch import materialize_measured
+from concordex.sources.store import BucketedTable
 
 STANDARD_SIZES = (5, 7, 10)
+SPACED_WORDS = "spaced_words"
 
 # An n-gram that more documents than this contain is boilerplate: a match on it proves no copying.
 BOILERPLATE_LIMIT = 20
@@ -29,6 +31,11 @@ def size_table(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(_each_size(sizes))
 
 
+def spaced_words_of(texts: DataFrame) -> Column:
+    """The words of each ``text``, taken from ``SPACED_WORDS`` where a table was tokenised beforehand."""
+    return F.col(SPACED_WORDS) if SPACED_WORDS in texts.columns else spaced_words("text")
+
+
 def hashed_ngrams(texts: DataFrame, n: int, *carried: str, id_column: str = "doc_id") -> DataFrame:
     """One row per text and distinct n-gram: ``hash``, its start positions ``occurs``, and the text's ``n_hashes``.
 
@@ -37,7 +44,7 @@ def hashed_ngrams(texts: DataFrame, n: int, *carried: str, id_column: str = "doc
     """
     kept = [id_column, *carried]
     return (
-        texts.select(*kept, once(ngram_positions("text", n)).alias("entries"))
+        texts.select(*kept, once(occurrences(spaced_words_of(texts), check_size(n))).alias("entries"))
         .withColumn("n_hashes", F.size("entries"))
         .select(*kept, F.inline("entries").alias("ngram", "occurs"), "n_hashes")
         .select(*kept, ngram_hash("ngram").alias("hash"), "occurs", "n_hashes")
@@ -102,7 +109,7 @@ def with_record_sizes(records: DataFrame) -> DataFrame:
     )
 
 
-def lookup_texts(tables: Mapping[int, DataFrame], queries: DataFrame) -> DataFrame:
+def lookup_texts(tables: Mapping[int, BucketedTable], queries: DataFrame) -> DataFrame:
     """Find each n-gram of each ``query_text`` in the table of the largest size that the text is long enough for."""
     length = word_count("query_text")
     fitting = F.array_max(F.filter(F.lit(list(tables)), lambda n: n <= length))
@@ -110,8 +117,10 @@ def lookup_texts(tables: Mapping[int, DataFrame], queries: DataFrame) -> DataFra
     probes = sized.select(
         "query_id", "n", F.posexplode(ngrams(words("query_text"), F.col("n"))).alias("query_pos", "ngram")
     ).select("query_id", "query_pos", "n", ngram_hash("ngram").alias("hash"))
-    measured = measure(probes)
-    found = [lookup_join(rows, measured.bounding(probes.where(F.col("n") == n)), "hash") for n, rows in tables.items()]
+    measured, found = materialize_measured(probes), []
+    for n, table in tables.items():
+        own = measured.bounding(measured.rows.where(F.col("n") == n))
+        found.append(lookup_join(table.holding(own), own, "hash"))
     return reduce(DataFrame.unionByName, found).select("query_id", "query_pos", "doc_id", "n", "occurs")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from concordex.operators.documents import latest_change_first, with_view_index
 from concordex.operators.groups import outranking
+from concordex.operators.joins import narrow_to
 from concordex.operators.ngram_tables import hashed_ngrams
 from concordex.operators.postings import build_postings
 from concordex.sources.inputs import spread
@@ -24,8 +25,13 @@ APPLIED_CHANGES = "doc_id BIGINT, change_id BIGINT, changed_at TIMESTAMP"
 
 
 def merge_into_store(store: Store, changes: DataFrame) -> None:
-    """Apply the changes to the documents, and to the index and the n-gram tables where the store has them."""
+    """Apply the changes to the documents, and to the index and the n-gram tables where the store has them.
+
+    Those tables take only the change at which a document stands, as they may have been built after a newer one.
+    """
     merge_into_documents(store, changes)
+    current = narrow_to(applied_changes(store.documents).read(), changes, "doc_id")
+    changes = changes.join(current, ["doc_id", "change_id"], "left_semi")
     if store.index.exists():
         merge_into_index(store, changes)
     for n in store.ngram_sizes():
@@ -48,8 +54,11 @@ def merge_into_ngrams(store: Store, n: int, changes: DataFrame) -> DataFrame:
 
 
 def applied_changes(table: Table) -> Table:
-    """The last change that ``table`` took for each document."""
-    return Table(table.spark, f"{table.path}_applied_changes", APPLIED_CHANGES)
+    """The last change that ``table`` took for each document since it was last rebuilt or dropped.
+
+    The record goes by the table's generation, so the very commit that replaces the rows also starts an empty one.
+    """
+    return Table(table.spark, f"{table.path}_applied_changes/{table.generation()}", APPLIED_CHANGES)
 
 
 def _apply(table: Table, changes: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from concordex.functions.arrays import once
 from concordex.functions.ngrams import check_size
-from concordex.functions.text import word_count
+from concordex.functions.text import spaced_words
 from concordex.operators import ngram_tables, prescreen
+from concordex.operators.joins import with_key_in
 from concordex.operators.pages import cleaned
 from concordex.plans.extract import DumpLoad
 from concordex.sources.inputs import spread
-from concordex.sources.scratch import materialize
+from concordex.sources.scratch import Measured, materialize, materialize_measured
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 
@@ -28,30 +29,51 @@ def refused_ids_table(store: Store, n: int) -> Table:
     return store.table(f"ngrams_{check_size(n)}_refused", "doc_id BIGINT")
 
 
-def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None) -> DataFrame:
+def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None, by_hash: bool = False) -> DataFrame:
     """Add the n-grams of ``documents``, by default those of the store, and return the added rows.
 
-    A document that already has a record keeps it, and is reported as refused.
+    A document that already has a record keeps it, and is reported as refused. ``by_hash`` sorts the rows for lookups.
     """
-    table = store.ngrams(n)
+    table = store.ngrams(n, by_hash)
     documents = spread(store.documents.read()) if documents is None else documents
     if table.exists():
         recorded = materialize(ngram_tables.recorded_ids(table.read()))
-        known = documents.join(recorded, "doc_id", "left_semi").withColumn("n_words", once(word_count("text")))
+        n_words = F.regexp_count(ngram_tables.spaced_words_of(documents), F.lit("[^ ]+"))
+        known = documents.join(recorded, "doc_id", "left_semi").withColumn("n_words", once(n_words))
         refused_ids_table(store, n).overwrite(known.where(F.col("n_words") >= n))
         documents = documents.join(recorded, "doc_id", "left_anti")
     return table.append(ngram_tables.hashed_ngrams(documents, n))
 
 
 def ngrams_from_dump(store: Store, dump_path: str, sizes: Sequence[int] = ngram_tables.STANDARD_SIZES) -> None:
-    """Go from a dump straight to n-gram tables. The articles are parsed and cleaned once for all sizes."""
+    """Go from a dump straight to n-gram tables. The articles are parsed and tokenised once for all sizes."""
     sizes = [check_size(n) for n in sizes]
     articles = spread(DumpLoad(store, dump_path).articles())
-    texts = materialize(cleaned(articles).select("doc_id", "text"))
+    texts = materialize(cleaned(articles).select("doc_id", spaced_words("text").alias(ngram_tables.SPACED_WORDS)))
     for n in sizes:
         insert_ngrams(store, n, texts)
 
 
+def boilerplate_hashes(store: Store, n: int) -> Measured:
+    """The ``hash`` of every boilerplate n-gram in the store. They are counted again only after the n-grams change."""
+    ngrams, marked = store.ngrams(n), store.table(f"boilerplate_{check_size(n)}", "hash STRING")
+    version = ngrams.version()
+    if marked.progress().get("ngrams_version") != version:
+        common = ngrams.read().groupBy("hash").count().where(F.col("count") > ngram_tables.BOILERPLATE_LIMIT)
+        common = materialize_measured(common.select("hash"))
+        marked.overwrite(common.rows, ngrams_version=version, n_rows=common.n_rows, n_bytes=common.n_bytes)
+    sizes = marked.progress()
+    return Measured(marked.read(), sizes["n_rows"], sizes["n_bytes"])
+
+
+def stored_records(store: Store, n: int, doc_ids: DataFrame) -> DataFrame:
+    """The served records of some documents, from the live table of one size: they follow every write."""
+    rows = with_key_in(store.ngrams(n).read(), materialize_measured(doc_ids.select("doc_id")), "doc_id")
+    in_order = F.sort_array(F.collect_list(F.struct("occurs", "hash")))
+    hashes = F.transform(in_order, lambda entry: F.struct(entry["hash"].alias("hash"), entry["occurs"].alias("occurs")))
+    return rows.groupBy("doc_id").agg(hashes.alias("hashes"))
+
+
 def publish_records(store: Store, n: int, documents: DataFrame) -> DataFrame:
     """Write the served form of the n-grams of one size: one record per document."""
     return store.table(f"ngram_records_{check_size(n)}", RECORDS).overwrite(ngram_tables.document_records(documents, n))

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concordex.functions.text import index_key
 from concordex.operators import postings
 from concordex.operators.joins import narrow_to
 from concordex.operators.postings import POSTING
-from concordex.plans.changes import applied_changes
 from concordex.sources.inputs import SCHEMAS, spread
-from concordex.sources.scratch import materialize
+from concordex.sources.scratch import materialize, materialize_measured
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 
@@ -55,7 +55,6 @@ def rebuild_index(store: Store, documents: DataFrame | None = None) -> DataFrame
 
 def drop_index(store: Store) -> None:
     """Empty the index, and forget which changes it had taken."""
-    applied_changes(store.index).drop()
     store.index.drop()
 
 
@@ -64,16 +63,32 @@ def rejected_requests_table(store: Store) -> Table:
     return store.table("rejected_requests", REJECTED_REQUESTS)
 
 
-def apply_requests(store: Store, requests: DataFrame) -> DataFrame:
-    """Upsert single ``(word, doc_id, positions)`` requests and quarantine the faulty ones; return what was added."""
+def quarantine_requests(store: Store, requests: DataFrame) -> None:
+    """Add the faulty ones among ``requests`` to the quarantine, each once."""
     quarantine = rejected_requests_table(store)
     quarantine.append(postings.rejected_requests(requests).distinct().join(quarantine.read(), "update_id", "left_anti"))
+
+
+def apply_requests(store: Store, requests: DataFrame) -> DataFrame:
+    """Upsert single ``(word, doc_id, positions)`` requests and quarantine the faulty ones; return what was added."""
+    quarantine_requests(store, requests)
     return upsert_postings(store, postings.accepted_requests(requests))
 
 
+def index_entries(store: Store, words: DataFrame, pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
+    """The served records of ``words (word)``, given in any case, from the live index: they follow every write."""
+    keys = materialize_measured(words.select(index_key("word").alias("word")).distinct())
+    return _nested(store.index.holding(keys), pairs_per_chunk)
+
+
+def _nested(flat: DataFrame, pairs_per_chunk: int) -> DataFrame:
+    blocks = postings.in_blocks(materialize(flat.select(*POSTING)), pairs_per_chunk)
+    return blocks.withColumnRenamed("block_no", "chunk_no")
+
+
 def publish_nested_index(store: Store, flat: DataFrame, pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
     """Write the served form of a table of postings: a record per word, going on in further chunks if it is long."""
-    chunks = postings.in_blocks(flat, pairs_per_chunk).withColumnRenamed("block_no", "chunk_no")
+    chunks = _nested(flat, pairs_per_chunk)
     return store.table("nested_index", NESTED_INDEX).overwrite(chunks.sortWithinPartitions("word", "chunk_no"))
 
 

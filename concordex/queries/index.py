@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordex.functions.text import index_key
 from concordex.operators import index_reports, lookups
 from concordex.operators.postings import POSTING, build_postings, distinct_words, unnest
 from concordex.plans import indexing
@@ -17,6 +18,7 @@ from concordex.plans.changes import merge_into_index
 from concordex.plans.extract import insert_documents
 from concordex.queries.inputs import article_postings
 from concordex.sources.inputs import read_table, read_texts
+from concordex.sources.scratch import measure
 from concordex.sources.store import Store
 
 
@@ -138,6 +140,17 @@ def index_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.count_found(*tables)
 
 
+def index_entry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the listed words, fetched by key from the live index once all requests are upserted into it.
+
+    One row per word that has postings, with its ``doc_list`` in order of document and positions. After 100,000 pairs
+    the list goes on in a row with the next ``chunk_no``.
+    """
+    store = _store_with_old_index(spark, data_dir)
+    indexing.apply_requests(store, read_table(spark, data_dir, "index_updates"))
+    return indexing.index_entries(store, read_table(spark, data_dir, "lookup_words"))
+
+
 def lookup_highlight_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The character span of every occurrence of a listed word, for highlighting.
 
@@ -147,8 +160,8 @@ def lookup_highlight_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.in_scratch(spark)
     insert_documents(store, read_texts(spark, data_dir, "articles"))
     indexing.index_documents(store)
-    word_lists = read_table(spark, data_dir, "lookup_words")
-    return lookups.highlight_spans(store.index.read(), store.documents.read(), word_lists)
+    keys = measure(read_table(spark, data_dir, "lookup_words").select(index_key("word").alias("word")).distinct())
+    return lookups.highlight_spans(store.index.holding(keys), store.documents.read())
 
 
 def fuzzy_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ POSTINGS_AFTER_REQUESTS = f"""
         UNION ALL SELECT word, doc_id, positions, true FROM {ACCEPTED_REQUESTS})
     GROUP BY ALL"""
 
+ENTRIES_OF_LISTED_WORDS = f"""
+    SELECT word, chunk_no, list(struct_pack(doc_id, positions) ORDER BY doc_id, positions) AS doc_list
+    FROM (SELECT *, ((row_number() OVER (PARTITION BY word ORDER BY doc_id, positions) - 1) // 100000)::INT AS chunk_no
+        FROM ({POSTINGS_AFTER_REQUESTS}) WHERE word IN (SELECT lower(word) FROM lookup_words))
+    GROUP BY ALL"""
+
 ENTRY_SIZES_AROUND_REBUILD = f"""
     SELECT word, count(*) FILTER (is_stored) AS n_before, count(*) FILTER (is_fresh) AS n_after
     FROM {_STORED_OR_FRESH} GROUP BY word"""

@@ -44,7 +44,9 @@ def ngram_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     in the article. A search of fewer than five words finds nothing.
     """
     store, articles = Store.in_scratch(spark), read_texts(spark, data_dir, "articles")
-    tables = {n: hashing.insert_ngrams(store, n, articles) for n in ngram_tables.STANDARD_SIZES}
+    tables = {n: store.ngrams(n) for n in ngram_tables.STANDARD_SIZES}
+    for n in tables:
+        hashing.insert_ngrams(store, n, articles, by_hash=True)
     return ngram_tables.lookup_texts(tables, read_table(spark, data_dir, "search_queries"))
 
 

@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Entry(NamedTuple):
@@ -34,6 +35,19 @@ def listing(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(filter(_is_visible, map(_entry, statuses)))
 
 
+def leaf_files(spark: SparkSession, path: str) -> list[Entry]:
+    """The files that Spark would read at or below ``path``, by path. Spark lists them, and sends them in one go."""
+    found = spark.read.format("binaryFile").load(literal(path), recursiveFileLookup=True)
+    table = found.select("path", "length", F.unix_millis("modificationTime")).toArrow().sort_by("path")
+    return [Entry(own.rpartition("/")[2], own, size, time) for own, size, time in zip(*table.to_pydict().values())]
+
+
+def count_entries(spark: SparkSession, path: str) -> int:
+    """How many entries :func:`listing` would give, without fetching them from the JVM."""
+    system, location = _locate(spark, path)
+    return 1 if system.isFile(location) else len(system.globStatus(_locate(spark, f"{literal(path)}/[^._]*")[1]) or [])
+
+
 def last_entry(spark: SparkSession, folder: str) -> Entry | None:
     """The last visible entry of a folder, without fetching the others from the JVM."""
     system, pattern = _locate(spark, f"{literal(folder)}/*")
@@ -51,6 +65,11 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def count_inputs(rows: DataFrame) -> int:
     """How many files a DataFrame reads. Fetching all their paths from the JVM would take minutes on a large table."""
     return len(rows._jdf.inputFiles())
@@ -71,10 +90,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, never over another one."""
+    """Rename a file or folder, never over another one."""
     system, location = _locate(spark, target)
     if system.exists(location):
         raise FileExistsError(target)
+    system.mkdirs(system.makeQualified(location).getParent())
     if not system.rename(_locate(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
 

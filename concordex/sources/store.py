@@ -2,59 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordex.functions.ngrams import check_size
 from concordex.functions.text import VIEW_INDEX_TYPE, index_key
+from concordex.operators.joins import can_list, with_key_in
 from concordex.sources import files
-from concordex.sources.scratch import scratch_path
-from concordex.sources.table import Table
+from concordex.sources.scratch import Measured, scratch_path
+from concordex.sources.table import COMPRESSION, Table
 
 DOCUMENTS = f"""
     doc_id BIGINT, title STRING, text STRING, viewindex {VIEW_INDEX_TYPE}, revision_id BIGINT, change_id BIGINT"""
 POSTINGS = "word STRING, doc_id BIGINT, positions ARRAY<INT>, first_sent_at TIMESTAMP, change_id BIGINT"
 NGRAMS = "doc_id BIGINT, hash STRING, occurs ARRAY<INT>, n_hashes INT"
 
-MAX_WORD_BUCKETS = 1024
-
+MAX_BUCKETS = 1024
 
-def _word_bucket(word: Column) -> Column:
-    """The partition to which Spark shuffles a word, so that each task writes to one folder."""
-    return F.pmod(F.hash(word), F.col("buckets"))
 
+class BucketedTable(Table):
+    """Rows in folders by a hash of their ``key``, sorted by key and document within each file.
 
-class IndexTable(Table):
-    """Postings in folders by a hash of the word, sorted by word within each file.
+    A lookup opens one folder per key and segment, and skips to the key by Parquet's statistics. Each segment's folder
+    names say how many buckets it has, so the number can follow the size of the cluster. When a segment is written,
+    adaptive execution splits the bucket of a very common key among as many tasks as it needs.
 
-    A lookup opens one folder per segment and skips to the word by Parquet's statistics. Each segment's folder names
-    say how many buckets it has, so the number can follow the size of the cluster. When a segment is written,
-    adaptive execution splits the bucket of a very common word among as many tasks as it needs.
+    A writer that is not ``sorting`` spares that shuffle. Its segments are one bucket, which every lookup scans.
     """
 
     folder_columns = "segment INT, buckets INT, bucket INT"
-
-    def lookup(self, *words: str) -> DataFrame:
-        """The postings of a few words, given in any case."""
-        keys = [index_key(F.lit(word)) for word in words]
-        return self.read(F.col("bucket").isin([_word_bucket(key) for key in keys]) & F.col("word").isin(keys))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        buckets = min(self.spark.sparkContext.defaultParallelism, MAX_WORD_BUCKETS)
-        return (
-            rows.hint("rebalance", buckets, "word")
-            .withColumn("buckets", F.lit(buckets))
-            .withColumn("bucket", _word_bucket(F.col("word")))
-            .sortWithinPartitions("buckets", "bucket", "word", "doc_id")
-            .write.partitionBy("buckets", "bucket")
+    unsorted_subfolder = "/buckets=1/bucket=0"
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, optional: Sequence[str] = (), sorting: bool = True
+    ):
+        super().__init__(spark, path, schema, optional)
+        self.key = key
+        self._sorting = sorting
+
+    def holding(self, wanted: Measured) -> DataFrame:
+        """The rows whose key is in ``wanted``. A list of keys opens only their buckets; more keys are joined."""
+        if not can_list(wanted):
+            return with_key_in(self.read(), wanted, self.key)
+        hashes = dict(wanted.rows.select(self.key, F.hash(self.key)).dropna().collect())
+        buckets = ", ".join(f"pmod({hashed}, buckets)" for hashed in hashes.values()) or "null"
+        return self.read(F.expr(f"bucket IN ({buckets})") & F.col(self.key).isin(set(hashes)))
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        options = {**COMPRESSION, "parquet.enable.dictionary#hash": "false"}
+        if not self._sorting:
+            rows.write.options(**options).parquet(folder + self.unsorted_subfolder)
+            return
+        # A bucket is the partition to which Spark shuffles the key, so that each task writes to one folder.
+        buckets = min(self.spark.sparkContext.defaultParallelism, MAX_BUCKETS)
+        placed = rows.hint("rebalance", buckets, self.key).withColumns(
+            {"buckets": F.lit(buckets), "bucket": F.pmod(F.hash(self.key), F.lit(buckets))}
         )
+        ordered = placed.sortWithinPartitions("buckets", "bucket", self.key, "doc_id")
+        ordered.write.options(**options).partitionBy("buckets", "bucket").parquet(folder)
 
 
-class NgramTable(Table):
-    """Hashed n-grams, left in document order: they are the largest table, and this way are written unshuffled."""
+class IndexTable(BucketedTable):
+    """Postings by word."""
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("parquet.enable.dictionary#hash", "false")
+    def lookup(self, *words: str) -> DataFrame:
+        """The postings of a few words, given in any case."""
+        given = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(words)).cast("array<string>")))
+        return self.holding(Measured(given.select(index_key("col").alias("word")), len(words), 0))
 
 
 class Store:
@@ -79,11 +95,14 @@ class Store:
     @property
     def index(self) -> IndexTable:
         """The inverted index, one row per posting."""
-        return IndexTable(self.spark, f"{self.path}/index", POSTINGS, optional=("first_sent_at", "change_id"))
+        return IndexTable(self.spark, f"{self.path}/index", POSTINGS, "word", optional=("first_sent_at", "change_id"))
+
+    def ngrams(self, n: int, by_hash: bool = False) -> BucketedTable:
+        """The n-grams of one size, one row per document and distinct n-gram.
 
-    def ngrams(self, n: int) -> Table:
-        """The n-grams of one size, one row per document and distinct n-gram."""
-        return NgramTable(self.spark, f"{self.path}/ngrams_{check_size(n)}", NGRAMS)
+        They are the largest table, so they are written unshuffled unless they are wanted ``by_hash`` for lookups.
+        """
+        return BucketedTable(self.spark, f"{self.path}/ngrams_{check_size(n)}", NGRAMS, "hash", sorting=by_hash)
 
     def ngram_sizes(self) -> list[int]:
         """The sizes for which the store has an n-gram table."""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,18 +29,21 @@ class Manifest:
 
     ``withdrawals`` maps key columns, joined by commas, to the segments whose keys hide the rows of older segments.
     ``progress`` is the writing job's own record of how far it has come, committed together with the rows.
+    ``generation`` counts how often all rows were replaced or dropped.
     """
 
     version: int = 0
     segments: list[int] = field(default_factory=list)
     withdrawals: dict[str, list[int]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    generation: int = 0
 
 
 class Table:
     """A table at ``path`` for one writer at a time. Writers may leave out the ``optional`` columns of the schema."""
 
     folder_columns = "segment INT"
+    unsorted_subfolder = ""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()):
         self.spark = spark
@@ -57,26 +60,28 @@ class Table:
         """What the writing job recorded with its commits."""
         return self._manifest().progress
 
+    def version(self) -> int:
+        """A number that rises with every commit."""
+        return self._manifest().version
+
+    def generation(self) -> int:
+        """A number that rises whenever all rows are replaced or dropped."""
+        return self._manifest().generation
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows; none if nothing was committed yet. ``where`` may use the folder columns."""
         manifest = self._manifest()
-        rows = self._scan(manifest.segments)
-        if where is not None:
-            rows = rows.where(where)
-        for key, segments in manifest.withdrawals.items():
-            hides = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in key.split(",")]
-            hides.append(F.col("old.segment") < F.col("new.segment"))
-            rows = rows.alias("old").join(self._scan(segments).alias("new"), hides, "left_anti")
-        return rows.select(*self.schema.names)
+        return self._live_rows(manifest, manifest.segments, where)
 
     def append(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Add rows, and return them as written."""
         return self._commit(self._manifest(), self._write(rows), progress)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Replace all rows, and return the new ones as written. The old ones stay readable until these are whole."""
         old = self._manifest()
-        return self._commit(Manifest(old.version), self._write(rows), old.progress)
+        anew = Manifest(old.version, progress=old.progress, generation=old.generation + 1)
+        return self._commit(anew, self._write(rows), progress)
 
     def replace(
         self, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None, **progress: Any
@@ -86,24 +91,38 @@ class Table:
         The keys are those of ``withdrawn``, or else those of ``rows`` themselves.
         """
         manifest = self._manifest()
-        keys_segment = None
-        if manifest.segments and withdrawn is not None:
-            keys_segment = self._unused_segment()
-            keys = withdrawn.select(*[F.col(name).cast(self.schema[name].dataType) for name in key])
-            keys.distinct().write.parquet(self._folder(keys_segment))
+        listed = self._write_keys(withdrawn, key) if manifest.segments and withdrawn is not None else []
         segment = self._write(rows)
-        if manifest.segments:
-            manifest.withdrawals.setdefault(",".join(key), []).append(keys_segment or segment)
+        hiding = [segment] if manifest.segments and withdrawn is None else listed
+        if hiding:
+            manifest.withdrawals.setdefault(",".join(key), []).extend(hiding)
         return self._commit(manifest, segment, progress)
 
     def drop(self) -> None:
         """Start again without rows. The old files stay where they are, as :meth:`unused_folders`."""
-        self._publish(Manifest(self._manifest().version))
+        old = self._manifest()
+        self._publish(Manifest(old.version, generation=old.generation + 1))
 
     def compact(self, max_segments: int = 1) -> None:
-        """Rewrite the live rows as one segment if there are more than ``max_segments``, which makes reads cheaper."""
-        if len(self._manifest().segments) > max_segments:
-            self.overwrite(self.read())
+        """Merge the newest segments into one if there are more than ``max_segments``, which makes reads cheaper.
+
+        Older segments stay as they are while each is larger than all later ones together. So however long a stream
+        runs, a row is written again only a logarithmic number of times.
+        """
+        manifest = self._manifest()
+        if len(manifest.segments) <= max_segments:
+            return
+        sizes = [files.folder_size(self.spark, self._folder(segment)) for segment in manifest.segments]
+        n_kept = next(k for k, size in enumerate(sizes) if k + 1 == max_segments or size <= sum(sizes[k + 1 :]))
+        rows, kept = self._live_rows(manifest, manifest.segments[n_kept:]), manifest.segments[:n_kept]
+        for key, segments in list(manifest.withdrawals.items()):
+            del manifest.withdrawals[key]
+            if kept:
+                # Keys that hide rows of the kept segments go into a segment between those and the merged one.
+                recent = self._write_keys(self._scan([own for own in segments if own > kept[-1]]), key.split(","))
+                manifest.withdrawals[key] = [own for own in segments if own <= kept[-1]] + recent
+        manifest.segments = kept
+        self._commit(manifest, self._write(rows), {})
 
     def unused_folders(self) -> list[str]:
         """Segments that were superseded or never committed. They can be removed while no job uses the table."""
@@ -111,15 +130,31 @@ class Table:
         live = set(manifest.segments).union(*manifest.withdrawals.values())
         return [self._folder(segment) for segment in self._segments_on_disk() if segment not in live]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """How rows are laid out in a segment."""
-        return rows.write
+    def _live_rows(self, manifest: Manifest, segments: Sequence[int], where: Column | None = None) -> DataFrame:
+        rows = self._scan(segments) if where is None else self._scan(segments).where(where)
+        for key, hiding in manifest.withdrawals.items():
+            hides = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in key.split(",")]
+            hides.append(F.col("old.segment") < F.col("new.segment"))
+            later = self._scan([own for own in hiding if own > segments[0]])
+            rows = rows.alias("old").join(later.alias("new"), hides, "left_anti")
+        return rows.select(*self.schema.names)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        """Lay rows out in the folder of a segment."""
+        rows.write.options(**COMPRESSION).parquet(folder)
+
+    def _write_keys(self, rows: DataFrame, key: Sequence[str]) -> list[int]:
+        """Write the distinct keys of ``rows`` as a segment, and list it unless it is empty."""
+        segment, seen = self._unused_segment(), Observation()
+        keys = rows.select(*[F.col(name).cast(self.schema[name].dataType) for name in key]).distinct()
+        keys.observe(seen, F.count("*").alias("n_keys")).write.parquet(self._folder(segment) + self.unsorted_subfolder)
+        return [segment] if seen.get["n_keys"] else []
 
     def _write(self, rows: DataFrame) -> int:
         left_out = set(self._optional) - set(rows.columns)
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema if f.name not in left_out])
         segment = self._unused_segment()
-        self._writer(typed).options(**COMPRESSION).parquet(self._folder(segment))
+        self._save(typed, self._folder(segment))
         return segment
 
     def _commit(self, manifest: Manifest, segment: int, progress: dict[str, Any]) -> DataFrame:

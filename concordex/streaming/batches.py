@@ -1,8 +1,8 @@
 """Run a stream batch by batch against the store.
 
-Rows may be days late and none may be dropped, so the jobs set no watermark, and their state grows with the keys
-they have seen. It is therefore kept on disk: in RocksDB, or in a narrow table of the store. Spark repeats a batch
-that was cut short, and every job is written so that a repeated batch changes nothing.
+Rows may be days late and none may be dropped, so the jobs set no watermark. Most compare each batch with the table
+that they keep and need no other state; those that count keep the ids seen in RocksDB. Spark repeats a batch that was
+cut short, and every job is written so that a repeated batch changes nothing.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Each batch adds a segment to its tables; beyond this many, a table is compacted.
+# Each batch adds a segment to its tables; beyond this many, a table's small recent segments are merged.
 MAX_SEGMENTS = 64
 
 REPLAY_BATCHES = 3

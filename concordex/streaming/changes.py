@@ -7,7 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordex.operators.joins import with_key_in
+from concordex.operators.documents import latest_change_first
+from concordex.operators.groups import outranking
+from concordex.operators.joins import narrow_to, with_key_in
 from concordex.plans.changes import applied_changes, merge_into_index
 from concordex.sources.scratch import materialize, measure
 from concordex.sources.store import Store
@@ -32,16 +34,19 @@ def bursts_table(store: Store) -> Table:
 
 
 def track_states(store: Store, changes: DataFrame) -> StreamJob:
-    """Keep each document's last change. A delete stays as a row, so that a late older edit cannot undo it."""
+    """Keep each document's last change. A delete stays as a row, so that a late older edit cannot undo it.
+
+    The table itself is the only state, and a batch reads no stored text.
+    """
     states = states_table(store)
-    content = [F.when(~F.col("deleted"), F.col(name)).alias(name) for name in ("title", "text")]
-    last_change = F.max(F.struct("changed_at", "change_id", "deleted", *content))
-    latest = changes.groupBy("doc_id").agg(last_change.alias("change")).select("doc_id", "change.*")
+    content = {name: F.when(~F.col("deleted"), F.col(name)) for name in ("title", "text")}
 
-    def update(changed_documents: DataFrame, _: int) -> None:
-        states.replace(changed_documents, ["doc_id"])
+    def update(batch: DataFrame, _: int) -> None:
+        held = materialize(narrow_to(states.read().select("doc_id", "change_id", "changed_at"), batch, "doc_id"))
+        due = materialize(outranking(batch.withColumns(content), held, ["doc_id"], latest_change_first()), store.spark)
+        states.replace(due, ["doc_id"], withdrawn=held.join(due, "doc_id", "left_semi"))
 
-    return StreamJob(store, "document_states", latest, update, [states])
+    return StreamJob(store, "document_states", changes, update, [states])
 
 
 def index_changes(store: Store, changes: DataFrame) -> StreamJob:

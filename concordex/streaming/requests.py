@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordex.operators.postings import POSTING, accepted_requests, is_accepted, rejected_requests
-from concordex.plans.indexing import rejected_requests_table
+from concordex.operators.joins import narrow_to
+from concordex.operators.postings import POSTING, accepted_requests, is_accepted
+from concordex.plans.indexing import quarantine_requests, rejected_requests_table
 from concordex.sources.scratch import materialize
 from concordex.sources.store import Store
 from concordex.sources.table import Table
@@ -18,23 +19,25 @@ SECONDS_PER_HOUR = 3600
 
 
 def upsert_requests(store: Store, requests: DataFrame) -> StreamJob:
-    """Keep the index current and quarantine faulty requests. A posting carries the earliest time it was requested."""
-    quarantine = rejected_requests_table(store)
-    # Accepted requests are merged per posting; a rejected one keeps its id and so stays a group of its own.
-    earliest = (
-        accepted_requests(requests)
-        .drop("update_id")
-        .unionByName(rejected_requests(requests), allowMissingColumns=True)
-        .groupBy(*POSTING, "update_id", "reason")
-        .agg(F.min("sent_at").alias("sent_at"))
-    )
+    """Keep the index current and quarantine faulty requests. A posting carries the earliest time it was requested.
+
+    The index itself is the only state. A batch appends the postings that it lacks, and withdraws a stored one only if
+    a late request moves its time.
+    """
 
     def upsert(batch: DataFrame, _: int) -> None:
-        updated, is_rejected = materialize(batch, store.spark), F.col("reason").isNotNull()
-        quarantine.replace(updated.where(is_rejected), ["update_id"])
-        store.index.replace(updated.where(~is_rejected).withColumnRenamed("sent_at", "first_sent_at"), POSTING)
+        quarantine_requests(store, batch)
+        asked = accepted_requests(batch).groupBy(*POSTING).agg(F.min("sent_at").alias("first_sent_at"))
+        if not store.index.exists():
+            store.index.append(asked)
+            return
+        held = narrow_to(store.index.read(), batch.select("doc_id").distinct(), "doc_id")
+        compared = asked.join(held.select(*POSTING, F.struct("first_sent_at").alias("held")), POSTING, "left")
+        is_new, held_at = F.col("held").isNull(), F.col("held.first_sent_at")
+        due = materialize(compared.where(is_new | ~F.least("first_sent_at", held_at).eqNullSafe(held_at)), store.spark)
+        store.index.replace(due, POSTING, withdrawn=due.where(~is_new))
 
-    return StreamJob(store, "index_requests", earliest, upsert, [quarantine, store.index])
+    return StreamJob(store, "index_requests", requests, upsert, [rejected_requests_table(store), store.index])
 
 
 def rates_table(store: Store) -> Table:

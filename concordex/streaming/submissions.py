@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from concordex.operators.reuse import MATCH_SIZE, main_sources, match_submissions
+from concordex.operators.joins import lookup_join
+from concordex.operators.ngram_tables import hashed_ngrams
+from concordex.operators.reuse import MATCH_SIZE, main_sources
+from concordex.plans.hashing import boilerplate_hashes
+from concordex.sources.scratch import materialize, materialize_measured
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 from concordex.streaming.batches import StreamJob, has_taken
@@ -18,14 +22,20 @@ def report_table(store: Store) -> Table:
 
 
 def check_submissions(store: Store, submissions: DataFrame, n: int = MATCH_SIZE) -> StreamJob:
-    """Add each submission's matches and main source to the report."""
+    """Add each submission's matches and main source to the report.
+
+    Boilerplate is counted once, not per batch. A few submissions open only the buckets of their n-grams, and the stored
+    table is shuffled only for a batch whose n-grams are too many to broadcast.
+    """
     if not store.ngrams(n).exists():
         raise FileNotFoundError(f"{store.path} has no n-grams of size {n} to check against")
     report = report_table(store)
 
     def check(batch: DataFrame, batch_id: int) -> None:
         if not has_taken(report, batch_id):
-            matches = match_submissions(batch, store.ngrams(n).read(), n)
+            own = materialize(hashed_ngrams(batch, n, id_column="submission_id"), store.spark)
+            probes = materialize_measured(lookup_join(own, boilerplate_hashes(store, n), "hash", "left_anti"))
+            matches = lookup_join(probes.rows, store.ngrams(n).holding(probes).select("hash", "doc_id"), "hash")
             report.append(main_sources(batch, matches), batch_id=batch_id)
 
     return StreamJob(store, "submission_check", submissions, check, [report])

@@ -4,11 +4,14 @@ from collections import defaultdict
 
 import pytest
 
-from concordex.operators.ngram_tables import hashed_ngrams, labelled
+from concordex.operators.ngram_tables import document_records, hashed_ngrams, labelled, lookup_texts
 from concordex.plans import hashing
+from concordex.plans.changes import merge_into_ngrams
 from concordex.queries.ngrams import ngram_fingerprints
+from concordex.sources.inputs import SCHEMAS
 from tests.support import brute_force
 from tests.support.frames import Stopped, assert_same_rows, dicts, frame, plan, stop_at_commit
+from tests.support.odd_tables import at, prose
 
 
 @pytest.fixture
@@ -65,3 +68,28 @@ def test_fingerprints_find_every_shared_run_of_twelve_words(spark, data_dir):
             chosen_everywhere[run] &= {offset for offset in range(8) if (doc_id, start + offset) in chosen}
     assert all(chosen_everywhere.values())
     assert len(rows) < sum(map(len, ngrams.values())) / 3
+
+
+def test_a_lookup_opens_only_the_bucket_of_its_hash(spark, store, documents, tmp_path):
+    texts = {doc_id: prose(doc_id, 50) for doc_id in range(10)}
+    stored = hashing.insert_ngrams(store, 5, documents(texts | {99: "x a b c d e"}), by_hash=True)
+    holder = stored.where("doc_id = 99 and occurs[0] = 1").selectExpr("input_file_name()").first()[0]
+    others = [path for path in tmp_path.rglob("*.parquet") if f"/{path.parent.name}/" not in holder]
+    assert others
+    # The other buckets are damaged on purpose, so that reading any of them would fail.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    searches = frame(spark, SCHEMAS["search_queries"], [(1, "A b c d e", None)])
+    assert_same_rows(lookup_texts({5: store.ngrams(5)}, searches), [(1, 0, 99, 5, [1])])
+
+
+def test_records_and_boilerplate_follow_the_writes(spark, store, documents):
+    hashing.insert_ngrams(store, 1, documents(dict.fromkeys(range(21), "a")), by_hash=True)
+    marked = hashing.boilerplate_hashes(store, 1)
+    assert marked.n_rows == 1
+    assert hashing.boilerplate_hashes(store, 1).rows.inputFiles() == marked.rows.inputFiles()
+
+    merge_into_ngrams(store, 1, frame(spark, SCHEMAS["article_changes"], [(1, 0, at(0), False, None, "c b c")]))
+    assert hashing.boilerplate_hashes(store, 1).n_rows == 0
+    current = documents({0: "c b c", 1: "a"})
+    assert_same_rows(hashing.stored_records(store, 1, current), document_records(current, 1))

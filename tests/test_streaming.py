@@ -14,7 +14,7 @@ from concordex.sources.dump import stream_dump
 from concordex.sources.inputs import SCHEMAS
 from concordex.streaming import changes, dumps, requests, submissions
 from concordex.streaming.batches import STATE_SETTINGS, stream_folder
-from tests.support.frames import Stopped, arrow_table, assert_same_rows, frame, stop_at_commit
+from tests.support.frames import Stopped, arrow_table, assert_same_rows, frame, plan, stop_at_commit
 from tests.support.odd_tables import at, dump_xml, page_xml
 
 REQUESTS = [
@@ -74,6 +74,13 @@ def test_upserts(spark, store, follow):
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_an_index_that_only_grows_has_no_state_and_reads_without_a_join(store, follow, tmp_path):
+    follow(requests.upsert_requests, "index_updates", [REQUESTS[0], [*REQUESTS[0], (3, "Hof", 7, [1], at(0))]])
+    assert_same_rows(store.index.read().select(*POSTING), [("haus", 7, [0]), ("hof", 7, [1])])
+    assert "Join" not in plan(store.index.read())
+    assert not list(tmp_path.rglob("state"))
+
+
 def test_rates(store, follow):
     follow(requests.count_requests, "index_updates", REQUESTS)
     assert_same_rows(requests.rates_table(store).read(), [(at(0), 2, 1, 1, 1), (at(60), 2, 1, 0, 3)])

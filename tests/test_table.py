@@ -78,6 +78,18 @@ def test_compaction_keeps_rows_and_progress_and_removes_no_file(table, rows):
     assert [os.path.isdir(folder) for folder in table.unused_folders()] == [True, True]
 
 
+def test_merging_recent_segments_leaves_the_large_old_one_alone(spark, store, rows):
+    table = store.table("things", SCHEMA)
+    base = table.append(spark.range(5000).select("id", F.md5(F.col("id").cast("string")).alias("name")))
+    for step in range(7):
+        table.replace(rows((0, f"v{step}"), (-1 - step, "new")), ["id"], withdrawn=rows((0, None), (1 + step, None)))
+        table.compact(max_segments=3)
+    assert set(base.inputFiles()) <= set(table.read().inputFiles())
+    assert table.unused_folders()
+    assert_same_rows(table.read().where("id < 8"), [(0, "v6"), *[(-1 - step, "new") for step in range(7)]])
+    assert table.read().count() == 5000
+
+
 def test_a_dropped_table_starts_again(table, rows):
     table.drop()
     assert not table.exists()
