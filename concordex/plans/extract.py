@@ -1,7 +1,7 @@
 """Load an XML dump into the documents table.
 
-A load has two steps. First the files are parsed, a group at a time, into the load's own table of records; the names
-of the finished files are committed together with their records, so a restart parses only the rest. Once all are in,
+A load has two steps. First the files are parsed, a group at a time, into the load's own table of records; the number
+of finished files is committed together with their records, so a restart parses only the rest. Once all are in,
 the best version of each article is chosen, cleaned and inserted. The result does not depend on where a stop fell.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from concordex.sources.inputs import spread
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 
-FILES_PER_COMMIT = 256
+BYTES_PER_COMMIT = 256 << 30
 
 CHUNKS = """
     file_name STRING, path STRING, split_start BIGINT, chunk_no BIGINT, problem STRING,
@@ -34,7 +35,8 @@ ORIGIN = "doc_id BIGINT, title STRING, revision_id BIGINT, file_name STRING, pat
 class DumpLoad:
     """The load of one dump into a store, with its reports.
 
-    A load is known by the names, sizes and times of the dump's files: the same files resume it, others start anew.
+    A load is known by the paths, sizes and times of the dump's files, however deep they lie: the same files resume
+    it, others start anew.
 
     - ``quarantine``: the invalid records, with their file and the reason.
     - ``repeats``: the records dropped because another version of the page won.
@@ -43,9 +45,9 @@ class DumpLoad:
 
     def __init__(self, store: Store, dump_path: str):
         self.store = store
-        self.files = files.listing(store.spark, dump_path)
-        if not self.files and not files.exists(store.spark, dump_path):
+        if not files.exists(store.spark, dump_path):
             raise FileNotFoundError(dump_path)
+        self.files = files.leaf_files(store.spark, dump_path)
         digest = hashlib.sha256(json.dumps(self.files).encode()).hexdigest()
         self.name = f"loads/{digest[:16]}"
         self.chunks = store.table(f"{self.name}/chunks", CHUNKS)
@@ -55,18 +57,19 @@ class DumpLoad:
 
     def pending_files(self) -> list[files.Entry]:
         """The files that are still to be parsed."""
-        finished = set(self.chunks.progress().get("finished_files", ()))
-        return [entry for entry in self.files if entry.name not in finished]
+        return self.files[self._n_finished() :]
 
-    def parse(self, max_files: int | None = None, files_per_commit: int = FILES_PER_COMMIT) -> None:
-        """Parse the files that are not finished yet; with ``max_files``, stop after that many."""
-        finished = self.chunks.progress().get("finished_files", [])
+    def parse(self, max_files: int | None = None, bytes_per_commit: int = BYTES_PER_COMMIT) -> None:
+        """Parse the files that are not finished yet, in order; with ``max_files``, stop after that many."""
         todo = self.pending_files()[:max_files]
-        for start in range(0, len(todo), files_per_commit):
-            group = todo[start : start + files_per_commit]
-            finished += [entry.name for entry in group]
-            chunks = read_dump(self.store.spark, *[files.literal(entry.path) for entry in group])
-            self.chunks.append(records.for_loading(chunks), finished_files=finished)
+        offsets = accumulate((entry.size for entry in todo), initial=0)
+        for _, group in groupby(zip(offsets, todo), lambda placed: placed[0] // bytes_per_commit):
+            paths = [files.literal(entry.path) for _, entry in group]
+            chunks = records.for_loading(read_dump(self.store.spark, *paths))
+            self.chunks.append(chunks, n_finished_files=self._n_finished() + len(paths))
+
+    def _n_finished(self) -> int:
+        return self.chunks.progress().get("n_finished_files", 0)
 
     def articles(self) -> DataFrame:
         """Finish parsing, report the invalid and the repeated records, and return the best record of each article."""

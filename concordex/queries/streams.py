@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from concordex.operators.postings import POSTING
 from concordex.operators.reuse import MATCH_SIZE
 from concordex.plans.hashing import insert_ngrams
-from concordex.queries.inputs import restore_dump
+from concordex.sources import files
 from concordex.sources.dump import stream_dump
-from concordex.sources.inputs import read_texts
+from concordex.sources.dump_pieces import write_deliveries
+from concordex.sources.inputs import read_table, read_texts
+from concordex.sources.scratch import scratch_path
 from concordex.sources.store import Store
 from concordex.streaming import changes, dumps, requests, submissions
-from concordex.streaming.batches import files_per_batch, replay_table
+from concordex.streaming.batches import REPLAY_BATCHES, replay_table
 
 
 def stream_dump_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +26,11 @@ def stream_dump_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A later file replaces an article only with a better version, so the result equals that of one load of all files.
     """
-    store, folder = Store.in_scratch(spark), restore_dump(spark, data_dir)
-    batch_size = files_per_batch(spark.read.text(folder, recursiveFileLookup=True))
-    dumps.load_dump_files(store, stream_dump(spark, folder, batch_size)).drain()
+    store, inbox = Store.in_scratch(spark), scratch_path(spark, "inbox")
+    pieces = read_table(spark, data_dir, "dump_pieces")
+    for delivery in write_deliveries(pieces, scratch_path(spark, "dump"), REPLAY_BATCHES):
+        files.rename(spark, delivery.path, f"{inbox}/{delivery.name}")
+        dumps.load_dump_files(store, stream_dump(spark, inbox)).drain()
     n_tokens = F.size("viewindex").cast("long").alias("n_tokens")
     return store.documents.read().select("doc_id", "title", "text", "revision_id", n_tokens)
 
@@ -90,6 +94,6 @@ def stream_submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
     one that shares the most with it.
     """
     store = Store.in_scratch(spark)
-    insert_ngrams(store, MATCH_SIZE, read_texts(spark, data_dir, "articles"))
+    insert_ngrams(store, MATCH_SIZE, read_texts(spark, data_dir, "articles"), by_hash=True)
     submissions.check_submissions(store, replay_table(spark, data_dir, "submissions")).drain()
     return submissions.report_table(store).read()

@@ -44,9 +44,10 @@ def read_dump(spark: SparkSession, *paths: str) -> DataFrame:
     return _parse(spark.read.schema(CHUNK_SCHEMA).options(**TEXT_OPTIONS).format("text").load(list(paths)))
 
 
-def stream_dump(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of :func:`read_dump` for the files that land in a folder."""
-    reader = spark.readStream.schema(CHUNK_SCHEMA).options(maxFilesPerTrigger=files_per_batch, **TEXT_OPTIONS)
+def stream_dump(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of :func:`read_dump` for the files that land in a folder; by default all new ones in one batch."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(CHUNK_SCHEMA).options(**limit, **TEXT_OPTIONS)
     return _parse(reader.format("text").load(folder))
 
 

@@ -10,31 +10,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.operators.groups import with_running_sums
+from concordex.operators.joins import lookup_join
+from concordex.sources import files
 from concordex.sources.dump import PAGE_START, PARTS_COLUMN, PARTS_SUFFIX
 
-BYTES_PER_PART = 4 << 20
-PART_FOLDERS = (PARTS_COLUMN, "part")
+PART_SIZE_SETTING = "spark.concordex.dumpPartBytes"
+DEFAULT_PART_SIZE = 4 << 20
 
 
-def write_dump(pieces: DataFrame, path: str, bytes_per_part: int = BYTES_PER_PART) -> None:
-    """Write the XML files to a new folder. Each part gains a final line break."""
-    file_parts(pieces, bytes_per_part).write.partitionBy(*PART_FOLDERS).text(path)
+def write_dump(pieces: DataFrame, path: str) -> None:
+    """Write the XML files to a new folder. A task writes its parts of a file as one, each with a final line break."""
+    _write_parts(file_parts(pieces), path, PARTS_COLUMN)
 
 
-def file_parts(pieces: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
-    """One row per part of about ``bytes_per_part``: the ``PART_FOLDERS`` in which it belongs, and its ``xml``."""
-    in_order = F.sort_array(F.collect_list(F.struct("piece_id", "raw_xml")))
-    file_folder = F.concat("file_name", F.lit(PARTS_SUFFIX)).alias(PARTS_COLUMN)
-    part_folder = F.lpad(F.col("part").cast("string"), 15, "0").alias("part")
-    numbered = _with_part_numbers(pieces, bytes_per_part)
-    return numbered.groupBy(file_folder, part_folder).agg(F.array_join(in_order["raw_xml"], "").alias("xml"))
+def write_deliveries(pieces: DataFrame, path: str, n_deliveries: int) -> list[files.Entry]:
+    """Like :func:`write_dump`, with the files dealt whole into up to so many subfolders, which are returned."""
+    names = with_running_sums(pieces.select("file_name").distinct(), [], ["file_name"], {"place": F.lit(1)})
+    turns = names.select("file_name", (F.col("place") % n_deliveries).alias("delivery"))
+    _write_parts(file_parts(lookup_join(pieces, turns, "file_name"), "delivery"), path, "delivery", PARTS_COLUMN)
+    return files.listing(pieces.sparkSession, path)
+
 
+def file_parts(pieces: DataFrame, *carried: str) -> DataFrame:
+    """One row per part: the ``carried`` columns of its file, its folder, its number as ``part``, and its ``xml``.
 
-def _with_part_numbers(pieces: DataFrame, bytes_per_part: int) -> DataFrame:
+    A partition holds consecutive parts, and partitions are in the order of their parts.
+    """
+    part_size = int(pieces.sparkSession.conf.get(PART_SIZE_SETTING, str(DEFAULT_PART_SIZE)))
     # Only a piece that starts a page moves the running sum on, so all pieces of a page fall into one part.
     page_bytes = F.when(F.col("raw_xml").startswith(PAGE_START), F.octet_length("raw_xml")).otherwise(0)
     sizes = pieces.select("file_name", "piece_id", page_bytes.alias("size"))
-    if sizes.groupBy("file_name").agg(F.sum("size").alias("size")).where(F.col("size") > bytes_per_part).isEmpty():
-        return pieces.withColumn("part", F.lit(0))
-    reached = with_running_sums(sizes, ["file_name"], ["piece_id"], {"reach": F.col("size")})
-    return pieces.join(reached.select("piece_id", F.floor(F.col("reach") / bytes_per_part).alias("part")), "piece_id")
+    if sizes.groupBy("file_name").agg(F.sum("size").alias("size")).where(F.col("size") > part_size).isEmpty():
+        numbered = pieces.withColumn("part", F.lit(0))
+    else:
+        reached = with_running_sums(sizes, ["file_name"], ["piece_id"], {"reach": F.col("size")})
+        parts = reached.select("piece_id", F.floor(F.col("reach") / part_size).alias("part"))
+        numbered = pieces.join(parts, "piece_id").repartitionByRange("file_name", "part")
+    in_order = F.sort_array(F.collect_list(F.struct("piece_id", "raw_xml")))
+    joined = numbered.groupBy(*carried, "file_name", "part").agg(F.array_join(in_order["raw_xml"], "").alias("xml"))
+    return joined.select(*carried, F.concat("file_name", F.lit(PARTS_SUFFIX)).alias(PARTS_COLUMN), "part", "xml")
+
+
+def _write_parts(parts: DataFrame, path: str, *folders: str) -> None:
+    parts.sortWithinPartitions(*folders, "part").drop("part").write.partitionBy(*folders).text(path)

@@ -5,8 +5,16 @@ from collections import Counter
 import pytest
 
 from concordex.queries import dumps, streams
+from concordex.sources.dump_pieces import PART_SIZE_SETTING
 from tests.support import brute_force
-from tests.support.frames import assert_same_rows, bag, table_rows
+from tests.support.frames import assert_same_rows, bag, settings, table_rows
+
+
+@pytest.fixture(autouse=True)
+def small_parts(spark):
+    """The larger files of the sample are then cut into several parts, as those of a real dump are."""
+    with settings(spark, {PART_SIZE_SETTING: "50000"}):
+        yield
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ import pytest
 
 from concordex.operators.records import validate_files
 from concordex.sources.dump import invalid_records, read_dump, valid_pages
-from concordex.sources.dump_pieces import write_dump
+from concordex.sources.dump_pieces import PART_SIZE_SETTING, write_dump
 from concordex.sources.inputs import read_table
 from tests.support import brute_force
 from tests.support.frames import assert_same_rows, settings
@@ -93,7 +93,9 @@ def test_one_file_is_split_among_tasks(spark, tmp_path, bytes_per_stream):
 def test_a_file_restored_in_many_parts_reads_like_the_whole(spark, odd_dir, tmp_path):
     pieces = read_table(spark, odd_dir, "dump_pieces")
     write_dump(pieces, str(tmp_path / "whole"))
-    write_dump(pieces, str(tmp_path / "parts"), bytes_per_part=200)
+    many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {PART_SIZE_SETTING: "200", **many_tasks}):
+        write_dump(pieces, str(tmp_path / "parts"))
     whole, parts = (read_dump(spark, str(tmp_path / name)) for name in ("whole", "parts"))
 
     assert len(parts.inputFiles()) > 5 * len(whole.inputFiles())

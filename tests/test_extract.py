@@ -61,7 +61,8 @@ def test_the_result_is_the_same_wherever_a_stop_falls(spark, dump, tmp_path, mon
         store = Store(spark, str(tmp_path / f"store-{n_commits}"))
         try:
             with stop_at_commit(monkeypatch, n_commits):
-                DumpLoad(store, dump).parse(files_per_commit=2)
+                load = DumpLoad(store, dump)
+                load.parse(bytes_per_commit=load.files[0].size + load.files[1].size)
                 DumpLoad(store, dump).run()
         except Stopped:
             assert not store.documents.exists()
@@ -91,3 +92,12 @@ def test_choosing_versions_does_not_shuffle_the_wikitext(store, dump):
 def test_a_missing_dump_is_refused(store, tmp_path):
     with pytest.raises(FileNotFoundError):
         DumpLoad(store, str(tmp_path / "nowhere"))
+
+
+def test_a_file_that_changed_in_a_subfolder_is_loaded(store, tmp_path):
+    (tmp_path / "dump" / "sub folder").mkdir(parents=True)
+    for n_pages in (1, 2):
+        pages = [page_xml(k) for k in range(n_pages)]
+        (tmp_path / "dump" / "sub folder" / "a%20b.xml").write_bytes(dump_xml(pages).encode())
+        DumpLoad(store, str(tmp_path / "dump")).run()
+        assert store.documents.read().count() == n_pages
