@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from concordex.functions.ngrams import check_size
 from concordex.plans import changes, export, hashing, indexing
@@ -33,16 +34,18 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         epilog="Every command can be stopped at any point and run again.",
     )
     parser.add_argument("--store", required=True, type=location, help="the folder that holds the tables")
+    parser.add_argument("--by-hash", action="store_true", help="with --ngrams: sort them by hash, for fast lookups")
     command = parser.add_mutually_exclusive_group(required=True).add_argument
     command("-e", "--extract", metavar="DUMP", type=location, help="load the articles of XML files, plain or bzip2")
     command("-i", "--index", action="store_true", help="add the documents' postings to the inverted index")
     command("-n", "--ngrams", metavar="N", type=size, help="add the documents' hashed n-grams of size N")
     command("--upsert", metavar="REQUESTS", type=location, help="add the postings that a Parquet table asks for")
     command("--merge", metavar="CHANGES", type=location, help="apply a Parquet table of changes to all tables")
+    command("--lookup", metavar="WORD", nargs="+", help="print the index entries of some words as JSON lines")
     command("--rebuild-index", action="store_true", help="replace the index by that of the documents")
     command("--drop-index", action="store_true", help="empty the index")
     command("--compact", action="store_true", help="merge each table's segments, and print the folders no longer used")
-    command("--export", metavar="FOLDER", type=location, help="write the documents as JSON lines")
+    command("--export", metavar="FOLDER", type=location, help="write JSON lines; print where the old export went")
     return parser.parse_args(argv)
 
 
@@ -58,22 +61,27 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
     elif arguments.index:
         indexing.index_documents(store)
     elif arguments.ngrams:
-        hashing.insert_ngrams(store, arguments.ngrams)
+        hashing.insert_ngrams(store, arguments.ngrams, by_hash=arguments.by_hash)
     elif arguments.upsert:
         indexing.apply_requests(store, spark.read.schema(SCHEMAS["index_updates"]).parquet(arguments.upsert))
     elif arguments.merge:
         changes.merge_into_store(store, spark.read.schema(SCHEMAS["article_changes"]).parquet(arguments.merge))
+    elif arguments.lookup:
+        words = spark.range(1, numPartitions=1).select(F.explode(F.lit(arguments.lookup)).alias("word"))
+        entries = indexing.index_entries(store, words).orderBy("word", "chunk_no")
+        for (line,) in entries.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line)
     elif arguments.rebuild_index:
         indexing.rebuild_index(store)
     elif arguments.drop_index:
         indexing.drop_index(store)
     elif arguments.compact:
-        for table in (store.documents, store.index, *map(store.ngrams, store.ngram_sizes())):
+        for table in (store.documents, store.index, *[store.ngrams(n, by_hash=True) for n in store.ngram_sizes()]):
             table.compact()
             for folder in table.unused_folders():
                 print(folder)
-    else:
-        export.export_json_lines(store.documents.read(), arguments.export)
+    elif replaced := export.export_json_lines(store.documents.read(), arguments.export):
+        print(replaced)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

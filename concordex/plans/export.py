@@ -1,36 +1,50 @@
-"""Hand the documents to other systems as JSON lines.
+"""Hand the documents to other systems as JSON lines, always at the same path.
 
-Each export goes to the next numbered folder, and the current one is the highest with a ``_SUCCESS`` file. So a new
-export replaces the old one only once it is whole, and a consumer that is still reading is not disturbed.
+An export is written beside that path and takes its place only once it is whole. The one before it is moved aside and
+not deleted; the caller learns where it went.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordex.sources import files
 
 EXPORT_SCHEMA = "_id BIGINT, title STRING, text STRING"
-WRITE_OPTIONS = {"ignoreNullFields": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Written last. It says that the folder is a whole export, and how many files belong to it.
+MARKER = "_CONCORDEX_EXPORT"
+
+
+def export_json_lines(documents: DataFrame, path: str) -> str | None:
+    """Write one object per document with the fields ``_id``, ``title`` and ``text``.
 
+    Returns the folder to which the export that this one replaces was moved, if there was one. A folder that holds
+    anything but an earlier export is refused.
+    """
+    spark, path, run = documents.sparkSession, path.rstrip("/"), uuid4().hex
+    if files.count_entries(spark, path) != _n_exported_files(spark, path):
+        raise FileExistsError(f"{path} holds files that no export wrote")
+    staged = f"{path}.staged-{run}"
+    documents.select(F.col("doc_id").alias("_id"), "title", "text").write.json(staged, ignoreNullFields=False)
+    files.publish_text(spark, f"{staged}/{MARKER}", str(files.count_entries(spark, staged)))
 
-def export_json_lines(documents: DataFrame, path: str) -> str:
-    """Write one object per document with the fields ``_id``, ``title`` and ``text``; return the export's folder."""
-    numbers = [int(entry.name) for entry in _exports(documents.sparkSession, path)]
-    folder = f"{path}/{max(numbers, default=0) + 1:06d}"
-    documents.select(F.col("doc_id").alias("_id"), "title", "text").write.options(**WRITE_OPTIONS).json(folder)
-    return folder
+    replaced = f"{path}.replaced-{run}" if files.exists(spark, path) else None
+    if replaced:
+        files.rename(spark, path, replaced)
+    files.rename(spark, staged, path)
+    return replaced
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of the current export."""
-    for entry in reversed(_exports(spark, path)):
-        if files.exists(spark, f"{entry.path}/_SUCCESS"):
-            lines = spark.read.schema(EXPORT_SCHEMA).json(entry.path, mode="FAILFAST")
-            return lines.withColumnRenamed("_id", "doc_id")
-    raise FileNotFoundError(f"no finished export in {path}")
+    """The documents of an export."""
+    if not files.exists(spark, f"{path}/{MARKER}"):
+        raise FileNotFoundError(f"no finished export in {path}")
+    return spark.read.schema(EXPORT_SCHEMA).json(path, mode="FAILFAST").withColumnRenamed("_id", "doc_id")
 
 
-def _exports(spark: SparkSession, path: str) -> list[files.Entry]:
-    return [entry for entry in files.listing(spark, path) if entry.name.isdecimal()]
+def _n_exported_files(spark: SparkSession, path: str) -> int:
+    marker = f"{path}/{MARKER}"
+    return int(files.read_text(spark, marker)) if files.exists(spark, marker) else 0

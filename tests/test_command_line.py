@@ -1,12 +1,15 @@
 """The commands on a store, and the runner of the ready-made queries."""
 
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from concordex import cli
 from concordex.operators.postings import POSTING
-from concordex.plans.export import read_export
+from concordex.plans.export import export_json_lines, read_export
 from concordex.queries import runner
 from concordex.queries.pages import article_projection
 from tests.support.frames import assert_same_rows
@@ -64,16 +67,49 @@ def test_the_life_of_a_store(run, store, dump, tmp_path, capsys):
     assert_index_holds(("bau", 1, [0]), ("hof", 2, [0]))
 
 
-def test_an_export_replaces_the_last_one_once_it_is_whole(spark, run, dump, tmp_path):
-    exports = tmp_path / "exports"
+def test_an_export_replaces_the_last_one_at_the_same_path(spark, run, store, dump, tmp_path):
+    def lines(folder):
+        return [json.loads(line) for path in Path(folder).rglob("*.json") for line in path.read_bytes().splitlines()]
+
+    exports = str(tmp_path / "exports")
     run("--extract", dump)
     run("--export", exports)
-    lines = [json.loads(line) for path in exports.rglob("*.json") for line in path.read_bytes().splitlines()]
-    assert {"_id": 2, "title": None, "text": "Hof"} in lines
+    assert_same_rows(read_export(spark, exports), [(1, "Titel", "Das Haus"), (2, None, "Hof")])
 
-    run("--export", exports)
-    (exports / "000003").mkdir()
-    assert_same_rows(read_export(spark, str(exports)), [(1, "Titel", "Das Haus"), (2, None, "Hof")])
+    replaced = export_json_lines(store.documents.read().where("doc_id = 2"), exports)
+    assert lines(exports) == [{"_id": 2, "title": None, "text": "Hof"}]
+    assert len(lines(replaced)) == 2
+
+    with pytest.raises(PySparkException):
+        export_json_lines(store.documents.read().withColumn("text", F.raise_error("lost").cast("string")), exports)
+    assert len(lines(exports)) == 1
+
+
+def test_an_export_leaves_foreign_files_alone(run, dump, tmp_path):
+    run("--extract", dump)
+    run("--export", tmp_path / "exports")
+    (tmp_path / "exports" / "notes.txt").write_text("mine")
+    for taken in (tmp_path / "exports", tmp_path, dump):
+        with pytest.raises(FileExistsError):
+            run("--export", taken)
+    assert (tmp_path / "exports" / "notes.txt").exists()
+
+
+def test_entries_are_looked_up_after_upserts(run, tmp_path, capsys):
+    def upsert(name, *postings):
+        (tmp_path / name).mkdir()
+        requests = [(k, *posting, at(0)) for k, posting in enumerate(postings)]
+        run("--upsert", f"{write_tables(tmp_path / name, index_updates=requests)}/index_updates.parquet")
+
+    def lookup(*words):
+        run("--lookup", *words)
+        entries = map(json.loads, capsys.readouterr().out.splitlines())
+        return {entry["word"]: [tuple(pair.values()) for pair in entry["doc_list"]] for entry in entries}
+
+    upsert("first", ("Haus", 7, [1, 5]), ("haus", 3, [2]), ("leer", 7, []), ("lang", 8, list(range(2000))))
+    assert lookup("LEER", "lang", "fehlt") == {"leer": [(7, [])], "lang": [(8, list(range(2000)))]}
+    upsert("second", ("HAUS", 7, [1, 5]), ("Haus", 5, [9]))
+    assert lookup("Haus") == {"haus": [(3, [2]), (5, [9]), (7, [1, 5])]}
 
 
 def test_the_runner_writes_the_result_of_a_query(spark, odd_dir, tmp_path):
