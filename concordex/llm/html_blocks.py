@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -44,31 +45,40 @@ MARKUP = re.compile(
 )
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as has-sidebar or tag-social describes an element and does not say what it is.
 DESCRIBING_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Box:
+    """A block-level element. Those with the same tags and classes all the way up have the same ``style``."""
+
+    __slots__ = ("last_no", "no", "parent", "style", "tag", "zone")
+
+    def __init__(self, no: int, tag: str, classes: str, zone: int, parent: Box | None) -> None:
+        self.no, self.tag, self.zone, self.parent = no, tag, zone, parent or self
+        self.style = hash((parent and parent.style, tag, classes))
+        # The number of the last element that opens inside this one.
+        self.last_no = math.inf
+
+    def holds(self, other: Box) -> bool:
+        return self.no <= other.no <= self.last_no
+
+
 class Block(NamedTuple):
-    """A run of text between block-level tags. ``parent`` tells apart the elements around blocks."""
+    """A run of text between block-level tags, in the element ``box``."""
 
     text: str
     link_density: float
-    zone: int
-    is_heading: bool
-    parent: int
+    box: Box
 
 
 class _Element(NamedTuple):
     tag: str
-    zone: int
+    is_hidden: bool
     in_link: bool
-    # Of the nearest block-level element: its tag, its number, and the number and zone of the one around it.
-    block_tag: str
-    block_no: int
-    parent_no: int
-    outer_zone: int
+    box: Box
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -98,20 +108,29 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
     yield html[at:], "", "", ""
 
 
-def _announced_zone(tag: str, attributes: str) -> int:
+def _zone_and_classes(tag: str, attributes: str) -> tuple[int, str]:
+    """The zone that an element announces, and its classes."""
     if tag in HIDDEN_TAGS:
-        return HIDDEN
+        return HIDDEN, ""
     if not attributes or tag in ("html", "body", "main"):
-        return ZONE_OF_WORD.get(tag, PLAIN)
-    words = [tag]
-    for name, value in ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and HIDING_STYLE.search(value.lower()):
-            return HIDDEN
-        if name in ("class", "role", "itemprop") or name == "id" and tag not in HEADINGS:
-            words += NAME_WORD.findall(DESCRIBING_CLASS.sub("", value))
-    zones = {ZONE_OF_WORD.get(word.lower(), PLAIN) for word in words}
-    return min(zones) if min(zones) < PLAIN else max(zones)
+        return ZONE_OF_WORD.get(tag, PLAIN), ""
+    values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "style" in values and HIDING_STYLE.search(values["style"]):
+        return HIDDEN, ""
+    # The id of a heading is usually made from its text.
+    naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "role", "itemprop", "id")
+    names = DESCRIBING_CLASS.sub("", " ".join(values[name] for name in naming if name in values))
+    zones = {ZONE_OF_WORD.get(word.lower(), PLAIN) for word in (tag, *NAME_WORD.findall(names))}
+    return min(zones) if min(zones) < PLAIN else max(zones), values.get("class", "")
+
+
+def _zone_inside(around: Box, tag: str, announced: int) -> int:
+    if around.zone == LAYOUT and tag == "main":
+        return announced
+    # The headline of an article often stands in the article's own header.
+    if (around.zone, around.parent.zone) == (LAYOUT, ARTICLE) and tag in ("h1", "h2"):
+        return ARTICLE
+    return min(around.zone, announced) if min(around.zone, announced) < PLAIN else max(around.zone, announced)
 
 
 class _BlockReader:
@@ -119,64 +138,56 @@ class _BlockReader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", PLAIN, False, "", 0, 0, PLAIN)]
-        self._n_open: Counter[str] = Counter()
+        self._open = [_Element("", False, False, Box(0, "", "", PLAIN, None))]
+        self._boxes_with: dict[str, list[Box]] = defaultdict(list)
         self._parts: list[str] = []
-        self._n_linked = self._n_elements = 0
+        self._n_linked = self._n_boxes = 0
         self._after_break = False
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if element.zone != HIDDEN:
+        if not element.is_hidden:
             self._parts.append(text)
             self._n_linked += len(" ".join(text.split())) if element.in_link else 0
             self._after_break &= text.isspace()
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            element = next(element for element in reversed(self._open) if element.zone != HIDDEN)
-            is_heading = element.block_tag in HEADINGS
-            # The headline of an article often stands in the article's own header.
-            zone = ARTICLE if is_heading and (element.zone, element.outer_zone) == (LAYOUT, ARTICLE) else element.zone
-            self.blocks.append(Block(text, min(self._n_linked / len(text), 1.0), zone, is_heading, element.parent_no))
+            self.blocks.append(Block(text, min(self._n_linked / len(text), 1.0), self._open[-1].box))
         self._parts, self._n_linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in BLOCK_TAGS
         if is_block or tag == "br" and self._after_break:
             self.end_block()
-            while tag in ENDED_BY.get(self._open[-1].block_tag, ()):
-                self._close_through(self._open[-1].block_tag)
+            while tag in ENDED_BY.get(self._open[-1].box.tag, ()):
+                self._close_through(self._open[-1].box.tag)
         elif tag == "br":
             self.add_text(" ")
             self._after_break = True
         if tag in VOID_TAGS or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
 
-        around, announced = self._open[-1], _announced_zone(tag, attributes)
-        if announced < PLAIN:
-            zone = min(around.zone, announced) if is_block else HIDDEN
-        elif is_block and (around.zone >= PLAIN or around.zone == LAYOUT and tag == "main"):
-            zone = max(around.zone, announced)
-        else:
-            zone = around.zone
-        self._n_elements += 1
-        outer_zone = around.zone if around.zone >= PLAIN else around.outer_zone
-        block = (tag, self._n_elements, around.block_no, outer_zone) if is_block else around[3:]
-        self._open.append(_Element(tag, zone, around.in_link or tag == "a" and "href" in attributes.lower(), *block))
-        self._n_open[tag] += 1
+        (_, is_hidden, in_link, box), (announced, classes) = self._open[-1], _zone_and_classes(tag, attributes)
+        if is_block:
+            self._n_boxes += 1
+            box = Box(self._n_boxes, tag, classes, _zone_inside(box, tag, announced), box)
+        is_hidden |= announced == HIDDEN or announced < PLAIN and not is_block
+        self._open.append(_Element(tag, is_hidden, in_link or tag == "a" and "href" in attributes.lower(), box))
+        self._boxes_with[tag].append(box)
 
     def close(self, tag: str) -> None:
+        """An end tag without an open element is ignored, and so is an inline one that would close a block."""
         if tag in BLOCK_TAGS:
             self.end_block()
-        if self._n_open[tag] and (tag in BLOCK_TAGS or tag in HIDDEN_TAGS or self._is_open_in_block(tag)):
+        boxes = self._boxes_with.get(tag)
+        if boxes and (tag in BLOCK_TAGS or tag in HIDDEN_TAGS or boxes[-1] is self._open[-1].box):
             self._close_through(tag)
 
-    def _is_open_in_block(self, tag: str) -> bool:
-        return next(own.tag for own in reversed(self._open) if own.tag == tag or own.tag in BLOCK_TAGS) == tag
-
     def _close_through(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed = self._open.pop().tag
-            self._n_open[closed] -= 1
+            closed, *_, box = self._open.pop()
+            self._boxes_with[closed].pop()
+            if closed == box.tag:
+                box.last_no = self._n_boxes

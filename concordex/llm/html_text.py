@@ -10,6 +10,7 @@ what keeps an article of two short lines, or a table of figures in one.
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.llm.batches import per_row
-from concordex.llm.html_blocks import ARTICLE, MAIN, PLAIN, Block, text_blocks
+from concordex.llm.html_blocks import ARTICLE, HEADINGS, MAIN, PLAIN, Block, Box, text_blocks
 
 GOOD, BAD, NEARLY_GOOD, UNSURE = "good", "bad", "nearly good", "unsure"
 
@@ -62,24 +63,26 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     zone = _article_zone(blocks, rules)
     is_marked = zone > PLAIN
     if is_marked:
-        blocks = [block for block in blocks if block.zone >= zone]
+        blocks = [block for block in blocks if block.box.zone >= zone]
     labels = [_judged_alone(block, rules, is_marked) for block in blocks]
     if GOOD not in labels:
         labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
+    if not is_marked:
+        labels = _around_body(blocks, labels, rules)
     kept = _judged_in_context(blocks, labels, is_marked)
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
 def _article_zone(blocks: Sequence[Block], rules: BlockRules) -> int:
     def unlinked(zone: int) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in blocks if block.zone >= zone)
+        return sum(len(block.text) * (1 - block.link_density) for block in blocks if block.box.zone >= zone)
 
     enough = rules.min_article_share * unlinked(PLAIN)
     return next((zone for zone in (ARTICLE, MAIN) if unlinked(zone) > enough), PLAIN)
 
 
 def _judged_alone(block: Block, rules: BlockRules, is_marked: bool) -> str:
-    if block.zone < PLAIN or block.link_density > rules.max_link_density:
+    if not _is_readable(block, rules):
         return BAD
     if len(block.text) < rules.short_below:
         return UNSURE
@@ -92,6 +95,46 @@ def _judged_alone(block: Block, rules: BlockRules, is_marked: bool) -> str:
     return UNSURE if is_marked else BAD
 
 
+def _around_body(blocks: Sequence[Block], labels: list[str], rules: BlockRules) -> list[str]:
+    """Correct the first pass by a page's body: the first element with at least half as much text as any other.
+
+    Prose counts double in that. The body's longest block, and paragraphs set like it, are good whatever their words.
+    Outside it and in another style, a block before it is unsure unless it is good, and one after it is what readers
+    or the publisher have added.
+    """
+    weights = {
+        place: len(block.text) * (2 if labels[place] in (GOOD, NEARLY_GOOD) else 1)
+        for place, block in enumerate(blocks)
+        if _is_readable(block, rules)
+    }
+    if not weights:
+        return labels
+    sizes: Counter[Box] = Counter()
+    for place, weight in weights.items():
+        sizes[blocks[place].box.parent] += weight
+    enough = max(sizes.values()) / 2
+    body = next(box for box, size in sizes.items() if size >= enough)
+    model = blocks[max((place for place in weights if blocks[place].box.parent is body), key=weights.get)].box
+
+    def corrected(place: int, box: Box, label: str) -> str:
+        if place in weights and (box is model or box.style == model.style and box.tag == "p"):
+            return GOOD
+        if body.holds(box) or box.parent.style == body.style:
+            return label
+        return BAD if box.no > body.no else UNSURE if label == NEARLY_GOOD else label
+
+    return [corrected(place, block.box, labels[place]) for place, block in enumerate(blocks)]
+
+
+def _is_readable(block: Block, rules: BlockRules) -> bool:
+    return block.box.zone >= PLAIN and block.link_density <= rules.max_link_density
+
+
+def _belongs_with(box: Box, good: Box) -> bool:
+    """Whether an element stands beside a good one, in more than just the same page."""
+    return good.parent.holds(box) and (good.parent.tag not in ("", "html", "body") or box.style == good.style)
+
+
 def _judged_in_context(blocks: Sequence[Block], labels: Sequence[str], edges_are_good: bool) -> list[bool]:
     """Between two good neighbours a block is good, between two bad ones bad.
 
@@ -110,7 +153,7 @@ def _judged_in_context(blocks: Sequence[Block], labels: Sequence[str], edges_are
         good = [side for side in sides if (edges_are_good if side is None else labels[side] == GOOD)]
         if len(good) != 1 or edges_are_good or labels[place] == NEARLY_GOOD:
             return bool(good)
-        return block.is_heading and good[0] > place or block.parent == blocks[good[0]].parent
+        return block.box.tag in HEADINGS and good[0] > place or _belongs_with(block.box, blocks[good[0]].box)
 
     places = range(len(blocks))
     before, after = nearest_decided(places), nearest_decided(places[::-1])

@@ -42,6 +42,16 @@ def test_furniture_goes_even_if_it_reads_like_prose():
     assert main_text(html) == f"Headline\n{FIRST}\nYes.\n{SECOND}"
 
 
+def test_prose_after_an_unmarked_article_goes_unless_it_is_set_like_the_article():
+    part = f'<div class="x1"><p>{FIRST}<p>{"1 | " * 30}<p>End.</div>'
+    remarks = '<div class="x2"><h3>2 opinions</h3>' + f"<div><b>Ida</b><p>{REMARK}</div>" * 2
+    assert main_text(LINKS + part * 2 + remarks).split("\n") == [FIRST, ("1 | " * 30).strip(), "End."] * 2
+
+
+def test_deep_and_stray_markup_takes_linear_time():
+    assert main_text("<article><i>" + "<div>" * 30_000 + "<b>" * 30_000 + "</i>" * 30_000 + "text") == "text"
+
+
 def test_a_small_teaser_is_not_taken_for_the_article():
     assert main_text(f"<div><p>{FIRST}<p>{SECOND}</div>{LINKS}<article>Read on</article>") == f"{FIRST}\n{SECOND}"
 
