@@ -6,6 +6,9 @@ the input tables; stages find the labels and the benchmark there.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from concordex.llm.simhash import drop_near_duplicates
 from concordex.llm.steps import checkpointed, unpacked
 from concordex.llm.suffix_dedup import remove_repeated_bytes
 from concordex.llm.tables import read_table
+from concordex.session import build_session
 from concordex.sources.inputs import spread
 
 
@@ -71,10 +75,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpointed(lambda kept, stage: stage(spark, kept, sf_dir))(docs, stage)
+        docs = _apply(docs, stage, sf_dir)
     return docs
 
 
+@checkpointed
+def _apply(docs: DataFrame, stage: Callable[[SparkSession, DataFrame, str], DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
 def _carried(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, row)``: the columns that an operator adds then cannot replace any of the caller's."""
     return spread(docs).select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a folder for the mix, which must not exist yet")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
