@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.llm.batches import places_within, run_starts, text_runs
-from concordex.llm.records import BLOCKS, Batches, deal, gather_marks, owner_hashes, per_shard, received
+from concordex.llm.records import BLOCKS, Batches, deal, from_texts, gather_marks, owner_hashes, per_shard, received
 from concordex.llm.steps import checkpointed, document_key, join_findings, text_bytes
 
 # With a key for each word of this much text, about one unique key in fifty is taken for repeated.
@@ -67,7 +67,7 @@ def suspect_texts(docs: DataFrame, keys_of: KeysOfText, n_slices: int) -> DataFr
     """
     slot = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("slot")
     texts = docs.select(slot, *document_key(), text_bytes())
-    return join_findings(texts, _suspect_marks(texts.select("slot", "text"), keys_of, n_slices), "slot").drop("slot")
+    return join_findings(texts, _suspect_marks(texts, keys_of, n_slices), "slot").drop("slot")
 
 
 @checkpointed
@@ -86,15 +86,15 @@ def _suspect_marks(texts: DataFrame, keys_of: KeysOfText, n_slices: int) -> Data
             suspects = entries[repeats][list(SUSPECT.names)].astype(SUSPECT)
             yield deal(suspects, owner_hashes(suspects, ["slot"]), n_slices)
 
-    sketches = texts.mapInArrow(sketch_partition, BLOCKS)
+    sketches = from_texts(texts, sketch_partition)
     return gather_marks(per_shard(sketches, n_slices, merge_and_probe, BLOCKS), n_slices, SUSPECT)
 
 
 def _sparse_sketch(run: pa.RecordBatch, keys_of: KeysOfText) -> tuple[np.ndarray, np.ndarray]:
     """An entry for each place in a run of texts, and its key.
 
-    One entry of a key carries its count. The others have count zero: they are known to repeat and need not visit
-    the key's slice, so a passage that a third of the corpus holds overloads no task.
+    The first entry of a key carries its count. The others have count zero: they are known to repeat and need not
+    visit the key's slice, so a passage that a third of the corpus holds overloads no task.
     """
     keys_by_text = [keys_of(text) for text in run["text"].to_pylist()]
     keys, sizes = np.concatenate(keys_by_text), np.array([len(keys) for keys in keys_by_text])
@@ -104,5 +104,5 @@ def _sparse_sketch(run: pa.RecordBatch, keys_of: KeysOfText) -> tuple[np.ndarray
     entries["place"] = places_within(sizes)
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    entries["count"][order[starts]] = np.minimum(np.diff(starts, append=len(keys)), REPEATED)
+    entries["count"][np.minimum.reduceat(order, starts)] = np.minimum(np.diff(starts, append=len(keys)), REPEATED)
     return entries, keys

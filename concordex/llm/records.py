@@ -1,8 +1,7 @@
 """Shuffles of very many tiny records, such as one for each word of a corpus.
 
 As a row of its own, such a record would take five times its size. So the records that a task has for one shard travel
-as one compressed block. A record says in full which document it is about, so it does not matter how a task that is
-run again happens to batch its rows.
+as one compressed block.
 """
 
 from __future__ import annotations
@@ -24,6 +23,15 @@ MARKED_TEXTS_PER_BATCH = 10_000
 Batches = Iterator[pa.RecordBatch]
 
 
+def from_texts(texts: DataFrame, task: Callable[[Batches], Batches]) -> DataFrame:
+    """The blocks that ``task`` makes of ``texts (id, text_hash, …)``.
+
+    Where a record goes may depend on the other rows of its batch. A task that is run again after some shards have
+    read its first output must send every record to the same place, so its rows always come in the same order.
+    """
+    return texts.sortWithinPartitions("id", "text_hash").mapInArrow(task, BLOCKS)
+
+
 def per_shard(blocks: DataFrame, n_shards: int, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Shuffle ``blocks`` and run ``task`` on those of each shard."""
     return blocks.repartitionById(n_shards, "shard").mapInArrow(task, schema)

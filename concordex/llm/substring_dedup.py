@@ -18,7 +18,17 @@ from xxhash import xxh3_128_digest
 
 from concordex.llm.batches import per_row, run_starts, text_runs
 from concordex.llm.count_min import count_slices, suspect_texts
-from concordex.llm.records import BLOCKS, Batches, deal, gather_marks, marked_places, owner_hashes, per_shard, received
+from concordex.llm.records import (
+    BLOCKS,
+    Batches,
+    deal,
+    from_texts,
+    gather_marks,
+    marked_places,
+    owner_hashes,
+    per_shard,
+    received,
+)
 from concordex.llm.steps import checkpointed, join_findings, keyed_rows, unpacked
 
 OWNER = ["id", "text_hash"]
@@ -75,7 +85,7 @@ def _later_windows(docs: DataFrame, window_words: int) -> DataFrame:
             lost = np.concatenate([rivals[later], windows[windows["is_later"]]])
             yield deal(lost[list(LATER_WINDOW.names)].astype(LATER_WINDOW), owner_hashes(lost, OWNER), n_shards)
 
-    grouped = per_shard(suspects.mapInArrow(group_partition, BLOCKS), n_shards, group_shard, BLOCKS)
+    grouped = per_shard(from_texts(suspects, group_partition), n_shards, group_shard, BLOCKS)
     return gather_marks(grouped, n_shards, LATER_WINDOW)
 
 

@@ -51,7 +51,7 @@ def test_sizes_and_targets(spark, corpus_dir):
 @pytest.fixture
 def skewed(spark):
     rows = [(k, "w " * (1 + k % 17), "hot" if k % 3 else f"s{k % 4}", "u", 0, 0) for k in range(600)]
-    rows += [(None, "one row many times", "hot", "u", 0, 0)] * 301
+    rows += [(None, "one row many times", "hot", "u", 0, 0)] * 301 + [(1, None, "wordless", "u", 0, 0)]
     return frame(spark, "doc_id long, text string, source string, unit string, copies int, copy_no int", rows)
 
 
