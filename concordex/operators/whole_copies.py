@@ -29,7 +29,7 @@ def _keyed(texts: DataFrame, id_column: str, n: int) -> DataFrame:
 
 def _candidates(own: DataFrame, sources: DataFrame, threshold: float) -> DataFrame:
     def elements(texts: DataFrame) -> DataFrame:
-        sets = first_per_group(texts, ["wording"], ["set_no"]).withColumn("size", F.size("keys"))
+        sets = materialize(first_per_group(texts, ["wording"], ["set_no"])).withColumn("size", F.size("keys"))
         return sets.select("set_no", "size", F.explode("keys").alias("key"), F.lit(1).alias("weight"))
 
     leading = with_reach(elements(own), elements(sources)).where(F.col("reach") + 1 >= threshold * F.col("size"))
