@@ -2,7 +2,7 @@
 
 A sketch that fits one machine would be full after a few gigabytes of text. This one grows with the corpus: it is cut
 into slices by the key's hash. Each partition sends the cells that it touches to their slices, where the partitions'
-sketches are added up and probed. Nothing of it is broadcast or passes the driver.
+sketches are added up and probed. Nothing of it is broadcast or collected.
 """
 
 from __future__ import annotations
