@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.text import index_key
+from concordex.functions.text import index_key, words
 from concordex.operators import postings
 from concordex.operators.joins import narrow_to
 from concordex.operators.postings import POSTING
 from concordex.sources.inputs import SCHEMAS, spread
-from concordex.sources.scratch import materialize, materialize_measured
+from concordex.sources.scratch import materialize, materialize_measured, measure
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 
@@ -75,12 +75,18 @@ def apply_requests(store: Store, requests: DataFrame) -> DataFrame:
     return upsert_postings(store, postings.accepted_requests(requests))
 
 
-def index_entries(store: Store, words: DataFrame, pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
-    """The served records of ``words (word)``, given in any case, from the live index: they follow every write."""
-    keys = materialize_measured(words.select(index_key("word").alias("word")).distinct())
+def index_entries(store: Store, listed: DataFrame, pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
+    """The served records of ``listed (word)``, given in any case, from the live index: they follow every write."""
+    keys = materialize_measured(listed.select(index_key("word").alias("word")).distinct())
     return _nested(store.index.holding(keys), pairs_per_chunk)
 
 
+def searched_postings(store: Store, searches: DataFrame) -> DataFrame:
+    """The postings that ``searches (query_text, excluded_text)`` need, read from the buckets of their words alone."""
+    texts = F.concat_ws(" ", *[name for name in ("query_text", "excluded_text") if name in searches.columns])
+    return store.index.holding(measure(searches.select(F.explode(words(texts)).alias("word")).distinct()))
+
+
 def _nested(flat: DataFrame, pairs_per_chunk: int) -> DataFrame:
     blocks = postings.in_blocks(materialize(flat.select(*POSTING)), pairs_per_chunk)
     return blocks.withColumnRenamed("block_no", "chunk_no")
