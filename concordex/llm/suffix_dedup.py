@@ -7,8 +7,10 @@ be compared. Consecutive suffixes mostly share theirs, and travel together as on
 
 1. Pieces whose anchor occurs only once in the corpus stay behind; they have no neighbour.
 2. Equal pieces are sorted once, with their number.
-3. The pieces of many anchors are sorted together within a task. Those of an anchor that has too many for one task
-   are sorted across the cluster. Both use the difference-cover algorithm and give the same spans.
+3. The pieces of many anchors are sorted together within a task, by the difference-cover algorithm.
+4. An anchor in a passage that very many texts share has a different piece for each of their surroundings. Those are
+   cut again, by anchors nearly as long as the window, which leaves few bytes in which they can differ. What is still
+   too much for one task is sorted by the same algorithm across the cluster.
 """
 
 from __future__ import annotations
@@ -30,11 +32,14 @@ from concordex.llm.count_min import count_slices, suspect_texts
 from concordex.llm.difference_cover import MAX_SYMBOLS, suffix_array, suffix_ranks
 from concordex.llm.records import Batches, marked_places
 from concordex.llm.steps import checkpointed, join_findings, keyed_rows, unpacked
-from concordex.operators.joins import lookup_join
+from concordex.operators.joins import lookup_join, shuffle_partitions
+from concordex.sources.inputs import spread
 from concordex.sources.scratch import materialize, materialize_measured
 
 # Sorting this much at a time stays within the CPU's cache.
 BYTES_PER_SORT = 1 << 16
+CUT_AGAIN_ABOVE_BYTES = 1 << 17
+BYTES_BESIDE_LONG_ANCHOR = 3
 MAX_TASK_BYTES = 1 << 21
 COMPARED_BYTES_AT_ONCE = 1 << 22
 
@@ -59,7 +64,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_task_bytes: in
         raise ValueError("length must be positive, and max_task_bytes within what a task can sort")
     cut = per_row(_cut, "removed array<struct<start: int, end: int>>, kept binary, text string")
     original = F.col("row.text").cast("binary")
-    spans = _repeated_spans(docs, length, max_task_bytes)
+    spans = _repeated_spans(docs, length, (length + 1) // 2, max_task_bytes)
     spanned = join_findings(keyed_rows(docs), spans, ["id", "text_hash"], "left")
     return unpacked(
         spanned.select("row", cut(F.when(F.col("spans").isNotNull(), original), "spans").alias("cut")),
@@ -71,22 +76,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_task_bytes: in
 
 
 @checkpointed
-def _repeated_spans(docs: DataFrame, length: int, max_task_bytes: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, length: int, anchor_bytes: int, max_task_bytes: int) -> DataFrame:
     """``(id, text_hash, spans)``: spans of bytes, which may overlap, that cover a document's repeated windows."""
-    suspects = suspect_texts(docs, lambda text: cut_into_pieces(text, length)[0], count_slices(docs))
-    pieces = materialize(suspects.mapInArrow(partial(_suspect_pieces, length=length), PIECES))
+    suspects = suspect_texts(docs, lambda text: cut_into_pieces(text, length, anchor_bytes)[0], count_slices(docs))
+    pieces = materialize(suspects.mapInArrow(partial(_suspect_pieces, length=length, anchor_bytes=anchor_bytes), PIECES))
     span = F.struct(*[(F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")])
-    placed = join_findings(pieces, _repeats_of_pieces(pieces, length, max_task_bytes), "digest")
+    placed = join_findings(pieces, _repeats_of_pieces(pieces, length, anchor_bytes, max_task_bytes), "digest")
     return placed.groupBy("id", "text_hash").agg(F.collect_set(span).alias("spans"))
 
 
-def cut_into_pieces(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_into_pieces(text: bytes, length: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor, start and end of pieces that hold each window of ``text`` once.
 
     A piece has at most ``length`` windows, so whichever of them repeat, they cover one span without a gap. They may
     repeat within the piece itself; so anchors that the text holds more than once are listed again, after the others.
     """
-    n_windows, anchor_bytes = len(text) - length + 1, (length + 1) // 2
+    n_windows = len(text) - length + 1
     if n_windows < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = BYTE_HASHES.take(np.frombuffer(text, np.uint8))
@@ -112,11 +117,11 @@ def _doublings(width: int) -> Iterator[int]:
         spanned *= 2
 
 
-def _suspect_pieces(batches: Batches, length: int) -> Batches:
+def _suspect_pieces(batches: Batches, length: int, anchor_bytes: int) -> Batches:
     for run in text_runs(batches):
         anchors, offsets, pieces = [], [], []
         for text, marks in zip(run["text"].to_pylist(), run["marks"].to_pylist()):
-            own_anchors, starts, ends = cut_into_pieces(text, length)
+            own_anchors, starts, ends = cut_into_pieces(text, length, anchor_bytes)
             chosen = marked_places(marks, len(starts))
             anchors.append(own_anchors[chosen])
             offsets.append(starts[chosen])
@@ -136,25 +141,41 @@ def _suspect_pieces(batches: Batches, length: int) -> Batches:
 
 
 @checkpointed
-def _repeats_of_pieces(pieces: DataFrame, length: int, max_task_bytes: int) -> DataFrame:
+def _repeats_of_pieces(pieces: DataFrame, length: int, anchor_bytes: int, max_task_bytes: int) -> DataFrame:
     """``(digest, start, end)``: the span of each distinct piece that its repeated windows cover, if it has any."""
-    distinct = pieces.groupBy("anchor", "digest", "piece").agg((F.count("*") > 1).alias("has_copies"))
+    can_cut_again = anchor_bytes < length - BYTES_BESIDE_LONG_ANCHOR
     crowded = materialize_measured(
         pieces.select("anchor", "digest", "n_bytes")
         .distinct()
         .groupBy("anchor")
         .agg(F.sum(F.col("n_bytes") + 1).alias("n_symbols"))
-        .where(F.col("n_symbols") > max_task_bytes)
+        .where(F.col("n_symbols") > (min(CUT_AGAIN_ABOVE_BYTES, max_task_bytes) if can_cut_again else max_task_bytes))
     )
     within_tasks = (
-        lookup_join(distinct, crowded, "anchor", "left_anti")
+        _distinct(lookup_join(pieces, crowded, "anchor", "left_anti"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_sort_within_task, length=length), REPEATS)
     )
     if not crowded.n_rows:
         return within_tasks
-    return within_tasks.union(_sort_across_tasks(lookup_join(distinct, crowded, "anchor", "left_semi"), length))
+    crowd = _distinct(lookup_join(pieces, crowded, "anchor", "left_semi"))
+    crowd = materialize(crowd.withColumn("string", F.monotonically_increasing_id()))
+    if can_cut_again:
+        return within_tasks.union(_repeats_by_long_anchors(crowd, length, max_task_bytes))
+    return within_tasks.union(_sort_across_tasks(crowd, length))
+
+
+def _distinct(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("anchor", "digest", "piece").agg((F.count("*") > 1).alias("has_copies"))
+
+
+def _repeats_by_long_anchors(crowd: DataFrame, length: int, max_task_bytes: int) -> DataFrame:
+    """Take the pieces for a corpus of their own, in which one that has copies stands twice."""
+    texts = crowd.union(crowd.where("has_copies")).select("string", "piece").toDF("doc_id", "text")
+    spans = _repeated_spans(spread(texts), length, length - BYTES_BESIDE_LONG_ANCHOR, max_task_bytes)
+    placed = join_findings(crowd, spans.withColumnRenamed("id", "string"), "string")
+    return placed.select("digest", F.array_min("spans.start").alias("start"), F.array_max("spans.end").alias("end"))
 
 
 def _sort_within_task(batches: Batches, length: int) -> Batches:
@@ -202,12 +223,10 @@ def _repeats_among(digests: tuple, pieces: tuple, has_copies: tuple, length: int
     )
 
 
-def _sort_across_tasks(distinct: DataFrame, length: int) -> DataFrame:
-    numbered = materialize(distinct.withColumn("string", F.monotonically_increasing_id()))
+def _sort_across_tasks(crowd: DataFrame, length: int) -> DataFrame:
     pos, size = F.col("pos"), F.length("piece")
-    suffixes = numbered.repartition(numbered.sparkSession.sparkContext.defaultParallelism, "string").withColumn(
-        "pos", F.explode(F.sequence(F.lit(0), size))
-    )
+    strings = crowd.repartition(shuffle_partitions(crowd), "string")
+    suffixes = strings.withColumn("pos", F.explode(F.sequence(F.lit(0), size)))
     byte = F.conv(F.hex(F.substr("piece", pos + 1, F.lit(1))), 16, 10).cast("long")
     symbol = F.when(pos < size, byte + 1).otherwise(F.col("string") + 257)
     ranks = suffix_ranks(suffixes.select("string", "pos", symbol.alias("symbol")))

@@ -5,16 +5,16 @@ import random
 import re
 from collections import Counter
 from itertools import compress
+from unittest.mock import patch
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from concordex.llm import queries
+from concordex.llm import queries, suffix_dedup
 from concordex.llm.difference_cover import suffix_array, suffix_ranks
 from concordex.llm.suffix_dedup import cut_into_pieces, remove_repeated_bytes
-from tests.llm.corpus import columns_of
+from tests.llm.corpus import columns_of, prose
 from tests.support.frames import assert_same_rows, frame
 
 
@@ -48,7 +48,7 @@ def test_suffixes_are_ranked_across_partitions(spark, no_broadcasts):
 @given(st.text("ab", max_size=120).map(str.encode), st.integers(1, 12))
 def test_pieces_hold_each_window_once_and_equal_windows_share_an_anchor(text, length):
     anchor_of, places = {}, []
-    for anchor, start, end in zip(*cut_into_pieces(text, length)):
+    for anchor, start, end in zip(*cut_into_pieces(text, length, (length + 1) // 2)):
         assert end - start < 2 * length
         for place in range(start, end - length + 1):
             assert anchor_of.setdefault(text[place : place + length], anchor) == anchor
@@ -65,13 +65,28 @@ def test_the_report_equals_counting_every_window(spark, corpus_dir):
     assert_same_rows(queries.repeated_byte_report(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("max_task_bytes", [1 << 20, 150])
-def test_anchors_too_crowded_for_a_task_give_the_same_spans(spark, max_task_bytes):
+def assert_cut_exactly(spark, texts, length, **options):
+    cut = remove_repeated_bytes(frame(spark, "doc_id long, text string", list(enumerate(texts))), length, **options)
+    expected = [(k, spans, kept) for k, (_, spans, kept) in enumerate(plain_cuts(texts, length))]
+    assert_same_rows(cut.select("doc_id", "removed", "kept"), expected)
+
+
+def test_anchors_too_crowded_for_a_task_are_sorted_across_tasks(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices("a\0ä", k=rng.randint(0, 40))) for _ in range(40)]
-    cut = remove_repeated_bytes(frame(spark, "doc_id long, text string", list(enumerate(texts))), 9, max_task_bytes)
-    expected = [(k, spans, kept) for k, (_, spans, kept) in enumerate(plain_cuts(texts, 9))]
-    assert_same_rows(cut.select("doc_id", "removed", "kept"), expected)
+    with patch.object(suffix_dedup, "suffix_ranks", wraps=suffix_ranks) as across_tasks:
+        assert_cut_exactly(spark, texts, 9)
+        assert not across_tasks.called
+        assert_cut_exactly(spark, texts, 9, max_task_bytes=25)
+        assert across_tasks.called
+
+
+def test_a_passage_in_a_third_of_the_texts_is_split_by_longer_anchors(spark):
+    passage = prose(50, "passage")
+    texts = [f"{prose(20, k)} {passage * (k % 3 == 0)} {prose(20, -1 - k)}" for k in range(3000)]
+    with patch.object(suffix_dedup, "_repeats_by_long_anchors", wraps=suffix_dedup._repeats_by_long_anchors) as again:
+        assert_cut_exactly(spark, texts + texts[:9], 200)
+    assert again.call_count == 1
 
 
 def test_split_characters_leave_the_text_and_other_columns_stay(spark):
