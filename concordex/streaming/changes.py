@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from concordex.operators.documents import latest_change_first
 from concordex.operators.groups import outranking
-from concordex.operators.joins import narrow_to, with_key_in
+from concordex.operators.joins import with_key_in
 from concordex.plans.changes import applied_changes, merge_into_index
 from concordex.sources.scratch import materialize, measure
 from concordex.sources.store import Store
@@ -42,7 +42,8 @@ def track_states(store: Store, changes: DataFrame) -> StreamJob:
     content = {name: F.when(~F.col("deleted"), F.col(name)) for name in ("title", "text")}
 
     def update(batch: DataFrame, _: int) -> None:
-        held = materialize(narrow_to(states.read().select("doc_id", "change_id", "changed_at"), batch, "doc_id"))
+        versions = states.read().select("doc_id", "change_id", "changed_at")
+        held = materialize(with_key_in(versions, measure(batch.select("doc_id")), "doc_id"))
         due = materialize(outranking(batch.withColumns(content), held, ["doc_id"], latest_change_first()), store.spark)
         states.replace(due, ["doc_id"], withdrawn=held.join(due, "doc_id", "left_semi"))
 

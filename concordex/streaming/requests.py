@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from concordex.operators.joins import narrow_to
+from concordex.operators.joins import can_list, narrow_to
 from concordex.operators.postings import POSTING, accepted_requests, is_accepted
 from concordex.plans.indexing import quarantine_requests, rejected_requests_table
-from concordex.sources.scratch import materialize
+from concordex.sources.scratch import materialize, measure
 from concordex.sources.store import Store
 from concordex.sources.table import Table
 from concordex.streaming.batches import StreamJob
@@ -31,15 +31,27 @@ def upsert_requests(store: Store, requests: DataFrame) -> StreamJob:
         if not store.index.exists():
             store.index.append(asked)
             return
-        held = narrow_to(store.index.read(), batch.select("doc_id").distinct(), "doc_id")
-        compared = asked.join(held.select(*POSTING, F.struct("first_sent_at").alias("held")), POSTING, "left")
+        held = _touched_postings(store, batch).select(*POSTING, F.struct("first_sent_at").alias("held"))
+        compared = asked.join(held, POSTING, "left")
         is_new, held_at = F.col("held").isNull(), F.col("held.first_sent_at")
-        due = materialize(compared.where(is_new | ~F.least("first_sent_at", held_at).eqNullSafe(held_at)), store.spark)
-        store.index.replace(due, POSTING, withdrawn=due.where(~is_new))
+        due, seen = compared.where(is_new | ~F.least("first_sent_at", held_at).eqNullSafe(held_at)), Observation()
+        due = materialize(due.observe(seen, F.count_if(~is_new).alias("n_moved")), store.spark)
+        if seen.get["n_moved"]:
+            store.index.replace(due, POSTING, withdrawn=due.where(~is_new))
+        else:
+            store.index.append(due)
 
     return StreamJob(store, "index_requests", requests, upsert, [rejected_requests_table(store), store.index])
 
 
+def _touched_postings(store: Store, batch: DataFrame) -> DataFrame:
+    """At least the stored postings that a batch asks for. A small batch opens only the buckets of its words."""
+    keys = measure(accepted_requests(batch).select("word"))
+    if can_list(keys):
+        return store.index.holding(keys)
+    return narrow_to(store.index.read(), batch.select("doc_id").distinct(), "doc_id")
+
+
 def rates_table(store: Store) -> Table:
     """The table that :func:`count_requests` keeps."""
     return store.table("hourly_request_rates", RATES)
