@@ -3,7 +3,7 @@
 All documents of a source are due the same, fractional, number of copies. Rounding each on its own would miss the
 source's target by chance. Pivotal rounding (Deville and Tillé, 1998) pairs two undecided documents and moves words
 from one to the other at random until one is decided. That keeps each document's expectation and the pair's total. The
-undecided ones meet again further up a tree, and the last one of a source is the only error left.
+undecided ones meet again further up a tree. The last one of a source goes to the nearer side, and is its only error.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def plan_mix(
 
     The sources divide ``share`` times all words by ``weights (source, weight)``. None gets more than ``max_repeats``
     times its own size; what that leaves over goes to the others, again by weight. The words taken from a source miss
-    its target by less than one of its documents. The result depends on the rows and ``seed``, not on partitioning.
+    its target by half a document at most. The result depends on the rows and ``seed``, not on partitioning.
 
     Returns a row for each input row: ``doc_id``, ``size`` (its words), ``source_size``, ``target``, ``taken`` (size
     times copies), ``copies`` and ``source``. The null source is a source like any other; one without a weight gets
@@ -152,7 +152,7 @@ def _reduce_nodes(units: pa.Table) -> pa.Table:
     node, lot, size = (units[name].to_numpy() for name in ("node_key", "lot", "size"))
     mass = pivot(node, lot, size, units["mass"].to_numpy())
     in_root = units["n_nodes"].to_numpy() == 1
-    mass = np.where(in_root, np.where(_uniform(lot) * size < mass, size, 0.0), mass)
+    mass = np.where(in_root, np.where(2 * mass >= size, size, 0.0), mass)
     return units.set_column(units.schema.get_field_index("mass"), "mass", pa.array(mass))
 
 

@@ -28,7 +28,7 @@ def assert_near_targets(plan):
         assert row.taken == row.copies * row.size
         assert abs(row.copies - row.target / row.source_size) < 1 if row.size else row.copies == 0
     for rows in by_source.values():
-        assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(row.size for row in rows)
+        assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2 + 1e-6
 
 
 def test_sizes_and_targets(spark, corpus_dir):
