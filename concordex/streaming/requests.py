@@ -47,9 +47,8 @@ def upsert_requests(store: Store, requests: DataFrame) -> StreamJob:
 def _touched_postings(store: Store, batch: DataFrame) -> DataFrame:
     """At least the stored postings that a batch asks for. A small batch opens only the buckets of its words."""
     keys = measure(accepted_requests(batch).select("word"))
-    if can_list(keys):
-        return store.index.holding(keys)
-    return narrow_to(store.index.read(), batch.select("doc_id").distinct(), "doc_id")
+    postings = store.index.holding(keys) if can_list(keys) else store.index.read()
+    return narrow_to(postings, batch.select("doc_id").distinct(), "doc_id")
 
 
 def rates_table(store: Store) -> Table:
