@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BYTES_PER_RUN = 4 << 20
+BYTES_PER_CALL = 1 << 20
 
 
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -29,19 +30,20 @@ def text_runs(batches: Iterable[pa.RecordBatch], n_bytes: int = BYTES_PER_RUN) -
 
 
 def per_run(function: Callable[..., Iterable], result_type: str) -> Callable[..., Column]:
-    """A UDF that hands ``function`` a list for each argument, a few megabytes of the first, a text, at a time."""
+    """A UDF that hands ``function`` a list for each argument, about a megabyte of the first, a text, at a time."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        results = [
-            pa.array(function(*[column[cut].to_pylist() for column in columns]), arrow_type)
-            for cut in cuts(_lengths(columns[0]), BYTES_PER_RUN)
-        ]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (arguments.flatten() for arguments in batches):
+            for cut in cuts(_lengths(columns[0]), BYTES_PER_CALL):
+                yield pa.array(function(*[column[cut].to_pylist() for column in columns]), arrow_type)
+        # The worker stays alive for later tasks, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     # The optimiser would otherwise copy the call into every filter on its result, and run it twice.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()
+    udf = F.arrow_udf(apply, spark_type).asNondeterministic()
+    return lambda *arguments: udf(F.struct(*arguments))
 
 
 def per_row(function: Callable[..., object], result_type: str) -> Callable[..., Column]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from concordex.llm.batches import per_row
 from concordex.llm.html_blocks import ARTICLE, HEADINGS, MAIN, PLAIN, Block, Box, text_blocks
+from concordex.llm.steps import bound_batches
 
 GOOD, BAD, NEARLY_GOOD, UNSURE = "good", "bad", "nearly good", "unsure"
 
@@ -54,6 +55,7 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
     get the same. It is empty for null or empty HTML and for a page without main text. An empty table gives an empty
     one. Nothing is shuffled.
     """
+    bound_batches(pages.sparkSession)
     return pages.withColumn("text", per_row(partial(main_text, rules=rules), "string")(F.make_valid_utf8("html")))
 
 

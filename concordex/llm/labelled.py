@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordex.llm.steps import text_bytes
+from concordex.llm.steps import bound_batches, text_bytes
 from concordex.operators.groups import first_per_group
 
 LOTS = 1 << 52
@@ -17,6 +17,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     ``labels`` is ``(doc_id, label)`` with 0 or 1. Rows with a null are ignored, and so are documents whose labels
     contradict each other. Of several texts under one id, one is used. ``text`` comes as UTF-8 bytes.
     """
+    bound_batches(docs.sparkSession)
     known = labels.select("doc_id", (F.col("label") > 0).alias("label")).dropna()
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(LOTS))
     # Thinning first keeps what meets in one task for the limit near the size of the sample.

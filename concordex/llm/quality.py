@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from concordex.llm.batches import per_row, per_run
 from concordex.llm.chain_crf import ChainCrf, Chains
 from concordex.llm.labelled import labelled_sample
-from concordex.llm.steps import text_bytes
+from concordex.llm.steps import bound_batches, text_bytes
 
 # The features of a line, with the weights that they have before any label is seen.
 UNTRAINED_WEIGHTS = {
@@ -87,6 +87,7 @@ def with_quality(docs: DataFrame, model: ChainCrf = UNTRAINED) -> DataFrame:
     alike. A null, empty or blank text has no good line and scores 0. An empty table gives an empty one. Nothing is
     shuffled.
     """
+    bound_batches(docs.sparkSession)
     judged = per_run(partial(_judge, model=model), "score double, line_scores array<double>")(text_bytes())
     return docs.withColumn("score", judged).withColumns(
         {"line_scores": F.col("score.line_scores"), "score": F.col("score.score")}

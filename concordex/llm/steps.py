@@ -11,17 +11,29 @@ from collections.abc import Callable
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordex.sources.scratch import scratch_path, short_lived_scratch
 
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 LAST_ID = 2**63 - 1
 
 Options = ParamSpec("Options")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand tasks Arrow batches of a few megabytes, unless it has a limit of its own.
+
+    Spark's default suits narrow rows. With whole texts, the copies of a batch in the JVM and in every Python worker
+    add up to a large part of an executor's memory.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def checkpointed(
     step: Callable[Concatenate[DataFrame, Options], DataFrame],
 ) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
@@ -34,6 +46,7 @@ def checkpointed(
     @wraps(step)
     def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
         spark = rows.sparkSession
+        bound_batches(spark)
         path, before = scratch_path(spark, "table"), spark.conf.get(FREE_SHUFFLES_SETTING)
         spark.conf.set(FREE_SHUFFLES_SETTING, "true")
         try:

@@ -18,7 +18,7 @@ from xxhash import xxh32_intdigest
 from concordex.llm.batches import per_row, scrambled
 from concordex.llm.folding import folded, readings
 from concordex.llm.labelled import labelled_sample
-from concordex.llm.steps import text_bytes
+from concordex.llm.steps import bound_batches, text_bytes
 from concordex.operators.groups import first_per_group
 from concordex.sources.scratch import materialize, short_lived_scratch
 
@@ -118,6 +118,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     The score depends on the whole text and on nothing else, so repeated rows score alike. A null or empty text, or
     one without terms, scores 0. An empty table gives an empty one. Nothing is shuffled.
     """
+    bound_batches(docs.sparkSession)
     return docs.withColumn("score", per_row(Scorer(lexicon), "double")(text_bytes()))
 
 
