@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from concordex.llm.bloom import MAX_BLOCKS, BlockedBloom
-from concordex.llm.steps import ascii_lower, unpacked
+from concordex.llm.steps import ascii_lower, join_findings, unpacked
 from concordex.operators.joins import lookup_join
 from concordex.sources.scratch import materialize_measured
 
@@ -77,7 +77,7 @@ def judge_urls(
     decided = lookup_join(possible, listed, ["entry", "is_rule"]).groupBy("url").agg(F.max(precedence).alias("hit"))
 
     return unpacked(
-        lookup_join(pages.select(F.struct("*").alias("row"), "url"), decided, "url", "left"),
+        join_findings(pages.select(F.struct("*").alias("row"), "url"), decided, "url", "left"),
         host=url_host(F.col("url")),
         path=url_path(F.col("url")),
         rule=F.when(F.col("hit.is_rule"), F.col("hit.entry")),
