@@ -5,11 +5,11 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordex.functions.ngrams import check_size
-from concordex.plans import changes, export, hashing, indexing
+from concordex.plans import changes, export, hashing, indexing, refresh
 from concordex.plans.extract import DumpLoad
 from concordex.session import build_session
 from concordex.sources.inputs import SCHEMAS
@@ -41,12 +41,18 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command("-n", "--ngrams", metavar="N", type=size, help="add the documents' hashed n-grams of size N")
     command("--upsert", metavar="REQUESTS", type=location, help="add the postings that a Parquet table asks for")
     command("--merge", metavar="CHANGES", type=location, help="apply a Parquet table of changes to all tables")
+    command("--refresh", metavar="DUMP", type=location, help="bring all tables in line with a newer dump")
     command("--lookup", metavar="WORD", nargs="+", help="print the index entries of some words as JSON lines")
+    command("--entries", metavar="WORD", nargs="+", help="the same in order of insertion, with the number found")
+    command("--records", metavar=("N", "ID"), nargs="+", type=int, help="print some documents' n-grams of size N")
     command("--rebuild-index", action="store_true", help="replace the index by that of the documents")
     command("--drop-index", action="store_true", help="empty the index")
     command("--compact", action="store_true", help="merge each table's segments, and print the folders no longer used")
     command("--export", metavar="FOLDER", type=location, help="write JSON lines; print where the old export went")
-    return parser.parse_args(argv)
+    arguments = parser.parse_args(argv)
+    if arguments.records and (arguments.records[0] < 1 or len(arguments.records) < 2):
+        parser.error("--records needs a size of at least 1 and at least one document id")
+    return arguments
 
 
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -66,11 +72,19 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
         indexing.apply_requests(store, spark.read.schema(SCHEMAS["index_updates"]).parquet(arguments.upsert))
     elif arguments.merge:
         changes.merge_into_store(store, spark.read.schema(SCHEMAS["article_changes"]).parquet(arguments.merge))
+    elif arguments.refresh:
+        actions = refresh.refresh_from_dump(store, arguments.refresh)
+        _print_rows(actions.groupBy("action").count(), "action")
     elif arguments.lookup:
-        words = spark.range(1, numPartitions=1).select(F.explode(F.lit(arguments.lookup)).alias("word"))
-        entries = indexing.index_entries(store, words).orderBy("word", "chunk_no")
-        for (line,) in entries.select(F.to_json(F.struct("*"))).toLocalIterator():
-            print(line)
+        _print_rows(indexing.index_entries(store, _column(spark, "word", arguments.lookup)), "word", "chunk_no")
+    elif arguments.entries:
+        word_list = _column(spark, "word", arguments.entries).withColumn("list_id", F.lit(0))
+        _print_rows(indexing.entries_of_lists(store, word_list).drop("list_id"), "word", "chunk_no")
+    elif arguments.records:
+        n, *doc_ids = arguments.records
+        if not store.ngrams(n).exists():
+            raise FileNotFoundError(f"no n-grams of size {n} in {store.path}; add them with --ngrams first")
+        _print_rows(hashing.serve_records(store, n, _column(spark, "doc_id", doc_ids)), "doc_id")
     elif arguments.rebuild_index:
         indexing.rebuild_index(store)
     elif arguments.drop_index:
@@ -84,6 +98,15 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(replaced)
 
 
+def _column(spark: SparkSession, name: str, values: list) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(name))
+
+
+def _print_rows(rows: DataFrame, *order: str) -> None:
+    for (line,) in rows.orderBy(*order).select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     with build_session() as spark:

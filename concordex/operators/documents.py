@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.text import index_key, tokens, view_index
+from concordex.functions.text import index_key, spaced_words, tokens, view_index
+
+SPACED_WORDS = "spaced_words"
+
+
+def tokenised(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its words in place of its text. Write this where several tables are derived from a text."""
+    return documents.select("doc_id", spaced_words("text").alias(SPACED_WORDS))
+
+
+def spaced_words_of(texts: DataFrame) -> Column:
+    """The words of each ``text``, or the stored ones of a table that was :func:`tokenised` beforehand."""
+    return F.col(SPACED_WORDS) if SPACED_WORDS in texts.columns else spaced_words("text")
 
 
 def with_view_index(articles: DataFrame) -> DataFrame:

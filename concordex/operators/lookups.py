@@ -18,20 +18,21 @@ def lookup_word(entries: DataFrame, documents: DataFrame, word: str) -> DataFram
     return pairs.distinct().join(titles, "doc_id", "left").select(*POSTING, "title")
 
 
-def _list_keys(word_lists: DataFrame) -> DataFrame:
+def list_keys(word_lists: DataFrame) -> DataFrame:
+    """Each ``list_id`` with each of its words once, as an index key."""
     return word_lists.select("list_id", index_key("word").alias("word")).distinct()
 
 
 def lookup_lists(entries: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The postings in a nested index of every word of every list."""
-    keys = measure(word_lists).bounding(_list_keys(word_lists))
+    keys = measure(word_lists).bounding(list_keys(word_lists))
     found = lookup_join(with_key_in(entries.select("word", "doc_list"), keys, "word"), keys, "word")
     return unnest(found).select("list_id", *POSTING).distinct()
 
 
 def count_found(entries: DataFrame, requests: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Per list, how many of its keys have an entry once the requests are applied, and which do not."""
-    keys = _list_keys(word_lists)
+    keys = list_keys(word_lists)
     known = entries.select("word").unionByName(accepted_requests(requests).select("word"))
     found = with_key_in(known, measure(word_lists).bounding(keys), "word").distinct().withColumn("found", F.lit(True))
     missing = F.when(F.col("found").isNull(), F.col("word"))

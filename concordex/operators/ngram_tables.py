@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from concordex.functions.arrays import once, total
 from concordex.functions.ngrams import check_size, ngram_count, ngram_hash, ngram_keys, ngram_positions, ngrams, winnow
-from concordex.functions.text import occurrences, spaced_words, word_count, words
+from concordex.functions.text import occurrences, word_count, words
+from concordex.operators.documents import spaced_words_of
 from concordex.operators.joins import lookup_join, narrow_to
 from concordex.sources.scratch import materialize_measured
 from concordex.sources.store import BucketedTable
 
 STANDARD_SIZES = (5, 7, 10)
-SPACED_WORDS = "spaced_words"
 
 # An n-gram that more documents than this contain is boilerplate: a match on it proves no copying.
 BOILERPLATE_LIMIT = 20
@@ -31,11 +31,6 @@ def size_table(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(_each_size(sizes))
 
 
-def spaced_words_of(texts: DataFrame) -> Column:
-    """The words of each ``text``, taken from ``SPACED_WORDS`` where a table was tokenised beforehand."""
-    return F.col(SPACED_WORDS) if SPACED_WORDS in texts.columns else spaced_words("text")
-
-
 def hashed_ngrams(texts: DataFrame, n: int, *carried: str, id_column: str = "doc_id") -> DataFrame:
     """One row per text and distinct n-gram: ``hash``, its start positions ``occurs``, and the text's ``n_hashes``.
 

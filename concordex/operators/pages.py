@@ -70,7 +70,10 @@ def markup_residue(articles: DataFrame) -> DataFrame:
 
 
 def compare_with_store(articles: DataFrame, stored: DataFrame) -> DataFrame:
-    """Whether each cleaned article of a dump is new, edited, renamed or the same, and which stored ones are absent."""
+    """Whether each cleaned article of a dump is new, edited, renamed or the same, and which stored ones are absent.
+
+    The ``status`` takes a null title or text for an empty one. ``is_identical`` tells them apart too.
+    """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         # A digest stands in for the text, so that no text is shuffled.
@@ -79,6 +82,8 @@ def compare_with_store(articles: DataFrame, stored: DataFrame) -> DataFrame:
             or_empty("title").alias("title"),
             F.unhex(F.sha2(text, 256)).alias("digest"),
             F.length(text).cast("long").alias("chars"),
+            F.isnull("title").alias("lacks_title"),
+            F.isnull("text").alias("lacks_text"),
         )
         return rows.select("doc_id", summary.alias(name))
 
@@ -92,7 +97,11 @@ def compare_with_store(articles: DataFrame, stored: DataFrame) -> DataFrame:
     )
     both = side(stored, "old").join(side(articles, "new"), "doc_id", "full")
     return both.select(
-        "doc_id", status.alias("status"), old["chars"].alias("old_chars"), new["chars"].alias("new_chars")
+        "doc_id",
+        status.alias("status"),
+        old["chars"].alias("old_chars"),
+        new["chars"].alias("new_chars"),
+        old.eqNullSafe(new).alias("is_identical"),
     )
 
 

@@ -6,15 +6,20 @@ grows with the corpus. The nested form ``(word, doc_list)`` is read as input and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordex.functions.text import index_key, occurrences, spaced_words, words
+from concordex.functions.text import index_key, occurrences, words
+from concordex.operators.documents import spaced_words_of
 from concordex.operators.groups import first_per_group, with_running_sums
 from concordex.operators.joins import lookup_join
 from concordex.sources.scratch import materialize_measured, measure
 
 POSTING = ["word", "doc_id", "positions"]
+# The request that brought a posting into the index; null for a posting that came from a text.
+FIRST_REQUEST = ["first_sent_at", "first_update_id"]
 
 
 def build_postings(documents: DataFrame, *carried: str) -> DataFrame:
@@ -22,7 +27,7 @@ def build_postings(documents: DataFrame, *carried: str) -> DataFrame:
 
     Each text is grouped in its own row, so nothing is shuffled.
     """
-    entries = F.inline(occurrences(spaced_words("text"))).alias("word", "positions")
+    entries = F.inline(occurrences(spaced_words_of(documents))).alias("word", "positions")
     return documents.select("doc_id", *carried, entries).select(*POSTING, *carried)
 
 
@@ -58,31 +63,40 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     return requests.where(is_accepted()).withColumn("word", index_key("word"))
 
 
+def requested_postings(requests: DataFrame) -> DataFrame:
+    """The distinct postings that the accepted requests ask for, each with the time and id of its first request."""
+    first = F.min(F.struct(F.col("sent_at").alias("first_sent_at"), F.col("update_id").alias("first_update_id")))
+    return accepted_requests(requests).groupBy(*POSTING).agg(first.alias("first")).select(*POSTING, "first.*")
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """The other requests, with the reason."""
     reason = F.when(F.col("word").isNull(), "no_word").otherwise("no_positions")
     return requests.where(~is_accepted()).withColumn("reason", reason)
 
 
-def in_blocks(postings: DataFrame, block_size: int) -> DataFrame:
+def in_blocks(postings: DataFrame, block_size: int, first_by: Sequence[str] = ()) -> DataFrame:
     """Nest distinct postings as ``(word, block_no, doc_list)``, in order of ``doc_id`` and then of ``positions``.
 
-    Every block of a word but the last is full. Only words that need several blocks are numbered, by a running
-    count that is spread over many tasks. ``postings`` is read more than once.
+    Columns named in ``first_by`` take precedence in that order, nulls first. Every block of a word but the last is
+    full. Only words that need several blocks are numbered, by a running count that is spread over many tasks.
+    ``postings`` is read more than once.
     """
     if block_size < 1:
         raise ValueError(f"a block holds at least one pair, not {block_size}")
-    postings = postings.select(*POSTING)
+    order = [*first_by, "doc_id", "positions"]
+    postings = postings.select("word", *order)
     long_words = materialize_measured(postings.groupBy("word").count().where(F.col("count") > block_size).drop("count"))
     numbered = postings.withColumn("ordinal", F.lit(1))
     if long_words.n_rows:
         of_short_words = lookup_join(numbered, long_words, "word", "left_anti")
         of_long_words = lookup_join(postings, long_words, "word", "left_semi")
-        counted = with_running_sums(of_long_words, ["word"], ["doc_id", "positions"], {"ordinal": F.lit(1)})
+        counted = with_running_sums(of_long_words, ["word"], order, {"ordinal": F.lit(1)})
         numbered = of_short_words.unionByName(counted)
     block_no = F.floor((F.col("ordinal") - 1) / block_size).cast("int").alias("block_no")
-    doc_list = F.sort_array(F.collect_list(F.struct("doc_id", "positions"))).alias("doc_list")
-    return numbered.groupBy("word", block_no).agg(doc_list)
+    pairs = F.sort_array(F.collect_list(F.struct(*order)))
+    doc_list = F.transform(pairs, lambda pair: pair.dropFields(*first_by)) if first_by else pairs
+    return numbered.groupBy("word", block_no).agg(doc_list.alias("doc_list"))
 
 
 def surviving_postings(entries: DataFrame, documents: DataFrame) -> DataFrame:

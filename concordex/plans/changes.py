@@ -27,11 +27,13 @@ APPLIED_CHANGES = "doc_id BIGINT, change_id BIGINT, changed_at TIMESTAMP"
 def merge_into_store(store: Store, changes: DataFrame) -> None:
     """Apply the changes to the documents, and to the index and the n-gram tables where the store has them.
 
-    Those tables take only the change at which a document stands, as they may have been built after a newer one.
+    Those tables take only the change at which a document stands, as they may have been built after a newer one,
+    or after a dump replaced the document.
     """
     merge_into_documents(store, changes)
     current = narrow_to(applied_changes(store.documents).read(), changes, "doc_id")
-    changes = changes.join(current, ["doc_id", "change_id"], "left_semi")
+    from_dumps = narrow_to(store.documents.read().where(F.isnull("change_id")).select("doc_id"), changes, "doc_id")
+    changes = changes.join(current.join(from_dumps, "doc_id", "left_anti"), ["doc_id", "change_id"], "left_semi")
     if store.index.exists():
         merge_into_index(store, changes)
     for n in store.ngram_sizes():

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from concordex.functions.arrays import once
 from concordex.functions.ngrams import check_size
-from concordex.functions.text import spaced_words
-from concordex.operators import ngram_tables, prescreen
+from concordex.operators import history, ngram_tables, prescreen
+from concordex.operators.documents import spaced_words_of, tokenised
 from concordex.operators.joins import with_key_in
 from concordex.operators.pages import cleaned
 from concordex.plans.extract import DumpLoad
@@ -22,6 +22,9 @@ from concordex.sources.table import Table
 RECORDS = "doc_id BIGINT, hashes ARRAY<STRUCT<hash: STRING, occurs: ARRAY<INT>>>"
 FINGERPRINTS = "doc_id BIGINT, pos INT, ngram STRING, hash STRING"
 SUMMARY = "n INT, n_blocks BIGINT, block BIGINT, bits BIGINT"
+HISTORY = """
+    doc_id BIGINT, version_no BIGINT, change_id BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP,
+    hash STRING, first_pos INT"""
 
 
 def refused_ids_table(store: Store, n: int) -> Table:
@@ -38,7 +41,7 @@ def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None, by_h
     documents = spread(store.documents.read()) if documents is None else documents
     if table.exists():
         recorded = materialize(ngram_tables.recorded_ids(table.read()))
-        n_words = F.regexp_count(ngram_tables.spaced_words_of(documents), F.lit("[^ ]+"))
+        n_words = F.regexp_count(spaced_words_of(documents), F.lit("[^ ]+"))
         known = documents.join(recorded, "doc_id", "left_semi").withColumn("n_words", once(n_words))
         refused_ids_table(store, n).overwrite(known.where(F.col("n_words") >= n))
         documents = documents.join(recorded, "doc_id", "left_anti")
@@ -49,7 +52,7 @@ def ngrams_from_dump(store: Store, dump_path: str, sizes: Sequence[int] = ngram_
     """Go from a dump straight to n-gram tables. The articles are parsed and tokenised once for all sizes."""
     sizes = [check_size(n) for n in sizes]
     articles = spread(DumpLoad(store, dump_path).articles())
-    texts = materialize(cleaned(articles).select("doc_id", spaced_words("text").alias(ngram_tables.SPACED_WORDS)))
+    texts = materialize(tokenised(cleaned(articles)))
     for n in sizes:
         insert_ngrams(store, n, texts)
 
@@ -74,6 +77,28 @@ def stored_records(store: Store, n: int, doc_ids: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(hashes.alias("hashes"))
 
 
+def serve_records(store: Store, n: int, doc_ids: DataFrame) -> DataFrame:
+    """An answer for each distinct ``doc_id``: whether the live table has its record, the record, and its size.
+
+    Where none is ``found``, ``hashes`` is empty and both counts are 0.
+    """
+    asked = materialize(doc_ids.select("doc_id").distinct())
+    answers = asked.join(stored_records(store, n, asked).hint("merge"), "doc_id", "left").select(
+        "doc_id", F.col("hashes").isNotNull().alias("found"), F.coalesce("hashes", F.array()).alias("hashes")
+    )
+    return ngram_tables.with_record_sizes(answers).drop("max_occurrences")
+
+
+def history_table(store: Store, n: int) -> Table:
+    """The n-grams of one size in every version of every document, with the times at which they held."""
+    return store.table(f"ngram_history_{check_size(n)}", HISTORY)
+
+
+def publish_history(store: Store, n: int, articles: DataFrame, changes: DataFrame) -> DataFrame:
+    """Write the :func:`history_table` anew, from the articles as they first stood and all changes since."""
+    return history_table(store, n).overwrite(history.ngram_history(history.document_versions(articles, changes), n))
+
+
 def publish_records(store: Store, n: int, documents: DataFrame) -> DataFrame:
     """Write the served form of the n-grams of one size: one record per document."""
     return store.table(f"ngram_records_{check_size(n)}", RECORDS).overwrite(ngram_tables.document_records(documents, n))

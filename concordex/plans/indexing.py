@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from concordex.functions.text import index_key, words
 from concordex.operators import postings
-from concordex.operators.joins import narrow_to
-from concordex.operators.postings import POSTING
+from concordex.operators.joins import lookup_join, narrow_to
+from concordex.operators.lookups import list_keys
+from concordex.operators.postings import FIRST_REQUEST, POSTING
 from concordex.sources.inputs import SCHEMAS, spread
 from concordex.sources.scratch import materialize, materialize_measured, measure
 from concordex.sources.store import Store
@@ -72,7 +73,7 @@ def quarantine_requests(store: Store, requests: DataFrame) -> None:
 def apply_requests(store: Store, requests: DataFrame) -> DataFrame:
     """Upsert single ``(word, doc_id, positions)`` requests and quarantine the faulty ones; return what was added."""
     quarantine_requests(store, requests)
-    return upsert_postings(store, postings.accepted_requests(requests))
+    return _add_lacking(store, postings.requested_postings(requests), requests.select("doc_id").distinct())
 
 
 def index_entries(store: Store, listed: DataFrame, pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
@@ -81,6 +82,21 @@ def index_entries(store: Store, listed: DataFrame, pairs_per_chunk: int = PAIRS_
     return _nested(store.index.holding(keys), pairs_per_chunk)
 
 
+def entries_of_lists(store: Store, word_lists: DataFrame, pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
+    """The live entries of ``word_lists (list_id, word)`` in order of insertion, and how many each list has found.
+
+    Pairs that came from texts stand first, by document. Requested ones follow by the time and id of the request that
+    added them. An entry is fetched and nested once, however many lists ask for it.
+    """
+    keys = materialize(list_keys(word_lists))
+    held = store.index.holding(measure(keys.select("word").distinct()))
+    flat = materialize(held.select(*POSTING, *FIRST_REQUEST))
+    found = keys.join(flat.select("word").distinct(), "word")
+    counted = found.join(found.groupBy("list_id").agg(F.count("*").alias("n_found")), "list_id")
+    chunks = postings.in_blocks(flat, pairs_per_chunk, FIRST_REQUEST).withColumnRenamed("block_no", "chunk_no")
+    return lookup_join(chunks, counted, "word").select("list_id", "word", "chunk_no", "doc_list", "n_found")
+
+
 def searched_postings(store: Store, searches: DataFrame) -> DataFrame:
     """The postings that ``searches (query_text, excluded_text)`` need, read from the buckets of their words alone."""
     texts = F.concat_ws(" ", *[name for name in ("query_text", "excluded_text") if name in searches.columns])

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concordex.operators.joins import lookup_join
 from concordex.operators.ngram_tables import record_sizes
+from concordex.operators.postings import POSTING
+from concordex.sources.scratch import measure
 from concordex.sources.store import Store
 
 
@@ -26,3 +29,30 @@ def reconcile(store: Store, n: int) -> DataFrame:
         .join(record_sizes(store.ngrams(n).read()), "doc_id", "left")
         .fillna(0, ["n_postings", "n_positions", "n_hashes", "n_occurrences"])
     )
+
+
+def account_for_refresh(
+    store: Store, n: int, actions: DataFrame, old_postings: DataFrame, old_ngrams: DataFrame
+) -> DataFrame:
+    """Per document, what a refresh did with it, its rows in the index and the n-gram table, and the rows it lost.
+
+    ``actions`` is the report of the refresh, and the old rows are both tables as read before it. A document that
+    the dump lacks is ``kept``. Only edited documents can lose rows, so only theirs are compared.
+    """
+    edited = measure(actions.where(F.col("action") == "edited").select("doc_id"))
+
+    def dropped(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+        before, after = (lookup_join(rows.select(*key), edited, "doc_id", "left_semi") for rows in (old, new))
+        return before.join(after.hint("merge"), key, "left_anti")
+
+    postings, ngrams = store.index.read(), store.ngrams(n).read()
+    counted = {
+        "n_postings": postings,
+        "n_hashes": ngrams,
+        "n_postings_dropped": dropped(old_postings, postings, POSTING),
+        "n_hashes_dropped": dropped(old_ngrams, ngrams, ["doc_id", "hash", "occurs"]),
+    }
+    account = store.documents.read().select("doc_id", "title").join(actions, "doc_id", "left")
+    for name, rows in counted.items():
+        account = account.join(rows.groupBy("doc_id").agg(F.count("*").alias(name)), "doc_id", "left")
+    return account.fillna({"action": "kept", **dict.fromkeys(counted, 0)})

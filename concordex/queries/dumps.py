@@ -16,8 +16,10 @@ from concordex import cli
 from concordex.operators import records
 from concordex.operators.ngram_tables import STANDARD_SIZES, labelled
 from concordex.plans.extract import DumpLoad, insert_documents
-from concordex.plans.hashing import ngrams_from_dump
-from concordex.plans.reconcile import reconcile
+from concordex.plans.hashing import insert_ngrams, ngrams_from_dump
+from concordex.plans.indexing import index_documents
+from concordex.plans.reconcile import account_for_refresh, reconcile
+from concordex.plans.refresh import refresh_from_dump
 from concordex.queries.inputs import restore_dump
 from concordex.sources.dump import read_dump, valid_pages
 from concordex.sources.inputs import read_texts
@@ -83,6 +85,19 @@ def extract_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame
     return documents.join(outcomes, "doc_id", "left").fillna({"outcome": "untouched"})
 
 
+def refresh_stores_from_dump(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
+    """Bring the documents, index and n-grams of ``articles`` in line with the dump, redoing only what changed.
+
+    One row per document afterwards. Its ``action`` is added, kept (the dump lacks it), edited, renamed or same. The
+    counts give its postings and n-grams in the written tables, and its earlier ones that are gone or have moved.
+    """
+    store = Store.in_scratch(spark)
+    insert_documents(store, read_texts(spark, data_dir, "articles"))
+    old_postings, old_ngrams = index_documents(store), insert_ngrams(store, n)
+    actions = refresh_from_dump(store, restore_dump(spark, data_dir))
+    return account_for_refresh(store, n, actions, old_postings, old_ngrams)
+
+
 def resume_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after half of the files, start it anew, and account for every file.
 

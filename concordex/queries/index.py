@@ -151,6 +151,20 @@ def index_entry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.index_entries(store, read_table(spark, data_dir, "lookup_words"))
 
 
+def served_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve and count the entries of each saved list from the articles' index, after changes and then requests.
+
+    One row per list and word of it that has postings; ``n_found`` counts those words. ``doc_list`` is in order of
+    insertion: the pairs from texts by document, then the requested ones as they were first sent. After 100,000 pairs
+    it goes on in a row with the next ``chunk_no``.
+    """
+    store = Store.in_scratch(spark)
+    indexing.index_documents(store, read_texts(spark, data_dir, "articles"))
+    merge_into_index(store, read_table(spark, data_dir, "article_changes"))
+    indexing.apply_requests(store, read_table(spark, data_dir, "index_updates"))
+    return indexing.entries_of_lists(store, read_table(spark, data_dir, "lookup_words"))
+
+
 def lookup_highlight_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The character span of every occurrence of a listed word, for highlighting.
 

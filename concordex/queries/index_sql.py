@@ -34,6 +34,20 @@ ENTRIES_OF_LISTED_WORDS = f"""
         FROM ({POSTINGS_AFTER_REQUESTS}) WHERE word IN (SELECT lower(word) FROM lookup_words))
     GROUP BY ALL"""
 
+ENTRIES_IN_INSERTION_ORDER = f"""
+    WITH inserted AS (
+        FROM (SELECT *, NULL AS sent_at, NULL AS update_id FROM {postings(CHANGED_ARTICLES)}
+            UNION ALL SELECT word, doc_id, positions, sent_at, update_id FROM {ACCEPTED_REQUESTS})
+        QUALIFY row_number() OVER (PARTITION BY word, doc_id, positions ORDER BY sent_at NULLS FIRST, update_id) = 1),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY word ORDER BY sent_at NULLS FIRST, update_id, doc_id) - 1 AS place
+        FROM inserted),
+    chunks AS (
+        SELECT word, (place // 100000)::INT AS chunk_no, list(struct_pack(doc_id, positions) ORDER BY place) AS doc_list
+        FROM placed GROUP BY ALL)
+    SELECT list_id, word, chunk_no, doc_list, count(DISTINCT word) OVER (PARTITION BY list_id) AS n_found
+    FROM chunks JOIN (SELECT DISTINCT list_id, lower(word) AS word FROM lookup_words) USING (word)"""
+
 ENTRY_SIZES_AROUND_REBUILD = f"""
     SELECT word, count(*) FILTER (is_stored) AS n_before, count(*) FILTER (is_fresh) AS n_after
     FROM {_STORED_OR_FRESH} GROUP BY word"""

@@ -37,6 +37,19 @@ def ngram_document_records(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return ngram_tables.with_record_sizes(records)
 
 
+def served_ngram_records(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Serve the records of all reviewed or changed documents from the live n-gram table, once the changes are merged.
+
+    One row per document asked for, with its ``hashes`` in order of first occurrence, their number, and that of their
+    occurrences. A deleted or unknown document, or one of fewer than n words, is not ``found`` and has no hashes.
+    """
+    store, changes = Store.in_scratch(spark), read_table(spark, data_dir, "article_changes")
+    hashing.insert_ngrams(store, n, read_texts(spark, data_dir, "articles"))
+    merge_into_ngrams(store, n, changes)
+    asked = read_table(spark, data_dir, "reuse_reviews").select("doc_id").union(changes.select("doc_id"))
+    return hashing.serve_records(store, n, asked)
+
+
 def ngram_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look each saved search up in the stored n-gram table of the largest size, of 5, 7 and 10, that fits it.
 

@@ -10,6 +10,13 @@ DOCUMENT_RECORDS = f"""
         sum(len(occurs))::BIGINT AS n_occurrences, max(len(occurs)) AS max_occurrences
     FROM {ngram_table(10)} GROUP BY doc_id"""
 
+RECORDS_OF_ASKED_DOCUMENTS = f"""
+    SELECT doc_id, count(hash) > 0 AS found,
+        coalesce(list({{'hash': hash, 'occurs': occurs}} ORDER BY first_pos) FILTER (hash IS NOT NULL), []) AS hashes,
+        count(hash) AS n_hashes, coalesce(sum(len(occurs)), 0)::BIGINT AS n_occurrences
+    FROM (SELECT doc_id FROM reuse_reviews UNION SELECT doc_id FROM article_changes)
+    LEFT JOIN {ngram_table(5, table=CHANGED_ARTICLES)} USING (doc_id) GROUP BY doc_id"""
+
 _SEARCHED = " UNION ALL ".join(ngram_occurrences(n, "search_queries", "query_id", "query_text") for n in (5, 7, 10))
 SEARCHED_NGRAMS = f"""
     SELECT query_id, pos AS query_pos, doc_id, n, occurs

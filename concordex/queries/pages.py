@@ -51,7 +51,8 @@ def dump_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per id on either side, with the length of both texts. Its ``status`` is new, absent (from the dump),
     edited, renamed (only the title differs) or same.
     """
-    return pages.compare_with_store(cleaned_articles(spark, data_dir), read_table(spark, data_dir, "articles"))
+    compared = pages.compare_with_store(cleaned_articles(spark, data_dir), read_table(spark, data_dir, "articles"))
+    return compared.drop("is_identical")
 
 
 def article_links(spark: SparkSession, data_dir: str) -> DataFrame:

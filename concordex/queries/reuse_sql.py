@@ -32,6 +32,27 @@ SOURCE_OVERLAP = f"""
         count(*) / doc_hashes AS article_share
     FROM {MATCHES} GROUP BY submission_id, doc_id, n_hashes, doc_hashes"""
 
+SOURCES_AT_SUBMISSION_TIME = f"""
+    WITH version AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY doc_id, changed_at NULLS FIRST, change_id) AS version_id
+        FROM (SELECT DISTINCT doc_id, change_id, changed_at, if(deleted, NULL, text) AS text FROM article_changes
+            UNION ALL SELECT doc_id, NULL, NULL, text FROM articles)),
+    held AS MATERIALIZED (
+        SELECT doc_id, version_id, change_id, hash
+        FROM {ngram_table(5, table="version", key="version_id")} JOIN version USING (version_id)),
+    shared AS MATERIALIZED (
+        SELECT submission_id, held.*
+        FROM {ngram_table(5, table="submissions", key="submission_id")} JOIN held USING (hash)
+        WHERE hash IN (SELECT hash FROM held GROUP BY hash HAVING count(DISTINCT doc_id) <= 20)),
+    seen AS (
+        SELECT submission_id, max(version_id) AS last_id,
+            max(version_id) FILTER (changed_at IS NULL OR changed_at <= submitted_at) AS version_id
+        FROM (SELECT DISTINCT submission_id, doc_id FROM shared)
+        JOIN submissions USING (submission_id) JOIN version USING (doc_id) GROUP BY submission_id, doc_id)
+    SELECT submission_id, s.doc_id, s.change_id, count(*) AS n_shared, count(*) - count(latest.hash) AS n_gone
+    FROM shared s JOIN seen USING (submission_id, version_id)
+    LEFT JOIN held latest ON latest.version_id = last_id AND latest.hash = s.hash GROUP BY ALL"""
+
 VERBATIM_PASSAGES = f"""
     WITH hit AS (
         SELECT submission_id, doc_id, i, unnest(doc_occurs) AS j FROM (SELECT *, unnest(occurs) AS i FROM {MATCHES})),

@@ -16,7 +16,9 @@ from concordex.sources.table import COMPRESSION, Table
 
 DOCUMENTS = f"""
     doc_id BIGINT, title STRING, text STRING, viewindex {VIEW_INDEX_TYPE}, revision_id BIGINT, change_id BIGINT"""
-POSTINGS = "word STRING, doc_id BIGINT, positions ARRAY<INT>, first_sent_at TIMESTAMP, change_id BIGINT"
+POSTINGS = """
+    word STRING, doc_id BIGINT, positions ARRAY<INT>,
+    first_sent_at TIMESTAMP, first_update_id BIGINT, change_id BIGINT"""
 NGRAMS = "doc_id BIGINT, hash STRING, occurs ARRAY<INT>, n_hashes INT"
 
 MAX_BUCKETS = 1024
@@ -95,7 +97,8 @@ class Store:
     @property
     def index(self) -> IndexTable:
         """The inverted index, one row per posting."""
-        return IndexTable(self.spark, f"{self.path}/index", POSTINGS, "word", optional=("first_sent_at", "change_id"))
+        origin = ("first_sent_at", "first_update_id", "change_id")
+        return IndexTable(self.spark, f"{self.path}/index", POSTINGS, "word", optional=origin)
 
     def ngrams(self, n: int, by_hash: bool = False) -> BucketedTable:
         """The n-grams of one size, one row per document and distinct n-gram.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from concordex.operators.joins import can_list, narrow_to
-from concordex.operators.postings import POSTING, accepted_requests, is_accepted
+from concordex.operators.postings import FIRST_REQUEST, POSTING, accepted_requests, is_accepted, requested_postings
 from concordex.plans.indexing import quarantine_requests, rejected_requests_table
 from concordex.sources.scratch import materialize, measure
 from concordex.sources.store import Store
@@ -19,22 +19,23 @@ SECONDS_PER_HOUR = 3600
 
 
 def upsert_requests(store: Store, requests: DataFrame) -> StreamJob:
-    """Keep the index current and quarantine faulty requests. A posting carries the earliest time it was requested.
+    """Keep the index current and quarantine faulty requests. A posting carries its earliest request's time and id.
 
     The index itself is the only state. A batch appends the postings that it lacks, and withdraws a stored one only if
-    a late request moves its time.
+    an earlier request for it arrives late.
     """
 
     def upsert(batch: DataFrame, _: int) -> None:
         quarantine_requests(store, batch)
-        asked = accepted_requests(batch).groupBy(*POSTING).agg(F.min("sent_at").alias("first_sent_at"))
+        asked = requested_postings(batch)
         if not store.index.exists():
             store.index.append(asked)
             return
-        held = _touched_postings(store, batch).select(*POSTING, F.struct("first_sent_at").alias("held"))
+        held = _touched_postings(store, batch).select(*POSTING, F.struct(*FIRST_REQUEST).alias("held"))
         compared = asked.join(held, POSTING, "left")
-        is_new, held_at = F.col("held").isNull(), F.col("held.first_sent_at")
-        due, seen = compared.where(is_new | ~F.least("first_sent_at", held_at).eqNullSafe(held_at)), Observation()
+        # A posting that came from a text holds nulls, which no request precedes, so it keeps its place.
+        is_new, is_earlier = F.col("held").isNull(), F.struct(*FIRST_REQUEST) < F.col("held")
+        due, seen = compared.where(is_new | is_earlier), Observation()
         due = materialize(due.observe(seen, F.count_if(~is_new).alias("n_moved")), store.spark)
         if seen.get["n_moved"]:
             store.index.replace(due, POSTING, withdrawn=due.where(~is_new))

@@ -77,6 +77,28 @@ def test_extract_into_existing_store(spark, data_dir, articles):
     assert_same_rows(dumps.extract_into_existing_store(spark, data_dir), expected.values())
 
 
+def test_refresh(spark, data_dir, articles):
+    stored = {row["doc_id"]: (row["title"], row["text"]) for row in table_rows(data_dir, "articles")}
+    final = stored | {doc_id: (best.title, best.text) for doc_id, best in articles.items()}
+
+    def rows(text, n):
+        return {(ngram, *at) for ngram, at in brute_force.positions(brute_force.ngrams(text, n)).items()}
+
+    def account(doc_id):
+        (old_title, old_text), (title, text) = stored.get(doc_id, (None, None)), final[doc_id]
+        fits = {
+            "added": doc_id not in stored,
+            "kept": doc_id not in articles,
+            "edited": (old_text or "") != (text or ""),
+            "renamed": (old_title or "") != (title or ""),
+        }
+        action = next(filter(fits.get, fits), "same")
+        held, dropped = zip(*[(len(rows(text, n)), len(rows(old_text, n) - rows(text, n))) for n in (1, 7)])
+        return doc_id, title, action, *held, *dropped
+
+    assert_same_rows(dumps.refresh_stores_from_dump(spark, data_dir), map(account, final))
+
+
 def test_rejected_records(spark, data_dir, records, articles):
     expected = [
         (record.file_name, record.problem or "repeated")
