@@ -12,6 +12,7 @@ from concordex.operators.postings import POSTING
 from concordex.plans.export import export_json_lines, read_export
 from concordex.queries import runner
 from concordex.queries.pages import article_projection
+from tests.support.brute_force import md5
 from tests.support.frames import assert_same_rows
 from tests.support.odd_tables import at, dump_xml, page_xml, write_tables
 
@@ -37,10 +38,13 @@ def test_incomplete_or_conflicting_arguments_are_refused(arguments):
     assert stop.value.code == 2
 
 
-@pytest.mark.parametrize("command", ["--index", "--ngrams=5", "--rebuild-index", "--extract=/no/such/dump"])
+@pytest.mark.parametrize(
+    "command",
+    ["--index", "--ngrams=5", "--rebuild-index", "--extract=/no/such/dump", "--refresh=/no/such/dump", "--records 5 1"],
+)
 def test_nothing_is_written_when_the_input_is_missing(run, tmp_path, command):
     with pytest.raises(FileNotFoundError):
-        run(command)
+        run(*command.split())
     assert not list(tmp_path.iterdir())
 
 
@@ -112,6 +116,25 @@ def test_entries_are_looked_up_after_upserts(run, tmp_path, capsys):
     assert lookup("Haus") == {"haus": [(3, [2]), (5, [9]), (7, [1, 5])]}
 
 
+def test_entries_and_records_are_served_after_a_refresh(run, dump, tmp_path, capsys):
+    def printed(*command):
+        run(*command)
+        return [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()]
+
+    for command in (["-e", dump], ["-i"], ["-n", 2]):
+        run(*command)
+    (tmp_path / "newer.xml").write_bytes(dump_xml([page_xml(1, "Ein Hof")]).encode())
+    assert printed("--refresh", tmp_path / "newer.xml") == [("edited", 1)]
+    assert printed("--entries", "HOF", "Haus") == [
+        ("hof", 0, [{"doc_id": 1, "positions": [1]}, {"doc_id": 2, "positions": [0]}], 1)
+    ]
+    assert printed("--records", 2, 1, 2, 2**40) == [
+        (1, True, [{"hash": md5("ein hof"), "occurs": [0]}], 1, 1),
+        (2, False, [], 0, 0),
+        (2**40, False, [], 0, 0),
+    ]
+
+
 def test_the_runner_writes_the_result_of_a_query(spark, odd_dir, tmp_path):
     runner.run_query(spark, runner.parse_arguments(["article_projection", odd_dir, f"{tmp_path}/result"]))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), article_projection(spark, odd_dir))
