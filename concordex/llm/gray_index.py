@@ -5,8 +5,9 @@ and a search that has already met too many differences there skips everything be
 are DataFrames, and each of their leaves, a segment, is a subtree that is searched within one task.
 
 Fingerprints within distance d agree on one of d + 1 bands of bits. There is a tree for each band, over fingerprints
-rotated to begin with it, and a single difference in that band ends a search. So a segment meets only its neighbours
-in the order, however large the corpus, and no link is lost.
+rotated to begin with it, and a single difference in that band ends a search. So a segment meets only those that
+share a value of the band with it, and no link is lost. With 16-bit bands, those are its direct neighbours up to about
+a billion distinct fingerprints; beyond that their number grows with the corpus.
 """
 
 from __future__ import annotations
