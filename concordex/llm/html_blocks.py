@@ -46,8 +46,10 @@ MARKUP = re.compile(
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A class such as has-sidebar or tag-social describes an element and does not say what it is.
-DESCRIBING_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# A class such as has-sidebar, tag-social or comments-open describes an element and does not say what it is.
+DESCRIBING_CLASS = re.compile(r"\b(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]++-(?:open|closed|enabled|disabled)\b)")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -81,12 +83,15 @@ class _Element(NamedTuple):
     box: Box
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space reduced to single spaces."""
-    reader = _BlockReader()
+def text_blocks(html: str, wrapper_no: int | None = None) -> list[Block]:
+    """The visible blocks in page order, with references decoded and white space reduced to single spaces.
+
+    The box numbered ``wrapper_no`` announces no zone, whatever its markup says.
+    """
+    reader = _BlockReader(wrapper_no)
     for text, closing, tag, attributes in _tokens(html):
         if text:
-            reader.add_text(unescape(text))
+            reader.add_text(unescape(DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
         if closing:
             reader.close(tag)
         elif tag:
@@ -136,8 +141,9 @@ def _zone_inside(around: Box, tag: str, announced: int) -> int:
 class _BlockReader:
     """Follows which elements are open, and gathers the text of the current block."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrapper_no: int | None) -> None:
         self.blocks: list[Block] = []
+        self._wrapper_no = wrapper_no
         self._open = [_Element("", False, False, Box(0, "", "", PLAIN, None))]
         self._boxes_with: dict[str, list[Box]] = defaultdict(list)
         self._parts: list[str] = []
@@ -171,6 +177,7 @@ class _BlockReader:
         (_, is_hidden, in_link, box), (announced, classes) = self._open[-1], _zone_and_classes(tag, attributes)
         if is_block:
             self._n_boxes += 1
+            announced = PLAIN if self._n_boxes == self._wrapper_no else announced
             box = Box(self._n_boxes, tag, classes, _zone_inside(box, tag, announced), box)
         is_hidden |= announced == HIDDEN or announced < PLAIN and not is_block
         self._open.append(_Element(tag, is_hidden, in_link or tag == "a" and "href" in attributes.lower(), box))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.llm.batches import per_row
-from concordex.llm.html_blocks import ARTICLE, HEADINGS, MAIN, PLAIN, Block, Box, text_blocks
+from concordex.llm.html_blocks import ARTICLE, HEADINGS, LAYOUT, MAIN, PLAIN, Block, Box, text_blocks
 from concordex.llm.steps import bound_batches
 
 GOOD, BAD, NEARLY_GOOD, UNSURE = "good", "bad", "nearly good", "unsure"
@@ -62,6 +62,32 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = text_blocks(html or "")
+    return _kept_text(blocks, rules) or _text_in_wrapper(html or "", blocks, rules)
+
+
+def _text_in_wrapper(html: str, blocks: Sequence[Block], rules: BlockRules) -> str:
+    """Read a page without main text again, in case the layout around its longest block encloses the page itself.
+
+    That is believed of an element that holds an article, or of a form that holds other marked parts, and only if the
+    text found in it is long and makes up most of the page.
+    """
+    in_layout = [block for block in blocks if block.box.zone == LAYOUT]
+    if not in_layout:
+        return ""
+    wrapper = max(in_layout, key=_unlinked_length).box
+    while wrapper.parent.zone == LAYOUT:
+        wrapper = wrapper.parent
+    blocks = text_blocks(html, wrapper.no)
+    zones = {block.box.zone for block in blocks if wrapper.holds(block.box)}
+    text = _kept_text(blocks, rules) if ARTICLE in zones or wrapper.tag == "form" and zones != {PLAIN} else ""
+    return text if len(text) >= max(rules.long_from, sum(map(_unlinked_length, blocks)) / 2) else ""
+
+
+def _unlinked_length(block: Block) -> float:
+    return len(block.text) * (1 - block.link_density)
+
+
+def _kept_text(blocks: Sequence[Block], rules: BlockRules) -> str:
     zone = _article_zone(blocks, rules)
     is_marked = zone > PLAIN
     if is_marked:
@@ -77,7 +103,7 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
 
 def _article_zone(blocks: Sequence[Block], rules: BlockRules) -> int:
     def unlinked(zone: int) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in blocks if block.box.zone >= zone)
+        return sum(_unlinked_length(block) for block in blocks if block.box.zone >= zone)
 
     enough = rules.min_article_share * unlinked(PLAIN)
     return next((zone for zone in (ARTICLE, MAIN) if unlinked(zone) > enough), PLAIN)

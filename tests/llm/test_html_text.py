@@ -48,6 +48,38 @@ def test_prose_after_an_unmarked_article_goes_unless_it_is_set_like_the_article(
     assert main_text(LINKS + part * 2 + remarks).split("\n") == [FIRST, ("1 | " * 30).strip(), "End."] * 2
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<form id="page"><article>',
+        '<form id="page"><nav>Menu</nav><div>',
+        '<div class="content-sidebar-wrap"><aside>Elsewhere</aside><article>',
+        '<div class="page comments-open"><article class="post share-enabled">',
+        "<nav><a href=/>Never closed</a><article>",
+    ],
+)
+def test_an_article_survives_what_encloses_it_by_accident(opening):
+    assert main_text(f"{opening}<p>{FIRST}<p>{SECOND}<footer>2020 Somebody") == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<form><p>{REMARK}<button>Send</button></form>",
+        f"<header><nav>Menu</nav><p>{REMARK}</header>",
+        f'<div class="sidebar"><article>Read on</article></div><footer>{REMARK}</footer>',
+        f'<section id="comments"><article><p>{REMARK}</article></section>',
+    ],
+    ids=["form", "header", "teaser", "comments"],
+)
+def test_a_page_of_furniture_alone_has_no_text(html):
+    assert main_text(LINKS + html) == ""
+
+
+def test_a_reference_may_have_thousands_of_digits():
+    assert main_text(f"<article>a &#{'9' * 5000}; &#{'0' * 5000}228; &#0;") == "a \ufffd ä \ufffd"
+
+
 def test_deep_and_stray_markup_takes_linear_time():
     assert main_text("<article><i>" + "<div>" * 30_000 + "<b>" * 30_000 + "</i>" * 30_000 + "text") == "text"
 
