@@ -34,14 +34,19 @@ class Expansion:
     """The expanded ``wikitext`` of one page, and the names that it called but ``templates`` is ``lacking``.
 
     ``templates`` maps a name to its body and redirect target; both are None if the wiki has no such page. ``parse``
-    is :func:`nest`, or a cache in front of it.
+    is :func:`nest`, or a cache in front of it. A page that runs away keeps its wikitext and names the ``problem``.
+    That too is final only if nothing is lacking, since a lacking template can send a condition down the wrong branch.
     """
 
     def __init__(self, wikitext: str, templates: Mapping[str, tuple], parse: Callable[[str], list]):
         self.lacking: set[str] = set()
         self.n_expanded = self.n_unresolved = 0
         self._templates, self._parse, self._callers = templates, parse, set()
-        self.wikitext = _run(self._render(nest(wikitext), {}))
+        try:
+            self.wikitext, self.problem = _run(self._render(nest(wikitext), {})), None
+        except Runaway as problem:
+            self.wikitext, self.problem = wikitext, str(problem)
+            self.n_expanded = self.n_unresolved = 0
 
     def _render(self, part: list, arguments: dict[str, str]) -> Step:
         texts, n_chars = [], 0

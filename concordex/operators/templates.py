@@ -1,7 +1,6 @@
 """Expand the template calls in articles from the dump's template pages, so that the text they produce is indexed.
 
-Templates that are few enough to broadcast are sent to each executor once. Otherwise Spark works out from the graph of
-calls which templates each article needs, and joins it with just those.
+Spark works out from the graph of calls which templates each article needs, and joins it with just those.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,7 +19,7 @@ from concordex.functions import transclusion
 from concordex.functions.text import or_empty
 from concordex.functions.wikitext import COMMENT, page_title, rewrite
 from concordex.operators.groups import first_per_group
-from concordex.operators.joins import fits_broadcast, lookup_join
+from concordex.operators.joins import lookup_join
 from concordex.operators.pages import WIKITEXT, article_wikitexts
 from concordex.sources.scratch import Measured, materialize, materialize_measured
 
@@ -77,8 +76,7 @@ def expanded_articles(pages: DataFrame) -> DataFrame:
     finished = articles.where(~has_calls).withColumns(
         {"n_expanded": zero, "n_unresolved": zero, "problem": F.lit(None).cast("string")}
     )
-    expand = _with_all_templates if fits_broadcast(pages, templates.n_bytes) else _with_joined_templates
-    for tried in expand(articles.where(has_calls), templates):
+    for tried in _with_joined_templates(articles.where(has_calls), templates):
         finished = finished.unionByName(tried.select("doc_id", "title", "result.*").drop("lacking"))
     return finished
 
@@ -88,12 +86,6 @@ def _called_names(wikitext: Column) -> Column:
     return F.transform(names, lambda name: page_title(F.regexp_replace(name, transclusion.NAMESPACE_PREFIX, "")))
 
 
-def _with_all_templates(articles: DataFrame, templates: Measured) -> Iterator[DataFrame]:
-    by_name = {name: (body, redirect) for name, body, redirect in templates.rows.collect()}
-    attempt = _attempt(articles.sparkSession.sparkContext.broadcast(by_name))
-    yield articles.withColumn("result", attempt("wikitext", F.lit(None).cast("string")))
-
-
 def _with_joined_templates(articles: DataFrame, templates: Measured) -> Iterator[DataFrame]:
     """One pass is enough unless a template's name is itself put together from arguments."""
     reach, is_final = reachable_templates(templates.rows), F.size("result.lacking") == 0
@@ -104,13 +96,13 @@ def _with_joined_templates(articles: DataFrame, templates: Measured) -> Iterator
         needs = materialize(calls.select("doc_id", F.coalesce("needed", "name").alias("name")).distinct())
         known = (
             lookup_join(needs, templates, "name", "left")
-            .groupBy("doc_id")
+            .groupBy(F.col("doc_id").alias("caller"))
             .agg(F.collect_list(F.struct("name", "body", "redirect")).alias("known"))
         )
         seen = Observation()
         tried = materialize(
-            pending.join(known.hint("merge"), "doc_id", "left")
-            .select(*pending.columns, _attempt(None)("wikitext", "known").alias("result"))
+            pending.join(known.hint("merge"), F.col("doc_id").eqNullSafe(F.col("caller")), "left")
+            .select(*pending.columns, _attempt()("wikitext", "known").alias("result"))
             .observe(seen, F.count_if(~is_final).alias("n_pending"))
         )
         yield tried.where(is_final)
@@ -119,17 +111,13 @@ def _with_joined_templates(articles: DataFrame, templates: Measured) -> Iterator
         pending = tried.where(~is_final).withColumn("names", F.concat("names", "result.lacking")).drop("result")
 
 
-def _attempt(all_templates: Broadcast | None) -> Callable[..., Column]:
-    """A UDF that expands a wikitext with all templates, or else with those that were joined to it."""
+def _attempt() -> Callable[..., Column]:
+    """A UDF that expands a wikitext with the templates that were joined to it."""
     result_type = DataType.fromDDL(ATTEMPT)
 
     def expand(wikitext: str, joined: list[dict] | None, parse: Callable[[str], list]) -> tuple:
-        known = all_templates.value if all_templates else {t["name"]: (t["body"], t["redirect"]) for t in joined or ()}
-        try:
-            page = transclusion.Expansion(wikitext, known, parse)
-        except transclusion.Runaway as problem:
-            return wikitext, 0, 0, str(problem), []
-        return page.wikitext, page.n_expanded, page.n_unresolved, None, sorted(page.lacking)
+        page = transclusion.Expansion(wikitext, {t["name"]: (t["body"], t["redirect"]) for t in joined or ()}, parse)
+        return page.wikitext, page.n_expanded, page.n_unresolved, page.problem, sorted(page.lacking)
 
     def attempt(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parse = lru_cache(PARSED_BODIES_PER_TASK)(transclusion.nest)

@@ -69,6 +69,15 @@ def test_a_runaway_page_is_reported_and_not_expanded_in_part(expanded):
     assert tuple(harmless) == (1, "aa", 1, 0, None)
 
 
+def test_templates_with_computed_names_are_joined_before_a_page_is_judged(spark, expanded, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda *_: pytest.fail("templates left the table"))
+    doubling = "{{Doppelt|" * 60 + "x" + "}}" * 60
+    templates = {"Gruß": "Hallo", "Wahl": TEMPLATES["Wahl"], "Doppelt": "{{{1}}}{{{1}}}"}
+    without_id = (None, *wiki_page(1, "B", "{{Gruß}}")[1:])
+    result = expanded(templates, ["{{#if:{{Wahl|Gruß}}|gut|" + doubling + "}}"], without_id)
+    assert_same_rows(result, [(0, "gut", 2, 0, None), (None, "Hallo", 1, 0, None)])
+
+
 def test_expansion_only_adds_to_the_plain_text(spark, sample_dir):
     wikitexts = {
         page["id"]: ((page["revision"] or {}).get("text") or {}).get("_value") or ""
