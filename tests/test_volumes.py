@@ -2,6 +2,7 @@
 
 import random
 
+from concordex.models.related_words import VECTORS, nearest_words
 from concordex.operators.paraphrases import align_sentences
 from tests.support.frames import frame
 from tests.support.volumes import volumes
@@ -21,3 +22,13 @@ def test_pairs_of_similar_sentences_stay_in_their_tasks(spark):
     assert moved.shuffled_rows + moved.written_rows < n_texts**2 / 4
     shared_out = align_sentences(own, sources, holders_per_part=150).select(wanted)
     assert sorted(shared_out.collect()) == sorted(moved.rows)
+
+
+def test_more_shards_do_not_shuffle_more_copies_of_the_vectors(spark):
+    draw = random.Random(0)
+    rows = [(f"w{k}", draw.sample(range(20_000), 500), draw.choices(range(1, 9000), k=500)) for k in range(200)]
+    vectors = frame(spark, VECTORS, rows)
+    few = volumes(spark, lambda: nearest_words(vectors, weights_per_shard=25_000))
+    many = volumes(spark, lambda: nearest_words(vectors, weights_per_shard=8_000))
+    assert sorted(many.rows) == sorted(few.rows)
+    assert many.shuffled_bytes < 1.5 * few.shuffled_bytes
