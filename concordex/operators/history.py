@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.operators.groups import with_running_sums
-from concordex.operators.joins import lookup_join, narrow_to
-from concordex.operators.ngram_tables import BOILERPLATE_LIMIT, hashed_ngrams
-from concordex.operators.reuse import MATCH_SIZE, PAIR, join_rare
-from concordex.sources.scratch import materialize, measure
+from concordex.operators.joins import lookup_join, sift
+from concordex.operators.ngram_tables import BOILERPLATE_LIMIT, hashed_ngrams, packed
+from concordex.operators.reuse import MATCH_SIZE, PAIR, join_rare_sifted
+from concordex.sources.scratch import materialize, materialize_measured, measure
 
 VERSION = ["doc_id", "version_no"]
 VALIDITY = ["change_id", "valid_from", "valid_to"]
@@ -71,13 +71,16 @@ def sources_as_of(
     ``history`` is a stored :func:`ngram_history`. ``n_gone`` counts the shared n-grams that the document's last
     version lacks. An n-gram that more than ``limit`` documents held at any time is boilerplate and matches nothing.
     """
-    probes = hashed_ngrams(submissions, n, "submitted_at", id_column="submission_id")
-    holders = history.groupBy("hash", "doc_id").agg(F.bool_or(F.col("valid_to").isNull()).alias("is_current"))
-    ever_shared = materialize(join_rare(probes.select("submission_id", "submitted_at", "hash"), holders, "hash", limit))
-    seen = materialize(with_version_in_force(ever_shared, history.where(F.col("first_pos") == 0), "submitted_at"))
-
-    held = [*VERSION, "hash"]
-    shared = lookup_join(seen, measure(narrow_to(history.select(*held), seen, *held)), held, "left_semi")
+    own = packed(hashed_ngrams(submissions, n, "submitted_at", id_column="submission_id"))
+    probes, held = materialize_measured(own.select("submission_id", "submitted_at", "hash")), [*VERSION, "hash"]
+    stored = packed(history).select(*held, F.col("valid_to").isNull().alias("is_current"))
+    asked = materialize(sift(stored, probes, "hash"))
+    holders = asked.groupBy("hash", "doc_id").agg(F.bool_or("is_current").alias("is_current"))
+    ever_shared = materialize(join_rare_sifted(probes, holders, "hash", limit))
+    versions = history.where(F.col("first_pos") == 0)
+    seen = materialize_measured(with_version_in_force(ever_shared, versions, "submitted_at"))
+
+    shared = lookup_join(seen.rows, measure(sift(asked.select(*held), seen, *held)), held, "left_semi")
     return shared.groupBy(*PAIR, "change_id").agg(
         F.count("*").alias("n_shared"), F.count_if(~F.col("is_current")).alias("n_gone")
     )

@@ -2,11 +2,20 @@
 
 import random
 
+import pytest
+
 from concordex.models.related_words import VECTORS, nearest_words
+from concordex.operators.joins import BROADCAST_LIMIT_SETTING, sift
 from concordex.operators.paraphrases import align_sentences
-from tests.support.frames import frame
+from concordex.queries import reuse
+from concordex.sources.scratch import measure
+from tests.support.frames import frame, settings
+from tests.support.odd_tables import at, write_tables
 from tests.support.volumes import volumes
 
+N_TEXTS, WORDS_PER_TEXT = 40, 500
+N_WORDS = N_TEXTS * WORDS_PER_TEXT
+
 
 def texts(spark, side, rows):
     return frame(spark, f"{side}_id BIGINT, text STRING", enumerate(rows))
@@ -32,3 +41,36 @@ def test_more_shards_do_not_shuffle_more_copies_of_the_vectors(spark):
     many = volumes(spark, lambda: nearest_words(vectors, weights_per_shard=8_000))
     assert sorted(many.rows) == sorted(few.rows)
     assert many.shuffled_bytes < 1.5 * few.shuffled_bytes
+
+
+@pytest.fixture
+def one_copy(spark, tmp_path):
+    """Tables with too many n-grams to broadcast, in which submission 99 is the first twelve words of article 3."""
+
+    def text(stem, n_words=WORDS_PER_TEXT):
+        return " ".join(f"{stem}w{k:03d}" for k in range(n_words))
+
+    articles = [(k, None, text(f"a{k}")) for k in range(N_TEXTS)]
+    submissions = [(99, 1, at(0), text("a3", 12)), *[(k, 1, at(0), text(f"s{k}")) for k in range(N_TEXTS)]]
+    others = {"article_changes": [(1, 3, at(5), True, None, None)], "search_queries": [(1, text("a3", 5), None)]}
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "50000"}):
+        yield write_tables(tmp_path, articles=articles, submissions=submissions, **others)
+
+
+def assert_shuffles_few_ngrams(spark, query, tables, expected):
+    moved = volumes(spark, lambda: query(spark, tables))
+    assert expected in moved.rows
+    assert moved.shuffled_rows < N_WORDS / 4
+
+
+@pytest.mark.parametrize(("limit", "most_kept"), [(20_000, 8000), (2000, 30_000), (0, 50_000)])
+def test_sifting_keeps_every_wanted_row_however_full_the_filter_is(spark, limit, most_kept):
+    wanted = measure(spark.range(0, 50_000, 10).selectExpr("int(id) AS id"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        kept = sift(spark.range(50_000), wanted, "id").selectExpr("count_if(id % 10 = 0)", "count(*)").first()
+    assert kept[0] == 5000
+    assert kept[1] <= most_kept
+
+
+def test_unasked_history_is_not_shuffled(spark, one_copy):
+    assert_shuffles_few_ngrams(spark, reuse.submission_sources_as_of, one_copy, (99, 3, None, 8, 8))
