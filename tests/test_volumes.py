@@ -74,3 +74,7 @@ def test_sifting_keeps_every_wanted_row_however_full_the_filter_is(spark, limit,
 
 def test_unasked_history_is_not_shuffled(spark, one_copy):
     assert_shuffles_few_ngrams(spark, reuse.submission_sources_as_of, one_copy, (99, 3, None, 8, 8))
+
+
+def test_copied_passages_shuffle_few_unmatched_ngrams(spark, one_copy):
+    assert_shuffles_few_ngrams(spark, reuse.submission_copied_passages, one_copy, (99, 3, 0, 0, 12, 0, 83, 0, 83))
