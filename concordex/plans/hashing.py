@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from concordex.functions.arrays import once
 from concordex.functions.ngrams import check_size
 from concordex.operators import history, ngram_tables, prescreen
-from concordex.operators.documents import spaced_words_of, tokenised
+from concordex.operators.documents import in_portions, spaced_words_of, tokenised
 from concordex.operators.joins import with_key_in
 from concordex.operators.pages import cleaned
 from concordex.plans.extract import DumpLoad
@@ -35,9 +35,10 @@ def refused_ids_table(store: Store, n: int) -> Table:
 def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None, by_hash: bool = False) -> DataFrame:
     """Add the n-grams of ``documents``, by default those of the store, and return the added rows.
 
-    A document that already has a record keeps it, and is reported as refused. ``by_hash`` sorts the rows for lookups.
+    A document that already has a record keeps it, and is reported as refused. ``by_hash`` sorts the rows for lookups,
+    in the task that derives them, so that they are never shuffled.
     """
-    table = store.ngrams(n, by_hash)
+    table = store.ngrams(n, by_hash, gathering=False)
     documents = spread(store.documents.read()) if documents is None else documents
     if table.exists():
         recorded = materialize(ngram_tables.recorded_ids(table.read()))
@@ -45,7 +46,7 @@ def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None, by_h
         known = documents.join(recorded, "doc_id", "left_semi").withColumn("n_words", once(n_words))
         refused_ids_table(store, n).overwrite(known.where(F.col("n_words") >= n))
         documents = documents.join(recorded, "doc_id", "left_anti")
-    return table.append(ngram_tables.hashed_ngrams(documents, n))
+    return table.append(ngram_tables.hashed_ngrams(in_portions(documents) if by_hash else documents, n))
 
 
 def ngrams_from_dump(store: Store, dump_path: str, sizes: Sequence[int] = ngram_tables.STANDARD_SIZES) -> None:
@@ -62,8 +63,9 @@ def boilerplate_hashes(store: Store, n: int) -> Measured:
     ngrams, marked = store.ngrams(n), store.table(f"boilerplate_{check_size(n)}", "hash STRING")
     version = ngrams.version()
     if marked.progress().get("ngrams_version") != version:
-        common = ngrams.read().groupBy("hash").count().where(F.col("count") > ngram_tables.BOILERPLATE_LIMIT)
-        common = materialize_measured(common.select("hash"))
+        counts = ngram_tables.packed(ngrams.read()).groupBy("hash").count()
+        common = counts.where(F.col("count") > ngram_tables.BOILERPLATE_LIMIT).select("hash")
+        common = materialize_measured(ngram_tables.unpacked(common))
         marked.overwrite(common.rows, ngrams_version=version, n_rows=common.n_rows, n_bytes=common.n_bytes)
     sizes = marked.progress()
     return Measured(marked.read(), sizes["n_rows"], sizes["n_bytes"])

@@ -22,6 +22,7 @@ POSTINGS = """
 NGRAMS = "doc_id BIGINT, hash STRING, occurs ARRAY<INT>, n_hashes INT"
 
 MAX_BUCKETS = 1024
+MAX_BUCKETS_PER_TASK = 16
 
 
 class BucketedTable(Table):
@@ -31,18 +32,27 @@ class BucketedTable(Table):
     names say how many buckets it has, so the number can follow the size of the cluster. When a segment is written,
     adaptive execution splits the bucket of a very common key among as many tasks as it needs.
 
-    A writer that is not ``sorting`` spares that shuffle. Its segments are one bucket, which every lookup scans.
+    A writer that is not ``gathering`` spares that shuffle: each task writes a sorted file to each of a few buckets. One
+    that is not ``sorting`` spares the sort too. Its segments are one bucket, which every lookup scans.
     """
 
     folder_columns = "segment INT, buckets INT, bucket INT"
     unsorted_subfolder = "/buckets=1/bucket=0"
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, optional: Sequence[str] = (), sorting: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        optional: Sequence[str] = (),
+        sorting: bool = True,
+        gathering: bool = True,
     ):
         super().__init__(spark, path, schema, optional)
         self.key = key
         self._sorting = sorting
+        self._gathering = gathering
 
     def holding(self, wanted: Measured) -> DataFrame:
         """The rows whose key is in ``wanted``. A list of keys opens only their buckets; more keys are joined."""
@@ -57,11 +67,12 @@ class BucketedTable(Table):
         if not self._sorting:
             rows.write.options(**options).parquet(folder + self.unsorted_subfolder)
             return
-        # A bucket is the partition to which Spark shuffles the key, so that each task writes to one folder.
-        buckets = min(self.spark.sparkContext.defaultParallelism, MAX_BUCKETS)
-        placed = rows.hint("rebalance", buckets, self.key).withColumns(
-            {"buckets": F.lit(buckets), "bucket": F.pmod(F.hash(self.key), F.lit(buckets))}
-        )
+        most_buckets = MAX_BUCKETS if self._gathering else MAX_BUCKETS_PER_TASK
+        buckets = min(self.spark.sparkContext.defaultParallelism, most_buckets)
+        if self._gathering:
+            # A bucket is the partition to which Spark shuffles the key, so that each task writes to one folder.
+            rows = rows.hint("rebalance", buckets, self.key)
+        placed = rows.withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.hash(self.key), F.lit(buckets))})
         ordered = placed.sortWithinPartitions("buckets", "bucket", self.key, "doc_id")
         ordered.write.options(**options).partitionBy("buckets", "bucket").parquet(folder)
 
@@ -100,12 +111,13 @@ class Store:
         origin = ("first_sent_at", "first_update_id", "change_id")
         return IndexTable(self.spark, f"{self.path}/index", POSTINGS, "word", optional=origin)
 
-    def ngrams(self, n: int, by_hash: bool = False) -> BucketedTable:
+    def ngrams(self, n: int, by_hash: bool = False, gathering: bool = True) -> BucketedTable:
         """The n-grams of one size, one row per document and distinct n-gram.
 
-        They are the largest table, so they are written unshuffled unless they are wanted ``by_hash`` for lookups.
+        They are the largest table, so they are written unsorted unless they are wanted ``by_hash`` for lookups.
         """
-        return BucketedTable(self.spark, f"{self.path}/ngrams_{check_size(n)}", NGRAMS, "hash", sorting=by_hash)
+        path = f"{self.path}/ngrams_{check_size(n)}"
+        return BucketedTable(self.spark, path, NGRAMS, "hash", sorting=by_hash, gathering=gathering)
 
     def ngram_sizes(self) -> list[int]:
         """The sizes for which the store has an n-gram table."""

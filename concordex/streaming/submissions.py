@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from concordex.operators.joins import lookup_join
-from concordex.operators.ngram_tables import hashed_ngrams
+from concordex.operators.joins import can_list, lookup_join, sift, sifted_join, sifts_finely, with_key_in
+from concordex.operators.ngram_tables import hashed_ngrams, packed, unpacked
 from concordex.operators.reuse import MATCH_SIZE, main_sources
 from concordex.plans.hashing import boilerplate_hashes
-from concordex.sources.scratch import materialize, materialize_measured
-from concordex.sources.store import Store
+from concordex.sources.scratch import Measured, materialize, materialize_measured
+from concordex.sources.store import BucketedTable, Store
 from concordex.sources.table import Table
 from concordex.streaming.batches import StreamJob, has_taken
 
@@ -24,8 +24,8 @@ def report_table(store: Store) -> Table:
 def check_submissions(store: Store, submissions: DataFrame, n: int = MATCH_SIZE) -> StreamJob:
     """Add each submission's matches and main source to the report.
 
-    Boilerplate is counted once, not per batch. A few submissions open only the buckets of their n-grams, and the stored
-    table is shuffled only for a batch whose n-grams are too many to broadcast.
+    Boilerplate is counted once, not per batch. A few submissions open only the buckets of their n-grams. A larger batch
+    scans the stored table, and sifts it before anything is shuffled.
     """
     if not store.ngrams(n).exists():
         raise FileNotFoundError(f"{store.path} has no n-grams of size {n} to check against")
@@ -33,9 +33,22 @@ def check_submissions(store: Store, submissions: DataFrame, n: int = MATCH_SIZE)
 
     def check(batch: DataFrame, batch_id: int) -> None:
         if not has_taken(report, batch_id):
-            own = materialize(hashed_ngrams(batch, n, id_column="submission_id"), store.spark)
-            probes = materialize_measured(lookup_join(own, boilerplate_hashes(store, n), "hash", "left_anti"))
-            matches = lookup_join(probes.rows, store.ngrams(n).holding(probes).select("hash", "doc_id"), "hash")
+            own = materialize(packed(hashed_ngrams(batch, n, id_column="submission_id")).drop("n_hashes"), store.spark)
+            marked = boilerplate_hashes(store, n)
+            boilerplate = marked.bounding(packed(marked.rows))
+            probes = materialize_measured(lookup_join(own, boilerplate, "hash", "left_anti"))
+            sources = materialize_measured(_sources(store.ngrams(n), probes, boilerplate))
+            matches = sifted_join(probes.rows, sources, "hash")
             report.append(main_sources(batch, matches), batch_id=batch_id)
 
     return StreamJob(store, "submission_check", submissions, check, [report])
+
+
+def _sources(table: BucketedTable, probes: Measured, boilerplate: Measured) -> DataFrame:
+    """The packed ``(hash, doc_id)`` of the stored rows that the probes ask for, and of a few other rare n-grams."""
+    if can_list(probes):
+        return packed(table.holding(probes.bounding(unpacked(probes.rows)))).select("hash", "doc_id")
+    held = sift(packed(table.read()).select("hash", "doc_id"), probes, "hash")
+    if sifts_finely(held, probes.n_rows):
+        return lookup_join(held, boilerplate, "hash", "left_anti")
+    return with_key_in(held, probes, "hash")

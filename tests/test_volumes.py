@@ -7,7 +7,7 @@ import pytest
 from concordex.models.related_words import VECTORS, nearest_words
 from concordex.operators.joins import BROADCAST_LIMIT_SETTING, sift
 from concordex.operators.paraphrases import align_sentences
-from concordex.queries import reuse
+from concordex.queries import reuse, streams
 from concordex.sources.scratch import measure
 from tests.support.frames import frame, settings
 from tests.support.odd_tables import at, write_tables
@@ -78,3 +78,9 @@ def test_unasked_history_is_not_shuffled(spark, one_copy):
 
 def test_copied_passages_shuffle_few_unmatched_ngrams(spark, one_copy):
     assert_shuffles_few_ngrams(spark, reuse.submission_copied_passages, one_copy, (99, 3, 0, 0, 12, 0, 83, 0, 83))
+
+
+def test_a_stream_shuffles_the_stored_ngrams_only_to_count_boilerplate(spark, one_copy):
+    moved = volumes(spark, lambda: streams.stream_submission_check(spark, one_copy))
+    assert [row for row in moved.rows if row[1]] == [(99, 8, 1, 3, 8)]
+    assert moved.shuffled_rows < 1.25 * N_WORDS
