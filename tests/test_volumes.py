@@ -1,12 +1,16 @@
 """Jobs move and hold no more than their input calls for. All texts are made up for the tests."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from concordex.models.related_words import VECTORS, nearest_words
 from concordex.operators.joins import BROADCAST_LIMIT_SETTING, sift
 from concordex.operators.paraphrases import align_sentences
+from concordex.operators.reuse import credit_sources
 from concordex.queries import reuse, streams
 from concordex.sources.scratch import measure
 from tests.support.frames import frame, settings
@@ -84,3 +88,18 @@ def test_a_stream_shuffles_the_stored_ngrams_only_to_count_boilerplate(spark, on
     moved = volumes(spark, lambda: streams.stream_submission_check(spark, one_copy))
     assert [row for row in moved.rows if row[1]] == [(99, 8, 1, 3, 8)]
     assert moved.shuffled_rows < 1.25 * N_WORDS
+
+
+def test_sources_are_credited_without_unpacking_a_whole_batch(spark, monkeypatch):
+    helpers, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda helper: helpers.append(helper) or arrow_udf(kind)(helper))
+    credit_sources(frame(spark, "submission_id BIGINT, doc_id BIGINT, occurs ARRAY<INT>", [(1, 1, [0])]))
+    batch = pa.array([[{"doc_id": k, "runs": [{"first_pos": 0, "last_pos": 9}]} for k in range(40)]] * 500)
+    helpers[0](batch[:1])
+    tracemalloc.start()
+    try:
+        chosen, peak = helpers[0](batch), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert chosen.to_pylist() == [[{"doc_id": 0, "n_new": 10, "n_covered": 10}]] * 500
+    assert peak < batch.nbytes
