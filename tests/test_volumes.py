@@ -103,3 +103,7 @@ def test_sources_are_credited_without_unpacking_a_whole_batch(spark, monkeypatch
         tracemalloc.stop()
     assert chosen.to_pylist() == [[{"doc_id": 0, "n_new": 10, "n_covered": 10}]] * 500
     assert peak < batch.nbytes
+
+
+def test_edited_passages_shuffle_few_unmatched_ngrams(spark, one_copy):
+    assert_shuffles_few_ngrams(spark, reuse.submission_edited_passages, one_copy, (99, 3, 0, 11, 12, 0))
