@@ -107,3 +107,7 @@ def test_sources_are_credited_without_unpacking_a_whole_batch(spark, monkeypatch
 
 def test_edited_passages_shuffle_few_unmatched_ngrams(spark, one_copy):
     assert_shuffles_few_ngrams(spark, reuse.submission_edited_passages, one_copy, (99, 3, 0, 11, 12, 0))
+
+
+def test_reuse_shares_shuffle_few_unmatched_ngrams(spark, one_copy):
+    assert_shuffles_few_ngrams(spark, reuse.submission_reuse_share, one_copy, (99, 12, 12, 1.0, 1))
