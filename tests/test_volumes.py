@@ -111,3 +111,7 @@ def test_edited_passages_shuffle_few_unmatched_ngrams(spark, one_copy):
 
 def test_reuse_shares_shuffle_few_unmatched_ngrams(spark, one_copy):
     assert_shuffles_few_ngrams(spark, reuse.submission_reuse_share, one_copy, (99, 12, 12, 1.0, 1))
+
+
+def test_unmarked_reuse_shuffles_few_unmatched_ngrams(spark, one_copy):
+    assert_shuffles_few_ngrams(spark, reuse.submission_unmarked_reuse, one_copy, (99, 12, 0, 12, 12, 1.0))
