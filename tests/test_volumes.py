@@ -119,3 +119,7 @@ def test_unmarked_reuse_shuffles_few_unmatched_ngrams(spark, one_copy):
 
 def test_copied_articles_shuffle_few_unmatched_ngrams(spark, one_copy):
     assert_shuffles_few_ngrams(spark, reuse.copied_article_report, one_copy, (3, 1, 1, 12, 1, 0))
+
+
+def test_source_matches_shuffle_few_unmatched_ngrams(spark, one_copy):
+    assert_shuffles_few_ngrams(spark, reuse.submission_source_matches, one_copy, (99, 3, 8, 1.0, 8 / 496))
