@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from concordex.models.related_words import VECTORS, nearest_words
+from concordex.operators.documents import PORTION_SETTING
 from concordex.operators.joins import BROADCAST_LIMIT_SETTING, sift
 from concordex.operators.paraphrases import align_sentences
 from concordex.operators.reuse import credit_sources
-from concordex.queries import reuse, streams
+from concordex.queries import ngrams, reuse, streams
 from concordex.sources.scratch import measure
 from tests.support.frames import frame, settings
 from tests.support.odd_tables import at, write_tables
@@ -123,3 +124,12 @@ def test_copied_articles_shuffle_few_unmatched_ngrams(spark, one_copy):
 
 def test_source_matches_shuffle_few_unmatched_ngrams(spark, one_copy):
     assert_shuffles_few_ngrams(spark, reuse.submission_source_matches, one_copy, (99, 3, 8, 1.0, 8 / 496))
+
+
+def test_a_task_counts_the_ngrams_of_just_one_portion_of_text(spark, tmp_path):
+    articles = [(k, None, "a b c d e " + " ".join(f"t{k}w{j}" for j in range(50))) for k in range(400)]
+    tables = write_tables(tmp_path, articles=articles)
+    with settings(spark, {PORTION_SETTING: "10000"}):
+        moved = volumes(spark, lambda: ngrams.common_ngrams(spark, tables))
+    assert moved.rows == [("a b c d e", 400, 400, 0)]
+    assert moved.most_rows_per_task < 2000
