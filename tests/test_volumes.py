@@ -133,3 +133,7 @@ def test_a_task_counts_the_ngrams_of_just_one_portion_of_text(spark, tmp_path):
         moved = volumes(spark, lambda: ngrams.common_ngrams(spark, tables))
     assert moved.rows == [("a b c d e", 400, 400, 0)]
     assert moved.most_rows_per_task < 2000
+
+
+def test_ngrams_are_stored_for_lookups_without_being_shuffled(spark, one_copy):
+    assert_shuffles_few_ngrams(spark, ngrams.ngram_hash_lookup, one_copy, (1, 0, 3, 5, [0]))
