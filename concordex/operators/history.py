@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordex.operators.groups import with_running_sums
-from concordex.operators.joins import lookup_join, sift
+from concordex.operators.joins import lookup_join, sift, sift_thoroughly
 from concordex.operators.ngram_tables import BOILERPLATE_LIMIT, hashed_ngrams, packed
 from concordex.operators.reuse import MATCH_SIZE, PAIR, join_rare_sifted
 from concordex.sources.scratch import materialize, materialize_measured, measure
@@ -74,7 +74,7 @@ def sources_as_of(
     own = packed(hashed_ngrams(submissions, n, "submitted_at", id_column="submission_id"))
     probes, held = materialize_measured(own.select("submission_id", "submitted_at", "hash")), [*VERSION, "hash"]
     stored = packed(history).select(*held, F.col("valid_to").isNull().alias("is_current"))
-    asked = materialize(sift(stored, probes, "hash"))
+    asked = materialize(sift_thoroughly(stored, probes, "hash"))
     holders = asked.groupBy("hash", "doc_id").agg(F.bool_or("is_current").alias("is_current"))
     ever_shared = materialize(join_rare_sifted(probes, holders, "hash", limit))
     versions = history.where(F.col("first_pos") == 0)

@@ -8,11 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from concordex.models.related_words import VECTORS, nearest_words
+from concordex.operators import joins
 from concordex.operators.documents import PORTION_SETTING
 from concordex.operators.joins import BROADCAST_LIMIT_SETTING, sift
+from concordex.operators.ngram_tables import hashed_ngrams
 from concordex.operators.paraphrases import align_sentences
-from concordex.operators.reuse import credit_sources
+from concordex.operators.passages import edited_passages
+from concordex.operators.reuse import credit_sources, match_submissions
 from concordex.queries import ngrams, reuse, streams
+from concordex.sources.inputs import read_table
 from concordex.sources.scratch import measure
 from tests.support.frames import frame, settings
 from tests.support.odd_tables import at, write_tables
@@ -137,3 +141,25 @@ def test_a_task_counts_the_ngrams_of_just_one_portion_of_text(spark, tmp_path):
 
 def test_ngrams_are_stored_for_lookups_without_being_shuffled(spark, one_copy):
     assert_shuffles_few_ngrams(spark, ngrams.ngram_hash_lookup, one_copy, (1, 0, 3, 5, [0]))
+
+
+def test_unmatched_ngrams_stay_behind_when_they_would_fill_the_filter(spark, one_copy):
+    submissions, articles = read_table(spark, one_copy, "submissions"), read_table(spark, one_copy, "articles")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        moved = volumes(spark, lambda: edited_passages(match_submissions(submissions, hashed_ngrams(articles, 5))))
+    assert moved.rows == [(99, 3, 0, 11, 12, 0)]
+    assert moved.shuffled_bytes < 2 * 5 * N_WORDS
+
+
+@pytest.mark.parametrize("limit", [2000, 0])
+def test_thorough_sifting_keeps_every_wanted_row_and_few_others(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "KEYS_PER_SLICE", 1000)
+    monkeypatch.setattr(joins, "BATCHES_PER_PACK", 2)
+    rows = spark.range(100_000, numPartitions=2).selectExpr("id % 50000 AS id")
+    wanted = measure(spark.range(0, 5_000_000, 100).selectExpr("int(nullif(id, 60000)) AS id"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        kept = joins.sift_thoroughly(rows, wanted, "id")
+        n_wanted, n_others = kept.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 > 0)").first()
+    assert kept.columns == ["id"]
+    assert n_wanted == 1000
+    assert n_others < 4000
