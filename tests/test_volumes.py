@@ -2,8 +2,10 @@
 
 import random
 import tracemalloc
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from concordex.operators.joins import BROADCAST_LIMIT_SETTING, sift
 from concordex.operators.ngram_tables import hashed_ngrams
 from concordex.operators.paraphrases import align_sentences
 from concordex.operators.passages import edited_passages
-from concordex.operators.reuse import credit_sources, match_submissions
+from concordex.operators.reuse import DETAILS, credit_sources, match_submissions
 from concordex.queries import ngrams, reuse, streams
 from concordex.sources.inputs import read_table
-from concordex.sources.scratch import measure
+from concordex.sources.scratch import measure, scratch_path, short_lived_scratch
 from tests.support.frames import frame, settings
 from tests.support.odd_tables import at, write_tables
 from tests.support.volumes import volumes
@@ -163,3 +165,23 @@ def test_thorough_sifting_keeps_every_wanted_row_and_few_others(spark, monkeypat
     assert kept.columns == ["id"]
     assert n_wanted == 1000
     assert n_others < 4000
+
+
+def test_more_splits_do_not_shuffle_more_copies_of_the_filter(spark):
+    def shuffled_rows(n_splits):
+        wanted = measure(spark.range(40_000, numPartitions=n_splits))
+        return volumes(spark, lambda: sift(spark.range(1), wanted, "id")).shuffled_rows
+
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "100000"}):
+        assert shuffled_rows(40) == shuffled_rows(4)
+
+
+def assert_writes_only(spark, query, tables, details, expected):
+    with short_lived_scratch(spark):
+        assert expected in query(spark, tables).collect()
+        written = Path(scratch_path(spark, "any").removeprefix("file:")).parent.rglob("*.parquet")
+        assert {name for path in written for name in pq.read_schema(path).names if name in DETAILS} == details
+
+
+def test_reuse_shares_carry_only_the_positions_in_submissions(spark, one_copy):
+    assert_writes_only(spark, reuse.submission_reuse_share, one_copy, {"occurs"}, (99, 12, 12, 1.0, 1))
