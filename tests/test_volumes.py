@@ -16,7 +16,7 @@ from concordex.operators.joins import BROADCAST_LIMIT_SETTING, sift
 from concordex.operators.ngram_tables import hashed_ngrams
 from concordex.operators.paraphrases import align_sentences
 from concordex.operators.passages import edited_passages
-from concordex.operators.reuse import DETAILS, credit_sources, match_submissions
+from concordex.operators.reuse import DETAILS, credit_sources, match_submissions, unmarked_reuse
 from concordex.queries import ngrams, reuse, streams
 from concordex.sources.inputs import read_table
 from concordex.sources.scratch import measure, scratch_path, short_lived_scratch
@@ -185,3 +185,10 @@ def assert_writes_only(spark, query, tables, details, expected):
 
 def test_reuse_shares_carry_only_the_positions_in_submissions(spark, one_copy):
     assert_writes_only(spark, reuse.submission_reuse_share, one_copy, {"occurs"}, (99, 12, 12, 1.0, 1))
+
+
+def test_quotations_are_found_without_shuffling_the_texts(spark, one_copy):
+    matches = frame(spark, "submission_id BIGINT, occurs ARRAY<INT>", [(99, [0])])
+    moved = volumes(spark, lambda: unmarked_reuse(read_table(spark, one_copy, "submissions"), matches))
+    assert (99, 12, 0, 5, 5, 5 / 12) in moved.rows
+    assert moved.shuffled_bytes < N_WORDS
