@@ -192,3 +192,7 @@ def test_quotations_are_found_without_shuffling_the_texts(spark, one_copy):
     moved = volumes(spark, lambda: unmarked_reuse(read_table(spark, one_copy, "submissions"), matches))
     assert (99, 12, 0, 5, 5, 5 / 12) in moved.rows
     assert moved.shuffled_bytes < N_WORDS
+
+
+def test_copied_articles_carry_only_the_positions_in_articles(spark, one_copy):
+    assert_writes_only(spark, reuse.copied_article_report, one_copy, {"doc_occurs"}, (3, 1, 1, 12, 1, 0))
