@@ -196,3 +196,8 @@ def test_quotations_are_found_without_shuffling_the_texts(spark, one_copy):
 
 def test_copied_articles_carry_only_the_positions_in_articles(spark, one_copy):
     assert_writes_only(spark, reuse.copied_article_report, one_copy, {"doc_occurs"}, (3, 1, 1, 12, 1, 0))
+
+
+def test_source_matches_carry_no_positions(spark, one_copy):
+    counts = {"n_hashes", "doc_hashes"}
+    assert_writes_only(spark, reuse.submission_source_matches, one_copy, counts, (99, 3, 8, 1.0, 8 / 496))
