@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,18 @@ def insert_ngrams(store: Store, n: int, documents: DataFrame | None = None, by_h
     return table.append(ngram_tables.hashed_ngrams(in_portions(documents) if by_hash else documents, n))
 
 
+def insert_for_lookups(store: Store, documents: DataFrame, sizes: Sequence[int] = ngram_tables.STANDARD_SIZES) -> None:
+    """:func:`insert_ngrams` by hash for several sizes. The texts are dealt out and tokenised once for all of them."""
+    sizes = [check_size(n) for n in sizes]
+    # What does not fit in memory is read again from the one shuffle, so the texts reach the disk no second time.
+    texts = tokenised(in_portions(documents)).persist(StorageLevel.MEMORY_ONLY)
+    try:
+        for n in sizes:
+            insert_ngrams(store, n, texts, by_hash=True)
+    finally:
+        texts.unpersist()
+
+
 def ngrams_from_dump(store: Store, dump_path: str, sizes: Sequence[int] = ngram_tables.STANDARD_SIZES) -> None:
     """Go from a dump straight to n-gram tables. The articles are parsed and tokenised once for all sizes."""
     sizes = [check_size(n) for n in sizes]

@@ -56,10 +56,9 @@ def ngram_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per position in the search and article that contains the n-gram starting there, with where it ``occurs``
     in the article. A search of fewer than five words finds nothing.
     """
-    store, articles = Store.in_scratch(spark), read_texts(spark, data_dir, "articles")
+    store = Store.in_scratch(spark)
     tables = {n: store.ngrams(n) for n in ngram_tables.STANDARD_SIZES}
-    for n in tables:
-        hashing.insert_ngrams(store, n, articles, by_hash=True)
+    hashing.insert_for_lookups(store, read_texts(spark, data_dir, "articles"), list(tables))
     return ngram_tables.lookup_texts(tables, read_table(spark, data_dir, "search_queries"))
 
 

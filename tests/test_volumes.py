@@ -201,3 +201,13 @@ def test_copied_articles_carry_only_the_positions_in_articles(spark, one_copy):
 def test_source_matches_carry_no_positions(spark, one_copy):
     counts = {"n_hashes", "doc_hashes"}
     assert_writes_only(spark, reuse.submission_source_matches, one_copy, counts, (99, 3, 8, 1.0, 8 / 496))
+
+
+def test_texts_are_dealt_out_once_for_all_sizes(spark, tmp_path):
+    articles = [(k, None, " ".join(f"t{k}w{j}" for j in range(10))) for k in range(4000)]
+    tables = write_tables(tmp_path, articles=articles, search_queries=[(1, articles[3][2], None)])
+    with settings(spark, {PORTION_SETTING: "50000"}):
+        moved = volumes(spark, lambda: ngrams.ngram_hash_lookup(spark, tables))
+    assert moved.rows == [(1, 0, 3, 10, [0])]
+    # So small a file is also spread over the cores once, when its size is taken.
+    assert moved.shuffled_rows < 2.1 * len(articles)
